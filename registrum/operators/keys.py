@@ -1,0 +1,57 @@
+"""A table's key values in one long form, so that one shuffle can check any number of rules.
+
+Every function returns `table_name` and `key_value`, the key's columns joined by slashes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from registrum.functions.text import key_text_sql
+from registrum.model.declarations import Table, Unique
+from registrum.operators.frames import union_all, unpivot_where
+
+UNIQUE_KEY = ["table_name", "subject", "key_value"]
+PARENT_KEY = ["parent", "key_value"]
+
+
+def unique_key_values(
+    table: Table, rows: DataFrame, rules: Sequence[Unique], keep: Sequence[str] = ()
+) -> DataFrame:
+    """The value that each row claims under each rule, named by `subject`. Nulls claim nothing."""
+    cases = [
+        (
+            f"({rule.where or 'true'}) AND {_complete_sql(rule.columns)}",
+            {"subject": f"'{rule.subject}'", "key_value": key_text_sql(rule.columns)},
+        )
+        for rule in rules
+    ]
+    return unpivot_where(rows, [f"'{table.name}' AS table_name", *keep], cases)
+
+
+def foreign_key_values(table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The values that each row refers to, with `subject` and `parent`; a list's values once."""
+    keep = [f"'{table.name}' AS table_name", *keep]
+    cases, frames = [], []
+    for rule in table.foreign_keys:
+        names = {"subject": f"'{rule.subject}'", "parent": f"'{rule.parent}'"}
+        if rule.each:
+            values = f"explode(CAST(array_distinct({rule.columns[0]}) AS array<string>))"
+            labels = [f"{value} AS {name}" for name, value in names.items()]
+            listed = rows.selectExpr(*keep, *labels, f"{values} AS key_value")
+            frames.append(listed.where("key_value IS NOT NULL"))
+        else:
+            value = {"key_value": key_text_sql(rule.columns)}
+            cases.append((_complete_sql(rule.columns), names | value))
+    if cases:
+        frames.append(unpivot_where(rows, keep, cases))
+    return union_all(frames)
+
+
+def parent_key_values(table: Table, rows: DataFrame) -> DataFrame:
+    """The values that rows of other tables may refer to, with the table's name as `parent`."""
+    return rows.selectExpr(f"'{table.name}' AS parent", f"{key_text_sql(table.key)} AS key_value")
+
+
+def _complete_sql(columns: Sequence[str]) -> str:
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)

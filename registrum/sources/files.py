@@ -1,0 +1,60 @@
+"""The few file operations that the jobs need, on any file system that Spark can read."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The Hadoop file system that holds `location`."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        context = spark.sparkContext
+        self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        """The path with its scheme, valid from any working directory."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def extent(self, folder: str) -> tuple[int, int]:
+        """The number of files under a folder, and their size in bytes."""
+        summary = self._system.getContentSummary(self._path(folder))
+        return summary.getFileCount(), summary.getLength()
+
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that appears whole or not at all, and never replaces another."""
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
