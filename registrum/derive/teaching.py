@@ -105,7 +105,7 @@ def derive_workslots(spark: SparkSession, data_dir: str, out_dir: str | None = N
         )
     )
     data.publish(append={"teacher_workslot": slots.where("NOT stored")})
-    return slots.drop("stored")
+    return slots.where("taught OR declared").drop("stored")
 
 
 def taught_slots(data: Dataset, version: Version) -> DataFrame:

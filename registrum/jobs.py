@@ -48,8 +48,11 @@ def summary(job: Job) -> str:
 def defining_sql(job: Job) -> str | None:
     """DuckDB SQL over the nested tables for a job's result with default arguments, if it has any.
 
-    The SQL lies beside the job, in `<job>.sql`. It shares no code with it, and tests compare them.
+    The SQL lies beside the job, in a constant `<JOB>_SQL` or a file `<job>.sql`. It shares no
+    code with the job, and the tests compare the two.
     """
+    if sql := getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None):
+        return expand_includes(sql)
     return _read_sql(job.__module__.split(".")[1], job.__name__)
 
 
