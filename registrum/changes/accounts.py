@@ -33,7 +33,7 @@ def insert_new_accounts(
     time in line order. Stored accounts never change.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    records = open_delivery(spark, csv_dir or data_dir, ["account"]).records("account")
+    records = open_delivery(spark, csv_dir or data_dir, ["account"]).records()
     batch = materialize(records.where(SOUND).select("line_id", *ACCOUNT.columns))
     outcome = "CASE conflict WHEN 0 THEN 'id_taken' WHEN 1 THEN 'login_taken' ELSE 'inserted' END"
     decided = insert_conflicts(data["account"], batch, [["user_id"], ["login"]], order="line_id")
@@ -94,7 +94,7 @@ def update_student_details(
     `user_account` with all its columns; changes that match no student are reported.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    records = open_delivery(spark, csv_dir or data_dir, ["student"]).records("student")
+    records = open_delivery(spark, csv_dir or data_dir, ["student"]).records()
     details = f"struct({', '.join(_DETAILS)})"
     sound = records.where(SOUND).selectExpr("user_id", "line_id", "omitted", f"{details} AS new")
     changes = materialize(first_per_key(sound, ["user_id"], [F.desc("line_id")]))
@@ -106,11 +106,12 @@ def update_student_details(
         return after.selectExpr(*rows.columns, f"NOT (old <=> {details}) AS changed")
 
     accounts = updated(data.nested("user_account"), "account_role = 'STUDENT'")
+    unmatched = changes.join(data["student"], "user_id", "left_anti")
     data.publish(
         replace={
             "user_account": accounts.drop("changed"),
             "student": updated(data["student"], "true").drop("changed"),
         },
-        report={"unmatched_student_change": changes.join(data["student"], "user_id", "left_anti")},
+        report={"unmatched_student_change": unmatched.select("line_id", "user_id", "new.*")},
     )
     return accounts.select("user_id", *_DETAILS, "changed")

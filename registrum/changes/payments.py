@@ -51,7 +51,7 @@ def upsert_tuition_prices(
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     name, key = TEACHER_COURSE.name, TEACHER_COURSE.key
-    records = open_delivery(spark, csv_dir or data_dir, [name]).records(name)
+    records = materialize(open_delivery(spark, csv_dir or data_dir, [name]).records())
     sound = records.where(SOUND).select("line_id", *TEACHER_COURSE.columns)
     changes = first_per_key(sound, key, [F.desc("line_id")])
     merged = materialize(upsert(data[name].distinct(), changes, key, update=["tuition_price"]))

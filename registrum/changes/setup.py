@@ -12,7 +12,7 @@ from registrum.model.relational import CLASSROOM, SCHEDULE_VERSION, SEMESTERS
 from registrum.operators.frames import materialize, union_all
 from registrum.operators.mutations import as_rows_of, update_where
 from registrum.operators.ranking import first_per_key, number_rows
-from registrum.sources.dataset import Dataset, open_tables
+from registrum.sources.dataset import Change, Dataset, open_tables
 from registrum.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -25,24 +25,27 @@ def load_classrooms(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return target["classroom"]
 
 
-def fill_classrooms(target: Dataset, offered: DataFrame, marks: dict | None = None) -> bool:
-    """Insert the offered rooms under new ids if the target has none; tell whether it had none.
+def fill_classrooms(target: Dataset, offered: DataFrame) -> None:
+    """Insert the offered rooms if the target has none. Refusals and a skipped load are reported."""
+    target.publish(**room_load(target, offered))
 
-    Rooms are taken in the order of their offered `classroom_id`. Those that break a rule are
-    refused and reported, and a room number that is already in is skipped.
+
+def room_load(target: Dataset, offered: DataFrame) -> Change:
+    """What offering rooms to the target changes.
+
+    Rooms get new ids in the order of their offered `classroom_id`. Those that break a rule are
+    refused, and a room number that is already in is skipped.
     """
     if not target["classroom"].isEmpty():
         log.warning("the room table is not empty, so the offered rooms were skipped")
-        target.publish(marks={"room_load_skipped": True, **(marks or {})})
-        return False
+        return Change(marks={"room_load_skipped": True})
     judged = offered.withColumn("reason", F.expr(broken_rules_sql(row_rules(CLASSROOM, AS_OF))))
     rooms = first_per_key(judged.where("reason = ''"), ["room_number"], ["classroom_id"])
-    target.publish(
+    return Change(
         append={"classroom": number_rows(rooms, ["classroom_id"], "classroom_id")},
         report={"refused_classroom": judged.where("reason != ''")},
-        marks={"room_load_skipped": False, **(marks or {})},
+        marks={"room_load_skipped": False},
     )
-    return True
 
 
 def activate_schedule_versions(

@@ -40,6 +40,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("out_dir")
     load.add_argument("--reset", action="store_true", help="replace all earlier contents")
     load.add_argument("--strict", action="store_true", help="fail a stage on any rejected record")
+    load.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
     load.add_argument("--tables-only", action="store_true", help="derive nothing for the term")
     load.add_argument("--year", type=int, default=TERM.academic_year)
     load.add_argument("--semester", type=int, default=TERM.semester, choices=(1, 2))
@@ -73,7 +74,9 @@ def _list() -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    load = LoadSettings(options.csv_dir, options.strict, options.as_of)
+    load = LoadSettings(
+        options.csv_dir, options.strict, options.as_of, multi_line=options.multi_line
+    )
     if options.tables_only:
         store = load_delivery(spark, load, options.out_dir, reset=options.reset).store
     else:
@@ -112,7 +115,7 @@ def job_arguments(job: jobs.Job, settings: Sequence[str]) -> dict[str, object]:
         if name not in defaults:
             raise SystemExit(f"{job.__name__} takes {', '.join(defaults) or 'nothing'}, not {name}")
         default = defaults[name]
-        if default is None or isinstance(default, str):
+        if name.endswith("_dir") or isinstance(default, str):
             arguments[name] = text
         elif isinstance(default, date):
             arguments[name] = type(default).fromisoformat(text)

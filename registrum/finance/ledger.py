@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.operators.frames import union_all
-from registrum.operators.windows import Measure, has_hot_key, windowed
+from registrum.operators.windows import Measure, find_hot_rows, windowed
 from registrum.sources.dataset import Dataset
 
 _ENTRY = ["fee_kind", "source_id", "student_id", "paid_at", "amount"]
@@ -35,6 +35,6 @@ def fee_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         ["student_id"],
         [F.asc_nulls_last("paid_at"), "fee_kind", "source_id"],
         {"total": Measure("sum", "amount")},
-        hot=has_hot_key(items, ["student_id"]),
+        hot=find_hot_rows(items, ["student_id"]),
     ).selectExpr(*_ENTRY, "CAST(total AS decimal(20,2)) AS running_total")
     return data.publish(replace={"fee_ledger": ledger})["fee_ledger"]

@@ -15,7 +15,7 @@ from registrum.model.relational import PASS_MARK, VALID_SCORE
 from registrum.operators.frames import materialize, union_all
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import first_per_key
-from registrum.operators.windows import Measure, has_hot_key, windowed
+from registrum.operators.windows import Measure, find_hot_rows, windowed
 from registrum.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
@@ -117,7 +117,7 @@ def _examples(
         ["student_user_id"],
         ["at", F.asc_nulls_first("result_id"), "grade_id"],
         history,
-        hot=has_hot_key(union_all([attempts, entrance]), ["student_user_id"]),
+        hot=find_hot_rows(union_all([attempts, entrance]), ["student_user_id"]),
     )
     examples = materialize(
         timeline.where("grade_id IS NOT NULL").selectExpr(

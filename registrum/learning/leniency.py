@@ -1,15 +1,15 @@
 """How generously examiners mark, once the difficulty of their courses is allowed for."""
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from registrum.model.relational import VALID_SCORE
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import materialize
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import number_rows
-from registrum.session import concurrently
 from registrum.sources.dataset import open_tables
 
 PENALTY = 20.0
@@ -63,27 +63,32 @@ def _fit_with_mllib(cells: DataFrame, penalty: float) -> DataFrame:
     The penalty enters as one extra row per effect that pulls it to zero, which keeps it exact
     whatever scaling the solver applies. The prediction for such a row is the effect itself.
     """
-    indexes, codes = [f"{s}_index" for s in _SIDES], [f"{s}_code" for s in _SIDES]
-    courses, examiners = concurrently(
-        cells.sparkSession,
-        lambda side: number_rows(cells.select(side).distinct(), [side], f"{side}_index"),
-        _SIDES,
+    # A cell's vector has a 1 for its course and a 1 for its examiner; all courses come first.
+    sides = cells.selectExpr(f"stack(2, 0, {_COURSE}, 1, {_EXAMINER}) AS (side, id)").distinct()
+    effects = number_rows(sides, ["side", "id"], "place", start=0)
+    courses = effects.where("side = 0").selectExpr(f"id AS {_COURSE}", "place AS course_place")
+    examiners = effects.where("side = 1").selectExpr(f"id AS {_EXAMINER}", "place")
+    observed = (
+        cells.join(courses, _COURSE)
+        .join(examiners, _EXAMINER)
+        .selectExpr("array(course_place, place) AS places", "n AS weight", "excess / n AS label")
     )
-    observed = cells.join(courses, _COURSE).join(examiners, _EXAMINER)
-    rows = union_all([observed.selectExpr(*indexes, "n", "excess"), courses, examiners]).selectExpr(
-        _EXAMINER,
-        *(f"coalesce({index}, 0) AS {index}" for index in indexes),
-        f"coalesce(n, {penalty}D) AS weight",
-        "coalesce(excess / n, 0) AS label",
-    )
-    rows = materialize(rows)
-    encoder = OneHotEncoder(inputCols=indexes, outputCols=codes, dropLast=False).fit(rows)
-    design = VectorAssembler(inputCols=codes, outputCol="features").transform(encoder.transform(rows))
+    pulls = effects.selectExpr("array(place) AS places", f"{penalty}D AS weight", "0D AS label")
+    features = _ones_at("places", effects.count())
     model = LinearRegression(
         weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-15, maxIter=10_000
-    ).fit(design)
-    effects = model.transform(design.where(f"{_EXAMINER} IS NOT NULL"))
-    return effects.selectExpr(_EXAMINER, "prediction AS effect")
+    ).fit(materialize(observed.unionByName(pulls).withColumn("features", features)))
+    alone = examiners.withColumn("places", F.array("place")).withColumn("features", features)
+    return model.transform(alone).selectExpr(_EXAMINER, "prediction AS effect")
+
+
+def _ones_at(places: str, size: int) -> Column:
+    """A sparse MLlib vector. `OneHotEncoder` would describe each of its entries in the schema."""
+    parts = (
+        f"named_struct('type', 0, 'size', {size}, 'indices', {places},"
+        f" 'values', array_repeat(1D, size({places})))"
+    )
+    return F.from_json(F.to_json(F.expr(f"array({parts})")), ArrayType(VectorUDT()))[0]
 
 
 def _fit_with_joins(cells: DataFrame, penalty: float) -> DataFrame:

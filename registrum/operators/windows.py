@@ -12,6 +12,11 @@ from registrum.session import hot_key_rows
 
 # A key at the hot threshold is expected to show up this often in the sample.
 _SAMPLED_PER_HOT_KEY = 200
+# With more hot keys than this, all rows are treated as hot.
+_MOST_HOT_KEYS = 1000
+
+ALL_ROWS = "true"
+NO_ROWS = "false"
 
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -43,12 +48,19 @@ class Measure(NamedTuple):
 POSITION = Measure("sum", "1")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample shows a key too large for one task. It picks a plan, never a result."""
+def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A SQL condition on `keys` for the rows whose key a sample shows to be too large for a task.
+
+    It chooses a plan and never changes a result, so it may miss a key or take in too many.
+    """
     limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return not sizes.where(f"count > {limit * fraction}").isEmpty()
+    fingerprint = f"xxhash64({', '.join(keys)})"
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(fingerprint)).count()
+    hot = sizes.where(f"count > {limit * fraction}").take(_MOST_HOT_KEYS + 1)
+    if len(hot) > _MOST_HOT_KEYS:
+        return ALL_ROWS
+    return f"{fingerprint} IN ({', '.join(f'{key}L' for key, _ in hot)})" if hot else NO_ROWS
 
 
 def windowed(
@@ -57,19 +69,27 @@ def windowed(
     order: Sequence[str | Column],
     measures: Mapping[str, Measure],
     *,
-    hot: bool | None = None,
+    hot: str | None = None,
 ) -> DataFrame:
     """Add window aggregates per key. `order` must tell the rows of a key apart.
 
-    Without a hot key this is a plain window. With one, the rows are sorted into slices of even
-    size, each slice is aggregated on its own, and totals are carried from slice to slice.
-    Callers that can probe a cheaper input than `rows` pass the answer as `hot`.
+    Ordinary keys get a plain window. The rows of hot keys are sorted into slices of even size,
+    each slice is aggregated on its own, and totals are carried from slice to slice. A caller that
+    can run `find_hot_rows` on a cheaper input than `rows` passes its result as `hot`.
     """
-    if hot is None:
-        hot = has_hot_key(rows, keys)
-    if not hot:
-        return rows.withColumns(_over(keys, order, measures))
+    hot = hot or find_hot_rows(rows, keys)
+    plain = rows.where(f"NOT ({hot})").withColumns(_over(keys, order, measures))
+    if hot == NO_ROWS:
+        return plain
+    return plain.unionByName(_in_slices(rows.where(hot), keys, order, measures))
 
+
+def _in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )

@@ -12,8 +12,7 @@ from registrum.model.delivery import KINDS, STAGES
 from registrum.operators.frames import literal_rows, union_all
 from registrum.operators.mutations import as_rows_of
 from registrum.plans.progress import LoadSettings, Progress, recorded_settings
-from registrum.plans.screening import Screening, parents_first
-from registrum.session import concurrently
+from registrum.plans.screening import parents_first, screen
 from registrum.sources.csv_files import open_delivery, write_folder
 from registrum.sources.csv_records import Delivery
 from registrum.sources.store import Store
@@ -46,7 +45,7 @@ def load_delivery(
     out_dir: str | None,
     *,
     reset: bool = False,
-    on_written: Callable[[str], None] | None = None,
+    on_written: Callable[[str], None] = log.debug,
 ) -> Progress:
     """Load a CSV folder into `out_dir` in six stages, and quarantine what cannot be loaded.
 
@@ -61,29 +60,27 @@ def load_delivery(
         return progress
 
     names = [kind.name for kinds in stages.values() for kind in kinds]
-    delivery = open_delivery(spark, settings.csv_dir, names)
+    delivery = open_delivery(spark, settings.csv_dir, names, multi_line=settings.multi_line)
     _warn_of_gaps(delivery)
-    screening = Screening(delivery, store, settings.as_of)
+    accepted, quarantine = screen(delivery, store, settings.as_of)
 
     def table_rows(name: str) -> DataFrame:
-        rows = screening.accepted(name)
+        rows = accepted.where(f"file_kind = '{name}'")
         if name == relational.PROGRAM_TEACHER.name:
             rows = rows.withColumn("price", literal(settings.program_teacher_price))
         return as_rows_of(relational.TABLES[name], rows)
 
     for number, kinds in stages.items():
-        rejected = union_all(screening.rejected(kind.name) for kind in kinds)
+        rejected = quarantine.where(F.col("file_kind").isin([kind.name for kind in kinds]))
         if settings.strict and (first := rejected.orderBy("file_kind", "line_id").first()):
             raise RejectedRecord(
                 f"stage {number}: line {first.line_id} in {first.file_name}"
                 f" is {first.outcome} ({first.reason})"
             )
-        staged, writes = {}, {QUARANTINE: rejected}
+        staged = {QUARANTINE: rejected}
         for wave in parents_first(kinds):
-            writes |= {kind.name: table_rows(kind.name) for kind in wave}
-            todo = [name for name in writes if name not in staged]
-            staged |= zip(todo, concurrently(spark, lambda n: store.stage(n, writes[n]), todo))
-            for kind in wave if on_written else ():
+            staged = store.stage_all(staged | {kind.name: table_rows(kind.name) for kind in wave})
+            for kind in wave:
                 on_written(kind.name)
         store.publish(append=staged, marks=progress.finishing(number))
         log.info("stage %d published: %s", number, ", ".join(kind.name for kind in kinds))

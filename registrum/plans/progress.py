@@ -18,6 +18,7 @@ class LoadSettings:
     strict: bool = False
     as_of: datetime = AS_OF
     program_teacher_price: Decimal = PROGRAM_TEACHER_PRICE
+    multi_line: bool = False
 
 
 class Progress:
@@ -37,6 +38,7 @@ class Progress:
             "strict": settings.strict,
             "as_of": settings.as_of.isoformat(),
             "program_teacher_price": str(settings.program_teacher_price),
+            "multi_line": settings.multi_line,
             "run": self.run,
             "finished": finished_stages(store) if continued else {},
         }
@@ -64,4 +66,5 @@ def recorded_settings(store: Store) -> LoadSettings:
         strict=store.marks["strict"],
         as_of=datetime.fromisoformat(store.marks["as_of"]),
         program_teacher_price=Decimal(store.marks["program_teacher_price"]),
+        multi_line=store.marks["multi_line"],
     )

@@ -7,17 +7,17 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrum.functions.text import sorted_list
+from registrum.functions.text import key_text_sql, sorted_list
 from registrum.model.declarations import Table
 from registrum.model.delivery import KINDS
-from registrum.operators import keys
 from registrum.operators.frames import materialize, union_all
 from registrum.operators.joins import lookup
-from registrum.session import concurrently
-from registrum.sources.csv_records import LINE, SOUND, Delivery, quarantined
+from registrum.sources.csv_records import LINE, SOUND, Delivery, per_kind_sql, quarantined
 from registrum.sources.store import Store
 
-_STORED_LINE = -(2**63)
+_RECORD = ["file_kind", "line_id"]
+_CLAIM = ["file_kind", "subject", "key_value"]
+_BEFORE_ALL_LINES = -(2**63)
 
 
 def parents_first(kinds: Iterable[Table]) -> list[list[Table]]:
@@ -32,73 +32,76 @@ def parents_first(kinds: Iterable[Table]) -> list[list[Table]]:
     return waves
 
 
-class Screening:
-    """The records of a delivery, sorted into those to load into a store and those to reject.
+def screen(delivery: Delivery, store: Store, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Sort a delivery's records into those to load into a store, and those to quarantine.
 
     A sound record is a duplicate if a stored row or an earlier sound record has one of its unique
     keys. It is orphaned if it refers to a row that is neither stored nor loaded, so rejections
-    carry down. Both are worked out on keys alone, for all kinds at once.
+    carry down. Both are worked out on keys alone, for many kinds at once.
     """
-
-    def __init__(self, delivery: Delivery, store: Store, as_of: datetime):
-        self._store = store
-        names = [kind.name for kind in delivery.kinds]
-        parsed = concurrently(
-            store.spark, lambda name: materialize(delivery.records(name, as_of)), names
-        )
-        self._records = dict(zip(names, parsed))
-        self._refused = materialize(self._duplicates(delivery.kinds))
-        for wave in parents_first(delivery.kinds):
-            if children := [kind for kind in wave if kind.foreign_keys]:
-                self._refused = materialize(self._refused.unionByName(self._orphans(children)))
-
-    def accepted(self, name: str) -> DataFrame:
-        """The records of a kind that are to be loaded."""
-        sound = self._records[name].where(SOUND)
-        return sound.join(self._refused_of(name), "line_id", "left_anti")
-
-    def rejected(self, name: str) -> DataFrame:
-        """The other records of a kind, with their file, raw line, outcome and reason."""
-        records = self._records[name]
-        refused = records.select(*LINE).join(self._refused_of(name), "line_id")
-        return quarantined(records).unionByName(refused)
-
-    def _refused_of(self, name: str) -> DataFrame:
-        return self._refused.where(f"table_name = '{name}'").drop("table_name")
-
-    def _duplicates(self, kinds: list[Table]) -> DataFrame:
-        def claims(kind: Table, rows: DataFrame, line: str) -> DataFrame:
-            return keys.unique_key_values(kind, rows, kind.unique_keys, [f"{line} AS line_id"])
-
-        delivered = union_all(claims(k, self._records[k.name].where(SOUND), "line_id") for k in kinds)
-        stored = [
-            claims(kind, self._store.read(kind.name), f"{_STORED_LINE}L")
-            for kind in kinds
-            if kind.name in self._store
-        ]
-        contested = (
-            union_all([delivered, *stored])
-            .groupBy(*keys.UNIQUE_KEY)
-            .agg(F.expr("min(line_id) AS first_line"), F.expr("count(*) AS claims"))
-            .where("claims > 1")
+    records = materialize(delivery.records(as_of=as_of))
+    sound = records.where(SOUND)
+    kinds = [kind for kind in KINDS.values() if kind in delivery.kinds or kind.name in store]
+    stored = [
+        store.read(name).selectExpr("*", f"'{name}' AS file_kind", f"{_BEFORE_ALL_LINES}L AS line_id")
+        for name in KINDS
+        if name in store
+    ]
+    rows = union_all([sound, *stored])
+
+    refused = materialize(_duplicates(rows, delivery.kinds))
+    for wave in parents_first(delivery.kinds):
+        if children := [kind for kind in wave if kind.foreign_keys]:
+            standing = rows.join(refused, _RECORD, "left_anti")
+            refused = materialize(refused.unionByName(_orphans(standing, children, kinds)))
+    rejected = quarantined(records).unionByName(records.select(*LINE).join(refused, _RECORD))
+    return sound.join(refused, _RECORD, "left_anti"), materialize(rejected)
+
+
+def _of_kinds(rows: DataFrame, kinds: Iterable[Table]) -> DataFrame:
+    return rows.where(F.col("file_kind").isin([kind.name for kind in kinds]))
+
+
+def _duplicates(rows: DataFrame, kinds: list[Table]) -> DataFrame:
+    def unique_keys(kind: Table) -> str:
+        keys = (
+            f"named_struct('subject', '{rule.subject}', 'key_value', {key_text_sql(rule.columns)})"
+            for rule in kind.unique_keys
         )
-        late = lookup(delivered, contested, keys.UNIQUE_KEY, "inner").where("line_id > first_line")
-        return _verdicts(late, "duplicate")
-
-    def _orphans(self, kinds: list[Table]) -> DataFrame:
-        known = []
-        for name in sorted({rule.parent for kind in kinds for rule in kind.foreign_keys}):
-            if name in self._store:
-                known.append(keys.parent_key_values(KINDS[name], self._store.read(name)))
-            if name in self._records:
-                known.append(keys.parent_key_values(KINDS[name], self.accepted(name)))
-        wanted = union_all(
-            keys.foreign_key_values(kind, self.accepted(kind.name), ["line_id"]) for kind in kinds
+        return f"array({', '.join(keys)})"
+
+    claims = _of_kinds(rows, kinds).selectExpr(*_RECORD, f"inline({per_kind_sql(kinds, unique_keys)})")
+    contested = (
+        claims.groupBy(*_CLAIM)
+        .agg(F.expr("min(line_id) AS first_line"), F.expr("count(key_value) AS claims"))
+        .where("claims > 1")
+    )
+    late = lookup(claims, contested, _CLAIM, "inner").where("line_id > first_line")
+    return _verdicts(late, "duplicate")
+
+
+def _orphans(standing: DataFrame, children: list[Table], kinds: list[Table]) -> DataFrame:
+    def foreign_keys(kind: Table) -> str:
+        keys = (
+            f"named_struct('subject', '{rule.subject}', 'parent', '{rule.parent}',"
+            f" 'parent_id', {rule.columns[0]})"
+            for rule in kind.foreign_keys
         )
-        return _verdicts(wanted.join(union_all(known), keys.PARENT_KEY, "left_anti"), "orphaned")
+        return f"array({', '.join(keys)})"
+
+    needed = {rule.parent for kind in children for rule in kind.foreign_keys}
+    parents = [kind for kind in kinds if kind.name in needed]
+    known = _of_kinds(standing, parents).selectExpr(
+        "file_kind AS parent", f"{per_kind_sql(parents, lambda kind: kind.key[0])} AS parent_id"
+    )
+    wanted = _of_kinds(standing, children).selectExpr(
+        *_RECORD, f"inline({per_kind_sql(children, foreign_keys)})"
+    )
+    missing = wanted.where("parent_id IS NOT NULL").join(known, known.columns, "left_anti")
+    return _verdicts(missing, "orphaned")
 
 
 def _verdicts(faults: DataFrame, outcome: str) -> DataFrame:
-    return faults.groupBy("table_name", "line_id").agg(
+    return faults.groupBy(*_RECORD).agg(
         F.lit(outcome).alias("outcome"), sorted_list("subject", ",").alias("reason")
     )

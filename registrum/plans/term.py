@@ -6,25 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.changes.setup import activate_first_versions, fill_classrooms
+from registrum.changes.setup import activate_first_versions, room_load
 from registrum.derive import exams
 from registrum.derive.billing import new_payments
 from registrum.derive.certificates import new_course_certificates
 from registrum.derive.teaching import acknowledgements, new_workslots
-from registrum.functions.literals import days_before, literal_sql
+from registrum.functions.literals import days_before
 from registrum.functions.numbers import SEED, draw_sql
 from registrum.ingest.imports import enroll
 from registrum.model import relational
-from registrum.model.calendar import DAYS_PER_WEEK, SLOTS_PER_WEEK, TERM, Term
+from registrum.model.calendar import SLOTS_PER_WEEK, TERM, Term
 from registrum.operators.frames import literal_rows, materialize, union_all
 from registrum.operators.joins import anti_join
-from registrum.operators.mutations import as_rows_of
 from registrum.operators.ranking import number_rows
 from registrum.plans.delivery import load_delivery
-from registrum.plans.progress import LoadSettings, Progress
+from registrum.plans.progress import LoadSettings
+from registrum.session import concurrently
 from registrum.sources import views
 from registrum.sources.csv_files import open_delivery, write_folder
-from registrum.sources.dataset import Dataset, open_tables
+from registrum.sources.dataset import Change, Dataset, open_tables
 from registrum.timetable import placement
 
 log = logging.getLogger(__name__)
@@ -73,38 +73,37 @@ def load_term(
     of the library can then read `out_dir`.
     """
     progress = load_delivery(spark, load, out_dir, reset=reset)
-    stages = _TermStages(progress, load, settings)
-    for stage in (
-        stages.enrollments,
-        stages.rooms,
-        stages.timetable,
-        stages.workslots,
-        stages.payments,
-        stages.entrance_exams,
-        stages.grades,
-        stages.certificates,
-        stages.audit,
+    stages, (year, semester) = _TermStages(Dataset(progress.store), load, settings), settings.term
+    # The stages of a wave don't read each other's tables, so they are worked out side by side.
+    for wave in (
+        (stages.enrollments, stages.rooms),
+        (stages.timetable,),
+        (stages.workslots, stages.payments, stages.entrance_exams, stages.grades),
+        (stages.certificates, stages.audit),
     ):
-        if progress.is_pending(stage.__name__):
-            stage(progress.finishing(stage.__name__))
-            log.info("stage published: %s", stage.__name__)
+        named = {f"{stage.__name__} {year}/{semester}": stage for stage in wave}
+        pending = {name: stage for name, stage in named.items() if progress.is_pending(name)}
+        changes = concurrently(spark, lambda stage: stage(), pending.values())
+        for name, change in zip(pending, changes, strict=True):
+            change["marks"] = change.get("marks", {}) | progress.finishing(name)
+            stages.data.publish(**change)
+            log.info("stage published: %s", name)
     return stages.data
 
 
 class _TermStages:
-    """Each stage reads only published tables, and publishes its own together with `marks`."""
+    """Each stage reads only published tables, and returns what it changes."""
 
-    def __init__(self, progress: Progress, load: LoadSettings, settings: TermSettings):
-        self.data = Dataset(progress.store)
+    def __init__(self, data: Dataset, load: LoadSettings, settings: TermSettings):
+        self.data = data
         self._as_of = load.as_of
         self._csv_dir = str(load.csv_dir)
         self._settings = settings
 
-    def enrollments(self, marks: dict) -> None:
-        rows = enroll(self.data, self.data["student"], self._as_of)
-        self.data.publish(append={"enrollment": rows}, marks=marks)
+    def enrollments(self) -> Change:
+        return Change(append={"enrollment": enroll(self.data, self.data["student"], self._as_of)})
 
-    def rooms(self, marks: dict) -> None:
+    def rooms(self) -> Change:
         rooms = self._settings.rooms
         if rooms is None:
             listed = [
@@ -113,9 +112,9 @@ class _TermStages:
                 for number in range(first, last + 1)
             ]
             rooms = literal_rows(self.data.spark, listed, relational.CLASSROOM.schema)
-        fill_classrooms(self.data, rooms, marks)
+        return room_load(self.data, rooms)
 
-    def timetable(self, marks: dict) -> None:
+    def timetable(self) -> Change:
         data, term, seed = self.data, self._settings.term, self._settings.seed
         wanted = literal_rows(data.spark, [term], "academic_year smallint, semester smallint")
         outcomes, versions = activate_first_versions(data, wanted, self._as_of)
@@ -125,19 +124,19 @@ class _TermStages:
         if not data["schedule_item"].where(version.matches).isEmpty():
             raise ValueError(f"{term} already has a timetable; reset, or load another term")
 
-        groups = materialize(placement.staff_groups(data, data["study_group"], seed))
+        groups = materialize(self._staffed_groups())
         of_term = groups.join(data["study_group"].where(term.matches), "group_id", "left_semi")
         plan = placement.place_lessons(of_term, data["classroom"], seed)
         lessons = placement.checked_lessons(data, plan, version.id)
         answers = acknowledgements(data, version, lessons, "APPROVED").where("inserted")
-        data.publish(
-            replace={"schedule_version": versions, GROUP_TEACHER: groups.drop("capacity")},
+        return Change(
+            replace={"schedule_version": versions, GROUP_TEACHER: groups},
             append={"schedule_item": lessons, "schedule_ack": answers},
             report={"unplaced_lesson": placement.unplaced_lessons(plan)},
-            marks=marks | {"schedule_version_id": version.id},
+            marks={"schedule_version_id": version.id},
         )
 
-    def workslots(self, marks: dict) -> None:
+    def workslots(self) -> Change:
         """Teachers work when they teach, and in a few spare slots drawn for each."""
         data, term = self.data, self._settings.term
         draw = draw_sql(self._settings.seed, "teacher_id", "slot")
@@ -149,26 +148,24 @@ class _TermStages:
                 "teacher_id",
                 f"{term.academic_year} AS academic_year",
                 f"{term.semester} AS semester",
-                f"1 + slot % {DAYS_PER_WEEK} AS day_of_week",
-                f"1 + slot div {DAYS_PER_WEEK} AS pair_no",
+                *placement.DAY_AND_PAIR,
             )
         )
         version = views.Version(data.store.marks["schedule_version_id"], term)
-        data.publish(append={"teacher_workslot": new_workslots(data, version, spare)}, marks=marks)
+        return Change(append={"teacher_workslot": new_workslots(data, version, spare)})
 
-    def payments(self, marks: dict) -> None:
+    def payments(self) -> Change:
         unbilled = anti_join(self._places(), self.data["payment"], ["student_id", "course_id"])
-        rows = new_payments(self.data, unbilled, self._as_of)
-        self.data.publish(append={"payment": rows}, marks=marks)
+        return Change(append={"payment": new_payments(self.data, unbilled, self._as_of)})
 
-    def entrance_exams(self, marks: dict) -> None:
+    def entrance_exams(self) -> Change:
         sat = self.data["entrance_exam"].selectExpr("student_user_id AS student_id")
         places = anti_join(self._places(), sat, ["student_id"])
         scores = self._settings.entrance_scores
         rows = exams.new_entrance_exams(self.data, places, scores, self._as_of)
-        self.data.publish(append={"entrance_exam": rows}, marks=marks)
+        return Change(append={"entrance_exam": rows})
 
-    def grades(self, marks: dict) -> None:
+    def grades(self) -> Change:
         data, first_id = self.data, self.data.next_id("exam_grade")
         enrolled = self._places().selectExpr("student_id AS student_user_id", "course_id")
         sittings = anti_join(enrolled, data["exam_grade"], exams.SITTING)
@@ -184,14 +181,12 @@ class _TermStages:
             data, attempts, first_id + attempts.count(), self._settings.retake_scores, self._as_of
         )
         rows = exams.retake_rows(retakes)
-        rows["exam_grade"] = union_all([attempts, rows["exam_grade"]])
-        data.publish(append=rows, marks=marks)
+        return Change(append=rows | {"exam_grade": union_all([attempts, rows["exam_grade"]])})
 
-    def certificates(self, marks: dict) -> None:
-        rows = new_course_certificates(self.data, self._as_of)
-        self.data.publish(append={"certificate": rows}, marks=marks)
+    def certificates(self) -> Change:
+        return Change(append={"certificate": new_course_certificates(self.data, self._as_of)})
 
-    def audit(self, marks: dict) -> None:
+    def audit(self) -> Change:
         """Record the import and the timetable in the name of the first staff member, if any."""
         data, (year, semester) = self.data, self._settings.term
         author = data["admin_staff"].agg(F.min("user_id")).first()[0]
@@ -205,7 +200,16 @@ class _TermStages:
             if author is not None
         ]
         rows = literal_rows(data.spark, entries, relational.AUDIT_LOG.schema)
-        data.publish(append={"audit_log": rows}, marks=marks)
+        return Change(append={"audit_log": rows})
+
+    def _staffed_groups(self) -> DataFrame:
+        """Every group with its teacher. One that an earlier load staffed keeps theirs."""
+        data, seed = self.data, self._settings.seed
+        if GROUP_TEACHER not in data.store:
+            return placement.staff_groups(data, data["study_group"], seed)
+        staffed = data.store.read(GROUP_TEACHER)
+        new = data["study_group"].join(staffed, "group_id", "left_anti")
+        return staffed.unionByName(placement.staff_groups(data, new, seed))
 
     def _places(self) -> DataFrame:
         """Every enrolled student with their group's course, teacher and price."""

@@ -5,11 +5,10 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.functions.text import key_text_sql
 from registrum.model import nested, relational
 from registrum.model.declarations import Table, Unique
-from registrum.operators import keys
 from registrum.operators.frames import literal_rows, union_all
+from registrum.quality import key_values as keys
 from registrum.sources.dataset import KEY_COUNTER, Dataset, Tables, open_tables
 
 Reader = Callable[[str], DataFrame]

@@ -87,12 +87,17 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions side by side, so small ones don't idle the cluster."""
+) -> Iterator[Result]:
+    """Submit independent Spark actions side by side, so that small ones don't idle the cluster.
+
+    Results come in the order of the items, and a failure is raised when its turn comes.
+    """
     items = list(items)
     if len(items) < 2:
-        return [action(item) for item in items]
+        yield from map(action, items)
+        return
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         # Wrapped once per item: each thread needs its own copy of the caller's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        for future in futures:
+            yield future.result()

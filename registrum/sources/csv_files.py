@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from registrum.model.delivery import KINDS
 from registrum.operators.frames import materialize, union_all
-from registrum.session import hot_key_rows, scratch_dir
+from registrum.operators.windows import Frame, Measure, find_hot_rows, windowed
+from registrum.session import hot_key_rows, scratch_dir, shuffle_partitions
 from registrum.sources.csv_records import FILE, LINE, Delivery
 from registrum.sources.dataset import open_tables
 from registrum.sources.files import Files
@@ -21,17 +22,25 @@ _NUMBER_COLUMN = "_line_id"
 _BEFORE_ALL_LINES = -(2**63)
 
 
-def open_delivery(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS) -> Delivery:
-    """Open the delivery in a folder: its `csv_line` table, or else its CSV files."""
+def open_delivery(
+    spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS, *, multi_line: bool = False
+) -> Delivery:
+    """Open the delivery in a folder: its `csv_line` table, or else its CSV files.
+
+    With `multi_line`, a quoted field in a plain file may hold line breaks. It is off by default,
+    since one stray quote then swallows the lines up to the next.
+    """
     folder = str(folder)
-    names = Files(spark, folder).names(folder)
-    if any(name.startswith("file_kind=") for name in names):
-        lines = numbered_lines(spark.read.schema(NUMBERED_SCHEMA).text(folder, lineSep="\n"))
-    elif (tables := open_tables(spark, folder)).has_delivery:
+    tables, files = open_tables(spark, folder), Files(spark, folder)
+    if tables.has_delivery:
         lines = tables.nested("csv_line")
+    elif any(files.exists(f"{folder}/file_kind={kind}") for kind in KINDS):
+        lines = numbered_lines(spark.read.schema(NUMBERED_SCHEMA).text(folder, lineSep="\n"))
     else:
         text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
         lines = number_lines(located_lines(text), spark)
+        if multi_line:
+            lines = materialize(_join_quoted_lines(lines))
     return Delivery(lines, kinds)
 
 
@@ -65,7 +74,8 @@ def file_parts(delivery: Delivery) -> DataFrame:
 
 def write_parts(parts: DataFrame, folder: str, path: list[str]) -> None:
     """Write each part as one file, header first, in subfolders named by the `path` columns."""
-    ordered = parts.repartition(*path).sortWithinPartitions(*path, "line_id")
+    spread = parts.repartition(shuffle_partitions(parts.sparkSession), *path)
+    ordered = spread.sortWithinPartitions(*path, "line_id")
     ordered.select(*path, "value").write.partitionBy(*path).text(folder)
 
 
@@ -104,3 +114,18 @@ def number_lines(located: DataFrame, spark: SparkSession) -> DataFrame:
     )
     numbered = lines.join(materialize(blocks), [*FILE, "block"])
     return numbered.withColumn("line_id", F.expr("last_id - (last_seen - seen)")).select(*LINE)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """A line continues the record before it if an odd number of quotes precedes it in its file."""
+    hot = find_hot_rows(lines, FILE)
+    quotes = Measure("sum", """regexp_count(line_text, '"')""", Frame.BEFORE)
+    start = Measure("max", "IF(quotes % 2 = 1, NULL, line_id)")
+    counted = windowed(lines, FILE, ["line_id"], {"quotes": quotes}, hot=hot)
+    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
+    return (
+        windowed(counted, FILE, ["line_id"], {"start": start}, hot=hot)
+        .groupBy("start", *FILE)
+        .agg(F.array_join(pieces, "\n"))
+        .toDF(*LINE)
+    )

@@ -2,10 +2,10 @@
 
 Each file binds fields by its own header, and every value needs its own verdict. Spark's CSV
 reader applies one header to all files and reports a bad record as a whole, so the lines are
-split here, with column expressions.
+split here, with column expressions. All kinds of file are read in the same pass.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,15 +25,24 @@ SOUND = "outcome = 'sound'"
 READABLE = "outcome != 'unreadable'"
 
 
+def per_kind_sql(kinds: Iterable[Table], expression: Callable[[Table], str]) -> str:
+    """An expression that depends on the row's `file_kind`, and is null for other kinds."""
+    branches = " ".join(f"WHEN '{kind.name}' THEN {expression(kind)}" for kind in kinds)
+    return f"(CASE file_kind {branches} END)"
+
+
 class Delivery:
     """The lines of some kinds of file, and one row per file that describes its header.
 
     `headers` has the header's `header_id`, `header_text` and names (`header`), the file's
-    `line_count`, the `declared` columns, their `positions`, and those that are `omitted`.
+    `line_count`, its kind's `declared` columns, those that are `omitted`, and the `positions`
+    of the delivery's columns.
     """
 
     def __init__(self, lines: DataFrame, kinds: Iterable[str] = KINDS):
         self.kinds = [KINDS[name] for name in kinds]
+        # A column has the same type in every kind that declares it.
+        self._types = {field.name: field.type for kind in self.kinds for field in kind.fields}
         self.lines = lines.where(F.col("file_kind").isin([kind.name for kind in self.kinds]))
         self.headers = materialize(self._read_headers())
 
@@ -41,81 +50,90 @@ class Delivery:
         """Every line after its file's header, beside the description of that header."""
         return self.lines.join(self.headers, FILE).where("line_id > header_id")
 
-    def records(self, name: str, as_of: datetime = AS_OF) -> DataFrame:
-        """The records of one kind: their line, `omitted`, typed columns, `outcome` and `reason`.
+    def records(self, name: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
+        """The records of one kind or of all: line, `omitted`, columns, `outcome` and `reason`.
 
         A record is unreadable if a value is malformed or too large, invalid if it lacks a
         required value or fails a check, and otherwise sound. Keys play no part in this.
         """
-        kind, keep = KINDS[name], [*LINE, "omitted"]
-        texts = {field: f"text_{field.name}" for field in kind.fields}
-        failures = ", ".join(
-            f"IF({text} IS NOT NULL AND {field.name} IS NULL,"
-            f" {values.failure_sql(text, field.type)} || ':{field.name}', NULL)"
-            for field, text in texts.items()
+        kinds = [KINDS[name]] if name else self.kinds
+        columns = list(dict.fromkeys(column for kind in kinds for column in kind.columns))
+        fault = values.fault_sql(_text_sql("c.column_no"), "c.sql_type", "c.max_length")
+        faults = f"transform({self._columns_sql(kinds)}, c -> {fault} || ':' || c.column_name)"
+        judged = evaluate_once(
+            self._cleaned().where(f"file_kind = '{name}'" if name else "true"),
+            [*LINE, "omitted", "positions"],
+            {"texts": "texts", "failed": f"array_join({faults}, ',')"},
         )
-        rules = [rule for rule in row_rules(kind, as_of) if rule.kind != "length"]
-        judged = (
-            self.body()
-            .where(f"file_kind = '{name}' AND line_text != ''")
-            .selectExpr(*keep, "positions", f"{values.fields_sql('line_text')} AS fields")
-            .selectExpr(
-                *keep,
-                *(f"{_text_sql(f'positions[{i}]')} AS {t}" for i, t in enumerate(texts.values())),
-            )
-            .selectExpr(*keep, *(f"{values.null_if_blank_sql(t)} AS {t}" for t in texts.values()))
-            .selectExpr(
-                "*",
-                *(f"{values.typed_sql(t, f.type, f.max_length)} AS {f.name}" for f, t in texts.items()),
-            )
+
+        def typed(column: str) -> str:
+            text = _text_sql(str(list(self._types).index(column)))
+            return f"IF(failed = '', {values.typed_sql(text, self._types[column])}, NULL)"
+
+        def broken_rules(kind: Table) -> str:
+            return broken_rules_sql([r for r in row_rules(kind, as_of) if r.kind != "length"])
+
+        return (
+            judged.selectExpr("*", *(f"{typed(column)} AS {column}" for column in columns))
+            .selectExpr("*", f"{per_kind_sql(kinds, broken_rules)} AS broken")
             .selectExpr(
-                "*", f"concat_ws(',', {failures}) AS failed", f"{broken_rules_sql(rules)} AS broken"
+                *LINE,
+                "omitted",
+                *columns,
+                "IF(failed != '', 'unreadable', IF(broken != '', 'invalid', 'sound')) AS outcome",
+                "IF(failed != '', failed, broken) AS reason",
             )
         )
-        verdict = {
-            "outcome": "IF(failed != '', 'unreadable', IF(broken != '', 'invalid', 'sound'))",
-            "reason": "IF(failed != '', failed, broken)",
-        }
-        return evaluate_once(judged, keep, {column: column for column in kind.columns} | verdict)
 
     def values(self) -> DataFrame:
-        """One row per record and declared column, of all kinds, each value judged alone.
+        """One row per record and declared column, each value judged alone.
 
-        `value_text` is the cleaned text, `typed_text` the typed value's one spelling, and
-        `verdict` is null, malformed, too_large or good.
+        `value_text` is the cleaned text, `verdict` is null, malformed, too_large or good, and
+        `typed_text` is a good value's one spelling.
         """
-        types = sorted({field.type for kind in self.kinds for field in kind.fields})
-
-        def by_type(expression) -> str:
-            return f"CASE sql_type {' '.join(f'WHEN {t!r} THEN {expression(t)}' for t in types)} END"
-
-        typed = by_type(lambda t: f"string({values.typed_sql('value_text', t, 'max_length')})")
-        failure = by_type(lambda t: values.failure_sql("value_text", t))
-        keep = ["line_id", "file_kind", "column_name"]
-        split = evaluate_once(
-            self.body().where("line_text != ''"),
-            ["line_id", "file_kind", "positions"],
-            {"fields": values.fields_sql("line_text")},
+        fault = values.fault_sql("value_text", "sql_type", "max_length")
+        listed = (
+            evaluate_once(self._cleaned(), ["line_id", "file_kind", "positions"], {"texts": "texts"})
+            .selectExpr("*", f"inline({self._columns_sql(self.kinds)})")
+            .selectExpr("*", f"{_text_sql('column_no')} AS value_text")
+            .selectExpr("*", f"IF(value_text IS NULL, 'null', coalesce({fault}, 'good')) AS verdict")
         )
-        judged = (
-            split.selectExpr("*", f"inline({self._per_kind_sql(_column_specs_sql)})")
-            .selectExpr("*", f"{_text_sql('positions[column_no]')} AS trimmed")
-            .selectExpr("*", f"{values.null_if_blank_sql('trimmed')} AS value_text")
-            .selectExpr("*", f"{typed} AS typed_text")
+        spellings = " ".join(
+            f"WHEN '{sql_type}' THEN string({values.typed_sql('value_text', sql_type)})"
+            for sql_type in sorted(set(self._types.values()))
         )
-        verdict = f"IF(value_text IS NULL, 'null', IF(typed_text IS NULL, {failure}, 'good'))"
-        return evaluate_once(
-            judged, keep, {"value_text": "value_text", "typed_text": "typed_text", "verdict": verdict}
+        return listed.selectExpr(
+            "line_id",
+            "file_kind",
+            "column_name",
+            "value_text",
+            "verdict",
+            f"IF(verdict = 'good', CASE sql_type {spellings} END, NULL) AS typed_text",
         )
 
-    def _per_kind_sql(self, expression) -> str:
-        entries = ", ".join(f"'{kind.name}', {expression(kind)}" for kind in self.kinds)
-        return f"map({entries})[file_kind]"
+    def _cleaned(self) -> DataFrame:
+        texts = F.expr(values.cleaned_fields_sql("line_text"))
+        return self.body().where("line_text != ''").withColumn("texts", texts)
+
+    def _columns_sql(self, kinds: list[Table]) -> str:
+        """The declared columns of the row's kind, each with its number in `positions`."""
+
+        def described(kind: Table) -> str:
+            columns = (
+                f"named_struct('column_no', {list(self._types).index(field.name)},"
+                f" 'column_name', '{field.name}', 'sql_type', '{field.type}',"
+                f" 'max_length', int({field.max_length or 'NULL'}))"
+                for field in kind.fields
+            )
+            return f"array({', '.join(columns)})"
+
+        return per_kind_sql(kinds, described)
 
     def _read_headers(self) -> DataFrame:
         names = f"transform({values.fields_sql('header_text')}, f -> {values.unquoted_sql('f')})"
-        declared = self._per_kind_sql(lambda kind: f"array({', '.join(map(repr, kind.columns))})")
-        last_position = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
+        declared = per_kind_sql(self.kinds, lambda kind: _names_sql(kind.columns))
+        last = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
+        position = f"IF(array_contains(declared, name), {last}, NULL)"
         return (
             self.lines.groupBy(*FILE)
             .agg(
@@ -126,7 +144,7 @@ class Delivery:
             .selectExpr("*", f"{names} AS header", f"{declared} AS declared")
             .selectExpr(
                 "*",
-                f"transform(declared, name -> {last_position}) AS positions",
+                f"transform({_names_sql(self._types)}, name -> {position}) AS positions",
                 "array_except(declared, header) AS omitted",
             )
         )
@@ -137,14 +155,9 @@ def quarantined(records: DataFrame, accepted: str = SOUND) -> DataFrame:
     return records.where(f"NOT ({accepted})").select(*LINE, "outcome", "reason")
 
 
-def _text_sql(position: str) -> str:
-    return values.trimmed_sql(values.unquoted_sql(f"get(fields, {position})"))
+def _text_sql(column_no: str) -> str:
+    return f"get(texts, positions[{column_no}])"
 
 
-def _column_specs_sql(kind: Table) -> str:
-    specs = (
-        f"named_struct('column_no', {i}, 'column_name', '{field.name}',"
-        f" 'sql_type', '{field.type}', 'max_length', int({field.max_length or 'NULL'}))"
-        for i, field in enumerate(kind.fields)
-    )
-    return f"array({', '.join(specs)})"
+def _names_sql(names: Iterable[str]) -> str:
+    return f"array({', '.join(map(repr, names))})"

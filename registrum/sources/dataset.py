@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,15 @@ KEY_COUNTER = "key_counter"
 _BASE = "base"
 
 
+class Change(TypedDict, total=False):
+    """The arguments of `Dataset.publish`, for changes that are worked out ahead of it."""
+
+    replace: Writes
+    append: Mapping[str, DataFrame]
+    report: Mapping[str, DataFrame]
+    marks: dict[str, Any]
+
+
 class Export:
     """A read-only folder of `<table>.parquet` files or folders in the nested layout."""
 

@@ -20,13 +20,6 @@ class Files:
         """The path with its scheme, valid from any working directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
-
     def extent(self, folder: str) -> tuple[int, int]:
         """The number of files under a folder, and their size in bytes."""
         summary = self._system.getContentSummary(self._path(folder))

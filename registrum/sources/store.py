@@ -7,6 +7,7 @@ stops half way leaves the previous state readable, and an append never rewrites
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
@@ -77,6 +78,11 @@ class Store:
         rows.write.parquet(path)
         return Staged(folder, self.spark.read.schema(rows.schema).parquet(path))
 
+    def stage_all(self, writes: Writes) -> dict[str, Staged]:
+        """Write the rows of several tables side by side, without publishing them."""
+        staged = list(concurrently(self.spark, lambda write: self.stage(*write), writes.items()))
+        return dict(zip(writes, staged))
+
     def publish(
         self,
         *,
@@ -96,9 +102,8 @@ class Store:
             rows = append[name].rows if isinstance(append[name], Staged) else append[name]
             check_columns(name, dict(rows.dtypes), tables[name]["columns"])
 
-        writes = {**replace, **append}
-        staged = concurrently(self.spark, lambda name: self.stage(name, writes[name]), writes)
-        for name, (folder, rows) in zip(writes, staged):
+        staged = self.stage_all({**replace, **append})
+        for name, (folder, rows) in staged.items():
             if name in append and name in tables:
                 tables[name] = {**tables[name], "folders": [*tables[name]["folders"], folder]}
             else:
@@ -108,14 +113,21 @@ class Store:
         manifest = json.dumps({"tables": tables, "marks": marks}, indent=1)
         self._files.create_text(self._manifest(self.version + 1), manifest)
         self.version, self._tables, self.marks = self.version + 1, tables, marks
-        return {name: written.rows for name, written in zip(writes, staged)}
+        return {name: written.rows for name, written in staged.items()}
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"
 
     def _latest_version(self) -> int:
-        names = self._files.names(f"{self.root}/{MANIFESTS}")
-        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        """Versions have no gaps, so the last one is found without listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
 
 def check_columns(name: str, found: Mapping[str, str], declared: Mapping[str, str]) -> None:

@@ -46,7 +46,7 @@ def keep_students(text: DataFrame, store: Store) -> DataStreamWriter:
 
     def merge(batch: DataFrame) -> Changes:
         fix = materialize if numbered else csv_files.number_lines
-        records = Delivery(fix(batch, store.spark), ["student"]).records("student")
+        records = Delivery(fix(batch, store.spark), ["student"]).records()
         records = materialize(records.withColumn("file_order", F.expr("''" if numbered else "file_name")))
         sound = records.where(SOUND).selectExpr("user_id", *_RECORD, "1L AS record_count")
         merged = (

@@ -12,7 +12,7 @@ from registrum.model.relational import SEMESTERS
 from registrum.operators.frames import unpivot_where
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import top_per_key
-from registrum.operators.windows import Measure, has_hot_key, windowed
+from registrum.operators.windows import Measure, find_hot_rows, windowed
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 
@@ -30,7 +30,7 @@ def group_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     stays = tables["enrollment"].where("end_at IS NULL OR end_at > start_at")
-    hot = has_hot_key(stays, ["group_id"])
+    hot = find_hot_rows(stays, ["group_id"])
     moves = [
         ("true", {"at": "start_at", "change": "1"}),
         ("end_at IS NOT NULL", {"at": "end_at", "change": "-1"}),

@@ -21,7 +21,7 @@ from registrum.operators.frames import literal_rows, materialize, union_all
 from registrum.operators.joins import lookup
 from registrum.operators.mutations import as_rows_of
 from registrum.operators.ranking import first_per_key, number_rows, top_per_key
-from registrum.operators.windows import POSITION, Frame, Measure, windowed
+from registrum.operators.windows import ALL_ROWS, NO_ROWS, POSITION, Frame, Measure, windowed
 from registrum.session import hot_key_rows
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
@@ -29,6 +29,11 @@ from registrum.timetable.clashes import clashes
 from registrum.timetable.rooms import RoomLadder
 
 LESSONS_PER_WEEK = 2
+# Slots are numbered across the days first, so a group's successive slots fall on different days.
+DAY_AND_PAIR = (
+    f"smallint(1 + slot % {DAYS_PER_WEEK}) AS day_of_week",
+    f"smallint(1 + slot div {DAYS_PER_WEEK}) AS pair_no",
+)
 _LESSON = ["group_id", "lesson_no"]
 
 
@@ -55,7 +60,7 @@ def build_timetable(
     groups = staff_groups(data, data["study_group"].where(term.matches), seed)
     plan = place_lessons(groups, data["classroom"], seed)
 
-    version_id = data.next_id("schedule_version")
+    version_id = _unused_version_id(data)
     last_no = data["schedule_version"].where(term.matches).agg(F.max("version_no")).first()[0]
     version = (version_id, *term, max(last_no or 0, 0) + 1, False, as_of.isoformat())
     data.publish(
@@ -68,6 +73,15 @@ def build_timetable(
     return plan
 
 
+def _unused_version_id(data: Dataset) -> int:
+    """The next id that no orphaned lesson or answer names, so the new version adopts none."""
+    version_id = data.next_id("schedule_version")
+    mentions = union_all([data["schedule_item"], data["schedule_ack"]])
+    while not mentions.where(f"schedule_version_id = {version_id}").isEmpty():
+        version_id += 1
+    return version_id
+
+
 def staff_groups(tables: Tables, groups: DataFrame, seed: int = SEED) -> DataFrame:
     """Deal each course's groups out to its teachers in turn, starting at a random one.
 
@@ -92,12 +106,13 @@ def place_lessons(groups: DataFrame, classrooms: DataFrame, seed: int = SEED) ->
             "eligible_count",
         )
     )
-    crowded = lessons.count() > hot_key_rows(groups.sparkSession)
+    # Any slot may draw most of the proposals, so slots are hot as soon as the lessons are many.
+    hot = ALL_ROWS if lessons.count() > hot_key_rows(groups.sparkSession) else NO_ROWS
     used = [0] * SLOTS_PER_WEEK
     waiting = lessons.where("teacher_id IS NOT NULL").selectExpr("*", "0L AS busy")
     waiting, seated = _with_open_slots(waiting, used), []
     while True:
-        seated.append(materialize(_seat(_propose(waiting, seed), used, crowded)))
+        seated.append(materialize(_seat(_propose(waiting, seed), used, hot)))
         for slot, last_rank in seated[-1].groupBy("slot").agg(F.max("room_rank")).collect():
             used[slot] = last_rank
         waiting = _with_open_slots(_unseated(lessons, union_all(seated)), used)
@@ -109,8 +124,7 @@ def place_lessons(groups: DataFrame, classrooms: DataFrame, seed: int = SEED) ->
         *_LESSON,
         "course_id",
         "teacher_id",
-        f"smallint(1 + slot % {DAYS_PER_WEEK}) AS day_of_week",
-        f"smallint(1 + slot div {DAYS_PER_WEEK}) AS pair_no",
+        *DAY_AND_PAIR,
         "classroom_id",
     )
 
@@ -161,7 +175,7 @@ def _propose(waiting: DataFrame, seed: int) -> DataFrame:
     return first_per_key(proposals.drop("open", "busy"), ["teacher_id", "slot"], ["turn"])
 
 
-def _seat(proposals: DataFrame, used: list[int], crowded: bool) -> DataFrame:
+def _seat(proposals: DataFrame, used: list[int], hot: str) -> DataFrame:
     """Hand out each slot's next rooms to its proposals, those with the fewest fitting rooms first.
 
     The i-th proposal gets the next room unless that is too small, so the rooms used after it are
@@ -170,9 +184,9 @@ def _seat(proposals: DataFrame, used: list[int], crowded: bool) -> DataFrame:
     """
     order = ["eligible_count", *_LESSON]
     slack = Measure("min", "eligible_count - i", Frame.BEFORE)
-    queued = windowed(proposals, ["slot"], order, {"i": POSITION}, hot=crowded)
+    queued = windowed(proposals, ["slot"], order, {"i": POSITION}, hot=hot)
     return (
-        windowed(queued, ["slot"], order, {"slack": slack}, hot=crowded)
+        windowed(queued, ["slot"], order, {"slack": slack}, hot=hot)
         .withColumn("room_rank", F.expr(f"i + least({_used_sql(used, 'slot')}, slack)"))
         .where("room_rank <= eligible_count")
         .select(*_LESSON, "teacher_id", "slot", "room_rank")

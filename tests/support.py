@@ -1,6 +1,7 @@
 """Building small data sets, and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -112,3 +113,15 @@ def assert_same(actual: pa.Table, expected: pa.Table, ordered: bool = False) ->
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def side_by_side(request, test, run):
+    """Start `run` for every selected case of a parametrized test; yield a way to await one.
+
+    On so few rows a job mostly waits for Spark, so several at once take little longer than one.
+    """
+    cases = [item.callspec.params for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(5)
+    futures = {frozenset(case.items()): pool.submit(run, **case) for case in cases}
+    yield lambda **case: futures[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)

@@ -4,12 +4,10 @@ Each runs on three data sets: the sample, the untidy one with every hot-key path
 broadcasts switched off, and one whose tables are all empty.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from registrum.jobs import all_jobs, defining_sql
-from tests.support import SPLITTING, assert_same, sql_table
+from tests.support import SPLITTING, assert_same, physical_plan, side_by_side, sql_table
 
 DEFINED = {name: job for name, job in all_jobs().items() if defining_sql(job)}
 SORTED = {
@@ -23,32 +21,28 @@ SORTED = {
     "teacher_workload",
     "unacknowledged_schedules",
 }
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, sample_dir, untidy_dir, empty_dir):
-    """The selected cases, run side by side: on so few rows, each one mostly waits."""
     folders = {"sample": sample_dir, "untidy": untidy_dir, "empty": empty_dir}
 
     def run(name: str, data: str):
         session, job = spark.newSession(), DEFINED[name]
-        for key, value in SPLITTING.items() if data == "untidy" else ():
-            session.conf.set(key, value)
-        return job(session, folders[data]).toArrow(), sql_table(folders[data], defining_sql(job))
+        if data == "untidy":
+            for key, value in SPLITTING.items():
+                session.conf.set(key, value)
+        result = job(session, folders[data])
+        return result.toArrow(), sql_table(folders[data], defining_sql(job)), physical_plan(result)
 
-    cases = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if item.function is test_job_matches_its_sql
-    ]
-    pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    yield from side_by_side(request, test_job_matches_its_sql, run)
 
 
 @pytest.mark.parametrize("data", ["sample", "untidy", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_matches_its_sql(outcomes, name, data):
-    actual, expected = outcomes[name, data].result()
+    actual, expected, plan = outcomes(name=name, data=data)
     assert_same(actual, expected, ordered=name in SORTED)
     assert actual.num_rows or data == "empty", "the data set does not exercise this job"
+    assert not [step for step in UNSCALABLE if step in plan]
