@@ -12,7 +12,7 @@ from registrum.sources.dataset import open_tables
 
 
 def course_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, in both directions, all pairs of courses that share a program, and how many they share."""
+    """List in both directions all pairs of courses that share programs, and how many they share."""
     members = views.program_members(open_tables(spark, data_dir))
     return shared_groups(members, group="program_id", item="course_id").selectExpr(
         "stack(2, item_a, item_b, item_b, item_a) AS (row_course, col_course)",

@@ -2,5 +2,6 @@
 , reach (course_id, prereq_course_id) AS (
     SELECT * FROM link
     UNION
-    SELECT r.course_id, l.prereq_course_id FROM reach r JOIN link l ON l.course_id = r.prereq_course_id
+    SELECT r.course_id, l.prereq_course_id
+    FROM reach r JOIN link l ON l.course_id = r.prereq_course_id
 )

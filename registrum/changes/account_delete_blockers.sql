@@ -12,7 +12,8 @@ mention (user_id, blocker) AS (
     UNION ALL SELECT student_user_id, 'entrance_exam.student_user_id' FROM entrance_exam
     UNION ALL SELECT student_user_id, 'exam_grade.student_user_id' FROM grade
     UNION ALL SELECT examiner_teacher_id, 'exam_grade.examiner_teacher_id' FROM grade
-    UNION ALL SELECT user_id, unnest(['user_account.workslots' FOR w IN workslots]) FROM user_account
+    UNION ALL SELECT user_id, unnest(['user_account.workslots' FOR w IN workslots])
+    FROM user_account
     UNION ALL SELECT user_id, unnest(['user_account.acks' FOR a IN acks]) FROM user_account
 )
 SELECT user_id, coalesce(m.blocker, 'none') AS blocker, count(m.blocker) AS blocking_rows

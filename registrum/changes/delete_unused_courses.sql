@@ -22,7 +22,8 @@ link AS (
 SELECT
     course_id, outcome,
     count(*) FILTER (lost) AS links_removed,
-    coalesce(string_agg(required_id, ',' ORDER BY required_id) FILTER (NOT lost), '') AS prerequisites
+    coalesce(string_agg(required_id, ',' ORDER BY required_id) FILTER (NOT lost), '')
+        AS prerequisites
 FROM fate
 LEFT JOIN link USING (course_id)
 GROUP BY ALL

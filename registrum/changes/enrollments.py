@@ -56,10 +56,10 @@ def merge_enrollment_history(
     each row marked kept, closed or opened.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    records = _assignments(data, open_delivery(spark, csv_dir or data_dir, ["student", "study_group"]))
-    wanted = (
-        records.where(SOUND).groupBy("student_id").agg(F.expr("max_by(group_id, line_id) AS group_id"))
-    )
+    delivery = open_delivery(spark, csv_dir or data_dir, ["student", "study_group"])
+    records = _assignments(data, delivery)
+    last_group = F.expr("max_by(group_id, line_id) AS group_id")
+    wanted = records.where(SOUND).groupBy("student_id").agg(last_group)
     oldest_open = (
         data["enrollment"]
         .where("end_at IS NULL")

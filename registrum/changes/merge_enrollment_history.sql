@@ -28,7 +28,8 @@ SELECT
 FROM marked
 UNION ALL
 SELECT
-    (SELECT coalesce(max(enrollment_id), 0) FROM enrollment) + row_number() OVER (ORDER BY student_id),
+    (SELECT coalesce(max(enrollment_id), 0) FROM enrollment)
+        + row_number() OVER (ORDER BY student_id),
     student_id, group_id, TIMESTAMP '2026-07-01', NULL, 'opened'
 FROM wanted
 ANTI JOIN staying USING (student_id)

@@ -87,7 +87,8 @@ def activate_first_versions(
     )
     new = number_rows(new, term, "schedule_version_id", data.next_id("schedule_version"))
     inserted = as_rows_of(SCHEDULE_VERSION, new, as_of, keep=["outcome"])
-    marked = stored.join(requests.select("schedule_version_id", "outcome"), "schedule_version_id", "left")
+    verdicts = requests.select("schedule_version_id", "outcome")
+    marked = stored.join(verdicts, "schedule_version_id", "left")
     updated = update_where(marked, "outcome = 'updated'", {"is_active": "true"})
 
     outcomes = union_all([requests.where("outcome != 'inserted'"), inserted])

@@ -10,7 +10,8 @@ SELECT
     teacher_id, course_id,
     coalesce(c.tuition_price, t.tuition_price) AS tuition_price,
     t.note,
-    if(sound AND c.tuition_price IS DISTINCT FROM t.tuition_price, 'updated', 'unchanged') AS outcome
+    if(sound AND c.tuition_price IS DISTINCT FROM t.tuition_price, 'updated', 'unchanged')
+        AS outcome
 FROM teacher_course t
 LEFT JOIN latest c USING (teacher_id, course_id)
 UNION

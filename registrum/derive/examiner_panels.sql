@@ -1,6 +1,7 @@
 panel AS (
     SELECT
-        course_id, list_sort(list_distinct(list(teacher_id))) AS ids, count(DISTINCT teacher_id) AS n
+        course_id, list_sort(list_distinct(list(teacher_id))) AS ids, count(DISTINCT teacher_id)
+            AS n
     FROM teacher_course
     GROUP BY course_id
 ),

@@ -82,7 +82,9 @@ def new_entrance_exams(
     turn = sum_modulo_sql(["student_id", "group_id"], "courses - int(own IS NOT NULL)")
     turns = catalogue.with_size(places, "courses").join(own, "course_id", "left")
     chosen = catalogue.at(
-        turns.withColumn("turn", F.expr(turn)), "turn + IF(turn >= own, 1, 0)", {"other": "course_id"}
+        turns.withColumn("turn", F.expr(turn)),
+        "turn + IF(turn >= own, 1, 0)",
+        {"other": "course_id"},
     ).selectExpr("student_id AS student_user_id", "coalesce(other, course_id) AS course_id")
 
     new = with_scores(anti_join(chosen.distinct(), data["entrance_exam"], SITTING), scores)
@@ -137,7 +139,8 @@ def grade_exams(
         .agg(F.expr("bool_or(enrolled) AS enrolled"), F.expr("min(score) AS score"))
         .where("enrolled AND score IS NOT NULL")
     )
-    graded = with_examiners(data, earliest, {"examiner_teacher_id": ["student_user_id"]}).selectExpr(
+    staffed = with_examiners(data, earliest, {"examiner_teacher_id": ["student_user_id"]})
+    graded = staffed.selectExpr(
         *SITTING,
         "examiner_teacher_id",
         "substitute_teacher_id",
@@ -171,7 +174,8 @@ def new_retakes(
     failed = attempts.where("NOT passed").selectExpr("grade_id AS failed_grade_id", *SITTING)
     turns = {"grade_examiner_id": SITTING, "retake_examiner_id": ["student_user_id", "3"]}
     staffed = with_examiners(data, with_scores(failed.distinct(), scores), turns)
-    return number_rows(staffed, ["student_user_id", "failed_grade_id"], "grade_id", first_id).select(
+    numbered = number_rows(staffed, ["student_user_id", "failed_grade_id"], "grade_id", first_id)
+    return numbered.select(
         "failed_grade_id",
         "grade_id",
         *SITTING,
@@ -190,9 +194,8 @@ def new_retakes(
 
 def retake_rows(retakes: DataFrame) -> dict[str, DataFrame]:
     """Split the result of `new_retakes` into the rows to append to each of the two tables."""
+    examiners = {"exam_grade": "grade_examiner_id", "retake": "retake_examiner_id"}
     return {
-        table: retakes.selectExpr(
-            "*", f"coalesce({examiner}, substitute_teacher_id) AS examiner_teacher_id"
-        )
-        for table, examiner in (("exam_grade", "grade_examiner_id"), ("retake", "retake_examiner_id"))
+        table: retakes.withColumn("examiner_teacher_id", F.coalesce(own, "substitute_teacher_id"))
+        for table, own in examiners.items()
     }

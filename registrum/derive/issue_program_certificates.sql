@@ -6,7 +6,8 @@ WITH
 ),
 last_serial AS (
     SELECT coalesce(
-        max(try_cast(regexp_extract(certificate.certificate_number, '^PROG-(\d+)$', 1) AS bigint)), 0
+        max(try_cast(regexp_extract(certificate.certificate_number, '^PROG-(\d+)$', 1) AS bigint)),
+            0
     )
     FROM exam_grade
 ),
@@ -17,7 +18,9 @@ completion AS (
 )
 SELECT
     student_user_id, program_id, NULL::bigint AS course_id, course_count, completed_at,
-    printf('PROG-%06d', (FROM last_serial) + row_number() OVER (ORDER BY student_user_id, program_id))
+    printf(
+        'PROG-%06d', (FROM last_serial) + row_number() OVER (ORDER BY student_user_id, program_id)
+    )
         AS certificate_number
 FROM completion c
 WHERE course_count = (SELECT count(*) FROM program_member m WHERE m.program_id = c.program_id)

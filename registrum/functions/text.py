@@ -28,7 +28,8 @@ def labelled(name: str, detail: str) -> Column:
 
 def sorted_list(value: str, separator: str = ", ") -> Column:
     """Aggregate: the distinct non-null values in ascending order, as one text."""
-    return F.array_join(F.expr(f"CAST(sort_array(collect_set({value})) AS array<string>)"), separator)
+    texts = F.expr(f"CAST(sort_array(collect_set({value})) AS array<string>)")
+    return F.array_join(texts, separator)
 
 
 def serial_number(prefix: str, number: str) -> Column:

@@ -24,9 +24,9 @@ log = logging.getLogger(__name__)
 _EFFECT_PRIOR = 8
 _STUDENT_PRIOR = 1
 
+_EFFECTS = {"course_effect": "course_id", "examiner_effect": "examiner_teacher_id"}
 _FEATURES = (
-    "course_effect",
-    "examiner_effect",
+    *_EFFECTS,
     f"exam_total / (exams + {_STUDENT_PRIOR})",
     # Entrance results say less once there are exam results to go by.
     f"entrance_total / (entrances + {_STUDENT_PRIOR}) / (exams + 1)",
@@ -95,7 +95,7 @@ def _examples(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Every attempt with its `features` and `label`, and the learned tables behind the features."""
     rows, tables = attempts.withColumn("residual", F.expr(f"residual - {mean_score}D")), {}
-    for name, key in {"course_effect": "course_id", "examiner_effect": "examiner_teacher_id"}.items():
+    for name, key in _EFFECTS.items():
         rows, tables[name] = _with_effect(rows, key, name)
 
     entrance = entrance_exams.where(VALID_SCORE).selectExpr(
@@ -104,7 +104,9 @@ def _examples(
         "entrance_exam_id AS result_id",
         f"grade_value - {mean_score}D AS entrance_score",
     )
-    exams = rows.selectExpr("student_user_id", "at", "grade_id AS result_id", "residual AS exam_score")
+    exams = rows.selectExpr(
+        "student_user_id", "at", "grade_id AS result_id", "residual AS exam_score"
+    )
     history = {
         "exam_total": Measure("sum", "coalesce(exam_score, 0)"),
         "exams": Measure("sum", "int(exam_score IS NOT NULL)"),
@@ -121,7 +123,10 @@ def _examples(
     )
     examples = materialize(
         timeline.where("grade_id IS NOT NULL").selectExpr(
-            *_SHOWN, "training", "double(passed) AS label", f"array({', '.join(_FEATURES)}) AS features"
+            *_SHOWN,
+            "training",
+            "double(passed) AS label",
+            f"array({', '.join(_FEATURES)}) AS features",
         )
     )
     return examples.withColumn("features", array_to_vector(F.col("features"))), tables

@@ -45,7 +45,8 @@ def examiner_leniency(
         .agg(F.expr("count(*) AS n"), F.expr("sum(grade_value) AS points"))
     )
     mean, effect_count = cells.selectExpr(
-        "coalesce(sum(points) / sum(n), 0)", f"count(DISTINCT {_COURSE}) + count(DISTINCT {_EXAMINER})"
+        "coalesce(sum(points) / sum(n), 0)",
+        f"count(DISTINCT {_COURSE}) + count(DISTINCT {_EXAMINER})",
     ).first()
     centred = cells.withColumn("excess", F.expr(f"points - n * {mean}D"))
     fit = _fit_with_mllib if 0 < effect_count <= max_shared_effects else _fit_with_joins

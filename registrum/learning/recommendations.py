@@ -11,7 +11,7 @@ from registrum.model.calendar import YEAR_START
 from registrum.operators.frames import materialize, union_all
 from registrum.operators.joins import lookup, semi_join
 from registrum.operators.ranking import number_rows, top_per_key
-from registrum.operators.windows import POSITION, windowed
+from registrum.operators.windows import POSITION, find_hot_rows, windowed
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
 
@@ -43,13 +43,16 @@ def recommend_courses(
     purchases are published beside those of offering just the most popular courses.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    purchases = materialize(
+    first_payments = (
         data["payment"]
         .where("status = 'PAID'")
         .groupBy(*_PURCHASE)
         .agg(F.expr("min(paid_at) AS bought_at"))
         .join(data["course"], "course_id", "left_semi")
     )
+    hot = find_hot_rows(data["payment"], ["student_id"])
+    order, turn = ["bought_at", "course_id"], {"turn": POSITION}
+    purchases = materialize(windowed(first_payments, ["student_id"], order, turn, hot=hot))
     owned = purchases.where(f"bought_at < {literal_sql(before)}")
     later = purchases.where(f"bought_at >= {literal_sql(before)}")
 
@@ -80,14 +83,12 @@ def recommend_courses(
 
 
 def _rules(tables: Tables, owned: DataFrame) -> DataFrame:
-    """`bought`, `course_id` and `confidence`. Confidences sum to at most 1, which bounds the rules."""
-    history = windowed(owned, ["student_id"], ["bought_at", "course_id"], {"turn": POSITION})
-    leads = history.selectExpr(
-        "student_id", "course_id AS bought", f"explode(sequence(turn + 1, turn + {LOOKAHEAD})) AS turn"
-    )
+    """`bought`, `course_id` and `confidence`. A course's confidences sum to less than 1."""
+    next_turns = f"explode(sequence(turn + 1, turn + {LOOKAHEAD})) AS turn"
+    leads = owned.selectExpr("student_id", "course_id AS bought", next_turns)
     follow_ups = union_all(
         [
-            leads.join(history, ["student_id", "turn"]).select("bought", "course_id"),
+            leads.join(owned, ["student_id", "turn"]).select("bought", "course_id"),
             views.prerequisite_links(tables).withColumnRenamed("prereq_course_id", "bought"),
         ]
     )
@@ -95,8 +96,11 @@ def _rules(tables: Tables, owned: DataFrame) -> DataFrame:
     totals = counts.groupBy("bought").agg(F.expr("sum(count) AS total"))
     # Decimals add up to the same score in any order, so ties break the same way in every run.
     confidence = f"CAST(count / (total + {_PRIOR}) AS decimal(8,7)) AS confidence"
-    rules = lookup(counts, totals, ["bought"], "inner").selectExpr("bought", "course_id", confidence)
-    return rules.where(f"confidence >= {MIN_CONFIDENCE}")
+    return (
+        lookup(counts, totals, ["bought"], "inner")
+        .selectExpr("bought", "course_id", confidence)
+        .where(f"confidence >= {MIN_CONFIDENCE}")
+    )
 
 
 def _popular_candidates(tables: Tables, owned: DataFrame, places: int) -> DataFrame:
@@ -107,8 +111,9 @@ def _popular_candidates(tables: Tables, owned: DataFrame, places: int) -> DataFr
         .agg(F.expr("count(student_id) AS buyers"))
     )
     chart = number_rows(buyers, [F.desc("buyers"), "course_id"], "popularity").drop("buyers")
-    needed = f"explode(sequence(1L, count + {places})) AS popularity"
-    return owned.groupBy("student_id").count().selectExpr("student_id", needed).join(chart, "popularity")
+    # Each purchase lengthens its student's list by one, so no list is built in one place.
+    needed = f"explode(sequence(IF(turn = 1, 1, turn + {places}), turn + {places})) AS popularity"
+    return owned.selectExpr("student_id", needed).join(chart, "popularity")
 
 
 def _hits(model: DataFrame, baseline: DataFrame, later: DataFrame) -> dict[str, int]:

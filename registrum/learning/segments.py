@@ -12,6 +12,8 @@ from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
 
 FEATURES = ("attempts", "avg_grade", "courses_bought")
+_SCALING_SCHEMA = "feature string, mean double, spread double"
+_CENTRE_SCHEMA = ", ".join(["segment int", *(f"{name} double" for name in FEATURES)])
 
 
 def segment_students(
@@ -35,17 +37,19 @@ def segment_students(
     else:
         moments = students.selectExpr(*(f"array(avg({f}), stddev_pop({f}))" for f in FEATURES))
         scaling = [(name, *pair) for name, pair in zip(FEATURES, moments.first())]
-        scaled = [f"({name} - {mean}D) / {spread}D" if spread else "0D" for name, mean, spread in scaling]
+        scaled = [
+            f"({name} - {mean}D) / {spread}D" if spread else "0D" for name, mean, spread in scaling
+        ]
         points = students.withColumn("features", array_to_vector(F.array(*map(F.expr, scaled))))
-        model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2, predictionCol="segment")
+        model = k_means.fit(points)
         assigned = model.transform(points).drop("features")
         centres = [(i, *centre.tolist()) for i, centre in enumerate(model.clusterCenters())]
 
-    centre_schema = ", ".join(["segment int", *(f"{name} double" for name in FEATURES)])
     data.publish(
         replace={
-            "segment_scaling": literal_rows(spark, scaling, "feature string, mean double, spread double"),
-            "segment_centre": literal_rows(spark, centres, centre_schema),
+            "segment_scaling": literal_rows(spark, scaling, _SCALING_SCHEMA),
+            "segment_centre": literal_rows(spark, centres, _CENTRE_SCHEMA),
         }
     )
     return assigned

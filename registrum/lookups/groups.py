@@ -89,8 +89,9 @@ def enrollment_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENROLLMENT_DESTINATIONS_SQL = """
 SELECT enrollment_id, student_id, group_id,
-       first_value(group_id) OVER (PARTITION BY student_id ORDER BY start_at DESC, enrollment_id DESC)
-           AS last_group_id
+       first_value(group_id) OVER (
+           PARTITION BY student_id ORDER BY start_at DESC, enrollment_id DESC
+       ) AS last_group_id
 FROM enrollment
 """
 

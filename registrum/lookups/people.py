@@ -80,7 +80,8 @@ def mailing_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MAILING_ADDRESSES_SQL = r"""
-SELECT user_id, lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS address,
+SELECT user_id,
+       lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS address,
        if(regexp_full_match(address, '[^@ ]+@[^@ ]+\.[^@ ]+'), split_part(address, '@', 2), NULL)
            AS domain
 FROM user_account WHERE email IS NOT NULL

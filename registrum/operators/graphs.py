@@ -39,6 +39,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     starts = nodes.selectExpr("node AS src", "1L AS nodes", "bigint(weight) AS weight")
     paths = materialize(union_all([starts.join(edges, "src"), starts]))
+    standing_still = "array(struct(dst, 0L AS nodes, 0L AS weight))"
     unfinished = None
     while True:
         summary = paths.groupBy("src").agg(
@@ -61,7 +62,7 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Totals double on a cycle with every step. They are never used, so they may overflow.
         paths = materialize(
             lookup(paths, skippable, ["dst"])
-            .selectExpr("*", "explode(coalesce(hops, array(struct(dst, 0L AS nodes, 0L AS weight)))) AS hop")
+            .selectExpr("*", f"explode(coalesce(hops, {standing_still})) AS hop")
             .groupBy("src", F.expr("hop.dst AS dst"))
             .agg(
                 F.expr("max(try_add(nodes, hop.nodes)) AS nodes"),
@@ -76,8 +77,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node.
     """
-    links = edges.where("src != dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-    links = materialize(links.distinct())
+    downhill = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
+    links = materialize(downhill.where("src != dst").distinct())
     while not _is_star_forest(links):
         both_ways = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         larger = _with_least_neighbour(both_ways).where("dst > src")

@@ -14,6 +14,9 @@ from registrum.operators.joins import anti_join, lookup, semi_join
 
 Condition = str | Column
 
+_CLAIM = ["_key_no", "_key"]
+_WALKED_PER_PASS = 1000
+
 
 def holds(condition: Condition) -> Column:
     """True where the condition is true; false where it is false or unknown."""
@@ -105,9 +108,6 @@ def insert_conflicts(
     return batch.join(conflicts, order, "left")
 
 
-_CLAIM = ["_key_no", "_key"]
-
-
 def _claims(rows: DataFrame, keys: Sequence[Sequence[str]], *keep: str) -> DataFrame:
     """One row for each unique key of each row that holds no null."""
     values = [f"array({', '.join(f'string({column})' for column in key)})" for key in keys]
@@ -119,17 +119,36 @@ def _winning_claims(undecided: DataFrame, order: str) -> DataFrame:
     """The claims of the rows that get inserted.
 
     A row that is first in line for all its keys is inserted whatever becomes of the others, and
-    its rivals are skipped. Each pass settles all such rows at once, so the number of passes is
-    set by the longest chain of conflicts and not by the size of the batch.
+    its rivals are skipped. Each pass settles all such rows at once. What the first pass leaves is
+    chains of conflicts, which would shrink by one link per pass, so later passes also walk a
+    bounded number of the earliest rows in order.
     """
     settled = []
     undecided = materialize(undecided)
     while True:
         firsts = undecided.groupBy(*_CLAIM).agg(F.min(order).alias("_first"))
-        waiting = lookup(undecided, firsts, _CLAIM).where(f"{order} > _first")
-        winners = materialize(undecided.join(waiting.select(order), order, "left_anti"))
+        waiting = lookup(undecided, firsts, _CLAIM).where(f"{order} > _first").select(order)
+        if settled:
+            waiting = waiting.join(_earliest_winners(undecided, order), order, "left_anti")
+        winners = materialize(undecided.join(waiting, order, "left_anti"))
         settled.append(winners)
         decided = undecided.join(winners.select(*_CLAIM), _CLAIM, "left_semi")
         undecided = materialize(undecided.join(decided.select(order), order, "left_anti"))
         if undecided.isEmpty():
             return union_all(settled)
+
+
+def _earliest_winners(undecided: DataFrame, order: str) -> DataFrame:
+    """Which of the earliest undecided rows get inserted. No later row can change that."""
+    rows = undecided.groupBy(order).agg(F.expr("collect_list(_key_no || to_json(_key)) AS claims"))
+    winners = f"""aggregate(
+        queue,
+        slice(queue, 1, 0),
+        (won, row) -> IF(arrays_overlap(flatten(won.claims), row.claims), won, won || array(row))
+    ).{order}"""
+    return (
+        rows.orderBy(order)
+        .limit(_WALKED_PER_PASS)
+        .agg(F.expr(f"sort_array(collect_list(struct({order}, claims))) AS queue"))
+        .selectExpr(f"explode({winners}) AS {order}")
+    )

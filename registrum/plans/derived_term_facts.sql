@@ -8,7 +8,10 @@ WITH
         EXISTS (FROM new_link o WHERE o.file_kind = 'teacher_course' AND o.course_id = g.course_id)
             AS billed,
         (SELECT list(user_id ORDER BY user_id) FROM new_staff) AS staff,
-        (SELECT list(c.course_id ORDER BY c.course_id) FROM new_course c WHERE c.course_id <> g.course_id)
+        (
+            SELECT list(c.course_id ORDER BY c.course_id)
+            FROM new_course c WHERE c.course_id <> g.course_id
+        )
             AS other_courses,
         (40 + (s.user_id % 61 + 61) % 61)::smallint AS first_score
     FROM new_student s
@@ -16,7 +19,8 @@ WITH
 )
 SELECT
     student_id, group_id, course_id, billed,
-    if(billed, staff[((turn % len(staff) + len(staff)) % len(staff))::bigint + 1], NULL) AS cashier_id,
+    if(billed, staff[((turn % len(staff) + len(staff)) % len(staff))::bigint + 1], NULL)
+        AS cashier_id,
     coalesce(other_courses[
         ((turn % len(other_courses) + len(other_courses)) % len(other_courses))::bigint + 1
     ], course_id) AS entrance_course_id,

@@ -43,7 +43,9 @@ def screen(delivery: Delivery, store: Store, as_of: datetime) -> tuple[DataFrame
     sound = records.where(SOUND)
     kinds = [kind for kind in KINDS.values() if kind in delivery.kinds or kind.name in store]
     stored = [
-        store.read(name).selectExpr("*", f"'{name}' AS file_kind", f"{_BEFORE_ALL_LINES}L AS line_id")
+        store.read(name).selectExpr(
+            "*", f"'{name}' AS file_kind", f"{_BEFORE_ALL_LINES}L AS line_id"
+        )
         for name in KINDS
         if name in store
     ]
@@ -70,7 +72,8 @@ def _duplicates(rows: DataFrame, kinds: list[Table]) -> DataFrame:
         )
         return f"array({', '.join(keys)})"
 
-    claims = _of_kinds(rows, kinds).selectExpr(*_RECORD, f"inline({per_kind_sql(kinds, unique_keys)})")
+    claimed = f"inline({per_kind_sql(kinds, unique_keys)})"
+    claims = _of_kinds(rows, kinds).selectExpr(*_RECORD, claimed)
     contested = (
         claims.groupBy(*_CLAIM)
         .agg(F.expr("min(line_id) AS first_line"), F.expr("count(key_value) AS claims"))

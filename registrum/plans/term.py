@@ -232,7 +232,7 @@ def term_summary(data: Dataset) -> DataFrame:
     )
     summary = views.open_enrollments(data).join(data.store.read(GROUP_TEACHER), "group_id")
     for facts in (
-        data["payment"].selectExpr("student_id", "price", "accepted_by_staff_user_id AS cashier_id"),
+        data["payment"].select("student_id", "price", "accepted_by_staff_user_id"),
         data["entrance_exam"].selectExpr(student, "course_id AS entrance_course_id"),
         scores,
         data["certificate"].selectExpr(student, "certificate_number"),
@@ -245,7 +245,7 @@ def term_summary(data: Dataset) -> DataFrame:
         "teacher_id",
         "price",
         "price IS NOT NULL AS billed",
-        "cashier_id",
+        "accepted_by_staff_user_id AS cashier_id",
         "entrance_course_id",
         "first_score",
         "retake_score",

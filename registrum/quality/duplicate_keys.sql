@@ -14,10 +14,12 @@ WITH claims (table_name, key_name, key_value) AS (
         academic_year || '/' || semester || '/' || version_no
     FROM schedule_version
     UNION ALL SELECT 'payment', 'payment_id', payment_id::varchar FROM payment
-    UNION ALL SELECT 'entrance_exam', 'student_user_id/course_id', student_user_id || '/' || course_id
+    UNION ALL SELECT 'entrance_exam', 'student_user_id/course_id',
+        student_user_id || '/' || course_id
     FROM entrance_exam
     UNION ALL SELECT 'exam_grade', 'grade_id', grade_id::varchar FROM exam_grade
     UNION ALL SELECT 'exam_grade', 'certificate_number', certificate.certificate_number
     FROM (SELECT DISTINCT * FROM exam_grade)
 )
-SELECT *, count(*) AS row_count FROM claims WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+SELECT *, count(*) AS row_count
+FROM claims WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) > 1

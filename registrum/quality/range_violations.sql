@@ -4,7 +4,8 @@ SELECT
 FROM user_account WHERE work_start_date > DATE '2026-07-01'
 UNION SELECT 'course', course_id::varchar, 'course_hours', course_hours::varchar
 FROM course WHERE course_hours <= 0
-UNION SELECT 'teacher_course', teacher_id || '/' || course_id, 'tuition_price', tuition_price::varchar
+UNION SELECT 'teacher_course', teacher_id || '/' || course_id, 'tuition_price',
+    tuition_price::varchar
 FROM teacher_course WHERE tuition_price < 0
 UNION SELECT 'study_group', group_id::varchar, 'semester', semester::varchar
 FROM study_group WHERE semester NOT IN (1, 2)

@@ -22,7 +22,8 @@ def _offenders(spark: SparkSession, data_dir: str, cases_of: Callable[[Table], C
     tables, found = open_tables(spark, data_dir), []
     for table in nested.TABLES.values():
         if cases := list(cases_of(table)):
-            rows = unpivot_where(tables.nested(table.name), [f"'{table.name}' AS table_name"], cases)
+            label = f"'{table.name}' AS table_name"
+            rows = unpivot_where(tables.nested(table.name), [label], cases)
             found.append(rows.distinct() if table.at_least_once else rows)
     return union_all(found)
 

@@ -85,7 +85,8 @@ offence (table_name, rule_kind, subject, row_key) AS (
             FOR w IN workslots
         ]) FROM user_account
         UNION ALL
-        SELECT 'user_account', 'acks', user_id, unnest([a.schedule_version_id::varchar FOR a IN acks])
+        SELECT 'user_account', 'acks', user_id,
+            unnest([a.schedule_version_id::varchar FOR a IN acks])
         FROM user_account
         UNION ALL
         SELECT 'course', 'prereq_course_ids', course_id, unnest(prereq_course_ids)::varchar

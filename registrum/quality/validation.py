@@ -8,7 +8,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.functions.rules import row_rules
+from registrum.functions.rules import RowRule, row_rules
 from registrum.model import nested, relational
 from registrum.model.calendar import AS_OF
 from registrum.model.declarations import Table, Unique
@@ -82,11 +82,7 @@ def count_violations(
         rules += [(table.name, rule.kind, rule.subject) for rule in own]
         rules += [(table.name, "unique", rule.subject) for rule in table.unique_keys]
         rules += [(table.name, "reference", rule.subject) for rule in table.foreign_keys]
-
-        cases = [(r.broken_if, {"rule_kind": f"'{r.kind}'", "subject": f"'{r.subject}'"}) for r in own]
-        broken = unpivot_where(read(table.name), [f"'{table.name}' AS table_name", *table.key], cases)
-        broken = broken.distinct() if table.at_least_once else broken
-        counts.append(broken.selectExpr(*_RULE, "1L AS row_count"))
+        counts.append(_row_violations(table, read(table.name), own))
         counts += [_shared_elements(table, read(table.name), u) for u in table.uniques if u.each]
 
     uniques = [(table, [rule for rule in table.unique_keys if not rule.each]) for table in tables]
@@ -100,6 +96,18 @@ def count_violations(
     return totals.agg(F.expr("coalesce(sum(row_count), 0) AS violations"))
 
 
+def _row_violations(table: Table, rows: DataFrame, rules: list[RowRule]) -> DataFrame:
+    """One row for each rule that each row breaks on its own. Copies of a row count once."""
+    cases = [
+        (rule.broken_if, {"rule_kind": f"'{rule.kind}'", "subject": f"'{rule.subject}'"})
+        for rule in rules
+    ]
+    broken = unpivot_where(rows, [f"'{table.name}' AS table_name", *table.key], cases)
+    if table.at_least_once:
+        broken = broken.distinct()
+    return broken.selectExpr(*_RULE, "1L AS row_count")
+
+
 def _shared_elements(table: Table, rows: DataFrame, rule: Unique) -> DataFrame:
     """The rows with a list element whose key recurs, in their own list or in another row's."""
     elements = rows.selectExpr(*table.key, f"inline({rule.each})")

@@ -1,5 +1,6 @@
 WITH term AS (
-    SELECT academic_year, semester FROM schedule_version WHERE is_active ORDER BY ALL LIMIT 1 OFFSET 3
+    SELECT academic_year, semester
+    FROM schedule_version WHERE is_active ORDER BY ALL LIMIT 1 OFFSET 3
 ),
 term_group AS (SELECT * FROM study_group JOIN term USING (academic_year, semester)),
 standing AS (

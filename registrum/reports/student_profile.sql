@@ -8,7 +8,9 @@ WITH last_lesson AS (
         ORDER BY (academic_year, semester, version_no, day_of_week, pair_no, course_id) DESC
     ) = 1
 ),
-pass AS (SELECT DISTINCT student_user_id AS student_id, course_id, passed FROM exam_grade WHERE passed),
+pass AS (
+    SELECT DISTINCT student_user_id AS student_id, course_id, passed FROM exam_grade WHERE passed
+),
 spending AS (
     SELECT
         student_id,

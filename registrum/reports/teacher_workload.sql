@@ -1,6 +1,8 @@
 WITH
 -- include sources/current_version
-, term_group AS (SELECT * FROM study_group SEMI JOIN current_version USING (academic_year, semester)),
+, term_group AS (
+    SELECT * FROM study_group SEMI JOIN current_version USING (academic_year, semester)
+),
 day_load AS (SELECT teacher_id, day_of_week, count(*) AS lessons FROM current_lesson GROUP BY ALL),
 extremes AS (
     SELECT

@@ -92,11 +92,13 @@ class Delivery:
         `typed_text` is a good value's one spelling.
         """
         fault = values.fault_sql("value_text", "sql_type", "max_length")
+        verdict = f"IF(value_text IS NULL, 'null', coalesce({fault}, 'good'))"
+        keep = ["line_id", "file_kind", "positions"]
         listed = (
-            evaluate_once(self._cleaned(), ["line_id", "file_kind", "positions"], {"texts": "texts"})
+            evaluate_once(self._cleaned(), keep, {"texts": "texts"})
             .selectExpr("*", f"inline({self._columns_sql(self.kinds)})")
             .selectExpr("*", f"{_text_sql('column_no')} AS value_text")
-            .selectExpr("*", f"IF(value_text IS NULL, 'null', coalesce({fault}, 'good')) AS verdict")
+            .selectExpr("*", f"{verdict} AS verdict")
         )
         spellings = " ".join(
             f"WHEN '{sql_type}' THEN string({values.typed_sql('value_text', sql_type)})"

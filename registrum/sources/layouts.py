@@ -93,10 +93,8 @@ def _with_list(
 
 
 def _pack_accounts(read: Reader) -> DataFrame:
-    profiles = union_all(
-        read(table).withColumn("role", F.lit(role))
-        for table, role in {"teacher": "TEACHER", "admin_staff": "ADMIN", "student": "STUDENT"}.items()
-    )
+    roles = {"teacher": "TEACHER", "admin_staff": "ADMIN", "student": "STUDENT"}
+    profiles = union_all(read(name).withColumn("role", F.lit(role)) for name, role in roles.items())
     rows = read("account").join(profiles, ["user_id", "role"], "left")
     slots = read("teacher_workslot").withColumnRenamed("teacher_id", "user_id")
     slot = "struct(academic_year, semester, day_of_week, pair_no)"

@@ -38,7 +38,7 @@ def keep_clash_flags(lessons: DataFrame, store: Store) -> DataStreamWriter:
 
     def flag(batch: DataFrame) -> Changes:
         batch = materialize(batch, store.spark)
-        first, last = batch.selectExpr("min(schedule_version_id)", "max(schedule_version_id)").first()
+        first, last = batch.agg(F.min("schedule_version_id"), F.max("schedule_version_id")).first()
         if first is None:
             return {}
         new = bookings(batch).selectExpr("*", "schedule_item_id AS new_id")

@@ -88,7 +88,12 @@ def keep_certificates(grades: DataFrame, store: Store, tables: Tables) -> DataSt
         due, printable = materialize(due), "fio IS NOT NULL AND course_name IS NOT NULL"
         return {
             PRINTABLE_CERTIFICATE: due.where(printable).select(
-                "grade_id", "certificate_number", "student_user_id", "fio", "course_name", "exam_date"
+                "grade_id",
+                "certificate_number",
+                "student_user_id",
+                "fio",
+                "course_name",
+                "exam_date",
             ),
             GRADE_SET_ASIDE: due.where(f"NOT ({printable})").selectExpr(
                 "grade_id",

@@ -48,7 +48,7 @@ def stream_daily_revenue(
 
 
 def keep_daily_revenue(payments: DataFrame, store: Store) -> DataStreamWriter:
-    """Count each payment once, on the day it was made, and store the totals that a batch changes."""
+    """Count each payment once, on the day it was made, and store the totals that change."""
     totals = (
         payments.dropDuplicates(["payment_id"])
         .groupBy(F.expr("date(paid_at) AS paid_day"), "status")
@@ -64,7 +64,7 @@ def keep_daily_revenue(payments: DataFrame, store: Store) -> DataStreamWriter:
 def stream_unpaid_enrollments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
-    """Match the enrollment and payment feeds, to flag stays with no tuition paid near their start."""
+    """Match the enrollment and payment feeds to flag stays with nothing paid near their start."""
     tables = open_tables(spark, data_dir)
     replay = Replay(spark, out_dir, ENROLLMENT_PAYMENT.name, batches)
     replay.add_table("enrollment", tables["enrollment"])

@@ -37,7 +37,9 @@ def read_sessions(store: Store, where: str = "true", users: DataFrame | None = N
     return AUDIT_SESSION.read(store, where, users).where("entry_count > 0")
 
 
-def keep_sessions(entries: DataFrame, store: Store, gap_minutes: int = GAP_MINUTES) -> DataStreamWriter:
+def keep_sessions(
+    entries: DataFrame, store: Store, gap_minutes: int = GAP_MINUTES
+) -> DataStreamWriter:
     """A session lasts while each entry follows the one before within `gap_minutes`.
 
     Spark's session windows need a watermark to emit anything. Here an entry counts however late
@@ -52,9 +54,8 @@ def keep_sessions(entries: DataFrame, store: Store, gap_minutes: int = GAP_MINUT
         if first is None:
             return {}
         gap = timedelta(minutes=gap_minutes)
-        near = (
-            f"session_end >= {literal_sql(first - gap)} AND session_start <= {literal_sql(last + gap)}"
-        )
+        low, high = literal_sql(first - gap), literal_sql(last + gap)
+        near = f"session_end >= {low} AND session_start <= {high}"
         stored = read_sessions(store, near, spans.select("user_id"))
         return {AUDIT_SESSION: _changed_sessions(stored, spans, gap_minutes)}
 
@@ -98,6 +99,9 @@ def _changed_sessions(stored: DataFrame, spans: DataFrame, gap_minutes: int) ->
         )
         .where("changed AND (opens OR (stored AND session_start > opened_at))")
         .selectExpr(
-            "user_id", "session_start", "closed_at AS session_end", "IF(opens, entries, 0) AS entry_count"
+            "user_id",
+            "session_start",
+            "closed_at AS session_end",
+            "IF(opens, entries, 0) AS entry_count",
         )
     )

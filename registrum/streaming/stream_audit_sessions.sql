@@ -1,5 +1,6 @@
 WITH entry AS (
-    SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE AS gap
+    SELECT *, ts > lag(ts) OVER (PARTITION BY user_id ORDER BY ts, event_id) + INTERVAL 30 MINUTE
+        AS gap
     FROM (SELECT DISTINCT event_id, user_id, ts FROM events)
     WHERE user_id IS NOT NULL AND ts IS NOT NULL
 ),

@@ -43,16 +43,20 @@ def keep_students(text: DataFrame, store: Store) -> DataStreamWriter:
     """
     numbered = "file_kind" in text.columns
     lines = csv_files.numbered_lines(text) if numbered else csv_files.located_lines(text)
+    file_order = F.lit("") if numbered else F.col("file_name")
 
     def merge(batch: DataFrame) -> Changes:
         fix = materialize if numbered else csv_files.number_lines
         records = Delivery(fix(batch, store.spark), ["student"]).records()
-        records = materialize(records.withColumn("file_order", F.expr("''" if numbered else "file_name")))
+        records = materialize(records.withColumn("file_order", file_order))
         sound = records.where(SOUND).selectExpr("user_id", *_RECORD, "1L AS record_count")
         merged = (
             sound.unionByName(DELIVERED_STUDENT.read(store, among=sound.select("user_id")))
             .groupBy("user_id")
-            .agg(F.max(F.struct(*_RECORD)).alias("last"), F.expr("sum(record_count) AS record_count"))
+            .agg(
+                F.max(F.struct(*_RECORD)).alias("last"),
+                F.expr("sum(record_count) AS record_count"),
+            )
             .select("user_id", "last.*", "record_count")
         )
         return {DELIVERED_STUDENT: merged, STUDENT_QUARANTINE: quarantined(records)}

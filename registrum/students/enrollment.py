@@ -49,7 +49,10 @@ def group_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     peaks = (
         windowed(per_instant, ["group_id"], ["at"], {"present": Measure("sum", "change")}, hot=hot)
         .groupBy("group_id")
-        .agg(F.expr("sum(change) AS remaining"), F.expr("min(struct(-present, at, present)) AS peak"))
+        .agg(
+            F.expr("sum(change) AS remaining"),
+            F.expr("min(struct(-present, at, present)) AS peak"),
+        )
     )
     return (
         tables["study_group"]
@@ -94,7 +97,7 @@ def daily_enrollment_headcount(
     of_student = Window.partitionBy("direction", "student_id").orderBy("day")
     of_direction = Window.partitionBy("direction").orderBy("day")
     return (
-        stays.selectExpr("direction", "student_id", "stack(2, since, 1, until, -1) AS (day, change)")
+        stays.selectExpr("*", "stack(2, since, 1, until, -1) AS (day, change)")
         .groupBy("direction", "student_id", "day")
         .agg(F.expr("sum(change) AS change"))
         .withColumn("stays", F.sum("change").over(of_student))
@@ -154,7 +157,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_students_per_course(
     spark: SparkSession, data_dir: str, *, size: int = 2, seed: int = SEED
 ) -> DataFrame:
-    """Draw a repeatable random sample of enrolled students from every course, without replacement."""
+    """Draw a repeatable random sample of each course's enrolled students, without replacement."""
     tables = open_tables(spark, data_dir)
     enrolled = (
         views.open_enrollments(tables)

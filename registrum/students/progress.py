@@ -39,7 +39,7 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_students_per_course(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
-    """Name the students with the best passing scores in every course; the earlier exam wins ties."""
+    """Name the students with the best passing scores in each course; the earlier exam wins ties."""
     shown = ["student_user_id", "grade_id", "grade_value", "exam_date"]
     passes = open_tables(spark, data_dir)["exam_grade"].where(f"passed AND {VALID_SCORE}")
     best_first = [F.desc("grade_value"), "exam_date", "grade_id"]
@@ -93,8 +93,9 @@ def missing_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     passes = views.first_passes(tables).withColumnRenamed("course_id", "prereq_course_id")
     needs = views.group_courses(tables).join(views.prerequisite_links(tables), "course_id")
+    required = tables["enrollment"].join(needs, "group_id")
     return (
-        lookup(tables["enrollment"].join(needs, "group_id"), passes, ["student_id", "prereq_course_id"])
+        lookup(required, passes, ["student_id", "prereq_course_id"])
         .where("passed_at IS NULL OR passed_at > start_at")
         .selectExpr(
             "enrollment_id",

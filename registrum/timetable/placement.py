@@ -142,7 +142,8 @@ def checked_lessons(data: Dataset, plan: DataFrame, version_id: int) -> DataFram
 def unplaced_lessons(plan: DataFrame) -> DataFrame:
     """The lessons that found no place, with the reason."""
     reason = "IF(teacher_id IS NULL, 'no_teacher', 'no_free_slot') AS reason"
-    return plan.where("classroom_id IS NULL").selectExpr(*_LESSON, "course_id", "teacher_id", reason)
+    unplaced = plan.where("classroom_id IS NULL")
+    return unplaced.selectExpr(*_LESSON, "course_id", "teacher_id", reason)
 
 
 def _used_sql(used: list[int], slot: str) -> str:

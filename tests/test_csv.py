@@ -90,7 +90,8 @@ def test_quoted_line_breaks(splitting, tmp_path):
 
 
 def test_a_delivery_survives_being_laid_out_in_parts(splitting, export):
-    lines = csv_lines(student=["user_id,fio", *(f'{i},"a\r, b"' for i in range(9)), ""], course=["x"])
+    body = [f'{i},"a\r, b"' for i in range(9)]
+    lines = csv_lines(student=["user_id,fio", *body, ""], course=["x"])
     original = open_delivery(splitting, export(csv_line=lines))
     folder = write_folder(original)
     assert rows(open_delivery(splitting, folder).body(), *LINE) == rows(original.body(), *LINE)

@@ -22,7 +22,11 @@ def varied_dir(tmp_path_factory):
     return write_export(
         tmp_path_factory.mktemp("varied"),
         exam_grade=[
-            {"course_id": c, "student_user_id": i % 40_001, "exam_date": DAY.replace(month=1 + i % 3)}
+            {
+                "course_id": c,
+                "student_user_id": i % 40_001,
+                "exam_date": DAY.replace(month=1 + i % 3),
+            }
             for i, c in enumerate(courses)
         ],
         payment=[{"price": Decimal(i * 7919 % 30_011).scaleb(-2)} for i in range(30_000)],

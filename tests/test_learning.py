@@ -14,7 +14,8 @@ from tests.untidy_data import untidy_tables
 
 FIRST_ATTEMPTS = """
     SELECT grade_id, student_user_id, course_id, passed, exam_date FROM exam_grade
-    QUALIFY row_number() OVER (PARTITION BY student_user_id, course_id ORDER BY exam_date, grade_id) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY student_user_id, course_id ORDER BY exam_date, grade_id) = 1
     ORDER BY grade_id"""
 PURCHASES = """
     SELECT student_id, course_id, min(paid_at) FROM payment JOIN course USING (course_id)
@@ -111,7 +112,8 @@ def test_recommendations_beat_popularity(spark, sample_dir, out_dir):
     hits = sum(bool(later[s] & set(offers[s])) for s in owned)
     baseline = sum(bool(later[s] & set([c for c in chart if c not in owned[s]][:5])) for s in owned)
     assert hits > 1.5 * baseline
-    assert Store(spark, out_dir).marks["recommendation_hits"] == {"model": hits, "baseline": baseline}
+    reported = Store(spark, out_dir).marks["recommendation_hits"]
+    assert reported == {"model": hits, "baseline": baseline}
 
 
 def test_later_payments_do_not_influence_recommendations(spark, export, untidy_dir):
@@ -132,7 +134,8 @@ def test_segments_are_compact_and_can_be_reapplied(request, spark, out_dir, data
     data_dir = request.getfixturevalue(data)
     features = """
         SELECT user_id, count(*), avg(grade_value), (
-            SELECT count(DISTINCT course_id) FROM payment WHERE student_id = user_id AND status = 'PAID'
+            SELECT count(DISTINCT course_id) FROM payment
+            WHERE student_id = user_id AND status = 'PAID'
         )
         FROM (SELECT DISTINCT * FROM exam_grade WHERE grade_value BETWEEN 0 AND 100)
         JOIN user_account ON user_id = student_user_id AND account_role = 'STUDENT'

@@ -168,7 +168,8 @@ def test_strict_mode_fails_the_stage_with_the_rejected_record(spark, tmp_path, o
         course=["course_id"],
         program=[],
     )
-    with caplog.at_level(logging.WARNING), pytest.raises(RejectedRecord, match="line 3 .* orphaned"):
+    caplog.set_level(logging.WARNING)
+    with pytest.raises(RejectedRecord, match="line 3 .* orphaned"):
         load_delivery(spark, LoadSettings(csv_dir, strict=True), out_dir)
     assert Store(spark, out_dir).names == ["account", QUARANTINE]
     assert "the program file is missing or empty" in caplog.text

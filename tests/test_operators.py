@@ -43,10 +43,8 @@ def test_numbering_has_no_gaps_across_slices(splitting):
 @pytest.mark.parametrize("hot", [None, ALL_ROWS, NO_ROWS])
 def test_windows_do_not_depend_on_which_rows_are_sliced(splitting, hot):
     dice = random.Random(1)
-    data = [
-        (dice.choice([None, None, None, 1, 1, dice.randrange(40)]), i, dice.choice([None, -2, 5, i]))
-        for i in range(200)
-    ]
+    keys = [dice.choice([None, None, None, 1, 1, dice.randrange(40)]) for _ in range(200)]
+    data = [(key, i, dice.choice([None, -2, 5, i])) for i, key in enumerate(keys)]
     measures = {
         "place": POSITION,
         "total": Measure("sum", "v"),
@@ -123,15 +121,22 @@ def test_insert_conflicts_equal_inserting_one_by_one(spark):
             for held, value in zip(taken, row):
                 held.add(value)
 
+    lines = [(i, *row) for i, row in enumerate(batch)]
     decided = insert_conflicts(
         literal_rows(spark, stored, "id int, login string"),
-        literal_rows(spark, [(i, *row) for i, row in enumerate(batch)], "n int, id int, login string"),
+        literal_rows(spark, lines, "n int, id int, login string"),
         [["id"], ["login"]],
         order="n",
     )
     assert rows(decided, "n", "conflict") == expected
 
 
+def test_a_chain_of_conflicts_longer_than_one_pass_walks(spark):
+    chain = spark.range(2500).selectExpr("id AS n", "id div 2 AS id", "(id + 1) div 2 AS login")
+    decided = insert_conflicts(chain.limit(0), chain, [["id"], ["login"]], order="n")
+    assert rows(decided, "n", "conflict") == [(n, 0 if n % 2 else None) for n in range(2500)]
+
+
 def test_update_sees_the_old_row_and_skips_unknown_conditions(spark):
     pairs = literal_rows(spark, [(1, 2), (None, 3), (5, 4)], "a int, b int")
     swapped = update_where(pairs, "a < b", {"a": "b", "b": "a"})

@@ -15,7 +15,8 @@ from tests.support import rows, sql_rows
 
 def test_picked_teachers_are_qualified(splitting, untidy_dir, out_dir):
     offers = defaultdict(set)
-    for course, *offer in sql_rows(untidy_dir, "SELECT course_id, teacher_id, tuition_price FROM teacher_course"):
+    listed = "SELECT course_id, teacher_id, tuition_price FROM teacher_course"
+    for course, *offer in sql_rows(untidy_dir, listed):
         offers[course].add(tuple(offer))
     picks = rows(assign_group_teachers(splitting, untidy_dir, out_dir))
     groups = sql_rows(untidy_dir, "SELECT group_id, course_id FROM study_group ORDER BY ALL")
@@ -79,7 +80,7 @@ def test_picks_are_even_and_repeatable(spark, export, job, choice, picks):
     result = job(spark, data)
     counts = Counter(value for (value,) in rows(result, choice))
     assert counts.total() == picks and counts.keys() == {1, 2, 3, 4}
-    # An even draw stays below this chi-square value, for three degrees of freedom, 999 times in 1000.
+    # An even draw among four stays below this chi-square value 999 times in 1000.
     assert sum((n - picks / 4) ** 2 / (picks / 4) for n in counts.values()) < 16.3
 
     backwards = export(**{name: given[::-1] for name, given in tables.items()})

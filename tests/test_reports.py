@@ -46,19 +46,26 @@ def test_teacher_workload(spark, export):
     slot = {"academic_year": 2026, "semester": 1, "day_of_week": 3, "pair_no": 1}
     tables = {
         "user_account": [teacher(), teacher(workslots=[slot, slot, slot | {"semester": 2}])],
-        "study_group": [{"curator_teacher_id": 2}, {"academic_year": 2025, "curator_teacher_id": 1}],
+        "study_group": [
+            {"curator_teacher_id": 2},
+            {"academic_year": 2025, "curator_teacher_id": 1},
+        ],
         "enrollment": [{"student_id": 11, "group_id": 1}, {"student_id": 12, "group_id": 2}],
         "schedule_item": [{"day_of_week": 5}, {"day_of_week": 2, "group_id": 2, "course_id": 2}],
     }
     found = rows(reports.teacher_workload(spark, export(schedule_version=[{}], **tables)))
-    assert [row[3:] for row in found] == [(2, 1, 0, 2, 1, 2, 1, "Нет"), (0, 0, 1, -1, 0, -1, 0, "Да")]
+    assert [row[3:] for row in found] == [
+        (2, 1, 0, 2, 1, 2, 1, "Нет"),
+        (0, 0, 1, -1, 0, -1, 0, "Да"),
+    ]
     without_version = rows(reports.teacher_workload(spark, export(**tables)))
     assert [row[3:] for row in without_version] == [(0, 0, 0, -1, 0, -1, 0, "Нет")] * 2
 
 
 def test_the_matrix_takes_its_columns_from_the_data_if_none_are_listed(spark, export):
     programs = {1: [7, 8], 2: [7, 8], 3: [8], 4: [9], 5: []}
-    data = export(course=[{"programs": [{"program_id": p} for p in ids]} for ids in programs.values()])
+    courses = [{"programs": [{"program_id": p} for p in ids]} for ids in programs.values()]
+    data = export(course=courses)
     matrix = reports.course_cooccurrence_matrix(spark, data, courses=None)
     assert matrix.columns == ["row_course", "c_1", "c_2", "c_3", "c_4"]
     assert rows(matrix) == [(1, 0, 1, 1, 0), (2, 1, 0, 1, 0), (3, 1, 1, 0, 0)]
@@ -75,7 +82,9 @@ def test_student_profile(spark, export):
         schedule_version=[{}, {"version_no": 2, "is_active": False}],
         schedule_item=[{"day_of_week": 7}, {"schedule_version_id": 2, "course_id": 2}],
         payment=[paid, paid, paid | {"payment_id": 2, "status": "REFUND"}],
-        exam_grade=[{"student_user_id": 2, "course_id": 2, "grade_value": v} for v in (70, 75, None)],
+        exam_grade=[
+            {"student_user_id": 2, "course_id": 2, "grade_value": score} for score in (70, 75, None)
+        ],
     )
     assert [row[4:] for row in rows(reports.student_profile(spark, data))] == [
         (None, 0, 0, 0, "Да", None, "Нет"),
@@ -89,7 +98,10 @@ def test_only_seen_or_approved_for_this_version_is_acceptance(spark, export):
         schedule_version=[{}],
         user_account=[teacher(acks=[{"schedule_version_id": v, "status": s}]) for v, s in answers],
         course=[{"course_name": "SQL"}],
-        schedule_item=[*({"teacher_id": i} for i in range(1, 6)), {"teacher_id": 5, "course_id": 9}],
+        schedule_item=[
+            *({"teacher_id": i} for i in range(1, 6)),
+            {"teacher_id": 5, "course_id": 9},
+        ],
     )
     found = rows(reports.unacknowledged_schedules(spark, data), "teacher_id", "unacknowledged_pct")
     assert found == [(3, 100), (4, 100), (5, 50)]

@@ -17,7 +17,8 @@ WEEK = list(product(range(1, 8), range(1, 7)))
 
 def assert_valid_and_full(data_dir: str, lessons: list[tuple]) -> None:
     of_term = "FROM study_group WHERE academic_year = 2026 AND semester = 1"
-    groups = {g: rest for g, *rest in sql_rows(data_dir, f"SELECT group_id, course_id, capacity {of_term}")}
+    listed = sql_rows(data_dir, f"SELECT group_id, course_id, capacity {of_term}")
+    groups = {group: rest for group, *rest in listed}
     seats = dict(sql_rows(data_dir, "SELECT classroom_id, capacity FROM classroom"))
     qualified = defaultdict(set)
     for course, teacher in sql_rows(data_dir, "SELECT course_id, teacher_id FROM teacher_course"):

@@ -27,20 +27,23 @@ class _Dice(random.Random):
 
     def id_of(self, known):
         """Mostly a known id; sometimes one of another role, or of nothing."""
-        return self.skewed(known) if self.random() < 0.9 else self.choice([1, 7, 10, -77, LARGEST_ID])
+        strays = [1, 7, 10, -77, LARGEST_ID]
+        return self.skewed(known) if self.random() < 0.9 else self.choice(strays)
 
     def maybe(self, value, chance=0.88):
         return value if self.random() < chance else None
 
     def moment(self):
-        offset = self.choice([timedelta(0), timedelta(0), timedelta(microseconds=1), timedelta(hours=2)])
+        offset = timedelta(microseconds=self.choice([0, 0, 1, 7_200_000_000]))
         return datetime(2025, 9, 9) + timedelta(days=15 * self.randrange(-8, 22)) + offset
 
     def money(self):
-        return Decimal(self.choice(["100.00", "100.00", "4500.50", "0", "-0.01", "99999999.99", "7.77"]))
+        amounts = ["100.00", "100.00", "4500.50", "0", "-0.01", "99999999.99", "7.77"]
+        return Decimal(self.choice(amounts))
 
     def label(self, *allowed):
-        return self.skewed(allowed) if self.random() < 0.9 else self.choice(["paid", "PAID ", "SEEN"])
+        strays = ["paid", "PAID ", "SEEN"]
+        return self.skewed(allowed) if self.random() < 0.9 else self.choice(strays)
 
     def struct(self, **members):
         return self.maybe({name: self.maybe(value, 0.95) for name, value in members.items()}, 0.95)
@@ -169,7 +172,8 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
                     "event_id": dice.randrange(120),
                     "ts": dice.maybe(
                         datetime(2026, 3, 8)
-                        + timedelta(minutes=15 * dice.randrange(100), microseconds=dice.randrange(2))
+                        + timedelta(minutes=15 * dice.randrange(100))
+                        + timedelta(microseconds=dice.randrange(2))
                     ),
                     "user_id": dice.maybe(dice.skewed([1, 2, 3, 4])),
                     "event_type": dice.choice(["error", "Error", "view", None]),
@@ -205,7 +209,7 @@ def _account(dice: _Dice, user_id: int) -> dict:
         "last_login_at": dice.maybe(dice.moment()),
         "fio": dice.choice(NAMES),
         "phone": dice.choice(["+7 000", "0" * 31, None]),
-        "email": dice.choice(["a@example.test", " A@Example.test", f"u{user_id}@example.test", None]),
+        "email": dice.choice(["a@example.test", " A@Example.test", f"u{user_id}@a.test", None]),
         "staff_position": dice.maybe("Кассир", 0.5),
         "qualification": dice.maybe(dice.choice(["Senior", "Lead"])),
         "work_start_date": dice.maybe(dice.choice([date(2026, 7, 1), date(2026, 7, 2)]), 0.5),
@@ -254,7 +258,15 @@ def _attempt(dice: _Dice, grade_id: int, learners: list[int], courses: list[int]
 _BAD_VALUES = {
     "bigint": ["76.5", "7.", "1e3", "٣", "9223372036854775808", "-9223372036854775808", "1 2"],
     "smallint": ["32768", "-32768", "0", "x", "11"],
-    "decimal(10,2)": ["7 250,00", ".5", "99999999.995", "99999999.994", "-0.005", "-0.004", "9" * 45],
+    "decimal(10,2)": [
+        "7 250,00",
+        ".5",
+        "99999999.995",
+        "99999999.994",
+        "-0.005",
+        "-0.004",
+        "9" * 45,
+    ],
     "date": ["2021-02-29", "2026-7-1", "2026-07-02", "0000-01-01"],
     "timestamp_ntz": ["2026-01-01", "2026-01-01T00:00:00", "2026-01-01 24:00:00"],
     "boolean": ["maybe", "0"],
@@ -307,13 +319,19 @@ def _delivery(dice: _Dice) -> list[dict]:
                 row = ids[i % len(ids)] if part == 0 else dice.skewed(ids)
                 padding = dice.choice(["", "", "", " ", "\t\N{NO-BREAK SPACE}\N{EM SPACE}"])
                 values = [padding + _csv_value(dice, kind, f, row) + padding for f in fields]
-                line = joined((values + ["x"] * 4)[: len(fields) + dice.choice([part] * 12 + [-1, 4])])
+                width = len(fields) + dice.choice([part] * 12 + [-1, 4])
+                line = joined((values + ["x"] * 4)[:width])
                 lines += dice.choice([[line]] * 12 + [[line, line], ["", line]])
             files[kind, f"{kind} {3 - part}%.csv"] = lines
 
     turns = [file for file, lines in files.items() for _ in lines]
     dice.shuffle(turns)
     return [
-        {"line_id": 2 * i - 9, "file_kind": kind, "file_name": name, "line_text": files[kind, name].pop(0)}
+        {
+            "line_id": 2 * i - 9,
+            "file_kind": kind,
+            "file_name": name,
+            "line_text": files[kind, name].pop(0),
+        }
         for i, (kind, name) in enumerate(turns)
     ]
