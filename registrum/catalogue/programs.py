@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.graphs import connected_components
 from registrum.operators.joins import lookup
 from registrum.operators.overlaps import shared_groups
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from registrum.model.calendar import AS_OF
 from registrum.model.relational import ACCOUNT
-from registrum.operators.frames import materialize
 from registrum.operators.joins import anti_join, lookup
 from registrum.operators.mutations import as_rows_of, insert_conflicts, update_where
 from registrum.operators.ranking import first_per_key, number_rows
+from registrum.scratch import materialize
 from registrum.sources.csv_files import open_delivery
 from registrum.sources.csv_records import SOUND
 from registrum.sources.dataset import Dataset

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrum.changes.any_table import delete_rows
 from registrum.functions.text import sorted_list
 from registrum.model import nested, relational
-from registrum.operators.deletes import Deletion, plan_delete
+from registrum.operators.deletes import Deletion
 from registrum.operators.frames import union_all, unpivot_where
 from registrum.operators.joins import anti_join
 from registrum.operators.mutations import Condition, delete_where
@@ -52,9 +53,7 @@ def delete_schedule_versions(
     An entrance exam that a deleted lesson hosted stays, and loses its link.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    matching = data["schedule_version"].where(condition)
-    deletion = plan_delete(data.__getitem__, relational.SCHEDULE_VERSION, matching)
-    data.publish(replace=deletion.next_state)
+    deletion = delete_rows(data, "schedule_version", condition)
 
     entries = []
     for effect, changed in {"deleted": deletion.deleted, "set_null": deletion.cleared}.items():
@@ -80,9 +79,7 @@ def delete_unused_courses(
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     courses = data["course"].select("course_id")
-    unused = anti_join(courses, data["study_group"], ["course_id"])
-    deletion = plan_delete(data.__getitem__, relational.COURSE, unused)
-    data.publish(replace=deletion.next_state, report={"blocked_course_delete": deletion.blocked})
+    deletion = delete_rows(data, "course", anti_join(courses, data["study_group"], ["course_id"]))
 
     lost = deletion.deleted["course_prereq"].selectExpr("course_id", "true AS lost")
     return (
@@ -107,8 +104,7 @@ def delete_unused_programs(
     data = Dataset.for_change(spark, data_dir, out_dir)
     programs = data["program"].select("program_id")
     unused = anti_join(programs, data["study_group"], ["program_id"])
-    deletion = plan_delete(data.__getitem__, relational.PROGRAM, unused)
-    data.publish(replace=deletion.next_state, report={"blocked_program_delete": deletion.blocked})
+    deletion = delete_rows(data, "program", unused)
 
     released = deletion.deleted["program_course"].select("program_id", "course_id").distinct()
     return (
@@ -135,9 +131,7 @@ def delete_invalid_grades(
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     certificates = data["certificate"].where("grade_id IS NOT NULL")
-    matching = data["exam_grade"].where(condition)
-    deletion = plan_delete(data.__getitem__, relational.EXAM_GRADE, matching)
-    data.publish(replace=deletion.next_state, report={"blocked_grade_delete": deletion.blocked})
+    deletion = delete_rows(data, "exam_grade", condition)
 
     linked = certificates.selectExpr("grade_id", "certificate_number", "grade_id AS link")
     return (

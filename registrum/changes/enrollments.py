@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from registrum.functions.literals import literal_sql
 from registrum.model.calendar import AS_OF, TERM, Term
 from registrum.model.relational import ENROLLMENT
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import flag_exists
 from registrum.operators.mutations import as_rows_of, holds, update_where
 from registrum.operators.ranking import number_rows
+from registrum.scratch import materialize
 from registrum.sources.csv_files import open_delivery
 from registrum.sources.csv_records import LINE, SOUND, Delivery, quarantined
 from registrum.sources.dataset import Dataset

@@ -9,9 +9,9 @@ from registrum.functions.literals import literal_sql
 from registrum.functions.numbers import money_total
 from registrum.model.calendar import YEAR_START
 from registrum.model.relational import TEACHER_COURSE
-from registrum.operators.frames import materialize
 from registrum.operators.mutations import upsert
 from registrum.operators.ranking import first_per_key
+from registrum.scratch import materialize
 from registrum.sources.csv_files import open_delivery
 from registrum.sources.csv_records import SOUND, quarantined
 from registrum.sources.dataset import Dataset

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from registrum.functions.rules import broken_rules_sql, row_rules
 from registrum.model.calendar import AS_OF, Term
 from registrum.model.relational import CLASSROOM, SCHEDULE_VERSION, SEMESTERS
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.mutations import as_rows_of, update_where
 from registrum.operators.ranking import first_per_key, number_rows
+from registrum.scratch import materialize
 from registrum.sources.dataset import Change, Dataset, open_tables
 from registrum.sources.store import Store
 

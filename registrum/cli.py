@@ -1,4 +1,4 @@
-"""The command line: load a delivery, validate a data set, or run any job by name."""
+"""The command line: load a delivery, validate a data set, run a job or query the tables."""
 
 import argparse
 import ast
@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from registrum import jobs
 from registrum.model.calendar import AS_OF, TERM, Term
@@ -17,6 +17,7 @@ from registrum.plans.progress import LoadSettings
 from registrum.plans.term import TermSettings, load_term
 from registrum.quality.validation import validate
 from registrum.session import build_session
+from registrum.sources.dataset import open_tables, register_views
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -58,10 +59,17 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(jobs.all_jobs()), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("settings", nargs="*", metavar="name=value", help="the job's own arguments")
-    run.add_argument("--save", help="write the whole result to this new folder")
-    run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     run.set_defaults(action=_run)
+
+    sql = commands.add_parser("sql", help="run a Spark SQL query over the relational tables")
+    sql.add_argument("data_dir")
+    sql.add_argument("query")
+    sql.set_defaults(action=_sql)
+
+    for command in (run, sql):
+        command.add_argument("--save", help="write the whole result to this new folder")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
     return parser
 
 
@@ -98,7 +106,15 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = jobs.all_jobs()[options.job]
-    result = job(spark, options.data_dir, **job_arguments(job, options.settings))
+    return _deliver(job(spark, options.data_dir, **job_arguments(job, options.settings)), options)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
+    register_views(open_tables(spark, options.data_dir))
+    return _deliver(spark.sql(options.query), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.save(options.save, format=options.format, header=True, escape='"')
     else:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from registrum.functions.literals import days_before
 from registrum.model.calendar import AS_OF
-from registrum.operators.frames import materialize
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import number_rows
 from registrum.operators.rosters import Roster
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from registrum.functions.text import serial_number
 from registrum.model.calendar import AS_OF
 from registrum.model.relational import CERTIFICATE
-from registrum.operators.frames import materialize
 from registrum.operators.joins import anti_join, lookup
 from registrum.operators.mutations import as_rows_of
 from registrum.operators.ranking import number_rows
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from registrum.functions.literals import literal_sql
 from registrum.functions.numbers import SEED, draw_sql
 from registrum.model.relational import SCHEDULE_ACK, TEACHER_WORKSLOT
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import anti_join, flag_exists
 from registrum.operators.mutations import as_rows_of
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset
 from registrum.sources.views import Version

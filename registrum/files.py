@@ -35,6 +35,14 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, own_folder: str) -> None:
+        """Remove a scratch folder that this run made."""
+        self._system.delete(self._path(own_folder), True)
+
+    def remove_on_exit(self, own_folder: str) -> None:
+        """Have a scratch folder that this run made removed when the application ends."""
+        self._system.deleteOnExit(self._path(own_folder))
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.operators.frames import union_all
-from registrum.operators.windows import Measure, find_hot_rows, windowed
+from registrum.operators.skew import per_key
+from registrum.operators.windows import Measure, windowed
 from registrum.sources.dataset import Dataset
 
 _ENTRY = ["fee_kind", "source_id", "student_id", "paid_at", "amount"]
@@ -30,11 +31,12 @@ def fee_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         .toDF(*_ENTRY)
         for kind, (table, status, source_id, student, amount) in _SOURCES.items()
     )
-    ledger = windowed(
-        items.distinct(),
-        ["student_id"],
-        [F.asc_nulls_last("paid_at"), "fee_kind", "source_id"],
-        {"total": Measure("sum", "amount")},
-        hot=find_hot_rows(items, ["student_id"]),
-    ).selectExpr(*_ENTRY, "CAST(total AS decimal(20,2)) AS running_total")
+    ledger = per_key(items, ["student_id"], _with_running_totals)
     return data.publish(replace={"fee_ledger": ledger})["fee_ledger"]
+
+
+def _with_running_totals(items: DataFrame, hot: str) -> DataFrame:
+    order = [F.asc_nulls_last("paid_at"), "fee_kind", "source_id"]
+    total = {"total": Measure("sum", "amount")}
+    summed = windowed(items.distinct(), ["student_id"], order, total, hot=hot)
+    return summed.selectExpr(*_ENTRY, "CAST(total AS decimal(20,2)) AS running_total")

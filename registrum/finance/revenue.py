@@ -4,22 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.functions.numbers import money_or_zero, money_total
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
 from registrum.operators.overlaps import recurring_pairs
 from registrum.operators.ranking import page
+from registrum.operators.skew import find_hot_rows, per_key
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 
+_MONTHLY = ["paid_month", "teacher_id", "course_id"]
+
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tuition by month, teacher and course, by status and against the listed price."""
     tables = open_tables(spark, data_dir)
-    payments = tables["payment"].drop("accepted_by_staff_user_id").distinct()
+    month = F.expr("trunc(date(paid_at), 'month')")
+    payments = tables["payment"].withColumn("paid_month", month)
+    payments = payments.drop("paid_at", "accepted_by_staff_user_id")
+    priced = lookup(payments, views.offers(tables), ["teacher_id", "course_id"])
+    return per_key(priced, _MONTHLY, _monthly_totals, find_hot_rows(payments, _MONTHLY))
+
+
+def _monthly_totals(payments: DataFrame, _hot: str) -> DataFrame:
     paid = "status = 'PAID'"
     return (
-        lookup(payments, views.offers(tables), ["teacher_id", "course_id"])
-        .groupBy(F.expr("trunc(date(paid_at), 'month') AS paid_month"), "teacher_id", "course_id")
+        payments.distinct()
+        .groupBy(*_MONTHLY)
         .agg(
             F.expr("count(*) AS payment_count"),
             money_total("price", paid).alias("paid_total"),

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from registrum.functions.literals import literal_sql
 from registrum.model.calendar import YEAR_START
 from registrum.model.relational import PASS_MARK, VALID_SCORE
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import first_per_key
-from registrum.operators.windows import Measure, find_hot_rows, windowed
+from registrum.operators.skew import find_hot_rows
+from registrum.operators.windows import Measure, windowed
+from registrum.scratch import materialize
 from registrum.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from registrum.model.relational import VALID_SCORE
-from registrum.operators.frames import materialize
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import number_rows
+from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 
 PENALTY = 20.0

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from registrum.functions.literals import literal_sql
 from registrum.model.calendar import YEAR_START
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup, semi_join
 from registrum.operators.ranking import number_rows, top_per_key
-from registrum.operators.windows import POSITION, find_hot_rows, windowed
+from registrum.operators.skew import find_hot_rows
+from registrum.operators.windows import POSITION, windowed
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
 

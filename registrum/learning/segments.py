@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from registrum.functions.numbers import SEED
 from registrum.model.relational import VALID_SCORE
-from registrum.operators.frames import literal_rows, materialize, union_all
+from registrum.operators.frames import literal_rows, union_all
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
 

@@ -126,6 +126,14 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields)
 
+    @property
+    def identity(self) -> str | None:
+        """The table's own id column, which inserts may leave to be numbered."""
+        borrowed = any(rule.columns == self.key for rule in self.foreign_keys)
+        first = self.fields[0]
+        is_own_id = self.key == (first.name,) and first.type == ID and not borrowed
+        return first.name if is_own_id else None
+
     @property
     def primary_key(self) -> Unique:
         return Unique("primary_key", self.key)

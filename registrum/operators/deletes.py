@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from registrum.model.declarations import ForeignKey, OnDelete, Table
 from registrum.model.relational import TABLES
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
 from registrum.operators.mutations import update_where
+from registrum.scratch import materialize
 
 
 @dataclass
@@ -77,11 +78,10 @@ def _remove(
         log[name] = log[name].unionByName(rows) if name in log else rows
 
     columns = [column for column in doomed.columns if column != "cause"]
-    gone = current(table.name).join(doomed, columns)
+    gone = lookup(current(table.name), doomed, columns, "inner")
     note(deletion.deleted, table.name, gone)
-    deletion.next_state[table.name] = (
-        current(table.name).join(doomed, columns, "left_anti").select(*table.columns)
-    )
+    staying = lookup(current(table.name), doomed, columns, "left_anti")
+    deletion.next_state[table.name] = staying.select(*table.columns)
 
     gone_keys = gone.select(*table.key, "cause")
     if table.at_least_once:

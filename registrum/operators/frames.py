@@ -1,4 +1,4 @@
-"""Small tools for making, combining and fixing DataFrames."""
+"""Small tools for making, combining and reshaping DataFrames."""
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
@@ -8,20 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from registrum.session import scratch_dir
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write rows to the shared checkpoint folder and read them back, in `spark` if it is given.
-
-    This cuts the lineage in a way that survives lost executors. It also tells the planner the
-    rows' real size, so they are broadcast when they are small and shuffled when they are not.
-    """
-    spark = spark or rows.sparkSession
-    folder = scratch_dir(spark, "step")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
@@ -47,16 +33,17 @@ def evaluate_once(rows: DataFrame, keep: Sequence[str], columns: Mapping[str, st
 
 
 def unpivot_where(
-    rows: DataFrame, keep: Sequence[str], cases: Sequence[tuple[str, Mapping[str, str]]]
+    rows: DataFrame, keep: Sequence[str], cases: Sequence[tuple[str, Mapping[str, str | int]]]
 ) -> DataFrame:
     """Give one output row for each input row and each case whose condition it meets.
 
-    A case is a SQL condition and the columns to add. However many cases there are, the input is
-    read once, and rows that meet none are dropped before anything is built for them.
+    A case is a SQL condition and the columns to add; those that it leaves out are null. However
+    many cases there are, the input is read once, and rows that meet none are dropped first.
     """
+    names = dict.fromkeys(name for _, columns in cases for name in columns)
     entries = [
         f"named_struct('_met', {condition}, "
-        + ", ".join(f"'{name}', {value}" for name, value in columns.items())
+        + ", ".join(f"'{name}', {columns.get(name, 'NULL')}" for name in names)
         + ")"
         for condition, columns in cases
     ]

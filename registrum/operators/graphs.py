@@ -7,8 +7,9 @@ that cross a long chain in a logarithmic number of steps. Every step is material
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup, semi_join
+from registrum.scratch import materialize
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
+from registrum.scratch import materialize
 from registrum.session import hot_key_rows, shuffle_partitions
 
 

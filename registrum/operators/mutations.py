@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from registrum.functions.literals import literal_sql
 from registrum.model.calendar import AS_OF
 from registrum.model.declarations import NOW, Field, Table
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import anti_join, lookup, semi_join
+from registrum.scratch import materialize
 
 Condition = str | Column
 

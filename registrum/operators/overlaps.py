@@ -1,10 +1,14 @@
 """Exact counts over overlapping groups, arranged so that the largest group is never expanded."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.frames import union_all
 from registrum.operators.joins import flag_exists, lookup, tiled_join
+from registrum.scratch import materialize
+from registrum.session import hot_key_rows
 
 
 def shared_groups(members: DataFrame, group: str, item: str) -> DataFrame:
@@ -40,9 +44,15 @@ def count_members_reached(
 ) -> DataFrame:
     """Count the distinct members of all groups linked to each owner.
 
-    Both inputs hold distinct rows. An owner's largest group contributes its size, and only the
-    other groups are expanded to members, so a huge group with many owners multiplies nothing.
+    While groups are small they are simply expanded to their members. Once one is not, an owner's
+    largest group contributes just its size, so a huge group with many owners multiplies nothing.
     """
+    links, small = links.distinct(), math.isqrt(hot_key_rows(links.sparkSession))
+    if members.groupBy(group).count().where(f"count > {small}").isEmpty():
+        reached = links.join(members, group).groupBy(owner)
+        return reached.agg(F.count_distinct(member).alias(name))
+
+    members = materialize(members.distinct())
     sizes = members.groupBy(group).agg(F.expr("count(*) AS _size"))
     largest = (
         lookup(links, sizes, [group], "inner")

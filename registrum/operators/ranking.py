@@ -6,8 +6,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrum.operators.frames import materialize
 from registrum.operators.windows import POSITION, windowed
+from registrum.scratch import materialize
 from registrum.session import hot_key_rows
 
 Order = Sequence[str | Column]

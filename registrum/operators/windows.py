@@ -7,16 +7,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrum.operators.frames import materialize
-from registrum.session import hot_key_rows
-
-# A key at the hot threshold is expected to show up this often in the sample.
-_SAMPLED_PER_HOT_KEY = 200
-# With more hot keys than this, all rows are treated as hot.
-_MOST_HOT_KEYS = 1000
-
-ALL_ROWS = "true"
-NO_ROWS = "false"
+from registrum.operators.skew import NO_ROWS, find_hot_rows
+from registrum.scratch import materialize
 
 _COMBINE = {
     "sum": "coalesce({0} + {1}, {0}, {1})",
@@ -48,21 +40,6 @@ class Measure(NamedTuple):
 POSITION = Measure("sum", "1")
 
 
-def find_hot_rows(rows: DataFrame, keys: Sequence[str]) -> str:
-    """A SQL condition on `keys` for the rows whose key a sample shows to be too large for a task.
-
-    It chooses a plan and never changes a result, so it may miss a key or take in too many.
-    """
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    fingerprint = f"xxhash64({', '.join(keys)})"
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(fingerprint)).count()
-    hot = sizes.where(f"count > {limit * fraction}").take(_MOST_HOT_KEYS + 1)
-    if len(hot) > _MOST_HOT_KEYS:
-        return ALL_ROWS
-    return f"{fingerprint} IN ({', '.join(f'{key}L' for key, _ in hot)})" if hot else NO_ROWS
-
-
 def windowed(
     rows: DataFrame,
     keys: Sequence[str],

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
+from registrum.files import Files
 from registrum.model.calendar import AS_OF
 from registrum.model.delivery import PROGRAM_TEACHER_PRICE
-from registrum.sources.files import Files
 from registrum.sources.store import Store
 
 

@@ -9,7 +9,7 @@ from registrum.model.delivery import KINDS, STAGES
 from registrum.operators.frames import literal_rows, union_all
 from registrum.plans.delivery import load_delivery, resume_load
 from registrum.plans.progress import LoadSettings, finished_stages
-from registrum.session import scratch_dir
+from registrum.scratch import scratch_dir
 from registrum.sources.csv_files import open_delivery, write_folder
 from registrum.sources.store import Store
 

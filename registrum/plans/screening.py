@@ -10,14 +10,21 @@ from pyspark.sql import functions as F
 from registrum.functions.text import key_text_sql, sorted_list
 from registrum.model.declarations import Table
 from registrum.model.delivery import KINDS
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
-from registrum.sources.csv_records import LINE, SOUND, Delivery, per_kind_sql, quarantined
+from registrum.scratch import materialize
+from registrum.sources.csv_records import (
+    BEFORE_ALL_LINES,
+    LINE,
+    SOUND,
+    Delivery,
+    per_kind_sql,
+    quarantined,
+)
 from registrum.sources.store import Store
 
 _RECORD = ["file_kind", "line_id"]
 _CLAIM = ["file_kind", "subject", "key_value"]
-_BEFORE_ALL_LINES = -(2**63)
 
 
 def parents_first(kinds: Iterable[Table]) -> list[list[Table]]:
@@ -44,7 +51,7 @@ def screen(delivery: Delivery, store: Store, as_of: datetime) -> tuple[DataFrame
     kinds = [kind for kind in KINDS.values() if kind in delivery.kinds or kind.name in store]
     stored = [
         store.read(name).selectExpr(
-            "*", f"'{name}' AS file_kind", f"{_BEFORE_ALL_LINES}L AS line_id"
+            "*", f"'{name}' AS file_kind", f"{BEFORE_ALL_LINES}L AS line_id"
         )
         for name in KINDS
         if name in store
@@ -56,7 +63,8 @@ def screen(delivery: Delivery, store: Store, as_of: datetime) -> tuple[DataFrame
         if children := [kind for kind in wave if kind.foreign_keys]:
             standing = rows.join(refused, _RECORD, "left_anti")
             refused = materialize(refused.unionByName(_orphans(standing, children, kinds)))
-    rejected = quarantined(records).unionByName(records.select(*LINE).join(refused, _RECORD))
+    verdicts = refused.groupBy(*_RECORD, "outcome").agg(sorted_list("subject", ",").alias("reason"))
+    rejected = quarantined(records).unionByName(records.select(*LINE).join(verdicts, _RECORD))
     return sound.join(refused, _RECORD, "left_anti"), materialize(rejected)
 
 
@@ -80,7 +88,7 @@ def _duplicates(rows: DataFrame, kinds: list[Table]) -> DataFrame:
         .where("claims > 1")
     )
     late = lookup(claims, contested, _CLAIM, "inner").where("line_id > first_line")
-    return _verdicts(late, "duplicate")
+    return late.selectExpr(*_RECORD, "'duplicate' AS outcome", "subject")
 
 
 def _orphans(standing: DataFrame, children: list[Table], kinds: list[Table]) -> DataFrame:
@@ -101,10 +109,4 @@ def _orphans(standing: DataFrame, children: list[Table], kinds: list[Table]) ->
         *_RECORD, f"inline({per_kind_sql(children, foreign_keys)})"
     )
     missing = wanted.where("parent_id IS NOT NULL").join(known, known.columns, "left_anti")
-    return _verdicts(missing, "orphaned")
-
-
-def _verdicts(faults: DataFrame, outcome: str) -> DataFrame:
-    return faults.groupBy(*_RECORD).agg(
-        F.lit(outcome).alias("outcome"), sorted_list("subject", ",").alias("reason")
-    )
+    return missing.selectExpr(*_RECORD, "'orphaned' AS outcome", "subject")

@@ -16,11 +16,12 @@ from registrum.functions.numbers import SEED, draw_sql
 from registrum.ingest.imports import enroll
 from registrum.model import relational
 from registrum.model.calendar import SLOTS_PER_WEEK, TERM, Term
-from registrum.operators.frames import literal_rows, materialize, union_all
+from registrum.operators.frames import literal_rows, union_all
 from registrum.operators.joins import anti_join
 from registrum.operators.ranking import number_rows
 from registrum.plans.delivery import load_delivery
 from registrum.plans.progress import LoadSettings
+from registrum.scratch import materialize
 from registrum.session import concurrently
 from registrum.sources import views
 from registrum.sources.csv_files import open_delivery, write_folder

@@ -1,106 +1,53 @@
 """Checks that compare rows with each other: repeated keys, missing parents and id counters."""
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrum.model import nested, relational
-from registrum.model.declarations import Table, Unique
+from registrum.functions.text import key_text_sql
+from registrum.model import nested
 from registrum.operators.frames import literal_rows, union_all
-from registrum.quality import key_values as keys
-from registrum.sources.dataset import KEY_COUNTER, Dataset, Tables, open_tables
-
-Reader = Callable[[str], DataFrame]
+from registrum.quality.key_values import missing_parents, repeated_keys
+from registrum.sources.dataset import KEY_COUNTER, Dataset, open_tables
 
 # The rules that allow one open or active row at a time.
 _SINGLE_ACTIVE = {"enrollment": "student_id", "schedule_version": "is_active"}
 
 
-def repeated_keys(read: Reader, rules: Iterable[tuple[Table, list[Unique]]]) -> DataFrame:
-    """Each key value that several rows hold, with their `row_count`.
-
-    Exact copies of a row repeat its primary key, but count as one row under any other key.
-    """
-    claims = []
-    for table, uniques in rules:
-        rows = read(table.name)
-        once = [rule for rule in uniques if table.at_least_once and rule != table.primary_key]
-        if plain := [rule for rule in uniques if rule not in once]:
-            claims.append(keys.unique_key_values(table, rows, plain))
-        if once:
-            merged = keys.unique_key_values(table, rows, once, keep=table.key).distinct()
-            claims.append(merged.drop(*table.key))
-    counted = union_all(claims).groupBy(*keys.UNIQUE_KEY).agg(F.expr("count(*) AS row_count"))
-    return counted.where("row_count > 1")
-
-
-def missing_parents(read: Reader, children: Iterable[Table], parents: Tables) -> DataFrame:
-    """Each referring value that has no parent, with the `row_count` of rows that hold it.
-
-    Values are counted before the join, so a popular parent is looked up once.
-    """
-    values, needed = [], {}
-    for table in children:
-        if table.foreign_keys:
-            rows = read(table.name)
-            if table.at_least_once:
-                used = [column for rule in table.foreign_keys for column in rule.columns]
-                rows = rows.select(*dict.fromkeys([*table.key, *used])).distinct()
-            values.append(keys.foreign_key_values(table, rows))
-            needed |= {rule.parent: relational.TABLES[rule.parent] for rule in table.foreign_keys}
-    known = union_all(keys.parent_key_values(t, parents[name]) for name, t in needed.items())
-    return (
-        union_all(values)
-        .groupBy("table_name", "subject", *keys.PARENT_KEY)
-        .agg(F.expr("count(*) AS row_count"))
-        .join(known.distinct(), keys.PARENT_KEY, "left_anti")
-    )
-
-
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the primary and unique key values that occur more than once.
 
     Double bookings and second open or active rows have reports of their own:
     `timetable_clashes` and `single_active_violations`.
     """
-    rules, names = [], []
+    rules = []
     for table in nested.TABLES.values():
         if table is not nested.SCHEDULE_ITEM:
-            skipped = _SINGLE_ACTIVE.get(table.name)
-            uniques = [u for u in table.unique_keys if not u.each and u.subject != skipped]
-            rules.append((table, uniques))
-            names += [f"'{table.name}.{u.subject}', '{_key_name(u)}'" for u in uniques]
-    return repeated_keys(open_tables(spark, data_dir).nested, rules).selectExpr(
-        "table_name",
-        f"map({', '.join(names)})[table_name || '.' || subject] AS key_name",
-        "key_value",
-        "row_count",
-    )
-
-
-def _key_name(rule: Unique) -> str:
-    return "/".join(column.rpartition(".")[2] for column in rule.columns)
+            elsewhere = _SINGLE_ACTIVE.get(table.name)
+            keys = [key for key in table.unique_keys if not key.each and key.subject != elsewhere]
+            rules.append((table, keys))
+    return repeated_keys(open_tables(spark, data_dir).nested, rules).drop("subject")
 
 
 def single_active_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find students with several open enrollments and terms with several active versions."""
-    tables, claims = open_tables(spark, data_dir), []
+    tables, found = open_tables(spark, data_dir), []
     for name, subject in _SINGLE_ACTIVE.items():
         table = nested.TABLES[name]
-        rules = [rule for rule in table.uniques if rule.subject == subject]
-        keep = [f"{table.key[0]} AS id"]
-        claims.append(keys.unique_key_values(table, tables.nested(name), rules, keep))
-    return (
-        union_all(claims)
-        .groupBy("table_name", "key_value")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("min(id) AS first_id"),
-            F.expr("max(id) AS last_id"),
+        (rule,) = (rule for rule in table.uniques if rule.subject == subject)
+        found.append(
+            tables.nested(name)
+            .where(rule.where)
+            .groupBy(*rule.columns)
+            .agg(
+                F.lit(name).alias("table_name"),
+                F.expr(key_text_sql(rule.columns)).alias("key_value"),
+                F.expr("count(*) AS row_count"),
+                F.min(*table.key).alias("first_id"),
+                F.max(*table.key).alias("last_id"),
+            )
+            .drop(*rule.columns)
         )
-        .where("row_count > 1")
-    )
+    return union_all(found).where("row_count > 1")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,57 +1,117 @@
-"""A table's key values in one long form, so that one shuffle can check any number of rules.
+"""Check the unique keys, or the foreign keys, of many tables with shared shuffles.
 
-Every function returns `table_name` and `key_value`, the key's columns joined by slashes.
+Every key value becomes one narrow row: the number of its rule, and its columns as integers. Names
+and key text are attached only to the few values that turn out to be at fault.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from registrum.functions.rules import plain_values
 from registrum.functions.text import key_text_sql
-from registrum.model.declarations import Table, Unique
+from registrum.model import relational
+from registrum.model.declarations import ID, SMALL, ForeignKey, Table, Unique
 from registrum.operators.frames import union_all, unpivot_where
+from registrum.sources.dataset import Tables
 
-UNIQUE_KEY = ["table_name", "subject", "key_value"]
-PARENT_KEY = ["parent", "key_value"]
+Reader = Callable[[str], DataFrame]
 
+_PARENT_NO = {name: number for number, name in enumerate(relational.TABLES)}
 
-def unique_key_values(
-    table: Table, rows: DataFrame, rules: Sequence[Unique], keep: Sequence[str] = ()
-) -> DataFrame:
-    """The value that each row claims under each rule, named by `subject`. Nulls claim nothing."""
-    cases = [
-        (
-            f"({rule.where or 'true'}) AND {_complete_sql(rule.columns)}",
-            {"subject": f"'{rule.subject}'", "key_value": key_text_sql(rule.columns)},
-        )
-        for rule in rules
-    ]
-    return unpivot_where(rows, [f"'{table.name}' AS table_name", *keep], cases)
-
-
-def foreign_key_values(table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The values that each row refers to, with `subject` and `parent`; a list's values once."""
-    keep = [f"'{table.name}' AS table_name", *keep]
-    cases, frames = [], []
-    for rule in table.foreign_keys:
-        names = {"subject": f"'{rule.subject}'", "parent": f"'{rule.parent}'"}
-        if rule.each:
-            values = f"explode(CAST(array_distinct({rule.columns[0]}) AS array<string>))"
-            labels = [f"{value} AS {name}" for name, value in names.items()]
-            listed = rows.selectExpr(*keep, *labels, f"{values} AS key_value")
-            frames.append(listed.where("key_value IS NOT NULL"))
-        else:
-            value = {"key_value": key_text_sql(rule.columns)}
-            cases.append((_complete_sql(rule.columns), names | value))
-    if cases:
-        frames.append(unpivot_where(rows, keep, cases))
-    return union_all(frames)
-
-
-def parent_key_values(table: Table, rows: DataFrame) -> DataFrame:
-    """The values that rows of other tables may refer to, with the table's name as `parent`."""
-    return rows.selectExpr(f"'{table.name}' AS parent", f"{key_text_sql(table.key)} AS key_value")
+
+def repeated_keys(read: Reader, rules: Iterable[tuple[Table, Sequence[Unique]]]) -> DataFrame:
+    """Each key value that several rows hold under one of the rules.
+
+    Exact copies of a row repeat its primary key, but count as one row under any other key.
+    """
+    numbered, claims = [], []
+    for table, uniques in rules:
+        rows, of_copies, of_rows = read(table.name), [], []
+        for rule in uniques:
+            applies = f"({rule.where or 'true'}) AND {_complete_sql(rule.columns)}"
+            cases = of_rows if table.at_least_once and rule != table.primary_key else of_copies
+            cases.append((applies, {"rule_no": len(numbered), **_parts(table, rule.columns)}))
+            numbered.append((table, rule))
+        if of_copies:
+            claims.append(unpivot_where(rows, [], of_copies))
+        if of_rows:
+            claims.append(unpivot_where(rows, table.key, of_rows).distinct().drop(*table.key))
+    return _described(_counted(claims).where("row_count > 1"), numbered)
+
+
+def missing_parents(read: Reader, children: Iterable[Table], parents: Tables) -> DataFrame:
+    """Each referring value that has no parent. A row counts once, however often it holds it.
+
+    Values are counted before the join, so a popular parent is looked up once.
+    """
+    numbered, values = [], []
+    for table in children:
+        rows, cases = read(table.name), []
+        if table.at_least_once:
+            used = [column for rule in table.foreign_keys for column in rule.columns]
+            rows = rows.select(*dict.fromkeys([*table.key, *used])).distinct()
+        for rule in table.foreign_keys:
+            labels = {"rule_no": len(numbered), "parent_no": _PARENT_NO[rule.parent]}
+            numbered.append((table, rule))
+            if rule.each:
+                listed = rows.selectExpr(f"explode(array_distinct({rule.columns[0]})) AS id")
+                case = ("id IS NOT NULL", labels | _id_pair(["id"]))
+                values.append(unpivot_where(listed, [], [case]))
+            else:
+                cases.append((_complete_sql(rule.columns), labels | _id_pair(rule.columns)))
+        if cases:
+            values.append(unpivot_where(rows, [], cases))
+
+    needed = dict.fromkeys(rule.parent for _, rule in numbered)
+    known = union_all(_parent_keys(relational.TABLES[name], parents[name]) for name in needed)
+    return _described(_counted(values).join(known, known.columns, "left_anti"), numbered)
+
+
+def _parent_keys(table: Table, rows: DataFrame) -> DataFrame:
+    parts = {"parent_no": _PARENT_NO[table.name], **_id_pair(table.key)}
+    keys = rows.selectExpr(*(f"{value} AS {name}" for name, value in parts.items()))
+    return keys.distinct() if table.at_least_once else keys
 
 
 def _complete_sql(columns: Sequence[str]) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
+
+
+def _parts(table: Table, columns: Sequence[str]) -> dict[str, str]:
+    """A key as integer columns if it can be, and otherwise as one text column."""
+    types = {path: field.type for path, field in plain_values(table)}
+    if all(types[column] in (ID, SMALL) for column in columns):
+        return {f"part_{i}": f"bigint({column})" for i, column in enumerate(columns)}
+    return {"part_text": key_text_sql(columns)}
+
+
+def _id_pair(columns: Sequence[str]) -> dict[str, str]:
+    """A key of one or two ids as two never-null columns, so that all keys join alike."""
+    first, second = columns if len(columns) > 1 else (*columns, "0L")
+    return {"part_0": first, "part_1": second}
+
+
+def _counted(values: list[DataFrame]) -> DataFrame:
+    rows = union_all(values)
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS row_count"))
+
+
+def _described(faults: DataFrame, numbered: list[tuple[Table, Unique | ForeignKey]]) -> DataFrame:
+    """`table_name`, `subject`, `key_name`, `key_value` and `row_count` of the faulty values."""
+    rules = []
+    for table, rule in numbered:
+        key_name = "/".join(column.rpartition(".")[2] for column in rule.columns)
+        rules.append(
+            f"struct('{table.name}' AS table_name, '{rule.subject}' AS subject,"
+            f" '{key_name}' AS key_name, {len(rule.columns)} AS width)"
+        )
+    parts = ", ".join(f"string({c})" for c in sorted(faults.columns) if c.startswith("part_"))
+    return faults.selectExpr("*", f"array({', '.join(rules)})[rule_no] AS rule").selectExpr(
+        "rule.table_name",
+        "rule.subject",
+        "rule.key_name",
+        f"array_join(slice(array_compact(array({parts})), 1, rule.width), '/') AS key_value",
+        "row_count",
+    )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.model.relational import PAYMENT, PAYMENT_STATUSES
-from registrum.operators.frames import materialize
 from registrum.operators.joins import flag_exists
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset
 

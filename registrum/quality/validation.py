@@ -14,7 +14,7 @@ from registrum.model.calendar import AS_OF
 from registrum.model.declarations import Table, Unique
 from registrum.operators.frames import literal_rows, union_all, unpivot_where
 from registrum.operators.joins import lookup
-from registrum.quality.key_checks import Reader, missing_parents, repeated_keys
+from registrum.quality.key_values import Reader, missing_parents, repeated_keys
 from registrum.session import concurrently
 from registrum.sources.dataset import Dataset, Tables
 from registrum.sources.store import check_columns

@@ -7,6 +7,7 @@ from registrum.functions.numbers import exact_mean, money_or_zero, percentage
 from registrum.functions.text import yes_no
 from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
+from registrum.operators.skew import per_key
 from registrum.sources import views
 from registrum.sources.dataset import Tables, open_tables
 
@@ -37,6 +38,8 @@ def student_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             "avg_grade",
             yes_no("completed < bought").alias("has_unfinished"),
         )
+        # A sort samples its input first. Behind a shuffle, that does not repeat the work above.
+        .hint("rebalance")
         .orderBy("student_id")
     )
 
@@ -55,16 +58,19 @@ def _last_courses(tables: Tables) -> DataFrame:
 
 
 def _progress(tables: Tables) -> DataFrame:
-    """Payments and attempts, each once, summed per course and then per student."""
     payments = tables["payment"].selectExpr(
         "student_id", "course_id", "payment_id AS id", "status = 'PAID' AS settled", "price"
     )
     attempts = tables["exam_grade"].selectExpr(
         "student_user_id AS student_id", "course_id", "grade_id AS id", "grade_value", "passed"
     )
+    return per_key(union_all([payments, attempts]), ["student_id"], _sum_up)
+
+
+def _sum_up(facts: DataFrame, _hot: str) -> DataFrame:
+    """Payments and attempts, each once, summed per course and then per student."""
     per_course = (
-        union_all([payments, attempts])
-        .distinct()
+        facts.distinct()
         .groupBy("student_id", "course_id")
         .agg(
             F.expr("bool_or(settled) AS bought"),

@@ -26,8 +26,8 @@ def teacher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = tables["teacher_workslot"].where(version.in_term)
 
     student_counts = count_members_reached(
-        lessons.select("teacher_id", "group_id").distinct(),
-        views.open_enrollments(tables).join(groups, "group_id", "left_semi").distinct(),
+        lessons.join(groups, "group_id", "left_semi").select("teacher_id", "group_id"),
+        views.open_enrollments(tables),
         owner="teacher_id",
         group="group_id",
         member="student_id",

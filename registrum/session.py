@@ -1,7 +1,5 @@
-"""Session set-up, library settings and the shared folder for intermediate data."""
+"""Session set-up, the library's settings, and running Spark actions side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -54,21 +52,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_dir(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder that every executor can reach, under `spark.checkpoint.dir`.
-
-    Only a local session may fall back to a temporary folder of its own machine.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="registrum-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/registrum-{context.applicationId}/{label}-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""

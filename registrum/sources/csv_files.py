@@ -9,17 +9,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from registrum.files import Files
+from registrum.functions.literals import literal_sql
 from registrum.model.delivery import KINDS
-from registrum.operators.frames import materialize, union_all
-from registrum.operators.windows import Frame, Measure, find_hot_rows, windowed
-from registrum.session import hot_key_rows, scratch_dir, shuffle_partitions
-from registrum.sources.csv_records import FILE, LINE, Delivery
+from registrum.operators.frames import union_all
+from registrum.operators.skew import find_hot_rows
+from registrum.operators.windows import Frame, Measure, windowed
+from registrum.scratch import materialize, scratch_dir
+from registrum.session import hot_key_rows, shuffle_partitions
+from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, LINE, Delivery
 from registrum.sources.dataset import open_tables
-from registrum.sources.files import Files
 
 NUMBERED_SCHEMA = "value string, file_kind string, file_name string, part bigint"
 _NUMBER_COLUMN = "_line_id"
-_BEFORE_ALL_LINES = -(2**63)
+_SAFE_NAME = r"\A[A-Za-z0-9][\w .-]{0,150}\z"
 
 
 def open_delivery(
@@ -54,17 +57,20 @@ def write_folder(delivery: Delivery, folder: str | None = None) -> str:
 def file_parts(delivery: Delivery) -> DataFrame:
     """Cut every file into parts of bounded length, each with the file's header.
 
-    Each line gains its id as a first column, so the order of the lines survives the split.
+    Each line gains its id as a first column, so the order of the lines survives the split. A file
+    whose name is not safe in a path is named after its header's id instead.
     """
     parts = f"ceil(line_count / {hot_key_rows(delivery.lines.sparkSession)})"
+    name = f"IF(file_name RLIKE {literal_sql(_SAFE_NAME)}, file_name, '~' || header_id)"
+    file = ["file_kind", f"{name} AS file_name", "header_id"]
     headers = delivery.headers.selectExpr(
-        *FILE,
+        *file,
         f"explode(sequence(0L, {parts} - 1)) AS part",
         "header_id AS line_id",
         f"'{_NUMBER_COLUMN},' || header_text AS value",
     )
     body = delivery.body().selectExpr(
-        *FILE,
+        *file,
         f"pmod(xxhash64(line_id), {parts}) AS part",
         "line_id",
         "line_id || ',' || line_text AS value",
@@ -83,7 +89,7 @@ def numbered_lines(text: DataFrame) -> DataFrame:
     """The lines of a numbered folder, read as text in a batch or as a stream."""
     number = "substring_index(value, ',', 1)"
     return text.selectExpr(
-        f"IF({number} = '{_NUMBER_COLUMN}', {_BEFORE_ALL_LINES}L, bigint({number})) AS line_id",
+        f"IF({number} = '{_NUMBER_COLUMN}', {BEFORE_ALL_LINES}L, bigint({number})) AS line_id",
         *FILE,
         "substr(value, instr(value, ',') + 1) AS line_text",
     )

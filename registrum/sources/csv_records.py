@@ -16,10 +16,12 @@ from registrum.functions.rules import broken_rules_sql, row_rules
 from registrum.model.calendar import AS_OF
 from registrum.model.declarations import Table
 from registrum.model.delivery import KINDS
-from registrum.operators.frames import evaluate_once, materialize
+from registrum.operators.frames import evaluate_once
+from registrum.scratch import materialize
 
 FILE = ["file_kind", "file_name"]
 LINE = ["line_id", *FILE, "line_text"]
+BEFORE_ALL_LINES = -(2**63)
 
 SOUND = "outcome = 'sound'"
 READABLE = "outcome != 'unreadable'"

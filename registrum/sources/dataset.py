@@ -9,11 +9,11 @@ from typing import Any, TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrum.files import Files
 from registrum.model import nested, relational
 from registrum.operators.frames import literal_rows
 from registrum.operators.mutations import as_rows_of
 from registrum.sources import layouts
-from registrum.sources.files import Files
 from registrum.sources.store import Store, Writes
 
 log = logging.getLogger(__name__)
@@ -160,5 +160,11 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Dataset(store) if store.version else Export(spark, store.root)
 
 
+def register_views(tables: Tables) -> None:
+    """Make every relational table available to `spark.sql` under its name."""
+    for name in relational.TABLES:
+        tables[name].createOrReplaceTempView(name)
+
+
 def _empty(spark: SparkSession, name: str) -> DataFrame:
     return literal_rows(spark, [], relational.TABLES[name].schema).limit(0)

@@ -13,8 +13,9 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from registrum.session import concurrently, prepare, scratch_dir
-from registrum.sources.files import Files
+from registrum.files import Files
+from registrum.scratch import scratch_dir
+from registrum.session import concurrently, prepare
 
 MANIFESTS = "_published"
 

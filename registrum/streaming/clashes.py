@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from registrum.model.relational import SCHEDULE_ITEM
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup, semi_join
+from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
 from registrum.streaming.replay import BATCHES, Replay

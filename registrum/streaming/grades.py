@@ -1,16 +1,16 @@
 """Live views of the feed of exam results, which arrives in the nested layout."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from registrum.derive.certificates import uncertified
-from registrum.operators.frames import materialize
+from registrum.operators.skew import NO_ROWS, find_hot_rows
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Tables, open_tables
 from registrum.sources.store import Store
+from registrum.streaming.repeats import first_arrivals
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
 
@@ -34,18 +34,19 @@ def stream_course_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Maintain each student's standing in each course as exam results arrive."""
+    grades = open_tables(spark, data_dir).nested("exam_grade")
     replay = Replay(spark, out_dir, COURSE_PROGRESS.name, batches)
-    replay.add_table("exam_grade", open_tables(spark, data_dir).nested("exam_grade"))
-    return COURSE_PROGRESS.read(replay.run(keep_course_progress))
+    replay.add_table("exam_grade", grades)
+    store = replay.run(keep_course_progress, hot=find_hot_rows(grades, ["grade_id"]))
+    return COURSE_PROGRESS.read(store)
 
 
-def keep_course_progress(grades: DataFrame, store: Store) -> DataStreamWriter:
+def keep_course_progress(grades: DataFrame, store: Store, hot: str = NO_ROWS) -> DataStreamWriter:
     """Count each attempt once. A late one counts too, but never displaces a newer last attempt."""
     last = "max(struct(exam_date, grade_id, grade_value))"
+    attempts = grades.selectExpr("*", "retake IS NOT NULL AS retaken").drop("retake", "certificate")
     standings = (
-        grades.withColumn("retaken", F.expr("retake IS NOT NULL"))
-        .drop("retake", "certificate")
-        .dropDuplicates(["grade_id"])
+        first_arrivals(attempts, ["grade_id"], hot)
         .groupBy(*COURSE_PROGRESS.key)
         .agg(
             F.expr("count(*) AS attempts"),
@@ -66,11 +67,14 @@ def stream_certificates(
     """Issue each missing certificate exactly once as passing grades arrive, ready to print."""
     tables = open_tables(spark, data_dir)
     replay = Replay(spark, out_dir, PRINTABLE_CERTIFICATE.name, batches)
-    replay.add_table("exam_grade", tables.nested("exam_grade"))
-    return PRINTABLE_CERTIFICATE.read(replay.run(partial(keep_certificates, tables=tables)))
+    replay.add_table("exam_grade", tables["exam_grade"])
+    hot = find_hot_rows(tables["exam_grade"], ["grade_id"])
+    return PRINTABLE_CERTIFICATE.read(replay.run(keep_certificates, tables=tables, hot=hot))
 
 
-def keep_certificates(grades: DataFrame, store: Store, tables: Tables) -> DataStreamWriter:
+def keep_certificates(
+    grades: DataFrame, store: Store, tables: Tables, hot: str = NO_ROWS
+) -> DataStreamWriter:
     """Append a certificate for each pass whose number was not issued before the stream started.
 
     A grade without a named student or a known course is set aside with the reason.
@@ -103,5 +107,5 @@ def keep_certificates(grades: DataFrame, store: Store, tables: Tables) -> DataSt
             ),
         }
 
-    once = passes.dropDuplicates(["grade_id"])
+    once = first_arrivals(passes, ["grade_id"], hot)
     return publish_batches(once, store, PRINTABLE_CERTIFICATE.name, issue)

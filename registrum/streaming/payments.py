@@ -1,7 +1,6 @@
 """Live views of the payment feed."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from registrum.functions.literals import literal_sql
 from registrum.functions.numbers import money_total
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
+from registrum.operators.skew import NO_ROWS, find_hot_rows
 from registrum.operators.windows import Measure, windowed
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
+from registrum.streaming.repeats import first_arrivals
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
 
@@ -42,15 +44,17 @@ def stream_daily_revenue(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Keep daily payment totals by status from a feed that repeats rows and delivers some late."""
+    payments = open_tables(spark, data_dir)["payment"]
     replay = Replay(spark, out_dir, DAILY_REVENUE.name, batches)
-    replay.add_table("payment", open_tables(spark, data_dir)["payment"])
-    return DAILY_REVENUE.read(replay.run(keep_daily_revenue))
+    replay.add_table("payment", payments)
+    store = replay.run(keep_daily_revenue, hot=find_hot_rows(payments, ["payment_id"]))
+    return DAILY_REVENUE.read(store)
 
 
-def keep_daily_revenue(payments: DataFrame, store: Store) -> DataStreamWriter:
+def keep_daily_revenue(payments: DataFrame, store: Store, hot: str = NO_ROWS) -> DataStreamWriter:
     """Count each payment once, on the day it was made, and store the totals that change."""
     totals = (
-        payments.dropDuplicates(["payment_id"])
+        first_arrivals(payments, ["payment_id"], hot)
         .groupBy(F.expr("date(paid_at) AS paid_day"), "status")
         .agg(
             F.expr("count(*) AS payment_count"),
@@ -69,7 +73,7 @@ def stream_unpaid_enrollments(
     replay = Replay(spark, out_dir, ENROLLMENT_PAYMENT.name, batches)
     replay.add_table("enrollment", tables["enrollment"])
     replay.add_table("payment", tables["payment"])
-    store = replay.run(partial(keep_enrollment_payments, groups=views.group_courses(tables)))
+    store = replay.run(keep_enrollment_payments, groups=views.group_courses(tables))
     return ENROLLMENT_PAYMENT.read(store).drop("at")
 
 
@@ -89,7 +93,7 @@ def keep_enrollment_payments(
     paid = payments.where("status = 'PAID'").selectExpr(*_PURCHASE, "payment_id", "paid_at AS at")
 
     def rematch(batch: DataFrame) -> Changes:
-        batch = materialize(batch, store.spark)
+        batch = materialize(batch.distinct(), store.spark)
         first, last = batch.selectExpr("min(at)", "max(at)").first()
         if first is None:
             return {}

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from registrum.files import Files
 from registrum.session import overridden, shuffle_partitions
 from registrum.sources.csv_files import NUMBERED_SCHEMA, file_parts, write_parts
 from registrum.sources.csv_records import FILE, Delivery
-from registrum.sources.files import Files
 from registrum.sources.store import Store
 
 BATCHES = 3
@@ -21,6 +22,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # Every state partition costs a commit per batch, so a small feed does not get all of them.
 _FEED_BYTES_PER_PARTITION = 2**20
@@ -51,17 +53,19 @@ class Replay:
 
     def add_files(self, name: str, delivery: Delivery) -> None:
         """Add a feed of numbered CSV files, each of which arrives whole, to be read as text."""
-        parts = file_parts(delivery).join(delivery.headers.select(*FILE, self._deal), FILE)
+        dealt = delivery.headers.select("header_id", self._deal)
+        parts = file_parts(delivery).join(dealt, "header_id")
         write_parts(parts, self._waiting(name), ["batch", *FILE, "part"])
         reader = self.spark.readStream.schema(f"{NUMBERED_SCHEMA}, batch int")
         self._feeds[name] = reader.option("lineSep", "\n").text
 
-    def run(self, keep: Callable[..., DataStreamWriter]) -> Store:
-        """Run `keep(*feeds, store)` over all batches, restarting it before the last one."""
+    def run(self, keep: Callable[..., DataStreamWriter], **options) -> Store:
+        """Run `keep(*feeds, store, **options)` over all batches, restarting it before the last."""
         for name in self._feeds:
             self._files.make_folder(self._landed(name))
-        self._run_batches(keep, range(self._batches - 1))
-        self._run_batches(keep, range(self._batches - 1, self._batches))
+        batches = range(self._batches)
+        for part in (batches[:-1], batches[-1:]):
+            self._run_batches(partial(keep, **options), part)
         return Store(self.spark, self._out_dir)
 
     def _run_batches(self, keep: Callable[..., DataStreamWriter], batches: range) -> None:

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from registrum.functions.literals import literal_sql
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
+from registrum.operators.skew import NO_ROWS, find_hot_rows
+from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
+from registrum.streaming.repeats import first_arrivals
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
 
@@ -21,15 +24,17 @@ AUDIT_SESSION = StreamTable(
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, entry_count bigint",
     key=("user_id", "session_start"),
 )
+_ENTRY = ["log_id", "user_id", "created_at"]
 
 
 def stream_audit_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
     """Group the live audit log into working sessions per account."""
+    entries = open_tables(spark, data_dir)["audit_log"].select(*_ENTRY)
     replay = Replay(spark, out_dir, AUDIT_SESSION.name, batches)
-    replay.add_table("audit_log", open_tables(spark, data_dir)["audit_log"])
-    return read_sessions(replay.run(keep_sessions))
+    replay.add_table("audit_log", entries)
+    return read_sessions(replay.run(keep_sessions, hot=find_hot_rows(entries, _ENTRY)))
 
 
 def read_sessions(store: Store, where: str = "true", users: DataFrame | None = None) -> DataFrame:
@@ -38,15 +43,14 @@ def read_sessions(store: Store, where: str = "true", users: DataFrame | None = N
 
 
 def keep_sessions(
-    entries: DataFrame, store: Store, gap_minutes: int = GAP_MINUTES
+    entries: DataFrame, store: Store, gap_minutes: int = GAP_MINUTES, hot: str = NO_ROWS
 ) -> DataStreamWriter:
     """A session lasts while each entry follows the one before within `gap_minutes`.
 
     Spark's session windows need a watermark to emit anything. Here an entry counts however late
     it is, and may join two stored sessions into one.
     """
-    columns = ["log_id", "user_id", "created_at"]
-    once = entries.select(*columns).dropna().dropDuplicates(columns)
+    once = first_arrivals(entries.select(*_ENTRY).dropna(), _ENTRY, hot)
 
     def merge(batch: DataFrame) -> Changes:
         spans = materialize(_spans(batch, gap_minutes), store.spark)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from registrum.operators.frames import literal_rows
 from registrum.operators.joins import semi_join
 from registrum.operators.ranking import first_per_key
+from registrum.scratch import short_lived
 from registrum.sources.store import Store
 
 # A keyed table is rewritten without its outdated rows once it has this many folders.
@@ -60,9 +61,11 @@ def publish_batches(
             # The batch still has to be computed, so that Spark's own state catches up.
             batch.write.format("noop").mode("append").save()
             return
-        changes, number = changes_of(batch), F.expr(f"{batch_id}L AS batch_id")
-        added = {table.name: rows.select("*", number) for table, rows in changes.items()}
-        store.publish(append=added, marks={mark: batch_id})
+        number = F.expr(f"{batch_id}L AS batch_id")
+        with short_lived(store.spark):
+            changes = changes_of(batch)
+            added = {table.name: rows.select("*", number) for table, rows in changes.items()}
+            store.publish(append=added, marks={mark: batch_id})
         for table in changes:
             if table.key and len(store.folders(table.name)) >= COMPACT_AFTER:
                 store.publish(replace={table.name: table.read(store).select("*", number)})

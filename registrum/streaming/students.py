@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from registrum.operators.frames import materialize
+from registrum.scratch import materialize
 from registrum.sources import csv_files
 from registrum.sources.csv_records import SOUND, Delivery, quarantined
 from registrum.sources.store import Store

@@ -12,7 +12,8 @@ from registrum.model.relational import SEMESTERS
 from registrum.operators.frames import unpivot_where
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import top_per_key
-from registrum.operators.windows import Measure, find_hot_rows, windowed
+from registrum.operators.skew import per_key
+from registrum.operators.windows import Measure, windowed
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 
@@ -30,33 +31,12 @@ def group_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     stays = tables["enrollment"].where("end_at IS NULL OR end_at > start_at")
-    hot = find_hot_rows(stays, ["group_id"])
-    moves = [
-        ("true", {"at": "start_at", "change": "1"}),
-        ("end_at IS NOT NULL", {"at": "end_at", "change": "-1"}),
-    ]
-    per_student = (
-        unpivot_where(stays, ["group_id", "student_id"], moves)
-        .groupBy("group_id", "student_id", "at")
-        .agg(F.expr("sum(change) AS change"))
-    )
-    running = {"stays": Measure("sum", "change")}
-    per_instant = (
-        windowed(per_student, ["group_id", "student_id"], ["at"], running, hot=hot)
-        .groupBy("group_id", "at")
-        .agg(F.expr(f"sum({_PRESENCE_CHANGE}) AS change"))
-    )
-    peaks = (
-        windowed(per_instant, ["group_id"], ["at"], {"present": Measure("sum", "change")}, hot=hot)
-        .groupBy("group_id")
-        .agg(
-            F.expr("sum(change) AS remaining"),
-            F.expr("min(struct(-present, at, present)) AS peak"),
-        )
-    )
+    arrival = ("true", {"at": "start_at", "change": 1})
+    departure = ("end_at IS NOT NULL", {"at": "end_at", "change": -1})
+    moves = unpivot_where(stays, ["group_id", "student_id"], [arrival, departure])
     return (
         tables["study_group"]
-        .join(peaks, "group_id", "left")
+        .join(per_key(moves, ["group_id"], _peaks), "group_id", "left")
         .selectExpr(
             "group_id",
             "capacity",
@@ -68,6 +48,25 @@ def group_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _peaks(moves: DataFrame, hot: str) -> DataFrame:
+    """Sweep through each group's moves in time, first per student and then for the whole group."""
+    running = Measure("sum", "change")
+    per_student = moves.groupBy("group_id", "student_id", "at").agg(F.expr("sum(change) AS change"))
+    per_instant = (
+        windowed(per_student, ["group_id", "student_id"], ["at"], {"stays": running}, hot=hot)
+        .groupBy("group_id", "at")
+        .agg(F.expr(f"sum({_PRESENCE_CHANGE}) AS change"))
+    )
+    return (
+        windowed(per_instant, ["group_id"], ["at"], {"present": running}, hot=hot)
+        .groupBy("group_id")
+        .agg(
+            F.expr("sum(change) AS remaining"),
+            F.expr("min(struct(-present, at, present)) AS peak"),
+        )
+    )
+
+
 def daily_enrollment_headcount(
     spark: SparkSession, data_dir: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
 ) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from registrum.model.relational import VALID_SCORE
 from registrum.operators.joins import lookup
 from registrum.operators.ranking import first_per_key, top_per_key
-from registrum.operators.windows import POSITION, Frame, Measure, find_hot_rows, windowed
+from registrum.operators.skew import per_key
+from registrum.operators.windows import POSITION, Frame, Measure, windowed
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 
@@ -27,9 +28,11 @@ def student_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
         "final": Measure("max", attempt, Frame.WHOLE),
         "ever_passed": Measure("max", "passed", Frame.WHOLE),
     }
-    hot = find_hot_rows(attempts, _SITTING)
-    placed = windowed(attempts.distinct(), _SITTING, ["exam_date", "grade_id"], history, hot=hot)
-    return placed.selectExpr(
+
+    def in_order(rows: DataFrame, hot: str) -> DataFrame:
+        return windowed(rows.distinct(), _SITTING, ["exam_date", "grade_id"], history, hot=hot)
+
+    return per_key(attempts, _SITTING, in_order).selectExpr(
         *columns,
         "int(place) AS attempt_no",
         "previous.grade_value AS previous_grade",

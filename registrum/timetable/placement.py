@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from registrum.functions.numbers import SEED, draw_sql
 from registrum.model.calendar import AS_OF, DAYS_PER_WEEK, SLOTS_PER_WEEK, TERM, Term
 from registrum.model.relational import SCHEDULE_ITEM, SCHEDULE_VERSION
-from registrum.operators.frames import literal_rows, materialize, union_all
+from registrum.operators.frames import literal_rows, union_all
 from registrum.operators.joins import lookup
 from registrum.operators.mutations import as_rows_of
 from registrum.operators.ranking import first_per_key, number_rows, top_per_key
-from registrum.operators.windows import ALL_ROWS, NO_ROWS, POSITION, Frame, Measure, windowed
+from registrum.operators.skew import ALL_ROWS, NO_ROWS
+from registrum.operators.windows import POSITION, Frame, Measure, windowed
+from registrum.scratch import materialize
 from registrum.session import hot_key_rows
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrum.model.calendar import DAYS_PER_WEEK, ON_GRID, PAIRS_PER_DAY, Term
-from registrum.operators.frames import materialize, union_all
+from registrum.operators.frames import union_all
 from registrum.operators.joins import tiled_join
 from registrum.operators.windows import Frame, Measure, windowed
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, open_tables
 

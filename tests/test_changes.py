@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from registrum import changes, derive, quality
+from registrum.changes.any_table import delete_rows, insert_rows, update_rows
 from registrum.jobs import all_jobs
+from registrum.model.calendar import AS_OF
 from registrum.operators.frames import literal_rows
 from registrum.quality.validation import validate
-from registrum.sources.dataset import open_tables
+from registrum.sources.dataset import Dataset, open_tables
 from registrum.sources.store import SchemaMismatch, Store
 from tests.support import as_tuples, rows, side_by_side, sql_rows
 
@@ -23,7 +25,7 @@ REPEATABLE = {
     "assign_entrance_exams": ["entrance_exam"],
     "close_finished_enrollments": ["enrollment"],
     "delete_audit_entries": ["audit_log"],
-    "delete_invalid_grades": ["exam_grade", "certificate", "blocked_grade_delete"],
+    "delete_invalid_grades": ["exam_grade", "certificate", "blocked_exam_grade_delete"],
     "delete_schedule_versions": [
         "schedule_version",
         "schedule_item",
@@ -140,10 +142,23 @@ def test_certificates_outlive_their_grades_and_ids_are_not_reused(spark, export,
     store = Store(spark, out_dir)
     assert rows(store.read("exam_grade"), "grade_id") == [(1,), (2,)]
     assert rows(store.read("certificate"), "certificate_number", "grade_id") == [("A", None)]
-    assert rows(store.read("blocked_grade_delete")) == [(2, "retake.grade_id")]
+    assert rows(store.read("blocked_exam_grade_delete")) == [(2, "retake.grade_id")]
     assert rows(derive.derive_retakes(spark, out_dir, out_dir), "grade_id") == [(4,)]
 
 
+def test_one_off_changes_to_any_table(spark, export, out_dir):
+    data = Dataset.for_change(spark, export(user_account=[{"user_id": 300}]), out_dir)
+    # The login and the password hash are made up.
+    applicant = spark.sql("SELECT 'new' AS login, 'made-up' AS password_hash, 'STUDENT' AS role")
+    account = insert_rows(data, "account", applicant)
+    assert rows(account, "user_id", "is_active", "created_at") == [(301, True, AS_OF)]
+    insert_rows(data, "student", account.selectExpr("user_id", "'Берг' AS fio"))
+    update_rows(data, "student", "user_id = 301", {"fio": "fio || ' Лев'"})
+    assert rows(delete_rows(data, "account", "user_id = 301").blocked) == [(301, "student.user_id")]
+    delete_rows(data, "student", "fio IS NULL")
+    assert rows(open_tables(spark, out_dir)["student"], "user_id", "fio") == [(301, "Берг Лев")]
+
+
 def test_billing_reports_what_it_cannot_bill(spark, export, out_dir):
     data = export(
         enrollment=[{"student_id": 31, "group_id": g} for g in (1, 2, 3, 4)],

@@ -50,6 +50,13 @@ def test_a_result_is_saved_whole(spark, export, out_dir):
     assert rows(spark.read.parquet(out_dir), "day_of_week") == [(5,), (6,)]
 
 
+def test_sql_sees_the_relational_tables(spark, export, out_dir):
+    data = export(course=[{"prereq_course_ids": [2]}, {"course_name": 'The "R", again'}])
+    query = "SELECT name FROM course_prereq JOIN course c ON c.course_id = prereq_course_id"
+    assert cli.main(["sql", data, query, "--save", out_dir, "--format", "csv"]) == 0
+    assert rows(spark.read.text(out_dir)) == [('"The ""R"", again"',), ("name",)]
+
+
 def test_load_then_validate(spark, tmp_path, export, out_dir, capsys):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "course.csv").write_text("course_id,name,direction,hours\n1,SQL,IT,36\n")

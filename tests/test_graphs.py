@@ -8,7 +8,8 @@ from itertools import pairwise
 import pytest
 
 from registrum.operators import graphs
-from registrum.operators.frames import literal_rows, materialize
+from registrum.operators.frames import literal_rows
+from registrum.scratch import materialize
 from tests.support import rows
 
 

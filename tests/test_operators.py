@@ -14,15 +14,8 @@ from registrum.operators.joins import lookup, tiled_join
 from registrum.operators.mutations import as_rows_of, insert_conflicts, update_where
 from registrum.operators.overlaps import count_members_reached, recurring_pairs
 from registrum.operators.ranking import number_rows, page, top_per_key
-from registrum.operators.windows import (
-    ALL_ROWS,
-    NO_ROWS,
-    POSITION,
-    Frame,
-    Measure,
-    find_hot_rows,
-    windowed,
-)
+from registrum.operators.skew import ALL_ROWS, NO_ROWS, find_hot_rows, per_key
+from registrum.operators.windows import POSITION, Frame, Measure, windowed
 from registrum.session import HOT_KEY_ROWS, overridden
 from tests.support import physical_plan, rows
 
@@ -75,6 +68,16 @@ def test_a_hot_key_is_found_and_spread(splitting):
         assert largest_share(windowed(skewed, ["k"], ["id"], {"place": POSITION})) < 0.3
 
 
+def test_ordinary_keys_take_one_shuffle_for_several_steps(spark):
+    def steps(part, hot):
+        placed = windowed(part.distinct(), ["k"], ["v"], {"place": POSITION}, hot=hot)
+        return placed.groupBy("k").max("place")
+
+    numbers = spark.range(100).selectExpr("id % 2 AS k", "id % 10 AS v")
+    assert physical_plan(per_key(numbers, ["k"], steps)).count("Exchange") == 1
+    assert rows(per_key(numbers, ["k"], steps, hot="k = 0")) == [(0, 5), (1, 5)]
+
+
 def test_lookup_lets_spark_split_a_hot_key(splitting):
     skewed = splitting.range(0, 90_000, 1, 8).selectExpr("IF(id % 50 = 0, id, -1) AS k", "hash(id)")
     small_limits = {

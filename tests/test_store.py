@@ -6,11 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from registrum.files import Files
 from registrum.model import nested, relational
 from registrum.model.declarations import OnDelete
 from registrum.operators.deletes import referrers
-from registrum.operators.frames import materialize
-from registrum.session import scratch_dir
+from registrum.scratch import materialize, scratch_dir, short_lived
 from registrum.sources import layouts
 from registrum.sources.dataset import Dataset, open_tables
 from registrum.sources.store import SchemaMismatch, Store
@@ -87,6 +87,14 @@ def test_lineage_is_cut_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_block_removes_only_its_own_intermediate_folders(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived(spark):
+        passing = materialize(lasting).inputFiles()
+    assert passing and not any(Files(spark, file).exists(file) for file in passing)
+    assert rows(lasting) == [(0,)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -272,6 +272,7 @@ _BAD_VALUES = {
     "boolean": ["maybe", "0"],
     "string": ["ё" * 256, 'said "hi", left', "Ａ" * 30 + "🎓", "student"],
 }
+_FILE_NAMES = ["z 1.csv", "", "выгрузка/" * 40, "50%.csv"]
 
 
 def _csv_value(dice: _Dice, kind: str, field, row: int) -> str:
@@ -322,7 +323,7 @@ def _delivery(dice: _Dice) -> list[dict]:
                 width = len(fields) + dice.choice([part] * 12 + [-1, 4])
                 line = joined((values + ["x"] * 4)[:width])
                 lines += dice.choice([[line]] * 12 + [[line, line], ["", line]])
-            files[kind, f"{kind} {3 - part}%.csv"] = lines
+            files[kind, _FILE_NAMES[part]] = lines
 
     turns = [file for file, lines in files.items() for _ in lines]
     dice.shuffle(turns)
