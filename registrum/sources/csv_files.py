@@ -55,12 +55,14 @@ def write_folder(delivery: Delivery, folder: str | None = None) -> str:
 
 
 def file_parts(delivery: Delivery) -> DataFrame:
-    """Cut every file into parts of bounded length, each with the file's header.
+    """Cut the files that hold more than one task's share into parts, each with the header.
 
     Each line gains its id as a first column, so the order of the lines survives the split. A file
     whose name is not safe in a path is named after its header's id instead.
     """
-    parts = f"ceil(line_count / {hot_key_rows(delivery.lines.sparkSession)})"
+    spark = delivery.lines.sparkSession
+    total = delivery.headers.agg(F.sum("line_count")).first()[0] or 0
+    parts = f"ceil(line_count / {max(hot_key_rows(spark), total // shuffle_partitions(spark))})"
     name = f"IF(file_name RLIKE {literal_sql(_SAFE_NAME)}, file_name, '~' || header_id)"
     file = ["file_kind", f"{name} AS file_name", "header_id"]
     headers = delivery.headers.selectExpr(
