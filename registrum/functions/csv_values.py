@@ -5,7 +5,7 @@ each type has a form that the text must have before it is cast.
 """
 
 from registrum.functions.literals import literal_sql
-from registrum.model.declarations import DATE, FLAG, ID, MONEY, SMALL, TIME
+from registrum.model.declarations import DATE, FLAG, ID, MONEY, SMALL, TEXT, TIME
 
 # The words that mean null and true in a delivery, in any case.
 NULL_WORDS = ("null", "none", "nan")
@@ -60,34 +60,29 @@ def trimmed_sql(text: str) -> str:
     return f"btrim({text}, {literal_sql(WHITE_SPACE)})"
 
 
-def cleaned_fields_sql(line: str) -> str:
-    """The fields of a line, unquoted and trimmed, with null for empty text and the null words."""
-    trimmed = f"transform({fields_sql(line)}, field -> {trimmed_sql(unquoted_sql('field'))})"
-    short = f"octet_length(text) <= {max(map(len, NULL_WORDS))}"
-    blank = f"{short} AND {_is_word_sql('text', ('', *NULL_WORDS))}"
-    return f"transform({trimmed}, text -> IF({blank}, NULL, text))"
+def trimmed_fields_sql(line: str) -> str:
+    """The fields of a line, unquoted and trimmed."""
+    return f"transform({fields_sql(line)}, field -> {trimmed_sql(unquoted_sql('field'))})"
 
 
-def typed_sql(text: str, sql_type: str) -> str:
-    """Cleaned text that has no fault, in its declared type."""
+def null_if_blank_sql(trimmed: str) -> str:
+    """Trimmed text, or null if it is empty or a null word."""
+    short = f"octet_length({trimmed}) <= {max(map(len, NULL_WORDS))}"
+    return f"IF({short} AND {_is_word_sql(trimmed, ('', *NULL_WORDS))}, NULL, {trimmed})"
+
+
+def typed_sql(text: str, sql_type: str, max_length: str = "NULL") -> str:
+    """Cleaned text in its declared type, or null if it is malformed or too large."""
     if sql_type == FLAG:
         return _is_word_sql(text, TRUE_WORDS)
+    if sql_type == TEXT:
+        return f"IF(length({text}) > {max_length}, NULL, {text})"
     digits = f"substring_index({text}, '.', 1)" if sql_type in (ID, SMALL) else text
-    return f"try_cast({digits} AS {sql_type})"
-
-
-def fault_sql(text: str, sql_type: str, max_length: str) -> str:
-    """'malformed' or 'too_large' if cleaned text cannot take its type, and otherwise null.
-
-    The type's name and the length limit are expressions too, so one plan serves all columns.
-    """
-    branches = []
-    for name, form in _FORMS.items():
-        # A well-formed number that fails its cast is too large. A date that does so does not exist.
-        uncastable = "malformed" if name in (DATE, TIME) else "too_large"
-        branches.append(
-            f"WHEN '{name}' THEN CASE WHEN NOT {_matches_sql(text, form)} THEN 'malformed'"
-            f" WHEN {typed_sql(text, name)} IS NULL THEN '{uncastable}' END"
-        )
-    overlong = f"IF(length({text}) > {max_length}, 'too_large', NULL)"
-    return f"IF({text} IS NULL, NULL, CASE {sql_type} {' '.join(branches)} ELSE {overlong} END)"
+    return f"IF({_matches_sql(text, _FORMS[sql_type])}, try_cast({digits} AS {sql_type}), NULL)"
+
+
+def fault_sql(text: str, sql_type: str) -> str:
+    """Why text has no typed form: 'malformed', which covers impossible dates, or 'too_large'."""
+    if sql_type in (ID, SMALL, MONEY):
+        return f"IF({_matches_sql(text, _FORMS[sql_type])}, 'too_large', 'malformed')"
+    return "'too_large'" if sql_type == TEXT else "'malformed'"

@@ -15,7 +15,12 @@ HOT_KEY_ROWS = "spark.registrum.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
 MAX_CONCURRENT_JOBS = 8
 
-_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_PREFERRED_SETTINGS = {
+    # Split a hot join key even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and parsing a whole delivery would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def build_session(
@@ -36,9 +41,10 @@ def build_session(
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Have Spark split hot join keys even when that costs a shuffle, unless told otherwise."""
-    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
-        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+    """Apply the two plan settings that the jobs count on, unless the session has its own."""
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -59,33 +59,29 @@ class Delivery:
         required value or fails a check, and otherwise sound. Keys play no part in this.
         """
         kinds = [KINDS[name]] if name else self.kinds
-        columns = list(dict.fromkeys(column for kind in kinds for column in kind.columns))
-        fault = values.fault_sql(_text_sql("c.column_no"), "c.sql_type", "c.max_length")
-        faults = f"transform({self._columns_sql(kinds)}, c -> {fault} || ':' || c.column_name)"
-        judged = evaluate_once(
-            self._cleaned().where(f"file_kind = '{name}'" if name else "true"),
-            [*LINE, "omitted", "positions"],
-            {"texts": "texts", "failed": f"array_join({faults}, ',')"},
-        )
-
-        def typed(column: str) -> str:
-            text = _text_sql(str(list(self._types).index(column)))
-            return f"IF(failed = '', {values.typed_sql(text, self._types[column])}, NULL)"
+        texts, typed, faults = {}, {}, []
+        for column in dict.fromkeys(column for kind in kinds for column in kind.columns):
+            text, sql_type = f"text_{column}", self._types[column]
+            texts[text] = _text_sql(list(self._types).index(column))
+            typed[column] = values.typed_sql(text, sql_type, _max_length_sql(kinds, column))
+            fault = f"{values.fault_sql(text, sql_type)} || ':{column}'"
+            faults.append(f"IF({text} IS NOT NULL AND {column} IS NULL, {fault}, NULL)")
 
         def broken_rules(kind: Table) -> str:
             return broken_rules_sql([r for r in row_rules(kind, as_of) if r.kind != "length"])
 
-        return (
-            judged.selectExpr("*", *(f"{typed(column)} AS {column}" for column in columns))
-            .selectExpr("*", f"{per_kind_sql(kinds, broken_rules)} AS broken")
-            .selectExpr(
-                *LINE,
-                "omitted",
-                *columns,
-                "IF(failed != '', 'unreadable', IF(broken != '', 'invalid', 'sound')) AS outcome",
-                "IF(failed != '', failed, broken) AS reason",
-            )
-        )
+        findings = {
+            "failed": f"concat_ws(',', {', '.join(faults)})",
+            "broken": per_kind_sql(kinds, broken_rules),
+        }
+        verdict = {
+            "outcome": "IF(failed != '', 'unreadable', IF(broken != '', 'invalid', 'sound'))",
+            "reason": "IF(failed != '', failed, broken)",
+        }
+        rows = self._split().where(f"file_kind = '{name}'" if name else "true")
+        for step in (texts, typed, findings):
+            rows = rows.selectExpr("*", *(f"{value} AS {column}" for column, value in step.items()))
+        return evaluate_once(rows, [*LINE, "omitted"], {c: c for c in typed} | verdict)
 
     def values(self) -> DataFrame:
         """One row per record and declared column, each value judged alone.
@@ -93,45 +89,36 @@ class Delivery:
         `value_text` is the cleaned text, `verdict` is null, malformed, too_large or good, and
         `typed_text` is a good value's one spelling.
         """
-        fault = values.fault_sql("value_text", "sql_type", "max_length")
-        verdict = f"IF(value_text IS NULL, 'null', coalesce({fault}, 'good'))"
-        keep = ["line_id", "file_kind", "positions"]
-        listed = (
-            evaluate_once(self._cleaned(), keep, {"texts": "texts"})
-            .selectExpr("*", f"inline({self._columns_sql(self.kinds)})")
+
+        def per_type(expression: Callable[[str], str]) -> str:
+            branches = (f"WHEN '{t}' THEN {expression(t)}" for t in sorted({*self._types.values()}))
+            return f"CASE sql_type {' '.join(branches)} END"
+
+        typed = per_type(lambda t: f"string({values.typed_sql('value_text', t, 'max_length')})")
+        fault = per_type(lambda t: values.fault_sql("value_text", t))
+        verdict = f"IF(value_text IS NULL, 'null', IF(typed_text IS NULL, {fault}, 'good'))"
+        judged = (
+            self._split()
+            .selectExpr("*", f"inline({per_kind_sql(self.kinds, self._columns_sql)})")
             .selectExpr("*", f"{_text_sql('column_no')} AS value_text")
-            .selectExpr("*", f"{verdict} AS verdict")
+            .selectExpr("*", f"{typed} AS typed_text")
         )
-        spellings = " ".join(
-            f"WHEN '{sql_type}' THEN string({values.typed_sql('value_text', sql_type)})"
-            for sql_type in sorted(set(self._types.values()))
+        shown = {"value_text": "value_text", "typed_text": "typed_text", "verdict": verdict}
+        return evaluate_once(judged, ["line_id", "file_kind", "column_name"], shown)
+
+    def _split(self) -> DataFrame:
+        fields = F.expr(values.trimmed_fields_sql("line_text"))
+        return self.body().where("line_text != ''").withColumn("fields", fields)
+
+    def _columns_sql(self, kind: Table) -> str:
+        """A kind's declared columns, each with its number in `positions`."""
+        columns = (
+            f"named_struct('column_no', {list(self._types).index(field.name)},"
+            f" 'column_name', '{field.name}', 'sql_type', '{field.type}',"
+            f" 'max_length', int({field.max_length or 'NULL'}))"
+            for field in kind.fields
         )
-        return listed.selectExpr(
-            "line_id",
-            "file_kind",
-            "column_name",
-            "value_text",
-            "verdict",
-            f"IF(verdict = 'good', CASE sql_type {spellings} END, NULL) AS typed_text",
-        )
-
-    def _cleaned(self) -> DataFrame:
-        texts = F.expr(values.cleaned_fields_sql("line_text"))
-        return self.body().where("line_text != ''").withColumn("texts", texts)
-
-    def _columns_sql(self, kinds: list[Table]) -> str:
-        """The declared columns of the row's kind, each with its number in `positions`."""
-
-        def described(kind: Table) -> str:
-            columns = (
-                f"named_struct('column_no', {list(self._types).index(field.name)},"
-                f" 'column_name', '{field.name}', 'sql_type', '{field.type}',"
-                f" 'max_length', int({field.max_length or 'NULL'}))"
-                for field in kind.fields
-            )
-            return f"array({', '.join(columns)})"
-
-        return per_kind_sql(kinds, described)
+        return f"array({', '.join(columns)})"
 
     def _read_headers(self) -> DataFrame:
         names = f"transform({values.fields_sql('header_text')}, f -> {values.unquoted_sql('f')})"
@@ -159,8 +146,15 @@ def quarantined(records: DataFrame, accepted: str = SOUND) -> DataFrame:
     return records.where(f"NOT ({accepted})").select(*LINE, "outcome", "reason")
 
 
-def _text_sql(column_no: str) -> str:
-    return f"get(texts, positions[{column_no}])"
+def _text_sql(column_no: int | str) -> str:
+    return values.null_if_blank_sql(f"get(fields, positions[{column_no}])")
+
+
+def _max_length_sql(kinds: list[Table], column: str) -> str:
+    limits = {k.name: f.max_length for k in kinds for f in k.fields if f.name == column}
+    if len(distinct := set(limits.values())) == 1:
+        return str(distinct.pop() or "NULL")
+    return per_kind_sql(kinds, lambda kind: str(limits.get(kind.name) or "NULL"))
 
 
 def _names_sql(names: Iterable[str]) -> str:
