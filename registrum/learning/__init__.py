@@ -1,4 +1,4 @@
-"""Models learned from the records, with features built in Spark and fitted by MLlib."""
+"""Models learned from the records, with features built and models fitted in Spark."""
 
 from registrum.learning.first_attempt import predict_first_attempt
 from registrum.learning.leniency import examiner_leniency

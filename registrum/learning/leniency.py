@@ -1,140 +1,99 @@
 """How generously examiners mark, once the difficulty of their courses is allowed for."""
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from registrum.model.relational import VALID_SCORE
+from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
-from registrum.operators.ranking import number_rows
 from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 
 PENALTY = 20.0
-# MLlib sends all coefficients to every executor and keeps some twenty copies; this is 16 MB each.
-MAX_SHARED_EFFECTS = 2_000_000
-# The solver that works by joins stops when no effect can be further than this from the optimum.
-_TOLERANCE = 1e-7
 
-_COURSE, _EXAMINER = _SIDES = ("course_id", "examiner_teacher_id")
+_COURSE = "course_id"
+_EXAMINER = "examiner_teacher_id"
+# The solver's vectors, kept as columns of a table with one row per examiner.
+_VECTORS = ("diagonal", "effect", "residual", "heading", "response")
 
 
 def examiner_leniency(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    penalty: float = PENALTY,
-    max_shared_effects: int = MAX_SHARED_EFFECTS,
+    spark: SparkSession, data_dir: str, *, penalty: float = PENALTY, tolerance: float = 1e-7
 ) -> DataFrame:
     """Estimate the score that each examiner would be expected to give in an average course.
 
     A score is explained as the overall mean plus a course effect plus an examiner effect, by
-    ridge regression. Attempts are first summed to one cell per course and examiner. MLlib fits
-    the cells while the effects are few enough to broadcast; beyond that, joins do.
+    ridge regression, solved until no effect can be more than `tolerance` from the optimum.
+    Attempts are read once, to sum them to one cell per course and examiner.
     """
-    if penalty <= 0:
-        raise ValueError("without a positive penalty the effects are not unique")
+    if penalty <= 0 or tolerance <= 0:
+        raise ValueError("the penalty and the tolerance must be positive")
     cells = materialize(
         open_tables(spark, data_dir)["exam_grade"]
         .where(VALID_SCORE)
-        .select("grade_id", *_SIDES, "grade_value")
+        .select("grade_id", _COURSE, _EXAMINER, "grade_value")
         .distinct()
-        .groupBy(*_SIDES)
+        .groupBy(_COURSE, _EXAMINER)
         .agg(F.expr("count(*) AS n"), F.expr("sum(grade_value) AS points"))
     )
-    mean, effect_count = cells.selectExpr(
-        "coalesce(sum(points) / sum(n), 0)",
-        f"count(DISTINCT {_COURSE}) + count(DISTINCT {_EXAMINER})",
-    ).first()
-    centred = cells.withColumn("excess", F.expr(f"points - n * {mean}D"))
-    fit = _fit_with_mllib if 0 < effect_count <= max_shared_effects else _fit_with_joins
+    mean = cells.selectExpr("coalesce(sum(points) / sum(n), 0)").first()[0]
     return (
         cells.groupBy(_EXAMINER)
         .agg(F.expr("sum(n) AS attempts"), F.expr("sum(points) / sum(n) AS raw_mean"))
-        .join(fit(centred, float(penalty)), _EXAMINER)
+        .join(_examiner_effects(cells, mean, float(penalty), tolerance), _EXAMINER)
         .selectExpr(_EXAMINER, "attempts", "raw_mean", f"{mean}D + effect AS adjusted_mean")
     )
 
 
-def _fit_with_mllib(cells: DataFrame, penalty: float) -> DataFrame:
-    """Weighted least squares on one-hot cells.
-
-    The penalty enters as one extra row per effect that pulls it to zero, which keeps it exact
-    whatever scaling the solver applies. The prediction for such a row is the effect itself.
-    """
-    # A cell's vector has a 1 for its course and a 1 for its examiner; all courses come first.
-    sides = cells.selectExpr(f"stack(2, 0, {_COURSE}, 1, {_EXAMINER}) AS (side, id)").distinct()
-    effects = number_rows(sides, ["side", "id"], "place", start=0)
-    courses = effects.where("side = 0").selectExpr(f"id AS {_COURSE}", "place AS course_place")
-    examiners = effects.where("side = 1").selectExpr(f"id AS {_EXAMINER}", "place")
-    observed = (
-        cells.join(courses, _COURSE)
-        .join(examiners, _EXAMINER)
-        .selectExpr("array(course_place, place) AS places", "n AS weight", "excess / n AS label")
-    )
-    pulls = effects.selectExpr("array(place) AS places", f"{penalty}D AS weight", "0D AS label")
-    features = _ones_at("places", effects.count())
-    model = LinearRegression(
-        weightCol="weight", fitIntercept=False, solver="l-bfgs", tol=1e-15, maxIter=10_000
-    ).fit(materialize(observed.unionByName(pulls).withColumn("features", features)))
-    alone = examiners.withColumn("places", F.array("place")).withColumn("features", features)
-    return model.transform(alone).selectExpr(_EXAMINER, "prediction AS effect")
-
-
-def _ones_at(places: str, size: int) -> Column:
-    """A sparse MLlib vector. `OneHotEncoder` would describe each of its entries in the schema."""
-    parts = (
-        f"named_struct('type', 0, 'size', {size}, 'indices', {places},"
-        f" 'values', array_repeat(1D, size({places})))"
-    )
-    return F.from_json(F.to_json(F.expr(f"array({parts})")), ArrayType(VectorUDT()))[0]
-
-
-def _fit_with_joins(cells: DataFrame, penalty: float) -> DataFrame:
+def _examiner_effects(cells: DataFrame, mean: float, penalty: float, tolerance: float) -> DataFrame:
     """Conjugate gradients on the examiners' equations, with the course effects eliminated.
 
-    Every vector is a column of a table with one row per examiner; only dot products are fetched.
+    MLlib would broadcast one coefficient per course and examiner; here each step fetches three
+    numbers. This is the form of Chronopoulos and Gear (1989), which needs one pass per step.
     """
 
-    def via_courses(amounts: DataFrame) -> DataFrame:
-        """Per examiner, the part of the cells' `amount` that their courses' effects absorb."""
+    def with_absorbed(state: DataFrame, amounts: DataFrame) -> DataFrame:
+        """Add the part of the cells' `amount` that the effects of an examiner's courses absorb."""
         per_course = amounts.groupBy(_COURSE).agg(
             F.expr(f"sum(amount) / (sum(n) + {penalty}D) AS course_effect")
         )
-        spread = lookup(cells, per_course, [_COURSE], "inner").groupBy(_EXAMINER)
-        return spread.agg(F.expr("sum(n * course_effect) AS absorbed"))
-
-    state = materialize(
-        cells.groupBy(_EXAMINER)
-        .agg(F.expr(f"sum(n) + {penalty}D AS diagonal"), F.expr("sum(excess) AS excess"))
-        .join(via_courses(cells.withColumnRenamed("excess", "amount")), _EXAMINER)
-        .selectExpr(
-            _EXAMINER, "diagonal", "0D AS effect", "excess - absorbed AS residual", "0D AS heading"
+        shares = lookup(cells, per_course, [_COURSE]).selectExpr(
+            _EXAMINER, "n * course_effect AS absorbed"
         )
+        totals = [F.expr(f"sum({name}) AS {name}") for name in (*_VECTORS, "absorbed")]
+        return materialize(union_all([state, shares]).groupBy(_EXAMINER).agg(*totals))
+
+    excess = cells.withColumn("amount", F.expr(f"points - n * {mean}D"))
+    start = excess.groupBy(_EXAMINER).agg(
+        F.expr(f"sum(n) + {penalty}D AS diagonal"),
+        F.expr("sum(amount) AS residual"),
+        *(F.lit(0.0).alias(name) for name in ("effect", "heading", "response")),
     )
-    previous_size = None
+    state = with_absorbed(start, excess).withColumn("residual", F.expr("residual - absorbed"))
+
+    previous_size, step = None, 1.0
     while True:
-        size, worst = state.selectExpr(
-            "sum(residual * residual / diagonal)", "coalesce(max(abs(residual)), 0)"
+        pushed = cells.join(state, _EXAMINER, "left")
+        pushed = pushed.withColumn("amount", F.expr("n * residual / diagonal"))
+        state = with_absorbed(state.drop("absorbed"), pushed)
+        size, curvature, worst = state.selectExpr(
+            "sum(residual * residual / diagonal)",
+            "sum((residual - absorbed) * residual / diagonal)",
+            "coalesce(max(abs(residual)), 0)",
         ).first()
         # The system is diagonally dominant by the penalty, so this bounds every effect's error.
-        if worst / penalty <= _TOLERANCE:
+        if worst / penalty <= tolerance:
             return state.select(_EXAMINER, "effect")
+
         momentum = size / previous_size if previous_size else 0.0
-        state = state.withColumn("heading", F.expr(f"residual / diagonal + {momentum}D * heading"))
-        pushed = cells.join(state, _EXAMINER).withColumn("amount", F.expr("n * heading"))
-        state = materialize(
-            state.join(via_courses(pushed), _EXAMINER).selectExpr(
-                *state.columns, "diagonal * heading - absorbed AS response"
-            )
+        step, previous_size = size / (curvature - momentum * size / step), size
+        heading = f"(residual / diagonal + {momentum}D * heading)"
+        response = f"(residual - absorbed + {momentum}D * response)"
+        state = state.selectExpr(
+            _EXAMINER,
+            "diagonal",
+            f"effect + {step}D * {heading} AS effect",
+            f"residual - {step}D * {response} AS residual",
+            f"{heading} AS heading",
+            f"{response} AS response",
         )
-        step = size / state.selectExpr("sum(heading * response)").first()[0]
-        state = state.withColumns(
-            {
-                "effect": F.expr(f"effect + {step}D * heading"),
-                "residual": F.expr(f"residual - {step}D * response"),
-            }
-        ).drop("response")
-        previous_size = size

@@ -62,11 +62,8 @@ def test_predictions_with_little_to_learn_from(spark, export, history, expected)
     assert rows(found, "pass_probability") == [(expected,)]
 
 
-@pytest.mark.parametrize(
-    ("data", "max_shared_effects"),
-    [("sample_dir", 10**6), ("untidy_dir", 10**6), ("untidy_dir", 0)],
-)
-def test_leniency_equals_the_exact_ridge_solution(request, spark, data, max_shared_effects):
+@pytest.mark.parametrize("data", ["sample_dir", "untidy_dir"])
+def test_leniency_equals_the_exact_ridge_solution(request, spark, data):
     data_dir = request.getfixturevalue(data)
     scored = """SELECT DISTINCT grade_id, course_id, examiner_teacher_id, grade_value
         FROM exam_grade WHERE grade_value BETWEEN 0 AND 100"""
@@ -76,10 +73,10 @@ def test_leniency_equals_the_exact_ridge_solution(request, spark, data, max_shar
     ridge = design.T @ design + 20 * np.eye(design.shape[1])
     effects = np.linalg.solve(ridge, design.T @ (scores - scores.mean()))
 
-    found = rows(learning.examiner_leniency(spark, data_dir, max_shared_effects=max_shared_effects))
+    found = rows(learning.examiner_leniency(spark, data_dir))
     assert [row[:2] for row in found] == [(i, (examiners == i).sum()) for i in ids]
     assert [row[2] for row in found] == pytest.approx([scores[examiners == i].mean() for i in ids])
-    assert [row[3] for row in found] == pytest.approx(scores.mean() + effects[: len(ids)], abs=1e-5)
+    assert [row[3] for row in found] == pytest.approx(scores.mean() + effects[: len(ids)], abs=1e-7)
 
 
 @pytest.mark.parametrize(("scores", "expected"), [([None], []), ([70, 70], [(1, 2, 70.0, 70.0)])])
