@@ -25,6 +25,7 @@ def bill_tuition(
 
     The teacher is that of the group's first lesson in its course. Students who cannot be billed
     are reported with the reason. A price that is not positive is copied, and reported too.
+    Earlier payments are not looked at, so every run bills again.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     first_lessons = (

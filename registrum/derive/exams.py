@@ -160,7 +160,10 @@ def derive_retakes(
     scores: Scores = STAND_IN_RETAKE_SCORE,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Give every failed attempt a new grade, and a free retake that points at the new grade."""
+    """Give every failed attempt a new grade, and a free retake that points at the new grade.
+
+    Whatever followed a failure is not looked at, so every run grants the retakes again.
+    """
     data = Dataset.for_change(spark, data_dir, out_dir)
     retakes = new_retakes(data, data["exam_grade"], data.next_id("exam_grade"), scores, as_of)
     data.publish(append=retake_rows(retakes))

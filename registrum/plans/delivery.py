@@ -57,6 +57,7 @@ def load_delivery(
     progress = Progress(store, settings, reset)
     stages = {number: kinds for number, kinds in STAGES.items() if progress.is_pending(number)}
     if not stages:
+        log.info("%s is already loaded", settings.csv_dir)
         return progress
 
     names = [kind.name for kinds in stages.values() for kind in kinds]

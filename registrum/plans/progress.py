@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from registrum.files import Files
 from registrum.model.calendar import AS_OF
-from registrum.model.delivery import PROGRAM_TEACHER_PRICE
+from registrum.model.delivery import PROGRAM_TEACHER_PRICE, STAGES
 from registrum.sources.store import Store
 
 
@@ -22,7 +22,12 @@ class LoadSettings:
 
 
 class Progress:
-    """One run of a load. A run continues the recorded load if it is of the same delivery."""
+    """One run of a load.
+
+    A run continues the recorded load of its CSV folder if that load is unfinished, so a faulty
+    file can be mended in place. Once it is finished, a change in the folder's number of files or
+    bytes makes it a new delivery.
+    """
 
     def __init__(self, store: Store, settings: LoadSettings, reset: bool = False):
         self.store = store
@@ -31,7 +36,9 @@ class Progress:
         if not files.exists(csv_dir):
             raise FileNotFoundError(csv_dir)
         delivery = [csv_dir, *files.extent(csv_dir)]
-        continued = not reset and store.marks.get("delivery") == delivery
+        recorded = [] if reset else store.marks.get("delivery", [])
+        unfinished = any(self.is_pending(stage) for stage in STAGES)
+        continued = recorded[:1] == [csv_dir] and (unfinished or recorded == delivery)
         self.run = store.marks["run"] + 1 if continued else 1
         marks = {
             "delivery": delivery,

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Feeds repeat rows and deliver some months late, so nothing is dropped by a watermark. Each
-`keep_...` function takes any streaming DataFrame and returns a writer that is ready to start.
+`keep_...` function takes any streaming DataFrame and returns a writer that is ready to start;
+its `hot` argument is a SQL condition for the ids that the feed repeats very often.
 Each `stream_...` function replays a stored table through one, with a stop and a restart.
 """
 

@@ -103,7 +103,9 @@ def keep_enrollment_payments(
             return table.read(store, f"at BETWEEN {low} AND {high}", batch.select(*_PURCHASE))
 
         new_paid = batch.where("payment_id IS NOT NULL").select(*paid.columns)
-        earlier_stays = stored_within(ENROLLMENT_PAYMENT, grace_days).select(*_STAY)
+        earlier_stays = stored_within(ENROLLMENT_PAYMENT, grace_days).selectExpr(
+            *_STAY, "struct(payment_id) AS stored"
+        )
         events = union_all([batch, earlier_stays, stored_within(PAID_TUITION, 2 * grace_days)])
         matches = _earliest_payments(materialize(events), grace_days)
         return {PAID_TUITION: new_paid, ENROLLMENT_PAYMENT: matches}
@@ -115,7 +117,8 @@ def _earliest_payments(events: DataFrame, grace_days: int) -> DataFrame:
     """An as-of join on one timeline per purchase, so stays and payments are never paired up.
 
     A stay stands at the start of its grace period. Going back in time, it takes the earliest
-    payment seen so far, and keeps it if that is not past the period's end.
+    payment seen so far, and keeps it if that is not past the period's end. A stay whose
+    `stored` match is still right is left out.
     """
     grace = f"INTERVAL {grace_days} DAYS"
     timeline = events.withColumn("moment", F.expr(f"IF(payment_id IS NULL, at - {grace}, at)"))
@@ -124,6 +127,7 @@ def _earliest_payments(events: DataFrame, grace_days: int) -> DataFrame:
     return (
         windowed(timeline, _PURCHASE, order, {"upcoming": upcoming})
         .where("enrollment_id IS NOT NULL")
-        .selectExpr(*_STAY, f"IF(upcoming.paid_at <= at + {grace}, upcoming, NULL) AS found")
+        .selectExpr("*", f"IF(upcoming.paid_at <= at + {grace}, upcoming, NULL) AS found")
+        .where("stored IS NULL OR NOT (found.payment_id <=> stored.payment_id)")
         .selectExpr(*_STAY, "found.payment_id", "found.paid_at", "found IS NULL AS unpaid")
     )

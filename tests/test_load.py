@@ -177,6 +177,9 @@ def test_strict_mode_fails_the_stage_with_the_rejected_record(spark, tmp_path, o
     with pytest.raises(RejectedRecord):
         resume_load(spark, out_dir)
 
+    write_files(tmp_path / "csv", admin_staff=["user_id,fio,position", "1,Берг,Кассир"])
+    assert list(finished_stages(resume_load(spark, out_dir).store).values()) == [1, 3, 3, 3, 3, 3]
+
 
 def test_a_new_delivery_adds_to_the_folder_unless_it_resets_it(spark, tmp_path, out_dir):
     first = write_files(tmp_path / "first", account=[ACCOUNT_HEADER, account(1), account(2)])
