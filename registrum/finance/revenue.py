@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from registrum.functions.numbers import money_or_zero, money_total
 from registrum.operators.frames import union_all
-from registrum.operators.joins import lookup
+from registrum.operators.joins import flag_exists, lookup
 from registrum.operators.overlaps import recurring_pairs
 from registrum.operators.ranking import page
 from registrum.operators.skew import find_hot_rows, per_key
@@ -14,6 +14,7 @@ from registrum.sources import views
 from registrum.sources.dataset import open_tables
 
 _MONTHLY = ["paid_month", "teacher_id", "course_id"]
+_PAIR = ["course_a", "course_b"]
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,21 +97,28 @@ def courses_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .join(tables["course"], "course_id", "left_semi")
     )
+    members = views.program_members(tables)
     courses = (
-        purchases.groupBy("course_id")
-        .count()
-        .join(tables.nested("course"), "course_id")
-        .selectExpr("course_id", "count", "programs.program_id")
+        union_all([purchases, members])
+        .groupBy("course_id")
+        .agg(F.count("student_id"), F.count("program_id"))
     )
     pairs = recurring_pairs(purchases, group="student_id", item="course_id")
+    pairs = pairs.toDF(*_PAIR, "both_buyers")
     for side in "ab":
-        about = courses.toDF(f"item_{side}", f"buyers_{side}", f"programs_{side}")
-        pairs = lookup(pairs, about, [f"item_{side}"])
-    return pairs.selectExpr(
-        "item_a AS course_a",
-        "item_b AS course_b",
-        "shared AS both_buyers",
-        "buyers_a",
-        "buyers_b",
-        "arrays_overlap(programs_a, programs_b) IS TRUE AS share_program",
+        about = courses.toDF(f"course_{side}", f"buyers_{side}", f"programs_{side}")
+        pairs = lookup(pairs, about, [f"course_{side}"])
+    pairs = materialize(pairs)
+    flagged = flag_exists(pairs, _bundled(pairs, members), _PAIR, "share_program")
+    return flagged.select(*_PAIR, "both_buyers", "buyers_a", "buyers_b", "share_program")
+
+
+def _bundled(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs that share a program. Only the programs of the course with fewer are tried."""
+    oriented = pairs.selectExpr(
+        *_PAIR,
+        "IF(programs_a <= programs_b, course_a, course_b) AS course_id",
+        "IF(programs_a <= programs_b, course_b, course_a) AS other",
     )
+    partners = members.withColumnRenamed("course_id", "other")
+    return lookup(oriented.join(members, "course_id"), partners, partners.columns, "left_semi")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.frames import union_all
-from registrum.operators.joins import lookup, semi_join
+from registrum.operators.joins import lookup, semi_join, tiled_join
 from registrum.scratch import materialize
 
 
@@ -22,8 +22,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     reach = 1
     while not (farthest := paths.where(f"distance = {reach}")).isEmpty():
         onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
-        longer = farthest.selectExpr("src", "dst AS via").join(onward, "via").where("src != dst")
-        candidates = paths.unionByName(longer.drop("via")).groupBy("src", "dst")
+        longer = tiled_join(farthest.selectExpr("src", "dst AS via"), onward, ["via"])
+        candidates = paths.unionByName(longer.drop("via").where("src != dst")).groupBy("src", "dst")
         paths = materialize(candidates.agg(F.expr("min(distance) AS distance")))
         reach *= 2
     return paths

@@ -37,6 +37,7 @@ class Export:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table of the relational model. One that the layout has no place for is empty."""
@@ -45,8 +46,11 @@ class Export:
         return _empty(self.spark, name)
 
     def nested(self, name: str) -> DataFrame:
-        """A table of the nested layout, read with its declared schema."""
-        return self.spark.read.schema(nested.FILES[name].schema).parquet(self._path(name))
+        """A nested table, read with its declared schema. Its files are listed once."""
+        if name not in self._opened:
+            reader = self.spark.read.schema(nested.FILES[name].schema)
+            self._opened[name] = reader.parquet(self._path(name))
+        return self._opened[name]
 
     def stored_columns(self, name: str) -> dict[str, str]:
         """The columns and types that a nested table's files really have."""

@@ -136,7 +136,7 @@ def checked_lessons(data: Dataset, plan: DataFrame, version_id: int) -> DataFram
     placed = plan.where("classroom_id IS NOT NULL")
     numbered = number_rows(placed, _LESSON, "schedule_item_id", data.next_id("schedule_item"))
     items = as_rows_of(SCHEDULE_ITEM, numbered.withColumn("schedule_version_id", F.lit(version_id)))
-    if clash := clashes(items).first():
+    if clash := clashes(items).drop("lesson_ids").first():
         raise TimetableClash(f"{clash.resource_kind} {clash.resource_id} is booked twice")
     return items
 
