@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from registrum.files import Files
 
 _open_block: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
@@ -33,7 +35,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     This cuts the lineage in a way that survives lost executors. It also tells the planner the
     rows' real size, so they are broadcast when they are small and shuffled when they are not.
-    The folder made here is removed when the application, or an enclosing `short_lived`, ends.
+    The folder made here is removed by `release`, or else when the application or an enclosing
+    `short_lived` ends.
     """
     spark = spark or rows.sparkSession
     folder = scratch_dir(spark, "step")
@@ -42,7 +45,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
         made.append(folder)
     else:
         Files(spark, folder).remove_on_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the folders behind results of `materialize`. Any other frame is left alone."""
+    for frame in frames:
+        if folder := _own_folders.pop(frame, None):
+            Files(frame.sparkSession, folder).remove(folder)
+
+
+def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize a loop's next state, and release the state that it replaces."""
+    stored = materialize(rows)
+    release(previous)
+    return stored
 
 
 @contextmanager
