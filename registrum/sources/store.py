@@ -112,7 +112,7 @@ class Store:
 
         marks = {**({} if reset else self.marks), **(marks or {})}
         manifest = json.dumps({"tables": tables, "marks": marks}, indent=1)
-        self._files.create_text(self._manifest(self.version + 1), manifest)
+        self._files.create(self._manifest(self.version + 1), manifest.encode())
         self.version, self._tables, self.marks = self.version + 1, tables, marks
         return {name: written.rows for name, written in staged.items()}
 
