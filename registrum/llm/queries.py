@@ -6,9 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.llm.batches import map_rows
+from registrum.llm.decontamination import flag_contaminated
 from registrum.llm.exact_dedup import exact_duplicates
+from registrum.llm.html_text import with_visible_text
 from registrum.llm.language import train_language_model, with_language
 from registrum.llm.mixing import Mix, cyclic_weights, mix_sources
+from registrum.llm.near_dedup import near_duplicates
+from registrum.llm.quality import QualityModel, train_quality_model, with_quality
+from registrum.llm.substring_dedup import remove_repeats
 from registrum.llm.tables import document_bytes
 from registrum.llm.token_counts import length_histogram, with_token_counts
 
@@ -32,6 +37,18 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, cyclic_weights(docs, WEIGHT_CYCLE), max_epochs=MAX_EPOCHS)
 
 
+def standard_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The quality model of a folder's `documents`, from the `labels` that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return train_quality_model(read_table(spark, data_dir, "documents"), labels)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each document whether it holds a passage of a benchmark item, and of which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contaminated(docs, benchmark)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's size, its source's size and target, and the words the mix takes."""
     return standard_mix(read_table(spark, data_dir, "documents")).usage
@@ -55,8 +72,37 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each web page as its title and its visible text."""
+    pages = read_table(spark, data_dir, "pages")
+    return with_visible_text(pages).select("page_id", "url", "title", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each document loses when strings of 100 bytes are kept only the first time."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), window=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, having learned from the labels that are not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = with_quality(docs, standard_quality_model(spark, data_dir))
+    return scored.select("doc_id", held_out(), "score", "predicted")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language, having learned from those that are not held out."""
     docs = read_table(spark, data_dir, "documents")
     model = train_language_model(docs.where(~held_out()))
     return with_language(docs, model).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of three-word shingles are at least 85% alike."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
