@@ -53,7 +53,8 @@ def defining_sql(job: Job) -> str | None:
     """
     if sql := getattr(inspect.getmodule(job), f"{job.__name__.upper()}_SQL", None):
         return expand_includes(sql)
-    return _read_sql(job.__module__.split(".")[1], job.__name__)
+    library, *path = job.__module__.split(".")
+    return _read_sql(path[0], job.__name__) if library == __package__ else None
 
 
 def expand_includes(sql: str) -> str:
