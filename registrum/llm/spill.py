@@ -1,8 +1,9 @@
 """Arrays, tapes and a priority queue for one task, which move to disk beyond a memory budget."""
 
 import os
+import struct
 import tempfile
-from collections import defaultdict, deque
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -14,6 +15,8 @@ from registrum.llm.arrays import changes
 
 # What an array costs beside its data.
 _ARRAY_BYTES = 128
+# A run on disk starts with the offset of its bucket's next run, and its own size.
+_LINK, _RUN_HEADER = struct.Struct("q"), struct.Struct("qq")
 
 
 @dataclass(frozen=True)
@@ -78,13 +81,14 @@ class BucketQueue:
     """A monotone priority queue of integer tuples: ordered by bucket, then first in, first out.
 
     When its share of memory is full, each bucket's waiting tuples go to disk as one run. Every
-    tuple is written at most once and read back in sequence.
+    tuple is written at most once. The runs of a bucket are linked on disk, so that memory holds
+    only the places of its first and its last.
     """
 
     def __init__(self, workspace: Workspace, width: int):
         self._workspace, self._width = workspace, width
-        self._waiting: dict[int, deque[np.ndarray]] = defaultdict(deque)
-        self._runs: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
+        self._waiting: dict[int, list[np.ndarray]] = defaultdict(list)
+        self._runs: dict[int, tuple[int, int]] = {}
         self._held = 0
         self._file: BinaryIO | None = None
 
@@ -99,31 +103,40 @@ class BucketQueue:
 
     def pop(self, bucket: int) -> np.ndarray:
         """Take a bucket's oldest tuples: all of them, or at least a block."""
-        runs, waiting = self._runs[bucket], self._waiting[bucket]
-        parts, count = [np.empty((0, self._width), np.int64)], 0
-        while count < self._workspace.block and (runs or waiting):
-            if runs:
-                offset, size = runs.popleft()
-                self._file.seek(offset)
-                part = np.frombuffer(self._file.read(size), np.int64).reshape(-1, self._width)
-            else:
-                part = waiting.popleft()
+        parts, wanted = [np.empty((0, self._width), np.int64)], self._workspace.block
+        while wanted > 0 and bucket in self._runs:
+            parts.append(self._read_run(bucket))
+            wanted -= len(parts[-1])
+        for part in self._waiting.pop(bucket, ()):
+            if wanted > 0:
+                parts.append(part)
+                wanted -= len(part)
                 self._held -= part.nbytes + _ARRAY_BYTES
-            parts.append(part)
-            count += len(part)
+            else:
+                self._waiting[bucket].append(part)
         return np.concatenate(parts)
 
     def close(self) -> None:
         if self._file:
             self._file.close()
 
+    def _read_run(self, bucket: int) -> np.ndarray:
+        first, last = self._runs.pop(bucket)
+        self._file.seek(first)
+        following, size = _RUN_HEADER.unpack(self._file.read(_RUN_HEADER.size))
+        if first != last:
+            self._runs[bucket] = following, last
+        return np.frombuffer(self._file.read(size), np.int64).reshape(-1, self._width)
+
     def _spill(self) -> None:
-        self._file = self._file or self._workspace.file()
-        offset = self._file.seek(0, os.SEEK_END)
+        file = self._file = self._file or self._workspace.file()
         for bucket, waiting in self._waiting.items():
-            if waiting:
-                size = self._file.write(np.concatenate(waiting).tobytes())
-                self._runs[bucket].append((offset, size))
-                offset += size
+            offset, run = file.seek(0, os.SEEK_END), np.concatenate(waiting).tobytes()
+            file.writelines([_RUN_HEADER.pack(0, len(run)), run])
+            first, last = self._runs.get(bucket, (offset, offset))
+            if last != offset:
+                file.seek(last)
+                file.write(_LINK.pack(offset))
+            self._runs[bucket] = first, offset
         self._waiting.clear()
         self._held = 0
