@@ -1,5 +1,6 @@
 """The structure of the catalogue: how programs and prerequisites tie courses together."""
 
+from registrum.catalogue.overview import program_overview
 from registrum.catalogue.prerequisites import (
     course_levels,
     prerequisite_closure,
@@ -13,4 +14,5 @@ __all__ = [
     "course_pairs",
     "prerequisite_closure",
     "prerequisite_cycles",
+    "program_overview",
 ]

@@ -5,6 +5,7 @@ from registrum.changes.accounts import (
     register_students,
     update_student_details,
 )
+from registrum.changes.children import copy_child_tables
 from registrum.changes.deletes import (
     account_delete_blockers,
     delete_audit_entries,
@@ -22,6 +23,7 @@ __all__ = [
     "activate_schedule_versions",
     "append_payments",
     "close_finished_enrollments",
+    "copy_child_tables",
     "delete_audit_entries",
     "delete_invalid_grades",
     "delete_schedule_versions",

@@ -34,11 +34,12 @@ def delete_audit_entries(
 ) -> DataFrame:
     """Delete audit log entries by a condition, store the log's next state and read it back.
 
-    An entry for which the condition is unknown stays.
+    The condition is on the result's columns. An entry for which it is unknown stays.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    data.publish(replace={"audit_log": delete_where(data["audit_log"], condition)})
-    return data["audit_log"]
+    remaining = delete_where(data["audit_log"].withColumn("action_name", F.col("action")), condition)
+    data.publish(replace={"audit_log": remaining.drop("action_name")})
+    return data["audit_log"].withColumnRenamed("action", "action_name")
 
 
 def delete_schedule_versions(

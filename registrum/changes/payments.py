@@ -8,27 +8,38 @@ from pyspark.sql import functions as F
 from registrum.functions.literals import literal_sql
 from registrum.functions.numbers import money_total
 from registrum.model.calendar import YEAR_START
-from registrum.model.relational import TEACHER_COURSE
-from registrum.operators.mutations import upsert
+from registrum.model.relational import PAYMENT, TEACHER_COURSE
+from registrum.operators.mutations import delete_where, upsert
 from registrum.operators.ranking import first_per_key
 from registrum.scratch import materialize
 from registrum.sources.csv_files import open_delivery
 from registrum.sources.csv_records import SOUND, quarantined
 from registrum.sources.dataset import Dataset
+from registrum.sources.store import check_columns
 
 
 def append_payments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, since: datetime = YEAR_START
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    batch_dir: str | None = None,
+    since: datetime = YEAR_START,
 ) -> DataFrame:
-    """Store the payments before `since`, append the rest as a batch, and reconcile by month.
+    """Append a batch of payments to the stored table, and reconcile the table by month.
 
-    The batch must have the table's columns and types. It is kept exactly as delivered, ids and
-    repeats included, and earlier files are not touched. The totals come from the stored table.
+    The batch is the Parquet files of `batch_dir`. Without it, the payments before `since` are
+    stored as the table, and the rest are the batch. The totals come from the stored table.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    payments, in_batch = data["payment"], f"paid_at >= {literal_sql(since)}"
-    data.publish(replace={"payment": payments.where(f"NOT ({in_batch})")})
-    data.store.publish(append={"payment": payments.where(in_batch)})
+    data.check_schema(PAYMENT.name)
+    if batch_dir:
+        batch = spark.read.parquet(batch_dir, mergeSchema=True)
+    else:
+        payments, in_batch = data["payment"], f"paid_at >= {literal_sql(since)}"
+        data.publish(replace={"payment": delete_where(payments, in_batch)})
+        batch = payments.where(in_batch)
+    append_batch(data, batch)
     return (
         data["payment"]
         .groupBy(F.expr("trunc(date(paid_at), 'month') AS paid_month"))
@@ -42,6 +53,15 @@ def append_payments(
     )
 
 
+def append_batch(data: Dataset, batch: DataFrame) -> None:
+    """Append payments exactly as delivered, ids and repeats included, touching no earlier file.
+
+    A missing, extra or retyped column raises `SchemaMismatch`, and nothing is published.
+    """
+    check_columns(PAYMENT.name, dict(batch.dtypes), PAYMENT.column_types)
+    data.publish(append={PAYMENT.name: batch})
+
+
 def upsert_tuition_prices(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_dir: str | None = None
 ) -> DataFrame:

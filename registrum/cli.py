@@ -14,11 +14,24 @@ from registrum import jobs
 from registrum.model.calendar import AS_OF, TERM, Term
 from registrum.plans.delivery import load_delivery, load_summary
 from registrum.plans.progress import LoadSettings
-from registrum.plans.term import TermSettings, load_term
+from registrum.plans.term import STAND_IN_SCORES, TermSettings, load_term
 from registrum.quality.validation import validate
 from registrum.session import build_session
 from registrum.sources.dataset import open_tables, register_views
 
+_SCORES = "student_user_id bigint, course_id bigint, grade_value smallint"
+# The files that a load takes beside the delivery, with their columns.
+TERM_INPUTS = {
+    "rooms": "classroom_id bigint, room_number string, capacity smallint",
+    "availability": (
+        "teacher_id bigint, academic_year smallint, semester smallint, day_of_week smallint,"
+        " pair_no smallint"
+    ),
+    "entrance_scores": _SCORES,
+    "exam_scores": _SCORES,
+    "retake_scores": _SCORES,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -41,11 +54,16 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("out_dir")
     load.add_argument("--reset", action="store_true", help="replace all earlier contents")
     load.add_argument("--strict", action="store_true", help="fail a stage on any rejected record")
-    load.add_argument("--multi-line", action="store_true", help="allow line breaks in quotes")
     load.add_argument("--tables-only", action="store_true", help="derive nothing for the term")
     load.add_argument("--year", type=int, default=TERM.academic_year)
     load.add_argument("--semester", type=int, default=TERM.semester, choices=(1, 2))
     load.add_argument("--as-of", type=datetime.fromisoformat, default=AS_OF)
+    for name, schema in TERM_INPUTS.items():
+        columns = ", ".join(column.split()[0] for column in schema.split(", "))
+        load.add_argument(f"--{name.replace('_', '-')}", help=f"a .csv or Parquet file: {columns}")
+    load.add_argument(
+        "--stand-in-scores", action="store_true", help="rehearse: make up the scores not given"
+    )
     load.set_defaults(action=_load)
 
     check = commands.add_parser("validate", help="check every rule; the status is 1 if any fails")
@@ -82,18 +100,27 @@ def _list() -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    load = LoadSettings(
-        options.csv_dir, options.strict, options.as_of, multi_line=options.multi_line
-    )
+    load = LoadSettings(options.csv_dir, options.strict, options.as_of)
     if options.tables_only:
         store = load_delivery(spark, load, options.out_dir, reset=options.reset).store
     else:
-        settings = TermSettings(Term(options.year, options.semester))
+        inputs = dict(STAND_IN_SCORES) if options.stand_in_scores else {}
+        for name, schema in TERM_INPUTS.items():
+            if path := getattr(options, name):
+                inputs[name] = _read_input(spark, path, schema)
+        settings = TermSettings(Term(options.year, options.semester), **inputs)
         store = load_term(spark, load, options.out_dir, settings, reset=options.reset).store
     load_summary(store).orderBy("table_name").show()
     return 0
 
 
+def _read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a file's columns by name. A value that does not fit its type fails its stage."""
+    rows = spark.read.load(path, "csv" if path.endswith(".csv") else "parquet", header=True, escape='"')
+    columns = (column.split() for column in schema.split(", "))
+    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     report, passed = validate(
         spark, options.data_dir, options.out_dir, as_of=options.as_of, layout=options.layout

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from registrum.functions.text import serial_number
 from registrum.model.calendar import AS_OF
 from registrum.model.relational import CERTIFICATE
-from registrum.operators.joins import anti_join, lookup
+from registrum.operators.joins import anti_join, lookup, tiled_join
 from registrum.operators.mutations import as_rows_of
 from registrum.operators.ranking import number_rows
 from registrum.scratch import materialize
@@ -87,14 +87,14 @@ def _completed_programs(tables: Tables) -> DataFrame:
             F.expr("count(*) AS course_count"),
         )
     )
-    passed_rarest = passes.join(programs, "course_id")
-    candidates = (
+    passed_rarest = tiled_join(passes, materialize(programs), ["course_id"])
+    candidates = materialize(
         lookup(passed_rarest, passes.groupBy("student_id").count(), ["student_id"], "inner")
         .where("count >= course_count")
         .select("student_id", "program_id", "course_count")
     )
     return (
-        candidates.join(members, "program_id")
+        tiled_join(candidates, members, ["program_id"])
         .join(passes, ["student_id", "course_id"])
         .groupBy(F.expr("student_id AS student_user_id"), "program_id", "course_count")
         .agg(F.expr("count(*) AS passed"), F.expr("max(passed_at) AS completed_at"))

@@ -25,6 +25,7 @@ from registrum.sources.dataset import Dataset
 
 Scores = DataFrame | str
 
+NO_SCORE = "NULL"
 # Stand-ins for scores that have not been submitted, for rehearsing a term.
 STAND_IN_SCORE = "40 + pmod(student_user_id, 61)"
 STAND_IN_RETAKE_SCORE = "70 + pmod(student_user_id, 31)"

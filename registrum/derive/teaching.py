@@ -94,7 +94,7 @@ def derive_workslots(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     version = views.current_version(data)
-    stored = data["teacher_workslot"].where(version.in_term).dropna()
+    stored = data["teacher_workslot"].where(version.in_term).dropna(subset=TEACHER_WORKSLOT.key)
     declared = flag_exists(stored, views.teachers(data), ["teacher_id"], "declared")
     slots = materialize(
         union_all([declared, taught_slots(data, version).withColumn("taught", F.lit(True))])
@@ -117,7 +117,10 @@ def taught_slots(data: Dataset, version: Version) -> DataFrame:
     return as_rows_of(TEACHER_WORKSLOT, in_term)
 
 
-def new_workslots(data: Dataset, version: Version, extra: DataFrame) -> DataFrame:
-    """The taught slots and the `extra` ones, each once, without those already stored."""
-    wanted = taught_slots(data, version).unionByName(as_rows_of(TEACHER_WORKSLOT, extra))
-    return anti_join(wanted.distinct(), data["teacher_workslot"], TEACHER_WORKSLOT.key)
+def new_workslots(data: Dataset, version: Version, declared: DataFrame | None) -> DataFrame:
+    """The taught slots and the `declared` ones, each once, without those already stored."""
+    wanted = taught_slots(data, version)
+    if declared is not None:
+        wanted = wanted.unionByName(as_rows_of(TEACHER_WORKSLOT, declared))
+    slots = wanted.select(*TEACHER_WORKSLOT.key).distinct()
+    return anti_join(slots, data["teacher_workslot"], TEACHER_WORKSLOT.key)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registrum.functions.numbers import money_or_zero, money_total
 from registrum.operators.frames import union_all
 from registrum.operators.joins import flag_exists, lookup
-from registrum.operators.overlaps import recurring_pairs
+from registrum.operators.overlaps import pairs_that_meet, recurring_pairs
 from registrum.operators.ranking import page
 from registrum.operators.skew import find_hot_rows, per_key
 from registrum.scratch import materialize
@@ -46,7 +46,7 @@ def _monthly_totals(payments: DataFrame, _hot: str) -> DataFrame:
 def tuition_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match enrollments with payments, to find who studies unpaid and who paid but never came."""
     tables = open_tables(spark, data_dir)
-    studied = tables["enrollment"].join(views.group_courses(tables), "group_id")
+    studied = tables["student_group_enrollment"].join(views.group_courses(tables), "group_id")
     paid = tables["payment"].where("status = 'PAID'")
     key = ["student_id", "course_id"]
     finding = """CASE WHEN payment_count = 0 THEN 'unpaid'
@@ -97,28 +97,12 @@ def courses_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .join(tables["course"], "course_id", "left_semi")
     )
-    members = views.program_members(tables)
-    courses = (
-        union_all([purchases, members])
-        .groupBy("course_id")
-        .agg(F.count("student_id"), F.count("program_id"))
-    )
     pairs = recurring_pairs(purchases, group="student_id", item="course_id")
-    pairs = pairs.toDF(*_PAIR, "both_buyers")
+    pairs, buyers = pairs.toDF(*_PAIR, "both_buyers"), purchases.groupBy("course_id").count()
     for side in "ab":
-        about = courses.toDF(f"course_{side}", f"buyers_{side}", f"programs_{side}")
-        pairs = lookup(pairs, about, [f"course_{side}"])
+        pairs = lookup(pairs, buyers.toDF(f"course_{side}", f"buyers_{side}"), [f"course_{side}"])
     pairs = materialize(pairs)
-    flagged = flag_exists(pairs, _bundled(pairs, members), _PAIR, "share_program")
+    programs = tables["program_course"].select("course_id", "program_id")
+    bundled = pairs_that_meet(pairs.select(*_PAIR), programs, programs)
+    flagged = flag_exists(pairs, bundled, _PAIR, "share_program")
     return flagged.select(*_PAIR, "both_buyers", "buyers_a", "buyers_b", "share_program")
-
-
-def _bundled(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs that share a program. Only the programs of the course with fewer are tried."""
-    oriented = pairs.selectExpr(
-        *_PAIR,
-        "IF(programs_a <= programs_b, course_a, course_b) AS course_id",
-        "IF(programs_a <= programs_b, course_b, course_a) AS other",
-    )
-    partners = members.withColumnRenamed("course_id", "other")
-    return lookup(oriented.join(members, "course_id"), partners, partners.columns, "left_semi")

@@ -31,7 +31,9 @@ _FORMS = {
 }
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD_AND_COMMA = rf'({_OPENED}"|[^,]*+),'
+_ENDS_IN_QUOTES = rf'(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}'
 
 
 def _matches_sql(text: str, pattern: str) -> str:
@@ -49,6 +51,11 @@ def fields_sql(line: str) -> str:
     return f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
+def ends_in_quotes_sql(line: str) -> str:
+    """Whether a line stops inside a quoted field. Only a quote that starts a field opens one."""
+    return f"""(contains({line}, '"') AND {_matches_sql(line, _ENDS_IN_QUOTES)})"""
+
+
 def unquoted_sql(field: str) -> str:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""

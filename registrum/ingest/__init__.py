@@ -4,11 +4,13 @@ from registrum.ingest.imports import (
     derive_enrollments,
     fill_omitted_defaults,
     import_accounts,
+    import_delivery,
     import_person_profiles,
     import_program_teachers,
     import_study_groups,
 )
 from registrum.ingest.inspection import csv_column_profile, csv_file_audit, csv_value_rejects
+from registrum.ingest.reconciliation import reconcile_delivery
 
 __all__ = [
     "csv_column_profile",
@@ -17,7 +19,9 @@ __all__ = [
     "derive_enrollments",
     "fill_omitted_defaults",
     "import_accounts",
+    "import_delivery",
     "import_person_profiles",
     "import_program_teachers",
     "import_study_groups",
+    "reconcile_delivery",
 ]

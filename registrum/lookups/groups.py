@@ -16,7 +16,7 @@ def _current_lessons(tables: Tables) -> DataFrame:
 
 def running_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the enrollments that have not ended."""
-    return open_tables(spark, data_dir)["enrollment"].where(F.isnull("end_at")).drop("end_at")
+    return open_tables(spark, data_dir)["student_group_enrollment"].where(F.isnull("end_at")).drop("end_at")
 
 
 RUNNING_ENROLLMENTS_SQL = "SELECT * EXCLUDE (end_at) FROM enrollment WHERE end_at IS NULL"
@@ -26,7 +26,7 @@ def class_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the group, course and student of every open enrollment for which all are known."""
     tables = open_tables(spark, data_dir)
     return (
-        tables["enrollment"]
+        tables["student_group_enrollment"]
         .where("end_at IS NULL")
         .join(tables["study_group"], "group_id")
         .join(views.course_names(tables), "course_id")
@@ -80,7 +80,7 @@ FROM study_group LEFT JOIN course USING (course_id) GROUP BY ALL
 def enrollment_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show beside every enrollment the group that its student joined last."""
     order = ["start_at", "enrollment_id"]
-    stays = open_tables(spark, data_dir)["enrollment"].drop("end_at")
+    stays = open_tables(spark, data_dir)["student_group_enrollment"].drop("end_at")
     last = {"last": Measure("max", f"struct({', '.join(order)}, group_id)", Frame.WHOLE)}
     return windowed(stays, ["student_id"], order, last).selectExpr(
         "enrollment_id", "student_id", "group_id", "last.group_id AS last_group_id"

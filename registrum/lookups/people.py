@@ -94,7 +94,7 @@ def student_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     passes = tables["exam_grade"].where("passed").selectExpr("student_user_id AS student_id")
     students = views.students(tables)
     for name, rows in {
-        "has_enrolled": tables["enrollment"],
+        "has_enrolled": tables["student_group_enrollment"],
         "has_paid": tables["payment"].where("status = 'PAID'"),
         "has_passed": passes,
     }.items():
@@ -175,6 +175,6 @@ def audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AUDIT_ENTRIES_SQL = """
-SELECT event_id AS log_id, user_id, event_type AS action_name, props AS details, ts AS created_at
+SELECT event_id AS log_id, user_id, event_type AS action, props AS details, ts AS created_at
 FROM events
 """

@@ -35,6 +35,7 @@ class Field:
     `required_if` is the condition under which a null is a fault, and `bounds` the right-hand
     side of a comparison that values must meet. A field with `members` is a struct, and a
     `repeated` one is a list, within which the members named by `distinct_by` may not recur.
+    A `carried` one is no part of the table: rows only bring it along from where they came.
     """
 
     name: str
@@ -47,6 +48,7 @@ class Field:
     members: tuple[Field, ...] = ()
     repeated: bool = False
     distinct_by: tuple[str, ...] = ()
+    carried: bool = False
 
     @property
     def sql_type(self) -> str:
@@ -65,12 +67,14 @@ class Unique:
     """Values that no two rows may share. A key that holds a null never collides.
 
     `where` narrows the rule to some rows. With `each`, the columns are members of that list.
+    With `held_by`, the values are those of that relational table, which a struct may show in part.
     """
 
     subject: str
     columns: tuple[str, ...]
     where: str | None = None
     each: str | None = None
+    held_by: str | None = None
 
 
 def unique(*columns: str, where: str | None = None) -> Unique:
@@ -82,7 +86,8 @@ def unique(*columns: str, where: str | None = None) -> Unique:
 class ForeignKey:
     """Columns that must match the primary key of a row of `parent`, unless one is null.
 
-    With `each`, the single column is a list, and each of its elements must match.
+    With `each`, the single column is a list, and each of its elements must match. `target` names
+    other columns of the parent to match. An `implied` key holds wherever the other keys do.
     """
 
     subject: str
@@ -90,6 +95,8 @@ class ForeignKey:
     parent: str
     on_delete: OnDelete = OnDelete.RESTRICT
     each: bool = False
+    target: tuple[str, ...] = ()
+    implied: bool = False
 
 
 def refers(column: str, parent: str, on_delete: OnDelete = OnDelete.RESTRICT) -> ForeignKey:
@@ -107,7 +114,10 @@ class CrossCheck:
 
 @dataclass(frozen=True)
 class Table:
-    """A table and its rules. `at_least_once` marks feeds that may hold exact copies of a row."""
+    """A table and its rules. `at_least_once` marks feeds that may hold exact copies of a row.
+
+    `serial` is an id that rows get when they are stored in their own right, not inside a parent.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -117,6 +127,7 @@ class Table:
     cross_checks: tuple[CrossCheck, ...] = ()
     at_least_once: bool = False
     key_is_enforced: bool = False
+    serial: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -126,6 +137,15 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{field.name} {field.sql_type}" for field in self.fields)
 
+    @property
+    def column_types(self) -> dict[str, str]:
+        """The columns that the stored table must have."""
+        return {field.name: field.sql_type for field in self.fields if not field.carried}
+
+    @property
+    def carried(self) -> list[str]:
+        return [field.name for field in self.fields if field.carried]
+
     @property
     def identity(self) -> str | None:
         """The table's own id column, which inserts may leave to be numbered."""

@@ -127,7 +127,10 @@ STUDY_GROUP = Table(
     key=("group_id",),
     key_is_enforced=True,
     uniques=(unique("group_name"), unique("curator_teacher_id", "academic_year", "semester")),
-    foreign_keys=flat.STUDY_GROUP.foreign_keys,
+    foreign_keys=(
+        *(rule for rule in flat.STUDY_GROUP.foreign_keys if rule.parent != "program"),
+        ForeignKey("program_id", ("program_id",), "program_course", target=("program_id",)),
+    ),
     cross_checks=flat.STUDY_GROUP.cross_checks,
 )
 
@@ -248,7 +251,7 @@ EXAM_GRADE = Table(
         Field("certificate", members=flat.CERTIFICATE_STAMP),
     ),
     key=("grade_id",),
-    uniques=(Unique("certificate", ("certificate.certificate_number",)),),
+    uniques=(Unique("certificate", ("certificate.certificate_number",), held_by="certificate"),),
     foreign_keys=flat.EXAM_GRADE.foreign_keys,
     at_least_once=True,
 )
@@ -293,4 +296,18 @@ CSV_LINE = Table(
     key_is_enforced=True,
 )
 
-FILES = {**TABLES, **by_name(EVENTS, CSV_LINE)}
+# Three more tables, which older exports lack. No rule of the nested layout bears on them.
+PROGRAM = Table(
+    "program",
+    (
+        Field("program_id", ID),
+        Field("program_name", TEXT),
+        Field("direction", TEXT),
+        Field("price", MONEY),
+    ),
+    key=("program_id",),
+)
+PAPER_CERTIFICATE = Table("paper_certificate", flat.CERTIFICATE.fields, key=("certificate_id",))
+OPTIONAL = by_name(PROGRAM, flat.PROGRAM_TEACHER, PAPER_CERTIFICATE)
+
+FILES = {**TABLES, **by_name(EVENTS, CSV_LINE), **OPTIONAL}

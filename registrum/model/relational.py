@@ -97,7 +97,7 @@ AUDIT_LOG = Table(
     (
         required("log_id", ID),
         required("user_id", ID),
-        required("action_name", TEXT, 50),
+        required("action", TEXT, 50),
         Field("details", TEXT),
         required("created_at", TIME, default=NOW),
     ),
@@ -229,7 +229,7 @@ STUDENT = Table(
     (
         required("user_id", ID),
         required("fio", TEXT, 150),
-        Field("group_id", ID),
+        Field("group_id", ID, carried=True),
         Field("phone", TEXT, 30),
         Field("email", TEXT, 254),
     ),
@@ -238,7 +238,7 @@ STUDENT = Table(
 )
 
 ENROLLMENT = Table(
-    "enrollment",
+    "student_group_enrollment",
     (
         required("enrollment_id", ID),
         required("student_id", ID),
@@ -268,7 +268,7 @@ PAYMENT = Table(
     foreign_keys=(
         refers("student_id", "student"),
         OFFER,
-        refers("course_id", "course"),
+        ForeignKey("course_id", ("course_id",), "course", implied=True),
         refers("accepted_by_staff_user_id", "admin_staff"),
     ),
     at_least_once=True,
@@ -318,9 +318,10 @@ SCHEDULE_ITEM = Table(
 
 TEACHER_WORKSLOT = Table(
     "teacher_workslot",
-    (required("teacher_id", ID), *TERM_FIELDS, *SLOT_FIELDS),
+    (required("workslot_id", ID), required("teacher_id", ID), *TERM_FIELDS, *SLOT_FIELDS),
     key=("teacher_id", "academic_year", "semester", "day_of_week", "pair_no"),
     foreign_keys=(refers("teacher_id", "teacher"),),
+    serial="workslot_id",
 )
 
 # answer_no orders the answers given from an account. It is null for those the office recorded.
@@ -330,7 +331,7 @@ SCHEDULE_ACK = Table(
         required("schedule_version_id", ID),
         required("teacher_id", ID),
         required("status", TEXT, labels=ACK_STATUSES),
-        Field("answer_no", "int"),
+        Field("answer_no", "int", carried=True),
     ),
     key=("schedule_version_id", "teacher_id"),
     foreign_keys=(
@@ -395,6 +396,7 @@ RETAKE_TERMS = (
 RETAKE = Table(
     "retake",
     (
+        required("retake_id", ID),
         required("grade_id", ID),
         required("student_user_id", ID),
         required("course_id", ID),
@@ -405,6 +407,7 @@ RETAKE = Table(
     key=("grade_id",),
     foreign_keys=(refers("grade_id", "exam_grade"), *EXAM_GRADE.foreign_keys),
     at_least_once=True,
+    serial="retake_id",
 )
 
 CERTIFICATE_STAMP = (
@@ -415,6 +418,7 @@ CERTIFICATE_STAMP = (
 CERTIFICATE = Table(
     "certificate",
     (
+        required("certificate_id", ID),
         *CERTIFICATE_STAMP,
         required("student_user_id", ID),
         Field("course_id", ID),
@@ -422,6 +426,7 @@ CERTIFICATE = Table(
         Field("grade_id", ID),
     ),
     key=("certificate_number",),
+    serial="certificate_id",
     foreign_keys=(
         refers("student_user_id", "student"),
         refers("course_id", "course"),

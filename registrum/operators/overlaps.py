@@ -1,15 +1,31 @@
-"""Exact counts over overlapping groups, arranged so that the largest group is never expanded."""
+"""Exact counts over overlapping groups, arranged so that large groups are not expanded.
+
+Members that belong to the very same large groups are alike as far as those groups go. They form
+a class, and a large group is worked on as its few classes instead of its many members.
+"""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.frames import union_all
-from registrum.operators.joins import flag_exists, lookup, tiled_join
+from registrum.operators.joins import flag_exists, lookup, semi_join, tiled_join
 from registrum.scratch import materialize
 from registrum.session import hot_key_rows
 
+_PAIR = ["item_a", "item_b"]
+_CLASSES = ["class_a", "class_b"]
+
+
+class _Split(NamedTuple):
+    """The memberships of `small` groups, the `class` of all other members, and its `groups`."""
+
+    small: DataFrame
+    classes: DataFrame
+    groups: DataFrame
+
 
 def shared_groups(members: DataFrame, group: str, item: str) -> DataFrame:
     """Count the groups that each two items share: `item_a` < `item_b` and `shared`.
@@ -19,24 +35,41 @@ def shared_groups(members: DataFrame, group: str, item: str) -> DataFrame:
     first = members.selectExpr(group, f"{item} AS item_a")
     second = members.selectExpr(group, f"{item} AS item_b")
     pairs = tiled_join(first, second, [group]).where("item_a < item_b")
-    return pairs.groupBy("item_a", "item_b").agg(F.expr("count(*) AS shared"))
+    return pairs.groupBy(*_PAIR).agg(F.expr("count(*) AS shared"))
 
 
 def recurring_pairs(members: DataFrame, group: str, item: str) -> DataFrame:
     """Like `shared_groups`, for the pairs that share two groups or more.
 
-    Such a pair also occurs outside the largest group. So that group's pairs are never formed:
-    it only adds one to the pairs, found elsewhere, that it holds both items of.
+    Small groups are expanded to pairs, and large ones only add to these. A pair that no small group
+    holds is formed only if its classes share two large groups, and is then part of the result.
     """
-    largest = members.groupBy(group).count().agg(F.max_by(group, "count")).first()[0]
-    in_largest = F.col(group) == F.lit(largest)
-    pairs = shared_groups(members.where(~in_largest), group, item)
-    for side in ("item_a", "item_b"):
-        held = members.where(in_largest).selectExpr(f"{item} AS {side}")
-        pairs = flag_exists(pairs, held, [side], f"holds_{side}")
-    return pairs.selectExpr(
-        "item_a", "item_b", "shared + int(holds_item_a AND holds_item_b) AS shared"
-    ).where("shared >= 2")
+    recurring = members.groupBy(item).count().where("count > 1").select(item)
+    members = materialize(lookup(members, recurring, [item], "left_semi"))
+    if not (split := _split(members, group, item)):
+        return shared_groups(members, group, item).where("shared >= 2")
+
+    # Two classes that share two groups meet outside the group with the most classes, too.
+    widest = split.groups.groupBy(group).count().agg(F.max_by(group, "count")).first()[0]
+    others = split.groups.where(F.col(group) != widest)
+    met = tiled_join(others.toDF(group, "class_a"), others.toDF(group, "class_b"), [group])
+    met = materialize(met.groupBy(*_CLASSES).agg(F.count("*").alias("large")))
+
+    def with_total(pairs: DataFrame, so_far: str) -> DataFrame:
+        for side in _CLASSES:
+            held = split.groups.where(F.col(group) == widest).toDF(group, side)
+            pairs = flag_exists(pairs, held, [side], f"holds_{side}")
+        total = F.expr(f"{so_far} + int(holds_class_a AND holds_class_b)")
+        return pairs.withColumn("shared", total).where("shared >= 2")
+
+    ends = {side: split.classes.toDF(end, side) for end, side in zip(_PAIR, _CLASSES)}
+    by_large, by_small = with_total(met, "large"), shared_groups(split.small, group, item)
+    for side, classes in ends.items():
+        by_large = tiled_join(by_large, classes, [side])
+        by_small = by_small.join(classes, classes.columns[0], "left")
+    by_small = with_total(lookup(by_small, met, _CLASSES), "shared + coalesce(large, 0)")
+    found = union_all([by_small, by_large.where("item_a < item_b")])
+    return found.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
 
 
 def count_members_reached(
@@ -44,29 +77,56 @@ def count_members_reached(
 ) -> DataFrame:
     """Count the distinct members of all groups linked to each owner.
 
-    While groups are small they are simply expanded to their members. Once one is not, an owner's
-    largest group contributes just its size, so a huge group with many owners multiplies nothing.
+    Small groups are expanded to their members. Through large ones an owner reaches whole classes,
+    which count with their size, so huge groups with many owners multiply nothing.
     """
-    links, small = links.distinct(), math.isqrt(hot_key_rows(links.sparkSession))
-    if members.groupBy(group).count().where(f"count > {small}").isEmpty():
+    links = links.distinct()
+    if not (split := _split(members, group, member)):
         reached = links.join(members, group).groupBy(owner)
         return reached.agg(F.count_distinct(member).alias(name))
 
-    members = materialize(members.distinct())
-    sizes = members.groupBy(group).agg(F.expr("count(*) AS _size"))
-    largest = (
-        lookup(links, sizes, [group], "inner")
-        .groupBy(owner)
-        .agg(F.expr(f"max(struct(_size, {group})) AS _top"))
-        .selectExpr(owner, f"_top.{group} AS _largest", "_top._size")
+    reached = materialize(tiled_join(links, split.groups, [group]).select(owner, "class").distinct())
+    singly = links.join(split.small, group).select(owner, member).distinct()
+    beyond = singly.join(split.classes, member, "left").join(reached, reached.columns, "left_anti")
+    in_classes = lookup(reached, split.classes.groupBy("class").count(), ["class"])
+    counts = union_all([in_classes, beyond.selectExpr(owner, "1L AS count")])
+    return counts.groupBy(owner).agg(F.sum("count").alias(name))
+
+
+def pairs_that_meet(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `pairs` (a, b) for which some value is in both `first` (a, value) and `second` (b, value).
+
+    Each pair tries the values of whichever end has fewer, and looks them up at the other end. A
+    pair may be returned several times.
+    """
+    ends = pairs.columns
+    sides = [side.toDF(end, "value").distinct() for end, side in zip(ends, (first, second))]
+    for end, side in zip(ends, sides):
+        pairs = lookup(pairs, side.groupBy(end).agg(F.count("*").alias(f"{end}_values")), [end], "inner")
+    values = materialize(
+        union_all(side.toDF("at", "value").withColumn("side", F.lit(i)) for i, side in enumerate(sides))
     )
-    beyond_largest = (
-        lookup(links, largest, [owner], "inner")
-        .where(f"{group} != _largest")
-        .join(members, group)
-        .selectExpr(owner, f"_largest AS {group}", member)
-        .join(members, [group, member], "left_anti")
-        .distinct()
+    a, b = ends
+    oriented = pairs.selectExpr(a, b, f"int({b}_values < {a}_values) AS side")
+    oriented = materialize(oriented.withColumn("at", F.expr(f"IF(side = 0, {a}, {b})")))
+    tried = tiled_join(oriented, values, ["side", "at"]).selectExpr(
+        a, b, "value", "1 - side AS side", f"IF(side = 0, {b}, {a}) AS at"
+    )
+    return tried.join(values, values.columns, "left_semi").select(a, b)
+
+
+def _split(members: DataFrame, group: str, member: str) -> _Split | None:
+    """Sort the members of the large groups into classes; None if no group is large."""
+    most = math.isqrt(hot_key_rows(members.sparkSession))
+    large = members.groupBy(group).count().where(f"count > {most}").select(group)
+    if large.isEmpty():
+        return None
+    large = materialize(large)
+    held = semi_join(members, large, [group]).groupBy(member)
+    held = materialize(held.agg(F.sort_array(F.collect_set(group)).alias("groups")))
+    kinds = materialize(held.groupBy("groups").agg(F.min(member).alias("class")))
+    return _Split(
+        small=members.join(large, group, "left_anti"),
+        classes=materialize(held.join(kinds, "groups").select(member, "class")),
+        groups=kinds.select(F.explode("groups").alias(group), "class"),
     )
-    counts = union_all([largest.drop("_largest"), beyond_largest.selectExpr(owner, "1L AS _size")])
-    return counts.groupBy(owner).agg(F.sum("_size").alias(name))

@@ -2,24 +2,29 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrum.files import Files
 from registrum.functions.literals import literal
 from registrum.model import relational
 from registrum.model.delivery import KINDS, STAGES
 from registrum.operators.frames import literal_rows, union_all
 from registrum.operators.mutations import as_rows_of
 from registrum.plans.progress import LoadSettings, Progress, recorded_settings
-from registrum.plans.screening import parents_first, screen
-from registrum.sources.csv_files import open_delivery, write_folder
-from registrum.sources.csv_records import Delivery
-from registrum.sources.store import Store
+from registrum.plans.screening import Screening
+from registrum.session import concurrently
+from registrum.sources.csv_files import as_csv_folder, open_delivery
+from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, Delivery
+from registrum.sources.store import Staged, Store
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+# The group that each loaded student was delivered with.
+DELIVERED_GROUP = "delivered_group"
 OUTCOMES = ("unreadable", "invalid", "duplicate", "orphaned", "loaded")
 
 
@@ -32,9 +37,9 @@ def reload_dataset(
 ) -> DataFrame:
     """Replace a whole data set with validated tables from a delivery; count the outcomes.
 
-    The delivery is first laid out as CSV files under the checkpoint folder, and loaded from there.
+    A `csv_line` table is first laid out as CSV files under the checkpoint folder.
     """
-    csv_dir = write_folder(open_delivery(spark, data_dir))
+    csv_dir = as_csv_folder(spark, data_dir)
     progress = load_delivery(spark, LoadSettings(csv_dir, strict), out_dir, reset=True)
     return load_summary(progress.store)
 
@@ -45,49 +50,76 @@ def load_delivery(
     out_dir: str | None,
     *,
     reset: bool = False,
-    on_written: Callable[[str], None] = log.debug,
+    student_groups: bool = True,
+    on_written: Callable[[str], None] | None = None,
 ) -> Progress:
     """Load a CSV folder into `out_dir` in six stages, and quarantine what cannot be loaded.
 
     With `reset`, all earlier contents go. Without it, a load of the same delivery is continued
-    after its last finished stage, and a new delivery is added to what is there. `on_written` is
-    told each table's name once its rows are written, before their stage is published.
+    after its last finished stage, and a new delivery is added to what is there. `student_groups`
+    keeps the delivered `group_id` in a new student table.
+
+    Tables are written side by side and published stage by stage. With `on_written` they are
+    written one after another, and it is told each one's name before its stage is published.
     """
-    store = Store(spark, out_dir)
-    progress = Progress(store, settings, reset)
-    stages = {number: kinds for number, kinds in STAGES.items() if progress.is_pending(number)}
+    if not Files(spark, str(settings.csv_dir)).exists(str(settings.csv_dir)):
+        raise FileNotFoundError(settings.csv_dir)
+    store, delivery = Store(spark, out_dir), open_delivery(spark, settings.csv_dir)
+    progress = Progress(store, settings, _inspect(delivery), reset)
+    stages = {n: [kind.name for kind in kinds] for n, kinds in STAGES.items() if progress.is_pending(n)}
     if not stages:
         log.info("%s is already loaded", settings.csv_dir)
         return progress
-
-    names = [kind.name for kinds in stages.values() for kind in kinds]
-    delivery = open_delivery(spark, settings.csv_dir, names, multi_line=settings.multi_line)
-    _warn_of_gaps(delivery)
-    accepted, quarantine = screen(delivery, store, settings.as_of)
-
-    def table_rows(name: str) -> DataFrame:
-        rows = accepted.where(f"file_kind = '{name}'")
-        if name == relational.PROGRAM_TEACHER.name:
-            rows = rows.withColumn("price", literal(settings.program_teacher_price))
-        return as_rows_of(relational.TABLES[name], rows)
-
-    for number, kinds in stages.items():
-        rejected = quarantine.where(F.col("file_kind").isin([kind.name for kind in kinds]))
-        if settings.strict and (first := rejected.orderBy("file_kind", "line_id").first()):
-            raise RejectedRecord(
-                f"stage {number}: line {first.line_id} in {first.file_name}"
-                f" is {first.outcome} ({first.reason})"
-            )
-        staged = {QUARANTINE: rejected}
-        for wave in parents_first(kinds):
-            staged = store.stage_all(staged | {kind.name: table_rows(kind.name) for kind in wave})
-            for kind in wave:
-                on_written(kind.name)
-        store.publish(append=staged, marks=progress.finishing(number))
-        log.info("stage %d published: %s", number, ", ".join(kind.name for kind in kinds))
+    if len(stages) < len(STAGES):
+        delivery = Delivery(delivery.lines, [name for names in stages.values() for name in names])
+    screening = Screening(delivery, store, settings.as_of)
+    if "student" in store:
+        student_groups = "group_id" in store.columns("student")
+
+    def write(task: tuple[int, str]) -> Staged:
+        number, name = task
+        if name == QUARANTINE:
+            return store.stage(name, screening.rejected(stages[number]))
+        return store.stage(name, _table_rows(screening, name, settings, student_groups))
+
+    tables = {
+        number: [QUARANTINE, *names, *([DELIVERED_GROUP] if "student" in names else [])]
+        for number, names in stages.items()
+    }
+    tasks = [(number, name) for number, names in tables.items() for name in names]
+    written = (write(task) for task in tasks) if on_written else concurrently(spark, write, tasks)
+    with closing(written):
+        for number, names in tables.items():
+            staged = {}
+            for name in names:
+                staged[name] = next(written)
+                (on_written or log.debug)(name)
+            if settings.strict:
+                _refuse_any(staged[QUARANTINE].rows, delivery, number)
+            store.publish(append=staged, marks=progress.finishing(number))
+            log.info("stage %d published: %s", number, ", ".join(stages[number]))
     return progress
 
 
+def _table_rows(
+    screening: Screening, name: str, settings: LoadSettings, student_groups: bool
+) -> DataFrame:
+    if name == DELIVERED_GROUP:
+        return screening.accepted(["student"]).select("user_id", "group_id")
+    table, rows = relational.TABLES[name], screening.accepted([name])
+    if table is relational.PROGRAM_TEACHER:
+        rows = rows.withColumn("price", literal(settings.program_teacher_price))
+    return as_rows_of(table, rows).drop(*([] if student_groups else table.carried))
+
+
+def _refuse_any(rejected: DataFrame, delivery: Delivery, stage: int) -> None:
+    if first := rejected.join(delivery.headers, FILE).orderBy("file_kind", "line_id").first():
+        line = first.line_id - (0 if first.header_id == BEFORE_ALL_LINES else first.header_id - 1)
+        raise RejectedRecord(
+            f"stage {stage}: line {line} in {first.file_name} is {first.outcome} ({first.reason})"
+        )
+
+
 def resume_load(spark: SparkSession, out_dir: str) -> Progress:
     """Finish the load that was last started in a folder, with the settings it was started with."""
     return load_delivery(spark, recorded_settings(Store(spark, out_dir)), out_dir)
@@ -111,12 +143,15 @@ def load_summary(store: Store) -> DataFrame:
     )
 
 
-def _warn_of_gaps(delivery: Delivery) -> None:
-    bare = dict(
-        delivery.headers.groupBy("file_kind").agg(F.expr("count_if(line_count = 1)")).collect()
+def _inspect(delivery: Delivery) -> dict[str, str]:
+    """Warn of missing and empty files, and return a fingerprint of each kind's contents."""
+    kinds = delivery.headers.groupBy("file_kind").agg(
+        F.expr("count_if(line_count = 1) AS bare"), F.expr("string(sum(fingerprint)) AS content")
     )
-    for kind in delivery.kinds:
-        if kind.name not in bare:
-            log.warning("the %s file is missing or empty", kind.name)
-        elif bare[kind.name]:
-            log.warning("%d of the %s files hold only a header", bare[kind.name], kind.name)
+    found = {row.file_kind: row for row in kinds.collect()}
+    for name in KINDS:
+        if name not in found:
+            log.warning("the %s file is missing or empty", name)
+        elif found[name].bare:
+            log.warning("%d of the %s files hold only a header", found[name].bare, name)
+    return {name: row.content for name, row in found.items()}

@@ -1,5 +1,6 @@
 """The record, kept in the output folder, of which load is under way and how far it got."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -18,34 +19,38 @@ class LoadSettings:
     strict: bool = False
     as_of: datetime = AS_OF
     program_teacher_price: Decimal = PROGRAM_TEACHER_PRICE
-    multi_line: bool = False
+
+
+class DeliveryChanged(ValueError):
+    """A stopped load cannot go on, because files that it has loaded are no longer the same."""
 
 
 class Progress:
-    """One run of a load.
+    """One run of a load. `fingerprints` stand for the contents of each kind's files.
 
     A run continues the recorded load of its CSV folder if that load is unfinished, so a faulty
-    file can be mended in place. Once it is finished, a change in the folder's number of files or
-    bytes makes it a new delivery.
+    file can be mended in place, but not one of a finished stage. Once the load is finished, any
+    change of contents makes the folder a new delivery.
     """
 
-    def __init__(self, store: Store, settings: LoadSettings, reset: bool = False):
+    def __init__(
+        self,
+        store: Store,
+        settings: LoadSettings,
+        fingerprints: Mapping[str, str],
+        reset: bool = False,
+    ):
         self.store = store
-        files = Files(store.spark, str(settings.csv_dir))
-        csv_dir = files.absolute(str(settings.csv_dir))
-        if not files.exists(csv_dir):
-            raise FileNotFoundError(csv_dir)
-        delivery = [csv_dir, *files.extent(csv_dir)]
-        recorded = [] if reset else store.marks.get("delivery", [])
-        unfinished = any(self.is_pending(stage) for stage in STAGES)
-        continued = recorded[:1] == [csv_dir] and (unfinished or recorded == delivery)
+        csv_dir = Files(store.spark, str(settings.csv_dir)).absolute(str(settings.csv_dir))
+        same_folder = not reset and store.marks.get("delivery") == csv_dir
+        continued = same_folder and self._can_continue(fingerprints)
         self.run = store.marks["run"] + 1 if continued else 1
         marks = {
-            "delivery": delivery,
+            "delivery": csv_dir,
+            "fingerprints": dict(fingerprints),
             "strict": settings.strict,
             "as_of": settings.as_of.isoformat(),
             "program_teacher_price": str(settings.program_teacher_price),
-            "multi_line": settings.multi_line,
             "run": self.run,
             "finished": finished_stages(store) if continued else {},
         }
@@ -58,6 +63,17 @@ class Progress:
         """The marks to publish together with a stage's tables."""
         return {"finished": {**finished_stages(self.store), str(stage): self.run}}
 
+    def _can_continue(self, fingerprints: Mapping[str, str]) -> bool:
+        recorded = self.store.marks["fingerprints"]
+        loaded = [kind.name for n, kinds in STAGES.items() if not self.is_pending(n) for kind in kinds]
+        changed = [name for name in loaded if fingerprints.get(name) != recorded.get(name)]
+        if changed and any(map(self.is_pending, STAGES)):
+            raise DeliveryChanged(
+                f"the {', '.join(changed)} files have changed since they were loaded; restore them"
+                " and deliver the changes once the load has finished, or start again with a reset"
+            )
+        return not changed
+
 
 def finished_stages(store: Store) -> dict[str, int]:
     """The finished stages of the recorded load, each with the run that published it."""
@@ -69,9 +85,8 @@ def recorded_settings(store: Store) -> LoadSettings:
     if "delivery" not in store.marks:
         raise ValueError(f"no load was started in {store.root}")
     return LoadSettings(
-        csv_dir=store.marks["delivery"][0],
+        csv_dir=store.marks["delivery"],
         strict=store.marks["strict"],
         as_of=datetime.fromisoformat(store.marks["as_of"]),
         program_teacher_price=Decimal(store.marks["program_teacher_price"]),
-        multi_line=store.marks["multi_line"],
     )

@@ -10,7 +10,7 @@ from registrum.operators.frames import literal_rows, union_all
 from registrum.plans.delivery import load_delivery, resume_load
 from registrum.plans.progress import LoadSettings, finished_stages
 from registrum.scratch import scratch_dir
-from registrum.sources.csv_files import open_delivery, write_folder
+from registrum.sources.csv_files import as_csv_folder
 from registrum.sources.store import Store
 
 
@@ -32,7 +32,7 @@ def resume_interrupted_load(
             raise _Stop
 
     out_dir = out_dir or scratch_dir(spark, "output")
-    settings = LoadSettings(write_folder(open_delivery(spark, data_dir)))
+    settings = LoadSettings(as_csv_folder(spark, data_dir))
     with suppress(_Stop):
         load_delivery(spark, settings, out_dir, reset=True, on_written=stop)
     between = Store(spark, out_dir)

@@ -39,33 +39,47 @@ def parents_first(kinds: Iterable[Table]) -> list[list[Table]]:
     return waves
 
 
-def screen(delivery: Delivery, store: Store, as_of: datetime) -> tuple[DataFrame, DataFrame]:
-    """Sort a delivery's records into those to load into a store, and those to quarantine.
+class Screening:
+    """A delivery's records, sorted into those to load into a store and those to quarantine.
 
     A sound record is a duplicate if a stored row or an earlier sound record has one of its unique
     keys. It is orphaned if it refers to a row that is neither stored nor loaded, so rejections
-    carry down. Both are worked out on keys alone, for many kinds at once.
+    carry down. Both are worked out on keys alone, for many kinds at once. The records are kept in
+    a folder per kind, so that every later step reads only the kinds that it needs.
     """
-    records = materialize(delivery.records(as_of=as_of))
-    sound = records.where(SOUND)
-    kinds = [kind for kind in KINDS.values() if kind in delivery.kinds or kind.name in store]
-    stored = [
-        store.read(name).selectExpr(
-            "*", f"'{name}' AS file_kind", f"{BEFORE_ALL_LINES}L AS line_id"
-        )
-        for name in KINDS
-        if name in store
-    ]
-    rows = union_all([sound, *stored])
-
-    refused = materialize(_duplicates(rows, delivery.kinds))
-    for wave in parents_first(delivery.kinds):
-        if children := [kind for kind in wave if kind.foreign_keys]:
-            standing = rows.join(refused, _RECORD, "left_anti")
-            refused = materialize(refused.unionByName(_orphans(standing, children, kinds)))
-    verdicts = refused.groupBy(*_RECORD, "outcome").agg(sorted_list("subject", ",").alias("reason"))
-    rejected = quarantined(records).unionByName(records.select(*LINE).join(verdicts, _RECORD))
-    return sound.join(refused, _RECORD, "left_anti"), materialize(rejected)
+
+    def __init__(self, delivery: Delivery, store: Store, as_of: datetime):
+        self._records = materialize(delivery.records(as_of=as_of), partition_by=["file_kind"])
+        kinds = [kind for kind in KINDS.values() if kind in delivery.kinds or kind.name in store]
+        stored = [
+            store.read(name).selectExpr(
+                "*", f"'{name}' AS file_kind", f"{BEFORE_ALL_LINES}L AS line_id"
+            )
+            for name in KINDS
+            if name in store
+        ]
+        rows = union_all([self._records.where(SOUND), *stored])
+
+        refused = materialize(_duplicates(rows, delivery.kinds))
+        for wave in parents_first(delivery.kinds):
+            if children := [kind for kind in wave if kind.foreign_keys]:
+                standing = rows.join(refused, _RECORD, "left_anti")
+                orphans = materialize(_orphans(standing, children, kinds))
+                refused = refused.unionByName(orphans)
+
+        reasons = sorted_list("subject", ",").alias("reason")
+        verdicts = refused.groupBy(*_RECORD, "outcome").agg(reasons)
+        lines = self._records.select(*LINE).join(verdicts, _RECORD)
+        self._rejected = materialize(quarantined(self._records).unionByName(lines))
+
+    def accepted(self, kinds: list[str]) -> DataFrame:
+        """The records of some kinds that can be loaded."""
+        records = self._records.where(F.col("file_kind").isin(kinds))
+        return records.join(self.rejected(kinds), _RECORD, "left_anti")
+
+    def rejected(self, kinds: list[str]) -> DataFrame:
+        """The other lines of these kinds, with their outcome and its reason."""
+        return self._rejected.where(F.col("file_kind").isin(kinds))
 
 
 def _of_kinds(rows: DataFrame, kinds: Iterable[Table]) -> DataFrame:

@@ -12,52 +12,66 @@ from registrum.derive.billing import new_payments
 from registrum.derive.certificates import new_course_certificates
 from registrum.derive.teaching import acknowledgements, new_workslots
 from registrum.functions.literals import days_before
-from registrum.functions.numbers import SEED, draw_sql
+from registrum.functions.numbers import SEED
 from registrum.ingest.imports import enroll
 from registrum.model import relational
-from registrum.model.calendar import SLOTS_PER_WEEK, TERM, Term
+from registrum.model.calendar import TERM, Term
 from registrum.operators.frames import literal_rows, union_all
 from registrum.operators.joins import anti_join
 from registrum.operators.ranking import number_rows
-from registrum.plans.delivery import load_delivery
+from registrum.plans.delivery import DELIVERED_GROUP, load_delivery
 from registrum.plans.progress import LoadSettings
 from registrum.scratch import materialize
 from registrum.session import concurrently
 from registrum.sources import views
-from registrum.sources.csv_files import open_delivery, write_folder
+from registrum.sources.csv_files import as_csv_folder
 from registrum.sources.dataset import Change, Dataset, open_tables
 from registrum.timetable import placement
 
 log = logging.getLogger(__name__)
 
 GROUP_TEACHER = "group_teacher"
-SPARE_SLOTS = 2
 # First attempts are dated within this many days before the as-of time.
 EXAM_DAYS = 20
-
-# The rooms of a building that nobody described: first number, last number and seats per floor.
-DEFAULT_FLOORS = ((101, 110, 20), (201, 205, 15), (301, 303, 30))
+# The scores of a rehearsal, made from the students' ids.
+STAND_IN_SCORES = {
+    "entrance_scores": exams.STAND_IN_SCORE,
+    "exam_scores": exams.STAND_IN_SCORE,
+    "retake_scores": exams.STAND_IN_RETAKE_SCORE,
+}
 
 
 @dataclass(frozen=True)
 class TermSettings:
-    """The inputs of a term that no CSV file carries. `rooms` has the columns of `classroom`."""
+    """The inputs of a term that no CSV file carries. Nothing is made up for one that is missing.
+
+    `rooms` has the columns of `classroom`, and `availability` those of `teacher_workslot` for the
+    slots that teachers declared. A student without a score gets no exam record.
+    """
 
     term: Term = TERM
     rooms: DataFrame | None = None
-    entrance_scores: exams.Scores = exams.STAND_IN_SCORE
-    exam_scores: exams.Scores = exams.STAND_IN_SCORE
-    retake_scores: exams.Scores = exams.STAND_IN_RETAKE_SCORE
+    availability: DataFrame | None = None
+    entrance_scores: exams.Scores = exams.NO_SCORE
+    exam_scores: exams.Scores = exams.NO_SCORE
+    retake_scores: exams.Scores = exams.NO_SCORE
     seed: int = SEED
 
 
 def load_and_derive_term(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, term: Term = TERM
 ) -> DataFrame:
-    """Run the whole loader on the delivery and rooms in `data_dir`; sum up each student's term."""
-    load = LoadSettings(write_folder(open_delivery(spark, data_dir)))
-    settings = TermSettings(Term(*term), rooms=open_tables(spark, data_dir)["classroom"])
-    return term_summary(load_term(spark, load, out_dir, settings, reset=True))
+    """Rehearse a term on the delivery and rooms in `data_dir`; sum up each student's term."""
+    return term_summary(rehearse_term(spark, data_dir, out_dir, Term(*term)))
+
+
+def rehearse_term(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, term: Term = TERM
+) -> Dataset:
+    """Run the whole loader afresh on an export's delivery and rooms, with stand-in scores."""
+    load = LoadSettings(as_csv_folder(spark, data_dir))
+    settings = TermSettings(term, open_tables(spark, data_dir)["classroom"], **STAND_IN_SCORES)
+    return load_term(spark, load, out_dir, settings, reset=True)
 
 
 def load_term(
@@ -70,11 +84,13 @@ def load_term(
 ) -> Dataset:
     """Load a CSV folder, then derive the term's records from it, stage by stage.
 
-    A failure undoes only its own stage, and calling this again continues from there. Every job
-    of the library can then read `out_dir`.
+    A failure undoes only its own stage, and calling this again continues from there. Once it has
+    finished, another call adds only what is missing, such as grades for scores submitted since.
+    Every job of the library can then read `out_dir`.
     """
-    progress = load_delivery(spark, load, out_dir, reset=reset)
+    progress = load_delivery(spark, load, out_dir, reset=reset, student_groups=False)
     stages, (year, semester) = _TermStages(Dataset(progress.store), load, settings), settings.term
+    catching_up = not progress.is_pending(f"audit {year}/{semester}")
     # The stages of a wave don't read each other's tables, so they are worked out side by side.
     for wave in (
         (stages.enrollments, stages.rooms),
@@ -83,7 +99,11 @@ def load_term(
         (stages.certificates, stages.audit),
     ):
         named = {f"{stage.__name__} {year}/{semester}": stage for stage in wave}
-        pending = {name: stage for name, stage in named.items() if progress.is_pending(name)}
+        pending = {
+            name: stage
+            for name, stage in named.items()
+            if progress.is_pending(name) or (catching_up and stage != stages.audit)
+        }
         changes = concurrently(spark, lambda stage: stage(), pending.values())
         for name, change in zip(pending, changes, strict=True):
             change["marks"] = change.get("marks", {}) | progress.finishing(name)
@@ -102,62 +122,57 @@ class _TermStages:
         self._settings = settings
 
     def enrollments(self) -> Change:
-        return Change(append={"enrollment": enroll(self.data, self.data["student"], self._as_of)})
+        delivered = self.data.store.read(DELIVERED_GROUP)
+        students = delivered.join(self.data["student"], "user_id", "left_semi")
+        return Change(append={"student_group_enrollment": enroll(self.data, students, self._as_of)})
 
     def rooms(self) -> Change:
-        rooms = self._settings.rooms
-        if rooms is None:
-            listed = [
-                (number, str(number), seats)
-                for first, last, seats in DEFAULT_FLOORS
-                for number in range(first, last + 1)
-            ]
-            rooms = literal_rows(self.data.spark, listed, relational.CLASSROOM.schema)
-        return room_load(self.data, rooms)
+        if self._settings.rooms is None:
+            return Change(append={"classroom": self.data["classroom"].limit(0)})
+        return room_load(self.data, self._settings.rooms)
 
     def timetable(self) -> Change:
+        """A timetable that is already published stays; groups that came later are reported."""
         data, term, seed = self.data, self._settings.term, self._settings.seed
         wanted = literal_rows(data.spark, [term], "academic_year smallint, semester smallint")
         outcomes, versions = activate_first_versions(data, wanted, self._as_of)
         version = views.Version(outcomes.first().schedule_version_id, term)
         if version.id is None:
             raise ValueError(f"version 1 of {term} cannot be made active")
-        if not data["schedule_item"].where(version.matches).isEmpty():
-            raise ValueError(f"{term} already has a timetable; reset, or load another term")
 
         groups = materialize(self._staffed_groups())
         of_term = groups.join(data["study_group"].where(term.matches), "group_id", "left_semi")
+        change = Change(
+            replace={"schedule_version": versions, GROUP_TEACHER: groups},
+            marks={"schedule_version_id": version.id},
+        )
+        if not (published := data["schedule_item"].where(version.matches)).isEmpty():
+            left_out = placement.lessons_left_out(of_term, published)
+            return change | Change(report={"unplaced_lesson": left_out})
+
         plan = placement.place_lessons(of_term, data["classroom"], seed)
         lessons = placement.checked_lessons(data, plan, version.id)
         answers = acknowledgements(data, version, lessons, "APPROVED").where("inserted")
-        return Change(
-            replace={"schedule_version": versions, GROUP_TEACHER: groups},
+        return change | Change(
             append={"schedule_item": lessons, "schedule_ack": answers},
             report={"unplaced_lesson": placement.unplaced_lessons(plan)},
-            marks={"schedule_version_id": version.id},
         )
 
     def workslots(self) -> Change:
-        """Teachers work when they teach, and in a few spare slots drawn for each."""
-        data, term = self.data, self._settings.term
-        draw = draw_sql(self._settings.seed, "teacher_id", "slot")
-        week = f"transform(sequence(0, {SLOTS_PER_WEEK - 1}), slot -> struct({draw}, slot AS slot))"
-        spare = (
-            views.teachers(data)
-            .selectExpr("*", f"explode(slice(sort_array({week}).slot, 1, {SPARE_SLOTS})) AS slot")
-            .selectExpr(
-                "teacher_id",
-                f"{term.academic_year} AS academic_year",
-                f"{term.semester} AS semester",
-                *placement.DAY_AND_PAIR,
-            )
-        )
-        version = views.Version(data.store.marks["schedule_version_id"], term)
-        return Change(append={"teacher_workslot": new_workslots(data, version, spare)})
+        """Teachers work when they teach, and when they said that they can."""
+        version = views.Version(self.data.store.marks["schedule_version_id"], self._settings.term)
+        slots = new_workslots(self.data, version, self._settings.availability)
+        return Change(append={"teacher_workslot": slots})
 
     def payments(self) -> Change:
-        unbilled = anti_join(self._places(), self.data["payment"], ["student_id", "course_id"])
-        return Change(append={"payment": new_payments(self.data, unbilled, self._as_of)})
+        due = anti_join(self._places(), self.data["payment"], ["student_id", "course_id"])
+        unbilled = due.where("tuition_price IS NULL").selectExpr(
+            "student_id", "group_id", "'no_teacher' AS reason"
+        )
+        return Change(
+            append={"payment": new_payments(self.data, due, self._as_of)},
+            report={"unbilled_student": unbilled},
+        )
 
     def entrance_exams(self) -> Change:
         sat = self.data["entrance_exam"].selectExpr("student_user_id AS student_id")

@@ -19,13 +19,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Double bookings and second open or active rows have reports of their own:
     `timetable_clashes` and `single_active_violations`.
     """
-    rules = []
+    tables, rules = open_tables(spark, data_dir), []
     for table in nested.TABLES.values():
         if table is not nested.SCHEDULE_ITEM:
             elsewhere = _SINGLE_ACTIVE.get(table.name)
             keys = [key for key in table.unique_keys if not key.each and key.subject != elsewhere]
             rules.append((table, keys))
-    return repeated_keys(open_tables(spark, data_dir).nested, rules).drop("subject")
+    return repeated_keys(tables.nested, rules, tables).drop("subject")
 
 
 def single_active_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,9 @@ Reader = Callable[[str], DataFrame]
 _PARENT_NO = {name: number for number, name in enumerate(relational.TABLES)}
 
 
-def repeated_keys(read: Reader, rules: Iterable[tuple[Table, Sequence[Unique]]]) -> DataFrame:
+def repeated_keys(
+    read: Reader, rules: Iterable[tuple[Table, Sequence[Unique]]], flat: Tables
+) -> DataFrame:
     """Each key value that several rows hold under one of the rules.
 
     Exact copies of a row repeat its primary key, but count as one row under any other key.
@@ -31,9 +33,15 @@ def repeated_keys(read: Reader, rules: Iterable[tuple[Table, Sequence[Unique]]])
         rows, of_copies, of_rows = read(table.name), [], []
         for rule in uniques:
             applies = f"({rule.where or 'true'}) AND {_complete_sql(rule.columns)}"
-            cases = of_rows if table.at_least_once and rule != table.primary_key else of_copies
-            cases.append((applies, {"rule_no": len(numbered), **_parts(table, rule.columns)}))
+            case = (applies, {"rule_no": len(numbered), **_parts(table, rule.columns)})
             numbered.append((table, rule))
+            if rule.held_by:
+                holders = flat[rule.held_by].selectExpr(f"struct(*) AS {rule.held_by}")
+                claims.append(unpivot_where(holders, [], [case]))
+            elif table.at_least_once and rule != table.primary_key:
+                of_rows.append(case)
+            else:
+                of_copies.append(case)
         if of_copies:
             claims.append(unpivot_where(rows, [], of_copies))
         if of_rows:
@@ -64,15 +72,16 @@ def missing_parents(read: Reader, children: Iterable[Table], parents: Tables) ->
         if cases:
             values.append(unpivot_where(rows, [], cases))
 
-    needed = dict.fromkeys(rule.parent for _, rule in numbered)
-    known = union_all(_parent_keys(relational.TABLES[name], parents[name]) for name in needed)
+    needed = {rule.parent: rule for _, rule in numbered}
+    known = union_all(_parent_keys(rule, parents[name]) for name, rule in needed.items())
     return _described(_counted(values).join(known, known.columns, "left_anti"), numbered)
 
 
-def _parent_keys(table: Table, rows: DataFrame) -> DataFrame:
-    parts = {"parent_no": _PARENT_NO[table.name], **_id_pair(table.key)}
+def _parent_keys(rule: ForeignKey, rows: DataFrame) -> DataFrame:
+    table = relational.TABLES[rule.parent]
+    parts = {"parent_no": _PARENT_NO[table.name], **_id_pair(rule.target or table.key)}
     keys = rows.selectExpr(*(f"{value} AS {name}" for name, value in parts.items()))
-    return keys.distinct() if table.at_least_once else keys
+    return keys.distinct() if table.at_least_once or rule.target else keys
 
 
 def _complete_sql(columns: Sequence[str]) -> str:

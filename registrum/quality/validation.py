@@ -1,7 +1,9 @@
 """Check a whole data set against every declared rule."""
 
 import logging
-from collections.abc import Collection
+import re
+from collections.abc import Collection, Iterable
+from dataclasses import replace
 from datetime import datetime
 from typing import Literal, NamedTuple
 
@@ -16,8 +18,8 @@ from registrum.operators.frames import literal_rows, union_all, unpivot_where
 from registrum.operators.joins import lookup
 from registrum.quality.key_values import Reader, missing_parents, repeated_keys
 from registrum.session import concurrently
+from registrum.sources import layouts
 from registrum.sources.dataset import Dataset, Tables
-from registrum.sources.store import check_columns
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +55,18 @@ def validate(
     """Validate the 11 nested tables or the 23 relational ones, and publish the report.
 
     Files whose columns differ from the declared ones raise `SchemaMismatch` before any count.
+    The report goes to `out_dir`, and the tables stay as they are.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    found = concurrently(spark, data.stored_columns, nested.TABLES)
-    for table, columns in zip(nested.TABLES.values(), found):
-        check_columns(table.name, columns, {field.name: field.sql_type for field in table.fields})
-
-    model, read = (nested, data.nested) if layout == "nested" else (relational, data.__getitem__)
-    staged = data.store.stage(REPORT, count_violations(read, model.TABLES.values(), data, as_of))
+    if layout == "nested":
+        tables, read = nested.TABLES.values(), data.nested
+        stored = [layouts.PARTS.get(name, (name,))[0] for name in nested.TABLES]
+    else:
+        tables = [_as_declared(table, data.is_flat) for table in relational.TABLES.values()]
+        stored, read = relational.TABLES, data.__getitem__
+    list(concurrently(spark, data.check_schema, stored))
+
+    staged = data.store.stage(REPORT, count_violations(read, tables, data, as_of))
     broken = staged.rows.where("violations > 0").count()
     data.publish(replace={REPORT: staged}, marks={"validation_passed": not broken})
     if broken:
@@ -68,6 +74,32 @@ def validate(
     return Validation(staged.rows, passed=not broken)
 
 
+def _as_declared(table: Table, numbered: bool) -> Table:
+    """A relational table with just its declared rules, each named by its columns in order.
+
+    Every copy of a row counts. Generated ids are checked only where rows are `numbered`.
+    """
+
+    def named(rule, columns: Iterable[str]):
+        return replace(rule, subject="/".join(sorted(columns)))
+
+    absent = {*table.carried, None if numbered else table.serial}
+    serial = [] if table.serial in (None, *absent) else [Unique("", (table.serial,))]
+    references = [k for k in table.foreign_keys if not k.implied and absent.isdisjoint(k.columns)]
+    return replace(
+        table,
+        fields=tuple(field for field in table.fields if field.name not in absent),
+        uniques=tuple(named(rule, rule.columns) for rule in (*serial, *table.unique_keys)),
+        foreign_keys=tuple(named(rule, rule.columns) for rule in references),
+        cross_checks=tuple(
+            named(rule, {*re.findall(r"\w+", " ".join(rule.faults.values()))} & {*table.columns})
+            for rule in table.cross_checks
+        ),
+        at_least_once=False,
+        key_is_enforced=True,
+    )
+
+
 def count_violations(
     read: Reader, tables: Collection[Table], parents: Tables, as_of: datetime
 ) -> DataFrame:
@@ -87,7 +119,7 @@ def count_violations(
 
     uniques = [(table, [rule for rule in table.unique_keys if not rule.each]) for table in tables]
     for kind, found in {
-        "unique": repeated_keys(read, uniques),
+        "unique": repeated_keys(read, uniques, parents),
         "reference": missing_parents(read, tables, parents),
     }.items():
         counts.append(found.withColumn("rule_kind", F.lit(kind)).select(*_RULE, "row_count"))

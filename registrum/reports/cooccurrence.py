@@ -19,14 +19,17 @@ def course_cooccurrence_matrix(
     """Show as a 0/1 matrix which courses share a program with each of `courses`.
 
     Every course with a partner has a row, and column `c_N` is 1 if course N is one of them.
-    With `courses=None` every course in a program gets a column, as long as they are few enough
-    for a pivot; `course_pairs` gives the same facts for a catalogue of any size.
+    With `courses=None` every course in a program gets a column. That matrix grows with the square
+    of the catalogue; `course_pairs` gives the same facts in long form.
     """
     members = views.program_members(open_tables(spark, data_dir))
-    columns = _all_courses(members) if courses is None else list(dict.fromkeys(map(int, courses)))
-
-    # A program is reduced to its listed courses, so its size never multiplies the rows.
-    listed = F.when(F.col("course_id").isin(columns), F.col("course_id"))
+    listed = F.col("course_id")
+    if courses is None:
+        columns = sorted(row.course_id for row in members.select(listed).distinct().collect())
+    else:
+        # A program is reduced to its listed courses, so its size never multiplies the rows.
+        columns = list(dict.fromkeys(map(int, courses)))
+        listed = F.when(listed.isin(columns), listed)
     programs = (
         members.groupBy("program_id")
         .agg(F.expr("count(*) AS size"), F.collect_set(listed).alias("listed"))
@@ -40,11 +43,3 @@ def course_cooccurrence_matrix(
     )
     cells = [f"int(array_contains(partners, {course}L)) AS `c_{course}`" for course in columns]
     return partners.orderBy("row_course").selectExpr("row_course", *cells)
-
-
-def _all_courses(members: DataFrame) -> list[int]:
-    most = int(members.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    found = members.select("course_id").distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"more than {most} courses are in programs; list some or use course_pairs")
-    return sorted(row.course_id for row in found)

@@ -7,6 +7,7 @@ from registrum.functions.numbers import percentage
 from registrum.functions.text import labelled, or_nothing, sorted_list
 from registrum.model.calendar import Term
 from registrum.operators.frames import union_all
+from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import Tables, open_tables
 
@@ -62,18 +63,16 @@ def _active_term(tables: Tables, offset: int) -> Term | None:
 
 def _standings(tables: Tables, groups: DataFrame) -> DataFrame:
     """One row per course and cohort member. `passed` is null for those without an attempt."""
-    student = "student_user_id AS student_id"
-    facts = union_all(
-        [
-            views.open_enrollments(tables)
-            .join(groups, "group_id")
-            .selectExpr("course_id", "student_id", "true AS enrolled"),
-            tables["exam_grade"].selectExpr("course_id", student, "passed"),
-            tables["retake"].selectExpr("course_id", student, "true AS retaken"),
-        ]
-    )
-    flags = [F.bool_or(flag).alias(flag) for flag in ("enrolled", "passed", "retaken")]
-    return facts.groupBy("course_id", "student_id").agg(*flags).where("enrolled")
+    member, student = ["course_id", "student_id"], "student_user_id AS student_id"
+    # Written out, the cohort has a known size, and a small one filters the attempts in their scan.
+    cohort = materialize(views.open_enrollments(tables).join(groups, "group_id").select(*member))
+    if tables.is_nested("exam_grade"):
+        attempts = tables.nested("exam_grade").withColumn("retaken", F.expr("retake IS NOT NULL"))
+    else:
+        attempts = union_all([tables["exam_grade"], tables["retake"].withColumn("retaken", F.lit(True))])
+    attempts = attempts.selectExpr("course_id", student, "passed", "retaken")
+    facts = union_all([cohort, attempts.join(cohort, member, "left_semi")])
+    return facts.groupBy(*member).agg(*(F.bool_or(flag).alias(flag) for flag in ("passed", "retaken")))
 
 
 def _teacher_lists(tables: Tables) -> DataFrame:

@@ -53,7 +53,7 @@ def _last_courses(tables: Tables) -> DataFrame:
         .groupBy("group_id")
         .agg(F.expr(f"max({lesson}) AS lesson"))
     )
-    stays = lookup(tables["enrollment"], per_group, ["group_id"], "inner")
+    stays = lookup(tables["student_group_enrollment"], per_group, ["group_id"], "inner")
     return stays.groupBy("student_id").agg(F.expr("max(lesson).course_id AS course_id"))
 
 

@@ -27,7 +27,7 @@ def teacher_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     student_counts = count_members_reached(
         lessons.join(groups, "group_id", "left_semi").select("teacher_id", "group_id"),
-        views.open_enrollments(tables),
+        views.open_enrollments(tables).join(groups, "group_id", "left_semi"),
         owner="teacher_id",
         group="group_id",
         member="student_id",

@@ -26,7 +26,10 @@ _PREFERRED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session for these jobs. Without `master`, spark-submit decides where it runs."""
+    """Return a session for these jobs. Without `master`, spark-submit decides where it runs.
+
+    It gets two plan settings that suit the jobs, unless it has its own values for them.
+    """
     builder = SparkSession.builder.appName("registrum").config(
         map={
             "spark.ui.enabled": "false",
@@ -37,11 +40,7 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    return prepare(builder.getOrCreate())
-
-
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the two plan settings that the jobs count on, unless the session has its own."""
+    spark = builder.getOrCreate()
     for key, value in _PREFERRED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,15 +1,20 @@
 """CSV folders as tables of lines, and back.
 
 A plain folder holds `<kind>.csv`, `<kind>_<number>.csv` or `<kind>/<any name>.csv`; files of one
-kind count in the order of their names. A numbered folder is what `write_folder` makes.
+kind count in the order of their names. A numbered folder is what `write_folder` makes. In both, a
+quoted field may hold line breaks, each of which reads as one line feed.
 """
 
+import logging
+import re
 from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrum.files import Files
+from registrum.functions.csv_values import ends_in_quotes_sql
 from registrum.functions.literals import literal_sql
 from registrum.model.delivery import KINDS
 from registrum.operators.frames import union_all
@@ -20,37 +25,55 @@ from registrum.session import hot_key_rows, shuffle_partitions
 from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, LINE, Delivery
 from registrum.sources.dataset import open_tables
 
+log = logging.getLogger(__name__)
+
 NUMBERED_SCHEMA = "value string, file_kind string, file_name string, part bigint"
-_NUMBER_COLUMN = "_line_id"
+# The lines of a plain folder's n-th kind are numbered on from n times this.
+LINES_PER_KIND = 10**15
+
+# A numbered header starts with this and its file's real name.
+_NUMBER_COLUMN = "_line_id:"
+# After a line's number, this says that the line is a whole record although a quote stays open.
+_WHOLE = "!"
 _SAFE_NAME = r"\A[A-Za-z0-9][\w .-]{0,150}\z"
+_KIND_IN_NAME = rf"/({'|'.join(KINDS)})(?:_[0-9]+)?\.csv$"
+_KIND_IN_FOLDER = rf"/({'|'.join(KINDS)})/[^/]+$"
+_PHYSICAL_FILE = [*FILE, "part"]
 
 
-def open_delivery(
-    spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS, *, multi_line: bool = False
-) -> Delivery:
+def open_delivery(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS) -> Delivery:
     """Open the delivery in a folder: its `csv_line` table, or else its CSV files.
 
-    With `multi_line`, a quoted field in a plain file may hold line breaks. It is off by default,
-    since one stray quote then swallows the lines up to the next.
+    A CSV file whose name fits no kind is left out, with a warning.
     """
-    folder = str(folder)
+    folder, kinds = str(folder), list(kinds)
     tables, files = open_tables(spark, folder), Files(spark, folder)
     if tables.has_delivery:
-        lines = tables.nested("csv_line")
-    elif any(files.exists(f"{folder}/file_kind={kind}") for kind in KINDS):
-        lines = numbered_lines(spark.read.schema(NUMBERED_SCHEMA).text(folder, lineSep="\n"))
+        return Delivery(tables.nested("csv_line"), kinds)
+    if numbered := any(files.exists(f"{folder}/file_kind={kind}") for kind in KINDS):
+        text = spark.read.schema(NUMBERED_SCHEMA).text(folder, lineSep="\n")
     else:
         text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-        lines = number_lines(located_lines(text), spark)
-        if multi_line:
-            lines = materialize(_join_quoted_lines(lines))
-    return Delivery(lines, kinds)
+        for path in sorted(text.inputFiles()):
+            if not re.search(f"{_KIND_IN_NAME}|{_KIND_IN_FOLDER}", path):
+                log.warning("%s is ignored, since its name fits no kind of file", unquote(path))
+    located = located_lines(text, files.absolute(folder)).where(F.col("file_kind").isin(kinds))
+    return Delivery(whole_lines(located, spark, numbered), kinds)
+
 
+def as_csv_folder(spark: SparkSession, data_dir: str) -> str:
+    """A folder with the delivery of `data_dir` as CSV files: itself, unless it holds `csv_line`."""
+    if open_tables(spark, data_dir).has_delivery:
+        return write_folder(open_delivery(spark, data_dir))
+    return str(data_dir)
 
-def write_folder(delivery: Delivery, folder: str | None = None) -> str:
-    """Lay a delivery out as CSV files in a new folder, and return the folder."""
-    folder = folder or scratch_dir(delivery.lines.sparkSession, "csv")
-    write_parts(file_parts(delivery), folder, [*FILE, "part"])
+
+def write_folder(delivery: Delivery) -> str:
+    """Lay a delivery out as CSV files in a scratch folder that lasts as long as the application."""
+    spark = delivery.lines.sparkSession
+    folder = scratch_dir(spark, "csv")
+    write_parts(file_parts(delivery), folder, _PHYSICAL_FILE)
+    Files(spark, folder).remove_on_exit(folder)
     return folder
 
 
@@ -58,7 +81,7 @@ def file_parts(delivery: Delivery) -> DataFrame:
     """Cut the files that hold more than one task's share into parts, each with the header.
 
     Each line gains its id as a first column, so the order of the lines survives the split. A file
-    whose name is not safe in a path is named after its header's id instead.
+    whose name is not safe in a path lies under its header's id, and the header keeps the name.
     """
     spark = delivery.lines.sparkSession
     total = delivery.headers.agg(F.sum("line_count")).first()[0] or 0
@@ -69,13 +92,13 @@ def file_parts(delivery: Delivery) -> DataFrame:
         *file,
         f"explode(sequence(0L, {parts} - 1)) AS part",
         "header_id AS line_id",
-        f"'{_NUMBER_COLUMN},' || header_text AS value",
+        f"'{_NUMBER_COLUMN}' || url_encode(file_name) || ',' || header_text AS value",
     )
     body = delivery.body().selectExpr(
         *file,
         f"pmod(xxhash64(line_id), {parts}) AS part",
         "line_id",
-        "line_id || ',' || line_text AS value",
+        f"line_id || IF({ends_in_quotes_sql('line_text')}, '{_WHOLE},', ',') || line_text AS value",
     )
     return union_all([headers, body])
 
@@ -87,53 +110,95 @@ def write_parts(parts: DataFrame, folder: str, path: list[str]) -> None:
     ordered.select(*path, "value").write.partitionBy(*path).text(folder)
 
 
-def numbered_lines(text: DataFrame) -> DataFrame:
-    """The lines of a numbered folder, read as text in a batch or as a stream."""
-    number = "substring_index(value, ',', 1)"
-    return text.selectExpr(
-        f"IF({number} = '{_NUMBER_COLUMN}', {BEFORE_ALL_LINES}L, bigint({number})) AS line_id",
-        *FILE,
-        "substr(value, instr(value, ',') + 1) AS line_text",
-    )
-
+def located_lines(text: DataFrame, folder: str = "") -> DataFrame:
+    """Lines read as text, in a batch or as a stream, with their kind, file and block of the file.
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a plain folder, read as text, with their kind, file and block of the file."""
-    kinds = "|".join(KINDS)
-    in_name = F.regexp_extract("_metadata.file_name", rf"^({kinds})(_[0-9]+)?\.csv$", 1)
-    in_folder = F.regexp_extract("_metadata.file_path", rf"/({kinds})/[^/]+$", 1)
+    Files of a plain folder are named by their path below `folder`.
+    """
+    line = F.expr("_metadata.file_block_start AS block"), F.expr("value AS line_text")
+    if "file_kind" in text.columns:
+        return text.select(*_PHYSICAL_FILE, *line)
+    in_name, in_folder = (
+        F.regexp_extract("_metadata.file_path", pattern, 1)
+        for pattern in (_KIND_IN_NAME, _KIND_IN_FOLDER)
+    )
+    depth = urlsplit(folder).path.rstrip("/").count("/")
+    below = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(//[^/]*)?(/[^/]+){{{depth}}}/", "")
     return text.select(
         F.when(in_name != "", in_name).otherwise(in_folder).alias("file_kind"),
-        F.expr("_metadata.file_path AS file_name"),
-        F.expr("_metadata.file_block_start AS block"),
-        F.expr("value AS line_text"),
+        F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.lit(0).alias("part"),
+        *line,
     )
 
 
-def number_lines(located: DataFrame, spark: SparkSession) -> DataFrame:
-    """Number the located lines of each kind from 1 without sorting, so large files stay split."""
+def whole_lines(located: DataFrame, spark: SparkSession, numbered: bool) -> DataFrame:
+    """Give located lines their `line_id`, and join those that are one record."""
+    opens = ends_in_quotes_sql("line_text")
+    if not numbered:
+        lines = _in_order(located, spark)
+        return (lines if lines.where(opens).isEmpty() else _joined(lines, opens)).select(*LINE)
+
+    number = "substring_index(line_text, ',', 1)"
+    opens = f"{opens} AND NOT endswith({number}, '{_WHOLE}')"
+    if not located.where(opens).isEmpty():
+        located = _joined(_in_order(located, spark), opens)
+    is_header = f"startswith(line_text, '{_NUMBER_COLUMN}')"
+    return located.selectExpr(
+        f"IF({is_header}, {BEFORE_ALL_LINES}L, bigint(btrim({number}, '{_WHOLE}'))) AS line_id",
+        *FILE,
+        "substr(line_text, instr(line_text, ',') + 1) AS line_text",
+        f"IF({is_header}, url_decode(substring_index({number}, ':', -1)), NULL) AS given_name",
+    )
+
+
+def _in_order(located: DataFrame, spark: SparkSession) -> DataFrame:
+    """Number the located lines of each kind without sorting, so that large files stay split."""
     lines = materialize(located.withColumn("seen", F.monotonically_increasing_id()), spark)
     # One row per input split, which says how many lines of the kind come before it.
-    so_far = Window.partitionBy("file_kind").orderBy("file_name", "block")
+    so_far = Window.partitionBy("file_kind").orderBy("file_name", "part", "block")
+    kind_no = F.array_position(F.lit(list(KINDS)), F.col("file_kind")) - 1
     blocks = (
-        lines.groupBy(*FILE, "block")
+        lines.groupBy(*_PHYSICAL_FILE, "block")
         .agg(F.expr("max(seen) AS last_seen"), F.expr("count(*) AS size"))
-        .withColumn("last_id", F.sum("size").over(so_far))
+        .withColumn("last_id", kind_no * LINES_PER_KIND + F.sum("size").over(so_far))
+    )
+    numbered = lines.join(materialize(blocks), [*_PHYSICAL_FILE, "block"])
+    return numbered.selectExpr(
+        "last_id - (last_seen - seen) AS line_id", *_PHYSICAL_FILE, "line_text"
+    )
+
+
+def _joined(lines: DataFrame, opens: str) -> DataFrame:
+    """Join each line that ends inside quotes to the next, without reading a file in sequence.
+
+    Whether a line ends inside quotes is worked out for both ways in which it may start. So it
+    either settles that state, flips it or keeps it, and the state after any line follows from the
+    last that settled it and the flips since. A quote that its file never closes joins nothing.
+    """
+    hot = find_hot_rows(lines, _PHYSICAL_FILE)
+
+    def running(rows: DataFrame, **measures: Measure) -> DataFrame:
+        return windowed(rows, _PHYSICAL_FILE, ["line_id"], measures, hot=hot)
+
+    stays_open = ends_in_quotes_sql("""concat('"', line_text)""")
+    judged = lines.selectExpr("*", f"{opens} AS opens", f"{stays_open} AS stays_open")
+    flipped = running(judged, flips=Measure("sum", "int(opens AND NOT stays_open)"))
+    settling = "IF(opens = stays_open, struct(line_id, flips + int(opens) AS parity), NULL)"
+    settled = running(flipped, settled=Measure("max", settling))
+    closing = "IF((flips + coalesce(settled.parity, 0)) % 2 = 0, line_id, NULL)"
+    bounded = running(
+        settled,
+        after=Measure("max", closing, Frame.BEFORE),
+        last_closed=Measure("max", closing, Frame.WHOLE),
     )
-    numbered = lines.join(materialize(blocks), [*FILE, "block"])
-    return numbered.withColumn("line_id", F.expr("last_id - (last_seen - seen)")).select(*LINE)
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """A line continues the record before it if an odd number of quotes precedes it in its file."""
-    hot = find_hot_rows(lines, FILE)
-    quotes = Measure("sum", """regexp_count(line_text, '"')""", Frame.BEFORE)
-    start = Measure("max", "IF(quotes % 2 = 1, NULL, line_id)")
-    counted = windowed(lines, FILE, ["line_id"], {"quotes": quotes}, hot=hot)
-    pieces = F.sort_array(F.collect_list(F.struct("line_id", "line_text")))["line_text"]
-    return (
-        windowed(counted, FILE, ["line_id"], {"start": start}, hot=hot)
-        .groupBy("start", *FILE)
-        .agg(F.array_join(pieces, "\n"))
-        .toDF(*LINE)
+    pieces = "sort_array(collect_list(struct(line_id, line_text))).line_text"
+    return materialize(
+        bounded.withColumn("alone", F.expr("IF(line_id <= last_closed, NULL, line_id)"))
+        .groupBy(*_PHYSICAL_FILE, "after", "alone")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.expr(rf"replace(array_join({pieces}, '\n'), '\r\n', '\n') AS line_text"),
+        )
+        .drop("after", "alone")
     )

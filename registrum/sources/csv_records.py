@@ -37,8 +37,9 @@ class Delivery:
     """The lines of some kinds of file, and one row per file that describes its header.
 
     `headers` has the header's `header_id`, `header_text` and names (`header`), the file's
-    `line_count`, its kind's `declared` columns, those that are `omitted`, and the `positions`
-    of the delivery's columns.
+    `line_count` and a `fingerprint` of its lines, its kind's `declared` columns, those that are
+    `omitted`, and the `positions` of the delivery's columns. A line may have a `given_name`, which
+    then stands for the `file_name` of all lines of its file.
     """
 
     def __init__(self, lines: DataFrame, kinds: Iterable[str] = KINDS):
@@ -46,11 +47,13 @@ class Delivery:
         # A column has the same type in every kind that declares it.
         self._types = {field.name: field.type for kind in self.kinds for field in kind.fields}
         self.lines = lines.where(F.col("file_kind").isin([kind.name for kind in self.kinds]))
-        self.headers = materialize(self._read_headers())
+        self._files = materialize(self._read_headers())
+        self.headers = _under_given_name(self._files)
 
     def body(self) -> DataFrame:
         """Every line after its file's header, beside the description of that header."""
-        return self.lines.join(self.headers, FILE).where("line_id > header_id")
+        lines = self.lines.select(*LINE).join(self._files, FILE)
+        return _under_given_name(lines.where("line_id > header_id"))
 
     def records(self, name: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
         """The records of one kind or of all: line, `omitted`, columns, `outcome` and `reason`.
@@ -125,12 +128,16 @@ class Delivery:
         declared = per_kind_sql(self.kinds, lambda kind: _names_sql(kind.columns))
         last = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
         position = f"IF(array_contains(declared, name), {last}, NULL)"
+        given = "given_name" if "given_name" in self.lines.columns else "NULL"
+        line_hash = "CAST(xxhash64(line_id, file_name, line_text) AS decimal(20,0))"
         return (
             self.lines.groupBy(*FILE)
             .agg(
                 F.expr("min(line_id) AS header_id"),
                 F.expr("min_by(line_text, line_id) AS header_text"),
                 F.expr("count(*) AS line_count"),
+                F.expr(f"sum({line_hash}) AS fingerprint"),
+                F.expr(f"coalesce(max(string({given})), file_name) AS given_name"),
             )
             .selectExpr("*", f"{names} AS header", f"{declared} AS declared")
             .selectExpr(
@@ -146,6 +153,10 @@ def quarantined(records: DataFrame, accepted: str = SOUND) -> DataFrame:
     return records.where(f"NOT ({accepted})").select(*LINE, "outcome", "reason")
 
 
+def _under_given_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_name", F.col("given_name")).drop("given_name")
+
+
 def _text_sql(column_no: int | str) -> str:
     return values.null_if_blank_sql(f"get(fields, positions[{column_no}])")
 

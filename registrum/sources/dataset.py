@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from registrum.files import Files
 from registrum.model import nested, relational
+from registrum.model.declarations import Table
 from registrum.operators.frames import literal_rows
 from registrum.operators.mutations import as_rows_of
+from registrum.operators.ranking import number_rows
 from registrum.sources import layouts
-from registrum.sources.store import Store, Writes
+from registrum.sources.store import Store, Writes, check_columns
 
 log = logging.getLogger(__name__)
 
@@ -34,37 +36,73 @@ class Change(TypedDict, total=False):
 class Export:
     """A read-only folder of `<table>.parquet` files or folders in the nested layout."""
 
+    # Whether child rows are stored in their own right, with ids of their own.
+    is_flat = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table of the relational model. One that the layout has no place for is empty."""
-        if name in layouts.HOLDER or name in nested.TABLES:
-            return layouts.flatten(name, self.nested)
-        return _empty(self.spark, name)
+        """A table of the relational model."""
+        if name == "program" and not self._has(name):
+            listed = self["program_course"].select("program_id").distinct()
+            return as_rows_of(relational.PROGRAM, listed)
+        return layouts.flatten(name, self.nested)
 
     def nested(self, name: str) -> DataFrame:
-        """A nested table, read with its declared schema. Its files are listed once."""
-        if name not in self._opened:
-            reader = self.spark.read.schema(nested.FILES[name].schema)
-            self._opened[name] = reader.parquet(self._path(name))
-        return self._opened[name]
+        """A nested table. An optional one that the export lacks is empty."""
+        if name in nested.OPTIONAL and not self._has(name):
+            return _empty(self.spark, nested.FILES[name])
+        return self._read(nested.FILES[name])
+
+    def is_nested(self, name: str) -> bool:
+        """Whether a nested table is read as it is stored, rather than joined from its parts."""
+        return not self.is_flat
 
-    def stored_columns(self, name: str) -> dict[str, str]:
-        """The columns and types that a nested table's files really have."""
-        return dict(self.spark.read.parquet(self._path(name)).dtypes)
+    def check_schema(self, name: str) -> None:
+        """Raise `SchemaMismatch` if the files behind a relational table have other columns."""
+        holder = nested.FILES[layouts.HOLDER.get(name, name)]
+        if holder.name in nested.TABLES:
+            _check_files(self.spark, holder, self._path(holder.name))
 
     @property
     def has_delivery(self) -> bool:
         """Whether the lines of a CSV delivery lie beside the tables."""
-        return Files(self.spark, self.folder).exists(self._path(nested.CSV_LINE.name))
+        return self._has(nested.CSV_LINE.name)
+
+    def _read(self, table: Table) -> DataFrame:
+        """A table's files, read with its declared schema and listed once."""
+        if table.name not in self._opened:
+            reader = self.spark.read.schema(table.schema)
+            self._opened[table.name] = reader.parquet(self._path(table.name))
+        return self._opened[table.name]
+
+    def _has(self, name: str) -> bool:
+        return Files(self.spark, self.folder).exists(self._path(name))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
 
+class FlatExport(Export):
+    """A read-only folder with a `<table>.parquet` for each of the 23 relational tables."""
+
+    is_flat = True
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._read(relational.TABLES[name])
+
+    def nested(self, name: str) -> DataFrame:
+        if name in layouts.PARTS or name in relational.TABLES:
+            return layouts.nest(name, self.__getitem__)
+        return super().nested(name)
+
+    def check_schema(self, name: str) -> None:
+        _check_files(self.spark, relational.TABLES[name], self._path(name))
+
+
 class Dataset:
     """The tables that jobs published to a store, on top of the data that they started from.
 
@@ -94,19 +132,30 @@ class Dataset:
         """A table of the relational model. One that exists nowhere is empty."""
         if name in self.store:
             return as_rows_of(relational.TABLES[name], self.store.read(name))
-        return self._base[name] if self._base else _empty(self.spark, name)
+        return self._base[name] if self._base else _empty(self.spark, relational.TABLES[name])
 
     def nested(self, name: str) -> DataFrame:
-        """A table of the nested layout, rebuilt if any of its parts has changed."""
-        if self._inherits(name):
-            return self._base.nested(name)
-        return layouts.nest(name, self.__getitem__)
+        """A table of the nested layout: that of the base, with the changed parts laid over it."""
+        if self._base is None:
+            return layouts.nest(name, self.__getitem__)
+        rows, changed = self._base.nested(name), self._changed_parts(name)
+        return layouts.nest(name, self.__getitem__, rows, changed) if changed else rows
+
+    def is_nested(self, name: str) -> bool:
+        """Whether a nested table is read as it is stored, rather than joined from its parts."""
+        return not (self.is_flat or self._changed_parts(name)) and self._base.is_nested(name)
+
+    def check_schema(self, name: str) -> None:
+        """Raise `SchemaMismatch` if the files behind a relational table have other columns."""
+        for folder in self.store.folders(name):
+            _check_files(self.spark, relational.TABLES[name], folder)
+        if self._base and name not in self.store:
+            self._base.check_schema(name)
 
-    def stored_columns(self, name: str) -> dict[str, str]:
-        """The columns and types that a nested table really has."""
-        if self._inherits(name):
-            return self._base.stored_columns(name)
-        return dict(self.nested(name).dtypes)
+    @property
+    def is_flat(self) -> bool:
+        """Whether child rows are stored in their own right, with ids of their own."""
+        return self._base is None or self._base.is_flat
 
     @property
     def has_delivery(self) -> bool:
@@ -117,8 +166,9 @@ class Dataset:
         """The first id above all that a table holds, or held when its counter was stored."""
         if not self._base and name not in self.store:
             return 1
-        taken = self[name].select(*relational.TABLES[name].key)
-        if KEY_COUNTER in self.store:
+        table = relational.TABLES[name]
+        taken = self[name].select(table.serial or table.key[0])
+        if KEY_COUNTER in self.store and not table.serial:
             counted_as = layouts.HOLDER.get(name, name)
             counter = self.store.read(KEY_COUNTER).where(F.col("table_name") == counted_as)
             taken = taken.union(counter.select("max_id"))
@@ -138,11 +188,8 @@ class Dataset:
         `append` adds rows to relational tables; the first append to a table also copies its
         base rows. `report` tables list rows that need attention, and are logged if they have any.
         """
-        replace, report, additions = dict(replace or {}), report or {}, {}
-        for name, rows in (append or {}).items():
-            rows = as_rows_of(relational.TABLES[name], rows)
-            copy_base = self._base and name not in self.store
-            additions[name] = self[name].unionByName(rows) if copy_base else rows
+        replace, report = dict(replace or {}), report or {}
+        additions = {name: self._addition(name, rows) for name, rows in (append or {}).items()}
         marks = {**({_BASE: self._base_dir} if self._base else {}), **(marks or {})}
         written = self.store.publish(replace=replace | dict(report), append=additions, marks=marks)
         for name in report:
@@ -150,9 +197,19 @@ class Dataset:
                 log.warning("%s: %d rows, in %s", name, count, self.store.folders(name)[0])
         return {name: written[name] for name in (*replace, *report)}
 
-    def _inherits(self, name: str) -> bool:
-        parts = layouts.PARTS.get(name, (name,))
-        return self._base is not None and not any(part in self.store for part in parts)
+    def _addition(self, name: str, rows: DataFrame) -> DataFrame:
+        """Shape new rows like the stored ones. Child rows in their own right get the next ids."""
+        table = relational.TABLES[name]
+        rows = as_rows_of(table, rows)
+        if table.serial and self.is_flat:
+            order = sorted(rows.drop(table.serial).columns, key=lambda column: column != "grade_id")
+            rows = number_rows(rows, order, table.serial, self.next_id(name))
+        if name in self.store:
+            return rows.drop(*(c for c in table.carried if c not in self.store.columns(name)))
+        return self[name].unionByName(rows) if self._base else rows.drop(*table.carried)
+
+    def _changed_parts(self, name: str) -> list[str]:
+        return [part for part in layouts.PARTS.get(name, (name,)) if part in self.store]
 
 
 Tables = Export | Dataset
@@ -161,7 +218,10 @@ Tables = Export | Dataset
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     """Open a folder for reading: an export, or the output folder of a load or of other jobs."""
     store = Store(spark, data_dir)
-    return Dataset(store) if store.version else Export(spark, store.root)
+    if store.version:
+        return Dataset(store)
+    is_flat = Files(spark, store.root).exists(f"{store.root}/{relational.ACCOUNT.name}.parquet")
+    return (FlatExport if is_flat else Export)(spark, store.root)
 
 
 def register_views(tables: Tables) -> None:
@@ -170,5 +230,10 @@ def register_views(tables: Tables) -> None:
         tables[name].createOrReplaceTempView(name)
 
 
-def _empty(spark: SparkSession, name: str) -> DataFrame:
-    return literal_rows(spark, [], relational.TABLES[name].schema).limit(0)
+def _check_files(spark: SparkSession, table: Table, path: str) -> None:
+    found = spark.read.parquet(path, mergeSchema=True).drop(*table.carried)
+    check_columns(table.name, dict(found.dtypes), table.column_types)
+
+
+def _empty(spark: SparkSession, table: Table) -> DataFrame:
+    return literal_rows(spark, [], table.schema).limit(0)

@@ -1,17 +1,17 @@
 """Views between the nested layout and the relational model, in both directions."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.model import nested, relational
-from registrum.operators.frames import union_all
 from registrum.operators.mutations import as_rows_of
 
 Reader = Callable[[str], DataFrame]
 
-# The relational tables that each nested table holds.
+# The relational tables that each nested table holds. The first has a row for each of its rows.
 PARTS = {
     "user_account": (
         "account",
@@ -21,7 +21,9 @@ PARTS = {
         "teacher_workslot",
         "schedule_ack",
     ),
-    "course": ("course", "course_prereq", "program", "program_course"),
+    "course": ("course", "course_prereq", "program_course"),
+    "program": ("program",),
+    "enrollment": ("student_group_enrollment",),
     "study_group": ("study_group",),
     "exam_grade": ("exam_grade", "retake", "certificate"),
     "events": ("audit_log",),
@@ -32,10 +34,11 @@ HOLDER = {part: holder for holder, parts in PARTS.items() for part in parts}
 _RENAMED = {
     "user_account": {"account_role": "role", "staff_position": "position"},
     "course": {"course_name": "name", "course_hours": "hours"},
+    "program": {"program_name": "name"},
     "study_group": {"group_name": "name"},
     "events": {
         "event_id": "log_id",
-        "event_type": "action_name",
+        "event_type": "action",
         "props": "details",
         "ts": "created_at",
     },
@@ -69,7 +72,6 @@ _UNPACK: dict[str, Callable[[DataFrame], DataFrame]] = {
     "course_prereq": lambda rows: rows.selectExpr(
         "course_id", "explode(array_distinct(prereq_course_ids)) AS prereq_course_id"
     ).where("prereq_course_id IS NOT NULL"),
-    "program": lambda rows: _program_entries(rows).select("program_id").distinct(),
     "program_course": _program_entries,
     "retake": _retakes,
     "certificate": _certificates,
@@ -84,49 +86,81 @@ def flatten(name: str, read_nested: Reader) -> DataFrame:
     return as_rows_of(relational.TABLES[name], _UNPACK[name](rows) if name in _UNPACK else rows)
 
 
+def _with_profile(accounts: DataFrame, profiles: DataFrame, role: str) -> DataFrame:
+    """Accounts of the role take the profile's columns. All other values stay as they are."""
+    columns = [c for c in profiles.columns if c in accounts.columns and c != "user_id"]
+    packed = profiles.select("user_id", F.struct(*columns).alias("profile"))
+    values = {c: F.expr(f"IF(role = '{role}', profile.{c}, {c})") for c in columns}
+    return accounts.join(packed, "user_id", "left").withColumns(values).drop("profile")
+
+
 def _with_list(
-    parents: DataFrame, key: str, children: DataFrame, name: str, element: str, order: str = "0"
+    parents: DataFrame, children: DataFrame, link: str, name: str, element: str, order: str = "0"
 ) -> DataFrame:
+    key = parents.columns[0]
     entries = f"sort_array(collect_list(named_struct('place', {order}, 'element', {element})))"
-    lists = children.groupBy(key).agg(F.expr(f"{entries}.element AS {name}"))
-    return parents.join(lists, key, "left")
-
-
-def _pack_accounts(read: Reader) -> DataFrame:
-    roles = {"teacher": "TEACHER", "admin_staff": "ADMIN", "student": "STUDENT"}
-    profiles = union_all(read(name).withColumn("role", F.lit(role)) for name, role in roles.items())
-    rows = read("account").join(profiles, ["user_id", "role"], "left")
-    slots = read("teacher_workslot").withColumnRenamed("teacher_id", "user_id")
-    slot = "struct(academic_year, semester, day_of_week, pair_no)"
-    rows = _with_list(rows, "user_id", slots, "workslots", slot)
-    acks = read("schedule_ack").withColumnRenamed("teacher_id", "user_id")
-    ack = "struct(schedule_version_id, status)"
-    return _with_list(rows, "user_id", acks, "acks", ack, order="answer_no")
-
-
-def _pack_courses(read: Reader) -> DataFrame:
-    links, entries = read("course_prereq"), read("program_course")
-    rows = _with_list(read("course"), "course_id", links, "prereq_course_ids", "prereq_course_id")
-    return _with_list(rows, "course_id", entries, "programs", "struct(program_id, seq_no)")
-
-
-def _pack_grades(read: Reader) -> DataFrame:
-    rows = read("exam_grade")
-    for field in nested.EXAM_GRADE.fields:
-        if field.members:
-            struct = F.struct(*(member.name for member in field.members))
-            linked = read(field.name).where("grade_id IS NOT NULL").groupBy("grade_id")
-            rows = rows.join(linked.agg(F.max(struct).alias(field.name)), "grade_id", "left")
-    return rows
-
+    lists = children.groupBy(F.col(link).alias(key)).agg(F.expr(f"{entries}.element AS {name}"))
+    return parents.drop(name).join(lists, key, "left")
+
+
+def _with_struct(grades: DataFrame, children: DataFrame, name: str, order: str) -> DataFrame:
+    """A grade has room for one child of a kind, and shows the earliest."""
+    (field,) = (field for field in nested.EXAM_GRADE.fields if field.name == name)
+    entry = F.struct(order, F.struct(*(member.name for member in field.members)).alias("child"))
+    linked = children.where("grade_id IS NOT NULL").groupBy("grade_id")
+    return grades.drop(name).join(linked.agg(F.min(entry)["child"].alias(name)), "grade_id", "left")
+
+
+_PACK: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
+    "teacher": partial(_with_profile, role="TEACHER"),
+    "admin_staff": partial(_with_profile, role="ADMIN"),
+    "student": partial(_with_profile, role="STUDENT"),
+    "teacher_workslot": partial(
+        _with_list,
+        link="teacher_id",
+        name="workslots",
+        element="struct(academic_year, semester, day_of_week, pair_no)",
+    ),
+    "schedule_ack": partial(
+        _with_list,
+        link="teacher_id",
+        name="acks",
+        element="struct(schedule_version_id, status)",
+        order="answer_no",
+    ),
+    "course_prereq": partial(
+        _with_list, link="course_id", name="prereq_course_ids", element="prereq_course_id"
+    ),
+    "program_course": partial(
+        _with_list, link="course_id", name="programs", element="struct(program_id, seq_no)"
+    ),
+    "retake": partial(_with_struct, name="retake", order="taken_at"),
+    "certificate": partial(_with_struct, name="certificate", order="issued_at"),
+}
 
-_PACK = {"user_account": _pack_accounts, "course": _pack_courses, "exam_grade": _pack_grades}
 
+def nest(
+    name: str, read_flat: Reader, base: DataFrame | None = None, changed: Collection[str] = ()
+) -> DataFrame:
+    """A nested table, put together from the relational tables that it holds.
 
-def nest(name: str, read_flat: Reader) -> DataFrame:
-    """A nested table, put together from the relational tables that it holds."""
+    Given its `base` rows, only the `changed` parts are laid over them. Values for which the
+    relational tables have no place, such as the name of an account with an odd role, then survive.
+    """
     if name not in PARTS:
         return read_flat(name)
-    rows = _PACK[name](read_flat) if name in _PACK else read_flat(PARTS[name][0])
-    names = {flat: column for column, flat in _RENAMED.get(name, {}).items()}
-    return as_rows_of(nested.FILES[name], rows.withColumnsRenamed(names))
+    table, renamed, (main, *children) = nested.FILES[name], _RENAMED.get(name, {}), PARTS[name]
+    restored = {flat: column for column, flat in renamed.items()}
+    if base is None or not children:
+        own = as_rows_of(table, read_flat(main).withColumnsRenamed(restored))
+        rows, changed = own.withColumnsRenamed(renamed), children
+    else:
+        rows = base.withColumnsRenamed(renamed)
+    if main in changed:
+        key, *columns = relational.TABLES[main].columns
+        rest = rows.drop(*columns)
+        rows = read_flat(main).join(rest.distinct() if table.at_least_once else rest, key, "left")
+    for child in children:
+        if child in changed:
+            rows = _PACK[child](rows, read_flat(child))
+    return as_rows_of(table, rows.withColumnsRenamed(restored))

@@ -8,14 +8,14 @@ stops half way leaves the previous state readable, and an append never rewrites
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from registrum.files import Files
 from registrum.scratch import scratch_dir
-from registrum.session import concurrently, prepare
+from registrum.session import concurrently
 
 MANIFESTS = "_published"
 
@@ -41,7 +41,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        self.spark = prepare(spark)
+        self.spark = spark
         root = str(root or scratch_dir(spark, "output"))
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
@@ -64,11 +64,20 @@ class Store:
         folders = self._tables[name]["folders"] if name in self else []
         return [f"{self.root}/{folder}" for folder in folders]
 
-    def read(self, name: str) -> DataFrame:
+    def columns(self, name: str) -> dict[str, str]:
+        """The columns and types that a table was published with."""
+        return self._tables[name]["columns"]
+
+    def writes(self, name: str) -> int:
+        """How many times rows were written to a table since it was last replaced."""
+        return self._tables[name].get("writes", 1)
+
+    def read(self, name: str, newest: int = 0) -> DataFrame:
+        """A table, or only the rows in so many of its `newest` folders."""
         if name not in self:
             raise KeyError(f"{self.root} has no table {name}")
-        schema = ", ".join(f"`{c}` {kind}" for c, kind in self._tables[name]["columns"].items())
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        schema = ", ".join(f"`{c}` {kind}" for c, kind in self.columns(name).items())
+        return self.spark.read.schema(schema).parquet(*self.folders(name)[-newest:])
 
     def stage(self, name: str, rows: DataFrame | Staged) -> Staged:
         """Write rows for a table without publishing them."""
@@ -106,15 +115,24 @@ class Store:
         staged = self.stage_all({**replace, **append})
         for name, (folder, rows) in staged.items():
             if name in append and name in tables:
-                tables[name] = {**tables[name], "folders": [*tables[name]["folders"], folder]}
+                folders = [*tables[name]["folders"], folder]
+                tables[name] = {**tables[name], "folders": folders, "writes": self.writes(name) + 1}
             else:
                 tables[name] = {"columns": dict(rows.dtypes), "folders": [folder]}
 
-        marks = {**({} if reset else self.marks), **(marks or {})}
+        self._commit(tables, {**({} if reset else self.marks), **(marks or {})})
+        return {name: written.rows for name, written in staged.items()}
+
+    def compact(self, name: str, newest: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a table's `newest` folders by one that holds the `merge` of their rows."""
+        merged = self.stage(name, merge(self.read(name, newest)))
+        folders = [*self._tables[name]["folders"][:-newest], merged.folder]
+        self._commit({**self._tables, name: {**self._tables[name], "folders": folders}}, self.marks)
+
+    def _commit(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         manifest = json.dumps({"tables": tables, "marks": marks}, indent=1)
         self._files.create(self._manifest(self.version + 1), manifest.encode())
         self.version, self._tables, self.marks = self.version + 1, tables, marks
-        return {name: written.rows for name, written in staged.items()}
 
     def _manifest(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"

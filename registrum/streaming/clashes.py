@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from registrum.model.relational import SCHEDULE_ITEM
 from registrum.operators.frames import union_all
-from registrum.operators.joins import lookup, semi_join
+from registrum.operators.joins import lookup
 from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
@@ -14,11 +13,18 @@ from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
 from registrum.timetable.clashes import BOOKING, bookings
 
-ENTERED_LESSON = StreamTable("entered_lesson", SCHEDULE_ITEM.schema)
+
+def _with_latest_holder(claims: DataFrame) -> DataFrame:
+    holders = claims.groupBy(*BOOKING).agg(F.min("holder_item_id").alias("holder_item_id"))
+    return lookup(claims.drop("holder_item_id"), holders, BOOKING, "inner").select(*claims.columns)
+
+
+# Every lesson of a contested booking, its holder too, with the holder known when it was written.
 CLASH_FLAG = StreamTable(
     "clash_flag",
-    "schedule_item_id bigint, resource_kind string, resource_id bigint, holder_item_id bigint",
-    key=("schedule_item_id", "resource_kind"),
+    "schedule_version_id bigint, day_of_week smallint, pair_no smallint, resource_kind string,"
+    " resource_id bigint, schedule_item_id bigint, holder_item_id bigint",
+    combine=_with_latest_holder,
 )
 
 
@@ -28,37 +34,40 @@ def stream_timetable_clashes(
     """Flag double bookings as lessons are entered, against everything entered before."""
     replay = Replay(spark, out_dir, CLASH_FLAG.name, batches)
     replay.add_table("schedule_item", open_tables(spark, data_dir)["schedule_item"])
-    return CLASH_FLAG.read(replay.run(keep_clash_flags))
+    return read_clash_flags(replay.run(keep_clash_flags))
+
+
+def read_clash_flags(store: Store) -> DataFrame:
+    """Each lesson and resource that another lesson holds."""
+    flags = CLASH_FLAG.read(store).where("schedule_item_id != holder_item_id")
+    return flags.select("schedule_item_id", "resource_kind", "resource_id", "holder_item_id")
 
 
 def keep_clash_flags(lessons: DataFrame, store: Store) -> DataStreamWriter:
     """The lesson with the lowest id holds a booking, and all others that make it are flagged.
 
-    A lower id that arrives later takes the booking over, and the earlier flags are corrected.
+    A lower id that arrives later takes the booking over. Spark's state keeps three numbers per
+    booking, so a batch reads no stored lesson, and writes at most two rows for each of its own.
     """
+    entered = bookings(lessons)
+    tallies = entered.groupBy(*BOOKING).agg(
+        F.expr("count(*) AS claims"),
+        F.expr("min(schedule_item_id) AS holder_item_id"),
+        F.expr("bit_xor(schedule_item_id) AS all_ids"),
+    )
 
     def flag(batch: DataFrame) -> Changes:
         batch = materialize(batch, store.spark)
-        first, last = batch.agg(F.min("schedule_version_id"), F.max("schedule_version_id")).first()
-        if first is None:
-            return {}
-        new = bookings(batch).selectExpr("*", "schedule_item_id AS new_id")
-        entered = ENTERED_LESSON.read(store, f"schedule_version_id BETWEEN {first} AND {last}")
-        rivals = union_all([new, semi_join(bookings(entered), new, BOOKING)])
-        holders = (
-            rivals.groupBy(*BOOKING)
-            .agg(
-                F.expr("min(schedule_item_id) AS holder_item_id"),
-                F.expr("min(schedule_item_id) = min(new_id) AS taken_over"),
-                F.expr("count(*) AS claims"),
-            )
-            .where("claims > 1")
-        )
-        flags = (
-            lookup(rivals, holders, BOOKING, "inner")
-            .where("schedule_item_id != holder_item_id AND (new_id IS NOT NULL OR taken_over)")
-            .select("schedule_item_id", "resource_kind", "resource_id", "holder_item_id")
+        new = batch.where("schedule_item_id IS NOT NULL").select(*entered.columns)
+        claims = lookup(new, batch.where("claims > 1").select(*tallies.columns), BOOKING, "inner")
+        # A lesson that was alone until now has no row yet. Its id is what the new ids leave over.
+        alone_before = (
+            claims.groupBy(*tallies.columns)
+            .agg(F.expr("count(*) AS added"), F.expr("bit_xor(schedule_item_id) AS new_ids"))
+            .where("claims - added = 1")
+            .withColumn("schedule_item_id", F.expr("all_ids ^ new_ids"))
         )
-        return {ENTERED_LESSON: batch, CLASH_FLAG: flags}
+        flags = union_all([claims, alone_before])
+        return {CLASH_FLAG: flags.select(*BOOKING, "schedule_item_id", "holder_item_id")}
 
-    return publish_batches(lessons, store, CLASH_FLAG.name, flag)
+    return publish_batches(union_all([tallies, entered]), store, CLASH_FLAG.name, flag)

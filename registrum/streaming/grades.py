@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from registrum.derive.certificates import uncertified
+from registrum.derive.certificates import COURSE_PREFIX
+from registrum.functions.text import serial_number
+from registrum.operators.frames import union_all
 from registrum.operators.skew import NO_ROWS, find_hot_rows
 from registrum.scratch import materialize
-from registrum.sources import views
 from registrum.sources.dataset import Tables, open_tables
 from registrum.sources.store import Store
 from registrum.streaming.repeats import first_arrivals
@@ -28,6 +29,10 @@ PRINTABLE_CERTIFICATE = StreamTable(
 GRADE_SET_ASIDE = StreamTable(
     "grade_set_aside", "grade_id bigint, student_user_id bigint, course_id bigint, reason string"
 )
+# What a certificate depends on beside its grade, as it stood when the stream first started.
+CERTIFICATE_FACT = "certificate_fact"
+# Each kind of fact, with the column of a pass that it is looked up by.
+_LOOKUPS = {"issued": "certificate_number", "fio": "student_user_id", "course_name": "course_id"}
 
 
 def stream_course_progress(
@@ -77,18 +82,31 @@ def keep_certificates(
 ) -> DataStreamWriter:
     """Append a certificate for each pass whose number was not issued before the stream started.
 
-    A grade without a named student or a known course is set aside with the reason.
+    A grade without a named student or a known course is set aside with the reason. Joining the
+    stored tables would scan them for every batch. Instead their facts enter Spark's state once, with
+    the first batch, and each pass touches three keys of that state, which sends their facts along.
     """
-    issued = materialize(tables["certificate"].select("certificate_number"))
-    names = tables["student"].selectExpr("user_id AS student_user_id", "fio")
+    if CERTIFICATE_FACT not in store:
+        store.publish(replace={CERTIFICATE_FACT: _certificate_facts(tables)})
+    reader = store.spark.readStream.schema(store.read(CERTIFICATE_FACT).schema)
     passes = grades.where("passed").select("grade_id", "student_user_id", "course_id", "exam_date")
+    passes = passes.withColumn("certificate_number", serial_number(COURSE_PREFIX, "grade_id"))
+    keys = ", ".join(f"'{fact}', string({column})" for fact, column in _LOOKUPS.items())
+    questions = passes.selectExpr(f"stack({len(_LOOKUPS)}, {keys}) AS (fact, key)")
+    answers = (
+        union_all([reader.parquet(*store.folders(CERTIFICATE_FACT)), questions])
+        .groupBy("fact", "key")
+        .agg(F.max("value").alias("value"))
+    )
 
     def issue(batch: DataFrame) -> Changes:
-        due = (
-            uncertified(materialize(batch, store.spark), issued)
-            .join(names, "student_user_id", "left")
-            .join(views.course_names(tables), "course_id", "left")
-        )
+        batch = materialize(batch, store.spark)
+        due = batch.where("fact IS NULL").select(*passes.columns)
+        for fact, column in _LOOKUPS.items():
+            key = F.col("key").try_cast(due.schema[column].dataType).alias(column)
+            known = batch.where(f"fact = '{fact}'").select(key, F.col("value").alias(fact))
+            due = due.join(known, column, "left")
+        due = due.where("issued IS NULL")
         due, printable = materialize(due), "fio IS NOT NULL AND course_name IS NOT NULL"
         return {
             PRINTABLE_CERTIFICATE: due.where(printable).select(
@@ -108,4 +126,14 @@ def keep_certificates(
         }
 
     once = first_arrivals(passes, ["grade_id"], hot)
-    return publish_batches(once, store, PRINTABLE_CERTIFICATE.name, issue)
+    return publish_batches(union_all([answers, once]), store, PRINTABLE_CERTIFICATE.name, issue)
+
+
+def _certificate_facts(tables: Tables) -> DataFrame:
+    sources = {
+        "issued": tables["certificate"].selectExpr("certificate_number", "''"),
+        "fio": tables["student"].selectExpr("string(user_id)", "fio"),
+        "course_name": tables["course"].selectExpr("string(course_id)", "name"),
+    }
+    facts = (rows.toDF("key", "value").withColumn("fact", F.lit(f)) for f, rows in sources.items())
+    return union_all(facts).dropna()

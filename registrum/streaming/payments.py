@@ -1,12 +1,9 @@
 """Live views of the payment feed."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from registrum.functions.literals import literal_sql
 from registrum.functions.numbers import money_total
 from registrum.operators.frames import union_all
 from registrum.operators.skew import NO_ROWS, find_hot_rows
@@ -15,6 +12,7 @@ from registrum.scratch import materialize
 from registrum.sources import views
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
+from registrum.streaming.periods import stored_near_sql, touched_days
 from registrum.streaming.repeats import first_arrivals
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
@@ -28,13 +26,16 @@ DAILY_REVENUE = StreamTable(
     key=("paid_day", "status"),
 )
 PAID_TUITION = StreamTable(
-    "paid_tuition", "student_id bigint, course_id bigint, payment_id bigint, at timestamp_ntz"
+    "paid_tuition",
+    "student_id bigint, course_id bigint, payment_id bigint, at timestamp_ntz",
+    dated_by="at",
 )
 ENROLLMENT_PAYMENT = StreamTable(
     "enrollment_payment",
     "enrollment_id bigint, student_id bigint, course_id bigint, at timestamp_ntz,"
     " payment_id bigint, paid_at timestamp_ntz, unpaid boolean",
     key=("enrollment_id",),
+    dated_by="at",
 )
 _PURCHASE = ["student_id", "course_id"]
 _STAY = ["enrollment_id", *_PURCHASE, "at"]
@@ -71,7 +72,7 @@ def stream_unpaid_enrollments(
     """Match the enrollment and payment feeds to flag stays with nothing paid near their start."""
     tables = open_tables(spark, data_dir)
     replay = Replay(spark, out_dir, ENROLLMENT_PAYMENT.name, batches)
-    replay.add_table("enrollment", tables["enrollment"])
+    replay.add_table("enrollment", tables["student_group_enrollment"])
     replay.add_table("payment", tables["payment"])
     store = replay.run(keep_enrollment_payments, groups=views.group_courses(tables))
     return ENROLLMENT_PAYMENT.read(store).drop("at")
@@ -87,20 +88,19 @@ def keep_enrollment_payments(
     """Store each enrollment with the earliest PAID payment within `grace_days` of its start.
 
     A stream-to-stream outer join needs a watermark and cannot take back a match. Instead both
-    sides are stored, and a batch rematches the stays of the students and courses that it names.
+    sides are stored in time order, and a batch rematches the stays of the students and courses that
+    it names. It reads only the weeks around its own rows, however late some of them are.
     """
     stays = enrollments.join(groups, "group_id").withColumnRenamed("start_at", "at").select(*_STAY)
     paid = payments.where("status = 'PAID'").selectExpr(*_PURCHASE, "payment_id", "paid_at AS at")
 
     def rematch(batch: DataFrame) -> Changes:
         batch = materialize(batch.distinct(), store.spark)
-        first, last = batch.selectExpr("min(at)", "max(at)").first()
-        if first is None:
+        if not (touched := touched_days(batch, "at")):
             return {}
 
         def stored_within(table: StreamTable, days: int) -> DataFrame:
-            low, high = literal_sql(first - timedelta(days)), literal_sql(last + timedelta(days))
-            return table.read(store, f"at BETWEEN {low} AND {high}", batch.select(*_PURCHASE))
+            return table.read(store, stored_near_sql(touched, days), batch.select(*_PURCHASE))
 
         new_paid = batch.where("payment_id IS NOT NULL").select(*paid.columns)
         earlier_stays = stored_within(ENROLLMENT_PAYMENT, grace_days).selectExpr(

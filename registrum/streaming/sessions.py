@@ -12,6 +12,7 @@ from registrum.operators.skew import NO_ROWS, find_hot_rows
 from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
+from registrum.streaming.periods import STORED_DAY
 from registrum.streaming.repeats import first_arrivals
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
@@ -23,6 +24,7 @@ AUDIT_SESSION = StreamTable(
     "audit_session",
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, entry_count bigint",
     key=("user_id", "session_start"),
+    dated_by="session_end",
 )
 _ENTRY = ["log_id", "user_id", "created_at"]
 
@@ -59,7 +61,7 @@ def keep_sessions(
             return {}
         gap = timedelta(minutes=gap_minutes)
         low, high = literal_sql(first - gap), literal_sql(last + gap)
-        near = f"session_end >= {low} AND session_start <= {high}"
+        near = f"{STORED_DAY} >= date({low}) AND session_end >= {low} AND session_start <= {high}"
         stored = read_sessions(store, near, spans.select("user_id"))
         return {AUDIT_SESSION: _changed_sessions(stored, spans, gap_minutes)}
 

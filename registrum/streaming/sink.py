@@ -12,20 +12,26 @@ from registrum.operators.joins import semi_join
 from registrum.operators.ranking import first_per_key
 from registrum.scratch import short_lived
 from registrum.sources.store import Store
+from registrum.streaming.periods import STORED_DAY
 
-# A keyed table is rewritten without its outdated rows once it has this many folders.
-COMPACT_AFTER = 64
+# This many folders of the same age are merged into one. So a table's number of folders, and the
+# number of times that a row is rewritten, grow with the logarithm of its batches.
+COMPACT_AFTER = 16
 
 
 class StreamTable(NamedTuple):
     """A table that batches only add rows to, so that a batch costs what it changes.
 
-    With a `key`, a row replaces the rows that earlier batches added under the same key.
+    With a `key`, a row replaces those that earlier batches added under the same key. With `combine`,
+    that function adds up the rows of several batches instead. With `dated_by`, rows are stored in the
+    order of that time's day, so that a condition on `STORED_DAY` skips most of them.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
+    dated_by: str | None = None
 
     def read(self, store: Store, where: str = "true", among: DataFrame | None = None) -> DataFrame:
         """The current rows, optionally only those that match a row of `among` on its columns.
@@ -39,9 +45,35 @@ class StreamTable(NamedTuple):
         rows = stored.where(where)
         if among is not None:
             rows = semi_join(rows, among, among.columns).select(*stored.columns)
+        return self._current(rows)
+
+    def as_written(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows as a batch stores them."""
+        rows = rows.selectExpr("*", f"{batch_id}L AS batch_id")
+        if self.dated_by:
+            rows = rows.withColumn(STORED_DAY, F.to_date(self.dated_by))
+            rows = rows.sortWithinPartitions(STORED_DAY)
+        return rows
+
+    def compact(self, store: Store, batch_id: int) -> None:
+        """Merge the newest folders as a counter carries: whenever `COMPACT_AFTER` are of one age."""
+        writes, newest = store.writes(self.name), 1
+        while writes % COMPACT_AFTER == 0:
+            writes, newest = writes // COMPACT_AFTER, newest + COMPACT_AFTER - 1
+
+        def merge(stored: DataFrame) -> DataFrame:
+            rows = self._current(stored)
+            spread = rows.repartitionByRange(self.dated_by) if self.dated_by else rows
+            return self.as_written(spread, batch_id)
+
+        if newest > 1:
+            store.compact(self.name, newest, merge)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
         if self.key:
             rows = first_per_key(rows, self.key, [F.desc("batch_id")])
-        return rows.drop("batch_id")
+        rows = rows.drop("batch_id", STORED_DAY)
+        return self.combine(rows) if self.combine else rows
 
 
 Changes = Mapping[StreamTable, DataFrame]
@@ -61,14 +93,12 @@ def publish_batches(
             # The batch still has to be computed, so that Spark's own state catches up.
             batch.write.format("noop").mode("append").save()
             return
-        number = F.expr(f"{batch_id}L AS batch_id")
         with short_lived(store.spark):
             changes = changes_of(batch)
-            added = {table.name: rows.select("*", number) for table, rows in changes.items()}
+            added = {table.name: table.as_written(rows, batch_id) for table, rows in changes.items()}
             store.publish(append=added, marks={mark: batch_id})
         for table in changes:
-            if table.key and len(store.folders(table.name)) >= COMPACT_AFTER:
-                store.publish(replace={table.name: table.read(store).select("*", number)})
+            table.compact(store, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoints/{job}")

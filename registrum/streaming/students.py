@@ -11,19 +11,27 @@ from registrum.sources.store import Store
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
 
+_RECORD = ["file_order", "line_id", "fio", "group_id", "phone", "email"]
+
+
+def _last_records(records: DataFrame) -> DataFrame:
+    """One row per student. Applied to rows that it made, it gives what all their records would."""
+    last, count = F.max(F.struct(*_RECORD)).alias("last"), F.sum("record_count").alias("record_count")
+    return records.groupBy("user_id").agg(last, count).select("user_id", "last.*", "record_count")
+
+
 # `file_order` is the name of a plain file, and empty where lines carry their own ids.
 DELIVERED_STUDENT = StreamTable(
     "delivered_student",
     "user_id bigint, file_order string, line_id bigint, fio string, group_id bigint,"
     " phone string, email string, record_count bigint",
-    key=("user_id",),
+    combine=_last_records,
 )
 STUDENT_QUARANTINE = StreamTable(
     "student_quarantine",
     "line_id bigint, file_kind string, file_name string, line_text string, outcome string,"
     " reason string",
 )
-_RECORD = ["file_order", "line_id", "fio", "group_id", "phone", "email"]
 
 
 def stream_csv_students(
@@ -39,26 +47,17 @@ def keep_students(text: DataFrame, store: Store) -> DataStreamWriter:
     """Keep each student's last sound record, whichever file came first; quarantine the unsound.
 
     `text` is `readStream.text` over a plain or a numbered CSV folder, in which files must appear
-    whole. Plain files count in the order of their names.
+    whole. Plain files count in the order of their names. A batch reads no stored student: its
+    rows are combined with the earlier ones whenever the table is read or compacted.
     """
     numbered = "file_kind" in text.columns
-    lines = csv_files.numbered_lines(text) if numbered else csv_files.located_lines(text)
     file_order = F.lit("") if numbered else F.col("file_name")
 
     def merge(batch: DataFrame) -> Changes:
-        fix = materialize if numbered else csv_files.number_lines
-        records = Delivery(fix(batch, store.spark), ["student"]).records()
+        located = materialize(batch, store.spark) if numbered else batch
+        records = Delivery(csv_files.whole_lines(located, store.spark, numbered), ["student"]).records()
         records = materialize(records.withColumn("file_order", file_order))
         sound = records.where(SOUND).selectExpr("user_id", *_RECORD, "1L AS record_count")
-        merged = (
-            sound.unionByName(DELIVERED_STUDENT.read(store, among=sound.select("user_id")))
-            .groupBy("user_id")
-            .agg(
-                F.max(F.struct(*_RECORD)).alias("last"),
-                F.expr("sum(record_count) AS record_count"),
-            )
-            .select("user_id", "last.*", "record_count")
-        )
-        return {DELIVERED_STUDENT: merged, STUDENT_QUARANTINE: quarantined(records)}
+        return {DELIVERED_STUDENT: _last_records(sound), STUDENT_QUARANTINE: quarantined(records)}
 
-    return publish_batches(lines, store, DELIVERED_STUDENT.name, merge)
+    return publish_batches(csv_files.located_lines(text), store, DELIVERED_STUDENT.name, merge)

@@ -30,7 +30,7 @@ def group_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     A stay includes its start and excludes its end. Overlapping stays of one student count once.
     """
     tables = open_tables(spark, data_dir)
-    stays = tables["enrollment"].where("end_at IS NULL OR end_at > start_at")
+    stays = tables["student_group_enrollment"].where("end_at IS NULL OR end_at > start_at")
     arrival = ("true", {"at": "start_at", "change": 1})
     departure = ("end_at IS NOT NULL", {"at": "end_at", "change": -1})
     moves = unpivot_where(stays, ["group_id", "student_id"], [arrival, departure])
@@ -83,7 +83,7 @@ def daily_enrollment_headcount(
 
     directions = views.group_courses(tables).join(tables["course"], "course_id")
     stays = (
-        tables["enrollment"]
+        tables["student_group_enrollment"]
         .join(directions, "group_id", "left")
         .select(
             or_nothing("direction").alias("direction"),
@@ -134,7 +134,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A student's set of terms is bounded by the calendar, not by their number of enrollments.
     active = (
-        tables["enrollment"]
+        tables["student_group_enrollment"]
         .join(terms, "group_id")
         .groupBy("student_id")
         .agg(F.expr("collect_set(term) AS terms"))

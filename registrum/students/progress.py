@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.model.relational import VALID_SCORE
-from registrum.operators.joins import lookup
+from registrum.operators.joins import lookup, tiled_join
 from registrum.operators.ranking import first_per_key, top_per_key
 from registrum.operators.skew import per_key
 from registrum.operators.windows import POSITION, Frame, Measure, windowed
@@ -61,7 +61,7 @@ def admission_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["entrance_exam"], _SITTING, ["taken_at", "entrance_exam_id"]
     ).selectExpr(*_SITTING, "taken_at", "passed", "passed AND admitted AS admitted")
     stays = (
-        tables["enrollment"]
+        tables["student_group_enrollment"]
         .join(views.group_courses(tables), "group_id")
         .withColumnRenamed("student_id", "student_user_id")
     )
@@ -95,8 +95,8 @@ def missing_prerequisites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the enrollments that began before the student had passed a direct prerequisite."""
     tables = open_tables(spark, data_dir)
     passes = views.first_passes(tables).withColumnRenamed("course_id", "prereq_course_id")
-    needs = views.group_courses(tables).join(views.prerequisite_links(tables), "course_id")
-    required = tables["enrollment"].join(needs, "group_id")
+    stays = tables["student_group_enrollment"].join(views.group_courses(tables), "group_id")
+    required = tiled_join(stays, views.prerequisite_links(tables), ["course_id"])
     return (
         lookup(required, passes, ["student_id", "prereq_course_id"])
         .where("passed_at IS NULL OR passed_at > start_at")

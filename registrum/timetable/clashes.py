@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.functions.text import sorted_list
+from registrum.operators.joins import lookup
 from registrum.sources.dataset import open_tables
 
 RESOURCES = {"group": "group_id", "teacher": "teacher_id", "room": "classroom_id"}
@@ -18,15 +19,11 @@ def timetable_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clashes(lessons: DataFrame) -> DataFrame:
     """Each booking that several of the lessons make, with their number and their ids."""
-    return (
-        bookings(lessons)
-        .groupBy(*BOOKING)
-        .agg(
-            F.expr("count(*) AS lesson_count"),
-            sorted_list("schedule_item_id", ",").alias("lesson_ids"),
-        )
-        .where("lesson_count > 1")
-    )
+    booked = bookings(lessons)
+    counts = booked.groupBy(*BOOKING).agg(F.expr("count(*) AS lesson_count"))
+    contested = lookup(booked, counts.where("lesson_count > 1"), BOOKING, "inner")
+    ids = sorted_list("schedule_item_id", ",").alias("lesson_ids")
+    return contested.groupBy(*BOOKING, "lesson_count").agg(ids)
 
 
 def bookings(lessons: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ from registrum.operators.mutations import as_rows_of
 from registrum.operators.ranking import first_per_key, number_rows, top_per_key
 from registrum.operators.skew import ALL_ROWS, NO_ROWS
 from registrum.operators.windows import POSITION, Frame, Measure, windowed
-from registrum.scratch import materialize
+from registrum.scratch import materialize, supersede
 from registrum.session import hot_key_rows
 from registrum.sources import views
 from registrum.sources.dataset import Dataset, Tables
-from registrum.timetable.clashes import clashes
+from registrum.timetable.clashes import BOOKING, bookings
 from registrum.timetable.rooms import RoomLadder
 
 LESSONS_PER_WEEK = 2
@@ -79,9 +79,12 @@ def _unused_version_id(data: Dataset) -> int:
     """The next id that no orphaned lesson or answer names, so the new version adopts none."""
     version_id = data.next_id("schedule_version")
     mentions = union_all([data["schedule_item"], data["schedule_ack"]])
-    while not mentions.where(f"schedule_version_id = {version_id}").isEmpty():
-        version_id += 1
-    return version_id
+    candidates = mentions.where(f"schedule_version_id >= {version_id}").selectExpr(
+        f"""stack(3, schedule_version_id, true, try_add(schedule_version_id, 1), false,
+                  {version_id}L, false) AS (id, taken)"""
+    )
+    free = candidates.groupBy("id").agg(F.bool_or("taken").alias("taken")).where("NOT taken")
+    return free.selectExpr(f"coalesce(min(id), {version_id}L)").first()[0]
 
 
 def staff_groups(tables: Tables, groups: DataFrame, seed: int = SEED) -> DataFrame:
@@ -111,13 +114,13 @@ def place_lessons(groups: DataFrame, classrooms: DataFrame, seed: int = SEED) ->
     # Any slot may draw most of the proposals, so slots are hot as soon as the lessons are many.
     hot = ALL_ROWS if lessons.count() > hot_key_rows(groups.sparkSession) else NO_ROWS
     used = [0] * SLOTS_PER_WEEK
-    waiting = lessons.where("teacher_id IS NOT NULL").selectExpr("*", "0L AS busy")
-    waiting, seated = _with_open_slots(waiting, used), []
+    left = lessons.where("teacher_id IS NOT NULL").selectExpr("*", "0L AS busy")
+    waiting, seated = _with_open_slots(left, used), []
     while True:
         seated.append(materialize(_seat(_propose(waiting, seed), used, hot)))
         for slot, last_rank in seated[-1].groupBy("slot").agg(F.max("room_rank")).collect():
             used[slot] = last_rank
-        waiting = _with_open_slots(_unseated(lessons, union_all(seated)), used)
+        waiting = supersede(waiting, _with_open_slots(_unseated(waiting, seated[-1]), used))
         if waiting.isEmpty():
             break
 
@@ -136,7 +139,7 @@ def checked_lessons(data: Dataset, plan: DataFrame, version_id: int) -> DataFram
     placed = plan.where("classroom_id IS NOT NULL")
     numbered = number_rows(placed, _LESSON, "schedule_item_id", data.next_id("schedule_item"))
     items = as_rows_of(SCHEDULE_ITEM, numbered.withColumn("schedule_version_id", F.lit(version_id)))
-    if clash := clashes(items).drop("lesson_ids").first():
+    if clash := bookings(items).groupBy(*BOOKING).count().where("count > 1").first():
         raise TimetableClash(f"{clash.resource_kind} {clash.resource_id} is booked twice")
     return items
 
@@ -148,15 +151,24 @@ def unplaced_lessons(plan: DataFrame) -> DataFrame:
     return unplaced.selectExpr(*_LESSON, "course_id", "teacher_id", reason)
 
 
+def lessons_left_out(groups: DataFrame, published: DataFrame) -> DataFrame:
+    """The lessons that staffed groups lack in a published timetable, like `unplaced_lessons`."""
+    placed = lookup(groups, published.groupBy("group_id").count(), ["group_id"])
+    wanted = placed.selectExpr("*", f"explode(sequence(1, {LESSONS_PER_WEEK})) AS lesson_no")
+    reason = "IF(teacher_id IS NULL, 'no_teacher', 'not_in_published_timetable') AS reason"
+    missing = wanted.where("lesson_no > coalesce(count, 0)")
+    return missing.selectExpr(*_LESSON, "course_id", "teacher_id", reason)
+
+
 def _used_sql(used: list[int], slot: str) -> str:
     return f"array({', '.join(f'{count}L' for count in used)})[{slot}]"
 
 
-def _unseated(lessons: DataFrame, seated: DataFrame) -> DataFrame:
-    """The staffed lessons that have no place yet, with the slots their teacher is `busy` in."""
-    weeks = seated.groupBy("teacher_id").agg(F.expr("bit_or(shiftleft(1L, slot)) AS busy"))
-    left = lessons.where("teacher_id IS NOT NULL").join(seated, _LESSON, "left_anti")
-    return lookup(left, weeks, ["teacher_id"]).fillna(0, ["busy"])
+def _unseated(waiting: DataFrame, seated: DataFrame) -> DataFrame:
+    """The lessons that a pass left waiting, with the slots that their teacher is now `busy` in."""
+    weeks = seated.groupBy("teacher_id").agg(F.expr("bit_or(shiftleft(1L, slot)) AS taken"))
+    left = lookup(waiting.join(seated, _LESSON, "left_anti"), weeks, ["teacher_id"])
+    return left.withColumn("busy", F.expr("busy | coalesce(taken, 0)")).drop("taken")
 
 
 def _with_open_slots(waiting: DataFrame, used: list[int]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from registrum.model.calendar import DAYS_PER_WEEK, ON_GRID, PAIRS_PER_DAY, Term
 from registrum.operators.frames import union_all
 from registrum.operators.joins import tiled_join
+from registrum.operators.skew import ALL_ROWS, NO_ROWS, find_hot_rows
 from registrum.operators.windows import Frame, Measure, windowed
 from registrum.scratch import materialize
 from registrum.sources import views
@@ -80,12 +81,16 @@ def student_timetables(spark: SparkSession, data_dir: str, out_dir: str | None =
             "room_number",
         )
     )
-    attended = tiled_join(views.open_enrollments(data).distinct(), lessons, ["group_id"])
+    places = views.open_enrollments(data)
+    attended = tiled_join(places.distinct(), lessons, ["group_id"])
+    # A student has very many lessons only through very many groups, or a group with very many.
+    crowded = find_hot_rows(lessons, ["group_id"]) != NO_ROWS
     counted = windowed(
         attended,
         ["student_id", "day_of_week", "pair_no"],
         ["schedule_item_id"],
         {"at_once": Measure("sum", "1", Frame.WHOLE)},
+        hot=ALL_ROWS if crowded else find_hot_rows(places, ["student_id"]),
     )
     timetables = counted.selectExpr("student_id", *lessons.columns, "at_once > 1 AS clashes")
     return data.publish(replace={"student_timetable": timetables})["student_timetable"]

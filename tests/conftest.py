@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
+            # Stages are forgotten in no useful order, and some tests measure theirs.
+            "spark.ui.retainedStages": "100000",
+            "spark.sql.ui.retainedExecutions": "20",
             # Far from UTC and with daylight saving, to expose any use of a zoned timestamp.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -1,7 +1,9 @@
 """Building small data sets, and comparing results."""
 
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -115,6 +117,29 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured(spark, group: str | None = None):
+    """Yield a counter that ends up with the rows that a block's jobs read, shuffled and wrote.
+
+    With `group`, it also covers the jobs of that job group, such as a stream's.
+    """
+    context, own, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setJobGroup(own, "measured")
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = [job for name in {own, group or own} for job in tracker.getJobIdsForGroup(name)]
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        totals["read"] += stage.inputRecords()
+        totals["shuffled"] += stage.shuffleWriteRecords()
+        totals["written"] += stage.outputRecords()
+        totals["writes"] += stage.outputRecords() > 0
+
+
 def side_by_side(request, test, run):
     """Start `run` for every selected case of a parametrized test; yield a way to await one.
 

@@ -23,7 +23,8 @@ REPEATABLE = {
     "activate_schedule_versions": ["schedule_version"],
     "append_payments": ["payment"],
     "assign_entrance_exams": ["entrance_exam"],
-    "close_finished_enrollments": ["enrollment"],
+    "close_finished_enrollments": ["student_group_enrollment"],
+    "copy_child_tables": ["teacher_workslot", "retake", "certificate"],
     "delete_audit_entries": ["audit_log"],
     "delete_invalid_grades": ["exam_grade", "certificate", "blocked_exam_grade_delete"],
     "delete_schedule_versions": [
@@ -33,20 +34,20 @@ REPEATABLE = {
         "entrance_exam",
     ],
     "delete_unused_courses": ["course", "course_prereq", "blocked_course_delete"],
-    "delete_unused_programs": ["program", "program_course"],
+    "delete_unused_programs": ["program", "program_course", "program_teacher"],
     "derive_acknowledgements": ["schedule_ack"],
-    "derive_enrollments": ["student", "enrollment"],
+    "derive_enrollments": ["student", "student_group_enrollment"],
     "derive_workslots": ["teacher_workslot"],
     "import_program_teachers": ["program_teacher"],
     "insert_new_accounts": ["account"],
     "issue_certificates": ["certificate"],
     "issue_program_certificates": ["certificate"],
     "load_classrooms": ["classroom", "refused_classroom"],
-    "merge_enrollment_history": ["enrollment", "assignment_quarantine"],
+    "merge_enrollment_history": ["student_group_enrollment", "assignment_quarantine"],
     "quarantine_payments": ["accepted_payment", "payment_quarantine"],
     "register_students": ["account", "student"],
     "student_timetables": ["student_timetable"],
-    "update_student_details": ["student", "unmatched_student_change"],
+    "update_student_details": ["student", "user_account", "unmatched_student_change"],
     "upsert_tuition_prices": ["teacher_course", "price_quarantine"],
 }
 # The jobs that add one row to these tables for each row of their result.
@@ -193,3 +194,52 @@ def test_validation_gives_a_verdict_and_checks_the_schema(spark, export, out_dir
     pq.write_table(pa.table({"classroom_id": [1], "capacity": [1]}), f"{data}/classroom.parquet")
     with pytest.raises(SchemaMismatch, match="room_number is missing.*capacity is bigint"):
         validate(spark, data)
+
+
+def test_updating_details_again_alters_no_account(spark, sample_dir, out_dir):
+    first, second = (changes.update_student_details(spark, sample_dir, out_dir) for _ in range(2))
+    assert rows(second.drop("changed")) == rows(first.drop("changed"))
+    assert first.where("changed").count() and not second.where("changed").count()
+
+
+def test_a_changed_part_leaves_the_rest_of_its_parents_as_they_were(spark, untidy_dir, out_dir):
+    derive.derive_acknowledgements(spark, untidy_dir, out_dir)
+    derive.issue_certificates(spark, untidy_dir, out_dir)
+    before, after = open_tables(spark, untidy_dir), open_tables(spark, out_dir)
+
+    def assert_kept(name: str, changed: str, where: str = "true") -> None:
+        kept, stored = (tables.nested(name).drop(changed) for tables in (after, before))
+        assert kept.count() == stored.count() and stored.where(where).exceptAll(kept).isEmpty()
+
+    assert_kept("user_account", changed="acks")
+    assert_kept("exam_grade", changed="certificate")
+    assert_kept("exam_grade", changed="", where="certificate.issued_at < '2026-07-01'")
+    repeats = [rows(quality.duplicate_keys(spark, folder)) for folder in (untidy_dir, out_dir)]
+    assert repeats[0] == repeats[1]
+
+
+@pytest.mark.parametrize(
+    "columns", ["* EXCEPT (price)", "*, 1 AS surplus", "* EXCEPT (price), double(price) AS price"]
+)
+def test_payments_with_other_columns_are_refused(spark, export, tmp_path, out_dir, columns):
+    data, batch_dir = export(payment=[{"price": Decimal(5)}]), f"{tmp_path}/payment.parquet"
+    spark.sql(f"SELECT {columns} FROM parquet.`{data}/payment.parquet`").write.parquet(batch_dir)
+    with pytest.raises(SchemaMismatch):
+        changes.append_payments(spark, data, out_dir, batch_dir=batch_dir)
+    with pytest.raises(SchemaMismatch):
+        changes.append_payments(spark, str(tmp_path), out_dir)
+    assert Store(spark, out_dir).version == 0
+    totals = changes.append_payments(spark, data, out_dir, batch_dir=f"{data}/payment.parquet")
+    assert rows(totals, "row_count", "payment_count", "price_total") == [(2, 1, 10)]
+
+
+def test_copied_child_rows_keep_their_ids(spark, export, out_dir):
+    grades = [
+        {"exam_date": datetime(year, 1, 1), "certificate": {"certificate_number": number}}
+        for year, number in ((2026, None), (2025, None), (2026, "A"))
+    ]
+    data, shown = export(exam_grade=grades), ("row_id", "grade_id", "detail")
+    early = changes.copy_child_tables(spark, data, out_dir, before_year=2026)
+    assert rows(early, *shown) == [(1, 2, None)]
+    everything = changes.copy_child_tables(spark, data, out_dir)
+    assert rows(everything, *shown) == [(1, 2, None), (2, 1, None), (3, 3, "A")]

@@ -60,7 +60,10 @@ def test_sql_sees_the_relational_tables(spark, export, out_dir):
 def test_load_then_validate(spark, tmp_path, export, out_dir, capsys):
     (tmp_path / "csv").mkdir()
     (tmp_path / "csv" / "course.csv").write_text("course_id,name,direction,hours\n1,SQL,IT,36\n")
-    assert cli.main(["load", str(tmp_path / "csv"), out_dir, "--year", "2027"]) == 0
+    (tmp_path / "rooms.csv").write_text("capacity,room_number,classroom_id\n12,007,5\n")
+    options = ["--year", "2027", "--rooms", str(tmp_path / "rooms.csv")]
+    assert cli.main(["load", str(tmp_path / "csv"), out_dir, *options]) == 0
+    assert rows(Store(spark, out_dir).read("classroom")) == [(1, "007", 12)]
     versions = Store(spark, out_dir).read("schedule_version")
     assert rows(versions, "academic_year", "semester", "is_active") == [(2027, 1, True)]
     assert cli.main(["validate", out_dir, "--layout", "relational"]) == 0

@@ -10,7 +10,7 @@ from registrum.functions import csv_values
 from registrum.ingest import import_person_profiles
 from registrum.operators.frames import literal_rows
 from registrum.session import overridden
-from registrum.sources.csv_files import open_delivery, write_folder
+from registrum.sources.csv_files import LINES_PER_KIND, open_delivery, write_folder
 from registrum.sources.csv_records import LINE
 from registrum.sources.store import Store
 from tests.support import csv_lines, rows
@@ -66,7 +66,7 @@ def test_fields_survive_what_a_csv_writer_does_to_them(spark):
     assert rows(lines, "n", fields) == list(enumerate(records))
 
 
-def test_plain_files_keep_their_line_order_when_split(spark, tmp_path):
+def test_plain_files_keep_their_line_order_when_split(spark, tmp_path, caplog):
     body = [f"{i},Имя {i},1" for i in range(300)]
     header = "user_id,fio,group_id"
     (tmp_path / "student.csv").write_bytes("\r\n".join([header, *body]).encode("utf-8-sig"))
@@ -76,17 +76,42 @@ def test_plain_files_keep_their_line_order_when_split(spark, tmp_path):
     (tmp_path / "course" / "spring.csv").write_text("course_id\n7\n")
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         delivery = open_delivery(spark, tmp_path)
-    expected = [(i + 2, i) for i in range(300)] + [(303, 300)]
+    first = 10 * LINES_PER_KIND
+    expected = [(first + i + 2, i) for i in range(300)] + [(first + 303, 300)]
     assert rows(delivery.records("student"), "line_id", "user_id") == expected
-    assert rows(delivery.records("course"), "course_id", "outcome") == [(7, "invalid")]
+    assert rows(delivery.records("course"), "line_id", "file_name", "course_id", "outcome") == [
+        (3 * LINES_PER_KIND + 2, "course/spring.csv", 7, "invalid")
+    ]
+    assert caplog.text.count("is ignored") == 1 and "student_notes.csv" in caplog.text
 
 
 def test_quoted_line_breaks(splitting, tmp_path):
     notes = ['two\nlines, "quoted"', "plain", "gap\n\nbetween", "last\none"]
     with open(tmp_path / "teacher_course.csv", "w", newline="") as file:
         csv.writer(file).writerows([("teacher_id", "note"), *enumerate(notes)])
-    records = open_delivery(splitting, tmp_path, ["teacher_course"], multi_line=True).records()
-    assert rows(records, "teacher_id", "note") == list(enumerate(notes))
+    plain = open_delivery(splitting, tmp_path, ["teacher_course"])
+    for delivery in (plain, open_delivery(splitting, write_folder(plain), ["teacher_course"])):
+        assert rows(delivery.records(), "teacher_id", "note") == list(enumerate(notes))
+
+
+def test_only_a_quote_that_opens_a_field_and_is_closed_joins_lines(spark, tmp_path):
+    (tmp_path / "teacher.csv").write_bytes(
+        b'user_id,interests,email\n1,5" disks,a\n2,"one\r\n""two"",\n",b\n3,"x","y\nz"\n'
+        b'4,"open,c\n5,plain,d\n'
+    )
+    (tmp_path / "student.csv").write_text("user_id\n6\n")
+    expected = [
+        (1, '5" disks', "a"),
+        (2, 'one\n"two",', "b"),
+        (3, "x", "y\nz"),
+        (4, '"open', "c"),
+        (5, "plain", "d"),
+        (6, None, None),
+    ]
+    for folder in (str(tmp_path), write_folder(open_delivery(spark, tmp_path))):
+        profiles = import_person_profiles(spark, folder)
+        assert rows(profiles, "user_id", "interests", "email") == expected
+        assert rows(profiles, "count(DISTINCT line_id)") == [(6,)]
 
 
 def test_a_delivery_survives_being_laid_out_in_parts(splitting, export):
@@ -97,7 +122,7 @@ def test_a_delivery_survives_being_laid_out_in_parts(splitting, export):
     assert rows(open_delivery(splitting, folder).body(), *LINE) == rows(original.body(), *LINE)
     parts = list(Path(folder.removeprefix("file:")).glob("file_kind=student/*/*/part-*"))
     assert len(parts) == 3
-    assert all(part.read_text().startswith("_line_id,user_id,fio\n") for part in parts)
+    assert all(part.read_text().startswith("_line_id:student.csv,user_id,fio\n") for part in parts)
 
 
 def test_an_import_writes_typed_tables_and_keeps_raw_rejects(spark, export, out_dir):

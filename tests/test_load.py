@@ -1,20 +1,26 @@
 """Staged loads, from plain CSV files to reports. All people and password hashes are made up."""
 
 import logging
+import shutil
+from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
 from registrum import reports
-from registrum.plans import load_and_derive_term
+from registrum.model import relational
+from registrum.operators.frames import literal_rows
+from registrum.plans import load_and_derive_term, reload_dataset
 from registrum.plans.delivery import QUARANTINE, RejectedRecord, load_delivery, resume_load
-from registrum.plans.progress import LoadSettings, finished_stages
+from registrum.plans.progress import DeliveryChanged, LoadSettings, finished_stages
 from registrum.plans.term import TermSettings, load_term
 from registrum.quality.validation import validate
+from registrum.session import concurrently
 from registrum.sources.dataset import open_tables
-from registrum.sources.store import Store
-from tests.support import assert_same, rows, sql_table
+from registrum.sources.store import SchemaMismatch, Store
+from tests.support import assert_same, csv_lines, rows, sql_table
 
 GROUPS_BY_COURSE = {
     1: (7, 8, 10),
@@ -82,13 +88,21 @@ def loaded(spark, tmp_path_factory):
     """
     folder = tmp_path_factory.mktemp("school")
     load, out_dir = LoadSettings(school(folder / "csv")), str(folder / "out")
-    entrance = "IF(student_user_id <= 140, 40 + student_user_id % 61, NULL)"
-    retakes = "IF(student_user_id <= 253, 70 + student_user_id % 31, NULL)"
+    settings = TermSettings(
+        rooms=spark.range(18).selectExpr(
+            "id AS classroom_id", "string(id) AS room_number", "10S AS capacity"
+        ),
+        availability=spark.sql(
+            "SELECT 1 teacher_id, 2026 academic_year, 1 semester, 7 day_of_week, 9 pair_no"
+        ),
+        entrance_scores="IF(student_user_id <= 140, 40 + student_user_id % 61, NULL)",
+        exam_scores="40 + student_user_id % 61",
+        retake_scores="IF(student_user_id <= 253, 70 + student_user_id % 31, NULL)",
+    )
     with pytest.raises(Exception, match="no_such_column"):
-        broken = TermSettings(entrance_scores=entrance, retake_scores="no_such_column")
-        load_term(spark, load, out_dir, broken)
+        load_term(spark, load, out_dir, replace(settings, retake_scores="no_such_column"))
     after_failure = Store(spark, out_dir)
-    load_term(spark, load, out_dir, TermSettings(entrance_scores=entrance, retake_scores=retakes))
+    load_term(spark, load, out_dir, settings)
     return out_dir, after_failure
 
 
@@ -107,7 +121,7 @@ def test_a_term_has_the_records_worked_out_by_hand(spark, loaded):
         "classroom": 18,
         "schedule_version": 1,
         "schedule_item": 40,
-        "enrollment": 200,
+        "student_group_enrollment": 200,
         "payment": 200,
         "entrance_exam": 40,
         "exam_grade": 250,
@@ -117,7 +131,13 @@ def test_a_term_has_the_records_worked_out_by_hand(spark, loaded):
     }
     assert {name: tables[name].count() for name in expected} == expected
     assert tables["entrance_exam"].where("admitted").count() == 21
-    assert 100 <= tables["teacher_workslot"].count() <= 140
+    slot = ("teacher_id", "day_of_week", "pair_no")
+    taught = rows(tables["schedule_item"], *slot)
+    assert rows(tables["teacher_workslot"], *slot) == sorted([*taught, (1, 7, 9)])
+    for name, size in {"teacher_workslot": 41, "retake": 50, "certificate": 190}.items():
+        assert rows(tables[name], relational.TABLES[name].serial) == [(i + 1,) for i in range(size)]
+    for name, table in relational.TABLES.items():
+        assert tables.store.columns(name) == table.column_types
     assert rows(tables["program_teacher"]) == [(1, 1, 3000)]
 
 
@@ -127,6 +147,63 @@ def test_a_loaded_term_breaks_no_rule(spark, loaded, layout):
     assert (rows(report.where("violations > 0")), passed) == ([], True)
 
 
+def test_faults_planted_in_a_folder_of_flat_tables_are_found(spark, loaded, tmp_path):
+    tables = open_tables(spark, loaded[0])
+    first = tables["certificate"].where("certificate_id = 1")
+    planted = {
+        "certificate": first.withColumn("program_id", first.certificate_id + 98),
+        "program": spark.sql("SELECT 6L, 'П1', string(NULL), CAST(-1 AS decimal(10,2))"),
+        "program_teacher": tables["program_teacher"],
+    }
+
+    def save(name: str) -> None:
+        table = tables[name].union(planted[name]) if name in planted else tables[name]
+        table.drop(*relational.TABLES[name].carried).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    list(concurrently(spark, save, relational.TABLES))
+    report, passed = validate(spark, str(tmp_path), layout="relational")
+    assert not passed and rows(report.where("violations > 0")) == [
+        ("certificate", "cross", "course_id/program_id", 1),
+        ("certificate", "reference", "program_id", 1),
+        ("certificate", "unique", "certificate_id", 2),
+        ("certificate", "unique", "certificate_number", 2),
+        ("program", "range", "price", 1),
+        ("program", "required", "direction", 1),
+        ("program", "unique", "name", 2),
+        ("program_teacher", "unique", "program_id/teacher_id", 2),
+    ]
+    kinds = Counter(kind for (kind,) in rows(report, "rule_kind"))
+    assert (kinds["unique"], kinds["reference"], kinds["range"] + kinds["cross"]) == (42, 44, 25)
+
+    spark.range(1).write.mode("append").parquet(f"{tmp_path}/retake.parquet")
+    with pytest.raises(SchemaMismatch, match="retake: id is bigint, not declared"):
+        validate(spark, str(tmp_path), layout="relational")
+
+
+def test_a_second_delivery_keeps_the_timetable_and_bills_its_students(spark, loaded, tmp_path):
+    out_dir = str(shutil.copytree(loaded[0], tmp_path / "out"))
+    csv_dir = write_files(
+        tmp_path / "csv",
+        account=[ACCOUNT_HEADER, account(301), account(302)],
+        course=["course_id,name,direction,hours", "26,Курс без учителя,IT,36"],
+        study_group=[
+            "group_id,name,academic_year,semester,capacity,course_id,curator_staff_id",
+            "21,Г21,2026,1,10,1,76",
+            "22,Г22,2026,1,10,26,76",
+        ],
+        student=["user_id,fio,group_id", "301,Новый,21", "302,Новая,22"],
+    )
+    data, before = load_term(spark, LoadSettings(csv_dir), out_dir), open_tables(spark, loaded[0])
+    assert rows(data["payment"].where("student_id > 300"), "payment_id", "student_id") == [(201, 301)]
+    assert rows(data.store.read("unbilled_student")) == [(302, 22, "no_teacher")]
+    assert Counter(rows(data.store.read("unplaced_lesson"), "group_id", "reason")) == {
+        (21, "not_in_published_timetable"): 2,
+        (22, "no_teacher"): 2,
+    }
+    for name in ("schedule_item", "classroom", "teacher_workslot", "exam_grade", "certificate"):
+        assert rows(data[name]) == rows(before[name])
+
+
 def test_the_reports_run_on_a_loaded_term(spark, loaded):
     outcomes = reports.course_outcomes(spark, loaded[0], term=(2026, 1))
     third = Decimal("33.33")
@@ -169,7 +246,7 @@ def test_strict_mode_fails_the_stage_with_the_rejected_record(spark, tmp_path, o
         program=[],
     )
     caplog.set_level(logging.WARNING)
-    with pytest.raises(RejectedRecord, match="line 3 .* orphaned"):
+    with pytest.raises(RejectedRecord, match="line 3 in admin_staff.csv is orphaned"):
         load_delivery(spark, LoadSettings(csv_dir, strict=True), out_dir)
     assert Store(spark, out_dir).names == ["account", QUARANTINE]
     assert "the program file is missing or empty" in caplog.text
@@ -178,6 +255,10 @@ def test_strict_mode_fails_the_stage_with_the_rejected_record(spark, tmp_path, o
         resume_load(spark, out_dir)
 
     write_files(tmp_path / "csv", admin_staff=["user_id,fio,position", "1,Берг,Кассир"])
+    write_files(tmp_path / "csv", account=[ACCOUNT_HEADER, account(2, "ADMIN")])
+    with pytest.raises(DeliveryChanged, match="the account files have changed"):
+        resume_load(spark, out_dir)
+    write_files(tmp_path / "csv", account=[ACCOUNT_HEADER, account(1, "ADMIN")])
     assert list(finished_stages(resume_load(spark, out_dir).store).values()) == [1, 3, 3, 3, 3, 3]
 
 
@@ -197,3 +278,19 @@ def test_a_new_delivery_adds_to_the_folder_unless_it_resets_it(spark, tmp_path,
     assert contents(first) == contents(first) == ([1, 2], [], [])
     assert contents(second) == ([1, 2, 3], [1], [("duplicate", "login,primary_key")])
     assert contents(second, reset=True) == ([2, 3], [], [("orphaned", "user_id")])
+
+
+def test_other_contents_of_the_same_size_are_a_new_delivery(spark, tmp_path, out_dir):
+    for ids in ((1, 2), (3, 4)):
+        csv_dir = write_files(tmp_path / "csv", account=[ACCOUNT_HEADER, *map(account, ids)])
+        store = load_delivery(spark, LoadSettings(csv_dir), out_dir).store
+    assert rows(store.read("account"), "user_id") == [(1,), (2,), (3,), (4,)]
+
+
+def test_the_quarantine_has_the_real_file_names(spark, export, out_dir):
+    names = ["", "a/b, c+d: 50%.csv", "x" * 300, "счета.csv"]
+    lines = [
+        line | {"file_name": name} for name in names for line in csv_lines(account=["user_id", "x"])
+    ]
+    reload_dataset(spark, export(csv_line=lines), out_dir)
+    assert rows(Store(spark, out_dir).read(QUARANTINE), "file_name") == [(name,) for name in names]

@@ -7,7 +7,7 @@ import pytest
 
 from registrum import reports
 from registrum.session import overridden
-from tests.support import physical_plan, rows
+from tests.support import measured, physical_plan, rows
 
 
 def teacher(**columns) -> dict:
@@ -69,8 +69,21 @@ def test_the_matrix_takes_its_columns_from_the_data_if_none_are_listed(spark, ex
     matrix = reports.course_cooccurrence_matrix(spark, data, courses=None)
     assert matrix.columns == ["row_course", "c_1", "c_2", "c_3", "c_4"]
     assert rows(matrix) == [(1, 0, 1, 1, 0), (2, 1, 0, 1, 0), (3, 1, 1, 0, 0)]
-    with overridden(spark, {"spark.sql.pivotMaxValues": "3"}), pytest.raises(ValueError):
-        reports.course_cooccurrence_matrix(spark, data, courses=None)
+
+
+def test_the_matrix_is_as_wide_as_the_catalogue(spark, export):
+    courses = [{"programs": [{"program_id": max(i, 1)}]} for i in range(10_001)]
+    matrix = reports.course_cooccurrence_matrix(spark, export(course=courses), courses=None)
+    assert rows(matrix) == [(1, 0, 1, *[0] * 9999), (2, 1, 0, *[0] * 9999)]
+
+
+def test_outcomes_scan_attempts_once_and_shuffle_only_the_cohort(spark, export):
+    history = [{"student_user_id": student} for student in range(1, 5001)]
+    data = export(study_group=[{}], enrollment=[{}], exam_grade=history)
+    with measured(spark) as totals:
+        outcomes = reports.course_outcomes(spark, data, term=(2026, 1))
+        assert rows(outcomes, "enrolled_students", "passed_pct", "retake_pct") == [(1, 100, 0)]
+    assert totals["read"] < 5100 and totals["shuffled"] < 100
 
 
 def test_student_profile(spark, export):

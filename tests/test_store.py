@@ -10,7 +10,7 @@ from registrum.files import Files
 from registrum.model import nested, relational
 from registrum.model.declarations import OnDelete
 from registrum.operators.deletes import referrers
-from registrum.scratch import materialize, scratch_dir, short_lived
+from registrum.scratch import materialize, release, scratch_dir, short_lived, supersede
 from registrum.sources import layouts
 from registrum.sources.dataset import Dataset, open_tables
 from registrum.sources.store import SchemaMismatch, Store
@@ -95,6 +95,23 @@ def test_a_block_removes_only_its_own_intermediate_folders(spark):
     assert rows(lasting) == [(0,)]
 
 
+def test_only_materialized_rows_are_released(spark, out_dir):
+    spark.range(1).write.parquet(out_dir)
+    given = spark.read.parquet(out_dir)
+    first = supersede(given, given)
+    files, second = first.inputFiles(), supersede(first, first)
+    release(second.where("true"))
+    assert files and not any(Files(spark, file).exists(file) for file in files)
+    assert rows(given) == rows(second) == [(0,)]
+
+
+def test_opening_a_folder_leaves_the_session_as_it_was(spark, export):
+    session = spark.newSession()
+    settings = dict(session.conf.getAll)
+    open_tables(session, export())
+    assert dict(session.conf.getAll) == settings
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

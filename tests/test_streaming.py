@@ -1,22 +1,39 @@
 """What arrival order, restarts and repeated batches do to the stored tables."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from registrum.model.relational import AUDIT_LOG, PAYMENT
+from registrum.model.relational import AUDIT_LOG, EXAM_GRADE, PAYMENT, SCHEDULE_ITEM
 from registrum.operators.frames import literal_rows
+from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
 from registrum.streaming import sink, stream_daily_revenue
-from registrum.streaming.payments import DAILY_REVENUE, keep_daily_revenue
+from registrum.streaming.clashes import CLASH_FLAG, keep_clash_flags, read_clash_flags
+from registrum.streaming.grades import GRADE_SET_ASIDE, PRINTABLE_CERTIFICATE, keep_certificates
+from registrum.streaming.payments import (
+    DAILY_REVENUE,
+    ENROLLMENT_PAYMENT,
+    keep_daily_revenue,
+    keep_enrollment_payments,
+)
 from registrum.streaming.sessions import AUDIT_SESSION, keep_sessions, read_sessions
 from registrum.streaming.students import DELIVERED_STUDENT, STUDENT_QUARANTINE, keep_students
-from tests.support import rows
+from tests.support import measured, rows
 
 NOON = datetime(2026, 3, 1, 12)
 
 
+def run_once(spark, writer) -> int:
+    """Process what a stream has waiting, and return the rows that were read from files for it."""
+    query = writer.trigger(availableNow=True).start()
+    with measured(spark, query.runId) as totals:
+        query.awaitTermination()
+    return totals["read"]
+
+
 class Feed:
     """A folder that a job follows. Every delivery is read by a freshly started query."""
 
@@ -29,7 +46,7 @@ class Feed:
             literal_rows(self.spark, given, self.schema).write.mode("append").parquet(self.folder)
         stream = self.spark.readStream.schema(self.schema).parquet(self.folder)
         writer = self.keep(stream, Store(self.spark, self.out_dir))
-        writer.trigger(availableNow=True).start().awaitTermination()
+        self.rows_read = run_once(self.spark, writer)
         return Store(self.spark, self.out_dir)
 
 
@@ -62,7 +79,8 @@ def test_late_entries_join_sessions_also_after_compaction(spark, tmp_path, monke
     assert read_sessions(feed.deliver(entries(0, 60, 91))).count() == 3
     joined = read_sessions(feed.deliver(entries(30, 0)))
     assert rows(joined) == [(1, at(0), at(60), 3), (1, at(91), at(91), 1)]
-    store = feed.deliver(entries(-30, 61))
+    assert len(feed.deliver(entries(-30)).folders(AUDIT_SESSION.name)) == 2
+    store = feed.deliver(entries(61))
     assert rows(read_sessions(store)) == [(1, at(-30), at(91), 6)]
     assert len(store.folders(AUDIT_SESSION.name)) == 1
 
@@ -89,3 +107,79 @@ def test_a_replay_runs_every_batch_and_leaves_the_session_as_it_was(spark, expor
     assert rows(totals, "payment_count") == [(9,)]
     assert Store(spark, out_dir).marks == {"daily_revenue_batch": 3}
     assert not spark.streams.active and dict(spark.conf.getAll) == settings
+
+
+def test_a_late_lower_id_takes_a_booking_over_without_reading_history(spark, tmp_path, monkeypatch):
+    def lesson(lesson_id: int, room: int) -> tuple:
+        return lesson_id, 1, 1, 1, lesson_id, lesson_id, 1, room
+
+    monkeypatch.setattr(sink, "COMPACT_AFTER", 2)
+    feed = Feed(spark, tmp_path, SCHEDULE_ITEM.schema, keep_clash_flags)
+    history = [lesson(i, i) for i in range(100, 5100)]
+    assert rows(read_clash_flags(feed.deliver([lesson(5, 1), *history]))) == []
+    assert rows(read_clash_flags(feed.deliver([lesson(3, 1)]))) == [(5, "room", 1, 3)]
+    store = feed.deliver([lesson(9, 1), lesson(2, 1), lesson(7, 100), lesson(6, 100)])
+    assert rows(read_clash_flags(store), "schedule_item_id", "resource_id", "holder_item_id") == [
+        (3, 1, 2),
+        (5, 1, 2),
+        (7, 100, 6),
+        (9, 1, 2),
+        (100, 100, 6),
+    ]
+    assert 0 < feed.rows_read < 500 and len(store.folders(CLASH_FLAG.name)) == 2
+
+
+def test_late_passes_get_one_certificate_without_reading_the_tables(spark, tmp_path, export):
+    def grade(grade_id: int, student: int = 1, course: int = 1, passed: bool = True) -> tuple:
+        return grade_id, student, course, 1, NOON.isoformat(), 90, passed
+
+    issued = [{"certificate": {"certificate_number": f"CERT-{i:06d}"}} for i in range(10, 5010)]
+    data = export(user_account=[{"fio": "Берг"}] * 5000, course=[{}], exam_grade=issued)
+    keep = partial(keep_certificates, tables=open_tables(spark, data))
+    feed = Feed(spark, tmp_path, EXAM_GRADE.schema, keep)
+    feed.deliver([grade(9)])
+    late = [grade(9), grade(1), grade(10), grade(2, -1), grade(3, 1, 2), grade(4, passed=False)]
+    store = feed.deliver(late)
+    assert rows(PRINTABLE_CERTIFICATE.read(store)) == [
+        (1, "CERT-000001", 1, "Берг", "Course", NOON),
+        (9, "CERT-000009", 1, "Берг", "Course", NOON),
+    ]
+    set_aside = rows(GRADE_SET_ASIDE.read(store), "grade_id", "reason")
+    assert set_aside == [(2, "no_student_name"), (3, "unknown_course")]
+    assert 0 < feed.rows_read < 500
+
+
+def test_a_small_file_reads_no_stored_student(spark, tmp_path, out_dir):
+    (tmp_path / "csv").mkdir()
+    for name, size in {"student_2.csv": 5000, "student_1.csv": 1}.items():
+        records = "".join(f"{i},{name},1\n" for i in range(size))
+        (tmp_path / "csv" / name).write_text(f"user_id,fio,group_id\n{records}")
+        text = spark.readStream.text(str(tmp_path / "csv"))
+        rows_read = run_once(spark, keep_students(text, Store(spark, out_dir)))
+    first = DELIVERED_STUDENT.read(Store(spark, out_dir)).where("user_id = 0")
+    assert rows(first, "fio", "record_count") == [("student_2.csv", 2)] and 0 < rows_read < 500
+
+
+def test_a_late_payment_reads_only_the_weeks_around_it(spark, tmp_path):
+    def keep(events, store):
+        stays = events.where("status IS NULL").selectExpr(
+            "id AS enrollment_id", "student_id", "1L AS group_id", "at AS start_at"
+        )
+        paid = events.selectExpr("*", "id AS payment_id", "1L AS course_id", "at AS paid_at")
+        groups = spark.sql("SELECT 1L AS group_id, 1L AS course_id")
+        return keep_enrollment_payments(stays, paid.drop("at"), store, groups)
+
+    def event(event_id: int, student: int, days: float, status: str | None = None) -> tuple:
+        return event_id, student, (NOON + timedelta(days)).isoformat(), status
+
+    schema = "id long, student_id long, at timestamp_ntz, status string"
+    feed, history = Feed(spark, tmp_path, schema, keep), 600_000
+    between = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(100, 0, int(id)) AS at"
+    others = spark.range(10, history).selectExpr("id", "id AS student_id", between, "'PAID' AS status")
+    others.write.parquet(feed.folder)
+    feed.deliver([event(1, 1, 0), event(2, 2, 0), event(3, 3, 0), event(1, 1, 5, "PAID")])
+    late = [event(2, 1, -30, "PAID"), event(3, 2, 30, "PAID"), event(4, 3, 30.001, "PAID")]
+    store = feed.deliver([*late, event(5, 3, 0, "REFUND"), event(4, 4, 1000)])
+    matches = rows(ENROLLMENT_PAYMENT.read(store), "enrollment_id", "payment_id", "unpaid")
+    assert matches == [(1, 2, False), (2, 3, False), (3, None, True), (4, None, True)]
+    assert 0 < feed.rows_read < history / 10

@@ -186,7 +186,40 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
-    return tables
+    return tables | _program_tables(dice)
+
+
+def _program_tables(dice: _Dice) -> dict[str, list[dict]]:
+    programs = range(2, 15)
+    staffing = {(dice.id_of(programs), dice.id_of(TEACHERS)) for _ in range(30)}
+    return {
+        "program": [
+            {
+                "program_id": program_id,
+                "program_name": dice.choice([f"u{program_id}", "П", "п" * 121, None]),
+                "direction": dice.maybe("007"),
+                "price": dice.maybe(dice.money()),
+            }
+            for program_id in programs
+        ],
+        "program_teacher": dice.with_copies(
+            [
+                {"program_id": program, "teacher_id": teacher, "price": dice.maybe(dice.money())}
+                for program, teacher in sorted(staffing)
+            ]
+        ),
+        "paper_certificate": [
+            {
+                "certificate_number": dice.choice([f"CERT-{i:06d}", "A", "a", "C" * 31, None]),
+                "issued_at": dice.moment(),
+                "student_user_id": dice.id_of(STUDENTS[:20]),
+                "course_id": dice.maybe(dice.id_of(COURSES), 0.6),
+                "program_id": dice.maybe(dice.id_of(programs), 0.4),
+                "grade_id": dice.maybe(dice.randrange(30), 0.3),
+            }
+            for i in range(40)
+        ],
+    }
 
 
 def _account(dice: _Dice, user_id: int) -> dict:
