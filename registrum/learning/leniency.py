@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from registrum.model.relational import VALID_SCORE
 from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
-from registrum.scratch import materialize
+from registrum.scratch import materialize, release
 from registrum.sources.dataset import open_tables
 
 PENALTY = 20.0
@@ -69,13 +69,16 @@ def _examiner_effects(cells: DataFrame, mean: float, penalty: float, tolerance:
         F.expr("sum(amount) AS residual"),
         *(F.lit(0.0).alias(name) for name in ("effect", "heading", "response")),
     )
-    state = with_absorbed(start, excess).withColumn("residual", F.expr("residual - absorbed"))
+    stored = with_absorbed(start, excess)
+    state = stored.withColumn("residual", F.expr("residual - absorbed"))
 
     previous_size, step = None, 1.0
     while True:
         pushed = cells.join(state, _EXAMINER, "left")
         pushed = pushed.withColumn("amount", F.expr("n * residual / diagonal"))
         state = with_absorbed(state.drop("absorbed"), pushed)
+        release(stored)
+        stored = state
         size, curvature, worst = state.selectExpr(
             "sum(residual * residual / diagonal)",
             "sum((residual - absorbed) * residual / diagonal)",

@@ -36,6 +36,8 @@ def recommend_courses(
     *,
     before: datetime = YEAR_START,
     places: int = 5,
+    lookahead: int = LOOKAHEAD,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Learn from the purchases before a date which courses to offer each buyer next.
 
@@ -43,6 +45,9 @@ def recommend_courses(
     counts as one more buyer. A course scores the summed confidence of the rules that lead to it
     from the student's purchases, and popularity fills the places that rules leave. Hits on later
     purchases are published beside those of offering just the most popular courses.
+
+    Every purchase is read, but two settings keep the model linear in size: B counts only among the
+    next `lookahead` purchases after A, and a rule needs `min_confidence`.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     first_payments = (
@@ -59,9 +64,8 @@ def recommend_courses(
     later = purchases.where(f"bought_at >= {literal_sql(before)}")
 
     popular = _popular_candidates(data, owned, places)
-    by_rule = owned.selectExpr("student_id", "course_id AS bought").join(
-        materialize(_rules(data, owned)), "bought"
-    )
+    rules = materialize(_rules(data, owned, lookahead).where(f"confidence >= {min_confidence}"))
+    by_rule = owned.selectExpr("student_id", "course_id AS bought").join(rules, "bought")
     scored = (
         union_all([by_rule, popular, owned])
         .groupBy(*_PURCHASE)
@@ -84,9 +88,9 @@ def recommend_courses(
     return staged.rows
 
 
-def _rules(tables: Tables, owned: DataFrame) -> DataFrame:
+def _rules(tables: Tables, owned: DataFrame, lookahead: int) -> DataFrame:
     """`bought`, `course_id` and `confidence`. A course's confidences sum to less than 1."""
-    next_turns = f"explode(sequence(turn + 1, turn + {LOOKAHEAD})) AS turn"
+    next_turns = f"explode(sequence(turn + 1, turn + {lookahead})) AS turn"
     leads = owned.selectExpr("student_id", "course_id AS bought", next_turns)
     follow_ups = union_all(
         [
@@ -98,11 +102,7 @@ def _rules(tables: Tables, owned: DataFrame) -> DataFrame:
     totals = counts.groupBy("bought").agg(F.expr("sum(count) AS total"))
     # Decimals add up to the same score in any order, so ties break the same way in every run.
     confidence = f"CAST(count / (total + {_PRIOR}) AS decimal(8,7)) AS confidence"
-    return (
-        lookup(counts, totals, ["bought"], "inner")
-        .selectExpr("bought", "course_id", confidence)
-        .where(f"confidence >= {MIN_CONFIDENCE}")
-    )
+    return lookup(counts, totals, ["bought"], "inner").selectExpr("bought", "course_id", confidence)
 
 
 def _popular_candidates(tables: Tables, owned: DataFrame, places: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins over an edge table with the columns `src` and `dst`.
 
 Each loop runs until nothing changes, so there is no limit on depth, and each takes shortcuts
-that cross a long chain in a logarithmic number of steps. Every step is materialized.
+that cross a plain chain in a logarithmic number of steps. Every step is materialized, and
+released once the next one has superseded it.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup, semi_join, tiled_join
-from registrum.scratch import materialize
+from registrum.scratch import materialize, release, supersede
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         onward = paths.selectExpr("src AS via", "dst", f"distance + {reach} AS distance")
         longer = tiled_join(farthest.selectExpr("src", "dst AS via"), onward, ["via"])
         candidates = paths.unionByName(longer.drop("via").where("src != dst")).groupBy("src", "dst")
-        paths = materialize(candidates.agg(F.expr("min(distance) AS distance")))
+        paths = supersede(paths, candidates.agg(F.expr("min(distance) AS distance")))
         reach *= 2
     return paths
 
@@ -35,41 +36,71 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     `nodes` has a non-negative `weight` per `node`. Both results are null, and `endless` is true,
     where a cycle can be reached.
 
-    A path is an edge with totals, and a finished one has no `dst`. Each step lets paths skip the
-    nodes that have at most one way onward, which never adds unfinished paths.
+    A path is an edge with totals, and a finished one has no `dst`. While many nodes have at most
+    one way onward, each step lets paths skip them, which halves every chain. Otherwise nodes are
+    finished layer by layer, a step for each level of depth that writes only the frontier. Finished
+    nodes are retired, so the remaining paths are rewritten only when that shrinks them.
     """
     starts = nodes.selectExpr("node AS src", "1L AS nodes", "bigint(weight) AS weight")
     paths = materialize(union_all([starts.join(edges, "src"), starts]))
-    standing_still = "array(struct(dst, 0L AS nodes, 0L AS weight))"
-    unfinished = None
+    retired = []
     while True:
         summary = paths.groupBy("src").agg(
             F.expr("count(dst) AS ways"),
             F.expr("max(IF(dst IS NULL, struct(dst, nodes, weight), NULL)) AS ending"),
             F.expr("max(IF(dst IS NULL, NULL, struct(dst, nodes, weight))) AS onward"),
         )
+        counts = summary.selectExpr("count(*)", "count_if(ways <= 1)", "count_if(ways = 0)")
+        remaining, simple, finished = counts.first()
         # While any node can still finish, at least one does in every step.
-        before, unfinished = unfinished, summary.where("ways > 0").count()
-        if unfinished in (0, before):
-            return summary.selectExpr(
+        if finished in (0, remaining):
+            return union_all([summary, *retired]).selectExpr(
                 "src AS node",
                 "ways > 0 AS endless",
                 "IF(ways = 0, ending.nodes, NULL) AS nodes",
                 "IF(ways = 0, ending.weight, NULL) AS weight",
             )
-        skippable = summary.where("ways <= 1").selectExpr(
-            "src AS dst", "IF(ways = 0, array(ending), array(ending, onward)) AS hops"
-        )
-        # Totals double on a cycle with every step. They are never used, so they may overflow.
-        paths = materialize(
-            lookup(paths, skippable, ["dst"])
-            .selectExpr("*", f"explode(coalesce(hops, {standing_still})) AS hop")
-            .groupBy("src", F.expr("hop.dst AS dst"))
-            .agg(
-                F.expr("max(try_add(nodes, hop.nodes)) AS nodes"),
-                F.expr("max(try_add(weight, hop.weight)) AS weight"),
-            )
-        )
+        if 4 * simple >= remaining:
+            done = materialize(summary.where("ways = 0"))
+        else:
+            done = _finish_layers(paths, summary, remaining // 2)
+        retired.append(done)
+        open_paths = paths.join(done, "src", "left_anti")
+        skipped = _extended(open_paths, summary.where("ways = 1"), "array(ending, onward)")
+        longest = _extended(skipped, done, "array(ending)").groupBy("src", "dst")
+        paths = supersede(paths, longest.agg(*(F.max(c).alias(c) for c in ("nodes", "weight"))))
+
+
+def _extended(paths: DataFrame, through: DataFrame, hops: str) -> DataFrame:
+    """Continue the paths that lead to a node of `through` by each of that node's `hops`."""
+    standing_still = "array(struct(dst, 0L AS nodes, 0L AS weight))"
+    # Totals double on a cycle with every step. They are never used, so they may overflow.
+    totals = (f"try_add({c}, hop.{c}) AS {c}" for c in ("nodes", "weight"))
+    return (
+        lookup(paths, through.selectExpr("src AS dst", f"{hops} AS hops"), ["dst"])
+        .selectExpr("*", f"explode(coalesce(hops, {standing_still})) AS hop")
+        .selectExpr("src", "hop.dst", *totals)
+    )
+
+
+def _finish_layers(paths: DataFrame, summary: DataFrame, enough: int) -> DataFrame:
+    """Finish `enough` nodes, or all that can be, working outward from the finished ones.
+
+    The frontier holds the nodes that have just finished, and those that have heard from some of
+    their `ways` onward and wait for the rest.
+    """
+    onward = materialize(lookup(paths.where("dst IS NOT NULL"), summary.drop("onward"), ["src"]))
+    frontiers = [materialize(summary.where("ways = 0").drop("onward"))]
+    while (size := (layer := frontiers[-1].where("ways = 0")).count()) and size < enough:
+        enough -= size
+        arrivals = onward.join(layer.selectExpr("src AS dst", "ending AS reached"), "dst")
+        totals = (f"max(greatest({c} + reached.{c}, ending.{c})) AS {c}" for c in ("nodes", "weight"))
+        heard = union_all([arrivals, frontiers[-1].where("ways > 0")]).groupBy("src")
+        ending = F.expr(f"struct(max(ending.dst) AS dst, {', '.join(totals)}) AS ending")
+        frontiers.append(materialize(heard.agg(F.expr("min(ways) - count(dst) AS ways"), ending)))
+    done = materialize(union_all(frontiers).where("ways = 0"))
+    release(onward, *frontiers)
+    return done
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -85,7 +116,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = _with_least_neighbour(both_ways).where("dst > src")
         smaller = _with_least_neighbour(larger.selectExpr("dst AS src", "least AS dst"))
         moved = smaller.selectExpr("explode(array(src, dst)) AS src", "least AS dst")
-        links = materialize(moved.where("src != dst").distinct())
+        links = supersede(links, moved.where("src != dst").distinct())
     return links.selectExpr("explode(array(src, dst)) AS node", "dst AS component").distinct()
 
 
@@ -107,20 +138,21 @@ def strong_components(edges: DataFrame) -> DataFrame:
     node ahead of it and behind it. Where the two agree they name its component, and an edge
     whose ends disagree is on no cycle. Memory stays linear: no reachable pairs are listed.
     """
-    edges = materialize(edges.where("src != dst").select("src", "dst"))
     found = [edges.selectExpr("src AS node", "src AS component").limit(0)]
+    edges = materialize(edges.where("src != dst").select("src", "dst"))
     size = edges.count()
     while size:
-        edges = materialize(_trim(_trim(edges)))
+        edges = supersede(edges, _trim(_trim(edges)))
         before, size = size, edges.count()
         if size < 0.8 * before:
             continue
-        colours = _least_ahead_and_behind(edges)
+        colours, trimmed = _least_ahead_and_behind(edges), edges
         for end in ("src", "dst"):
             edges = lookup(edges, colours.toDF(end, f"{end}_colour"), [end], "inner")
         alike = materialize(
             edges.where("src_colour = dst_colour").select("src", "dst", "src_colour.*")
         )
+        release(colours, trimmed)
         found.append(alike.where("ahead = behind").selectExpr("src AS node", "ahead AS component"))
         edges = alike.where("ahead != behind").select("src", "dst")
         size = edges.count()
@@ -152,16 +184,17 @@ def _least_ahead_and_behind(edges: DataFrame) -> DataFrame:
             state.selectExpr("forward", "node AS peer", "least", "far"), ["forward", "peer"]
         )
         own = state.selectExpr("forward", "node", "least", "least AS known")
-        state = materialize(
+        state = supersede(
+            state,
             union_all([answers, own])
             .groupBy("forward", "node")
             .agg(
                 F.expr("min(least) AS least"),
                 F.expr("min(IF(is_jump, far, NULL)) AS far"),
                 F.expr("min(known) AS known"),
-            )
+            ),
         )
         if state.where("least < known").isEmpty():
             ahead, behind = "min(IF(forward, least, NULL))", "min(IF(forward, NULL, least))"
             colour = F.expr(f"struct({ahead} AS ahead, {behind} AS behind) AS colour")
-            return state.groupBy("node").agg(colour)
+            return supersede(state, state.groupBy("node").agg(colour))

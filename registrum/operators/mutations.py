@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrum.functions.literals import literal_sql
@@ -11,7 +11,8 @@ from registrum.model.calendar import AS_OF
 from registrum.model.declarations import NOW, Field, Table
 from registrum.operators.frames import union_all
 from registrum.operators.joins import anti_join, lookup, semi_join
-from registrum.scratch import materialize
+from registrum.operators.ranking import top_per_key
+from registrum.scratch import materialize, release, supersede
 
 Condition = str | Column
 
@@ -121,22 +122,64 @@ def _winning_claims(undecided: DataFrame, order: str) -> DataFrame:
 
     A row that is first in line for all its keys is inserted whatever becomes of the others, and
     its rivals are skipped. Each pass settles all such rows at once. What the first pass leaves is
-    chains of conflicts, which would shrink by one link per pass, so later passes also walk a
-    bounded number of the earliest rows in order.
+    chains of conflicts, which would shrink by one link per pass. So later passes settle all chains
+    side by side, and walk the earliest rows in order to get through tangles as well.
     """
     settled = []
     undecided = materialize(undecided)
     while True:
-        firsts = undecided.groupBy(*_CLAIM).agg(F.min(order).alias("_first"))
-        waiting = lookup(undecided, firsts, _CLAIM).where(f"{order} > _first").select(order)
         if settled:
-            waiting = waiting.join(_earliest_winners(undecided, order), order, "left_anti")
-        winners = materialize(undecided.join(waiting, order, "left_anti"))
+            chains = _chain_outcomes(undecided, order)
+            sure = chains.where("agrees").select(order).union(_earliest_winners(undecided, order))
+            winners = supersede(chains, undecided.join(sure, order, "left_semi"))
+        else:
+            firsts = undecided.groupBy(*_CLAIM).agg(F.min(order).alias("_first"))
+            waiting = lookup(undecided, firsts, _CLAIM).where(f"{order} > _first").select(order)
+            winners = materialize(undecided.join(waiting, order, "left_anti"))
         settled.append(winners)
         decided = undecided.join(winners.select(*_CLAIM), _CLAIM, "left_semi")
-        undecided = materialize(undecided.join(decided.select(order), order, "left_anti"))
+        undecided = supersede(undecided, undecided.join(decided.select(order), order, "left_anti"))
         if undecided.isEmpty():
+            release(undecided)
             return union_all(settled)
+        if len(settled) == 1:
+            undecided = supersede(undecided, _without_repeats(undecided, order))
+
+
+def _without_repeats(claims: DataFrame, order: str) -> DataFrame:
+    """Drop the rows with just the keys of an earlier one: it beats them, or whatever beats it."""
+    rows = claims.groupBy(order).agg(F.sort_array(F.collect_list(F.struct(*_CLAIM))).alias("_keys"))
+    return claims.join(rows.groupBy("_keys").agg(F.min(order).alias(order)), order, "left_semi")
+
+
+def _chain_outcomes(undecided: DataFrame, order: str) -> DataFrame:
+    """Settle the rows that wait for at most one other, which does too; `agrees` means inserted.
+
+    Such a row gets the opposite outcome of the one that it waits for. So it notes whether it
+    `agrees` with a `_rival` further up its chain, and every hop doubles the distance to that
+    rival, until the chain's start is passed. A row that meets a tangle on the way drops out.
+    """
+    in_line = top_per_key(undecided, _CLAIM, [order], 2, "_turn")
+    rival = F.nullif(F.min(order).over(Window.partitionBy(*_CLAIM)), F.col(order))
+    links = materialize(
+        union_all([undecided, in_line.withColumn("_rival", rival)])
+        .groupBy(order)
+        .agg(
+            F.min("_rival").alias("_rival"),
+            F.expr("2 * count(_turn) = count(*) AND min(_rival) <=> max(_rival) AS _simple"),
+        )
+        .where("_simple")
+        .selectExpr(order, "_rival", "_rival IS NULL AS agrees")
+    )
+
+    def hop(rows: DataFrame) -> DataFrame:
+        moved = rows.join(rows.toDF("_rival", "_next", "_follows"), "_rival")
+        moved = moved.selectExpr(order, "_next AS _rival", "agrees = _follows AS agrees")
+        return rows.where("_rival IS NULL").union(moved)
+
+    while not links.where("_rival IS NOT NULL").isEmpty():
+        links = supersede(links, hop(hop(links)))
+    return links
 
 
 def _earliest_winners(undecided: DataFrame, order: str) -> DataFrame:

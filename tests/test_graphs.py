@@ -10,7 +10,7 @@ import pytest
 from registrum.operators import graphs
 from registrum.operators.frames import literal_rows
 from registrum.scratch import materialize
-from tests.support import rows
+from tests.support import measured, rows
 
 
 def _edges() -> list[tuple[int, int]]:
@@ -93,3 +93,17 @@ def test_a_long_chain_takes_few_steps(spark, monkeypatch):
     paths = graphs.longest_paths(nodes, spark.range(999).selectExpr("id + 1 AS src", "id AS dst"))
     assert rows(paths.where("node = 999")) == [(999, False, 1000, 2000)]
     assert len(steps) <= 12
+
+
+def test_a_ladder_writes_little_more_than_its_frontiers(spark):
+    depth, width = 20, 50
+    nodes = spark.range(depth * width).selectExpr("id AS node", "1 + id % 2 AS weight")
+    below = f"explode(array(id - {width}, (id ^ 1) - {width})) AS dst"
+    edges = spark.range(width, depth * width).selectExpr("id AS src", below)
+    with measured(spark) as totals:
+        paths = graphs.longest_paths(nodes, edges)
+    assert rows(paths) == [
+        (node, False, node // width + 1, node // width * 2 + 1 + node % 2)
+        for node in range(depth * width)
+    ]
+    assert totals["written"] < 4 * (nodes.count() + edges.count())

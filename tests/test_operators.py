@@ -17,7 +17,7 @@ from registrum.operators.ranking import number_rows, page, top_per_key
 from registrum.operators.skew import ALL_ROWS, NO_ROWS, find_hot_rows, per_key
 from registrum.operators.windows import POSITION, Frame, Measure, windowed
 from registrum.session import HOT_KEY_ROWS, overridden
-from tests.support import physical_plan, rows
+from tests.support import measured, physical_plan, rows
 
 
 def largest_share(frame) -> float:
@@ -134,10 +134,15 @@ def test_insert_conflicts_equal_inserting_one_by_one(spark):
     assert rows(decided, "n", "conflict") == expected
 
 
-def test_a_chain_of_conflicts_longer_than_one_pass_walks(spark):
-    chain = spark.range(2500).selectExpr("id AS n", "id div 2 AS id", "(id + 1) div 2 AS login")
-    decided = insert_conflicts(chain.limit(0), chain, [["id"], ["login"]], order="n")
-    assert rows(decided, "n", "conflict") == [(n, 0 if n % 2 else None) for n in range(2500)]
+@pytest.mark.parametrize("copies", [1, 2])
+def test_a_long_chain_of_conflicts_takes_few_writes(spark, copies):
+    link = f"(id div {copies})"
+    chain = spark.range(100_000).selectExpr("id AS n", f"{link} div 2 AS a", f"({link} + 1) div 2 AS b")
+    with measured(spark) as totals:
+        decided = insert_conflicts(chain.limit(0), chain, [["a"], ["b"]], order="n")
+    expected = f"IF(n % {2 * copies} = 0, NULL, 0)"
+    assert rows(decided, "count(*)", f"bool_and(conflict <=> {expected})") == [(100_000, True)]
+    assert totals["writes"] <= 16
 
 
 def test_update_sees_the_old_row_and_skips_unknown_conditions(spark):
@@ -180,3 +185,27 @@ def test_members_reached_through_several_groups_count_once(splitting, membership
         name="n",
     )
     assert dict(rows(counted)) == Counter(owner for owner, _ in reached)
+
+
+def test_large_groups_form_no_pairs_beyond_the_result(spark):
+    # Three groups of about 20,000 items overlap in 3 and in 2, and each item has a group to itself.
+    spans = {-1: (0, 20_003), -2: (20_000, 40_002), -3: (40_000, 60_000)}
+    members = spark.range(60_000).selectExpr("id AS g", "id AS m")
+    for group, span in spans.items():
+        members = members.union(spark.range(*span).selectExpr(f"{group}L", "id"))
+    members = members.union(literal_rows(spark, [(7, 8), (7, 50_000)], "g long, m long"))
+    with measured(spark) as totals:
+        found = rows(recurring_pairs(members, "g", "m"))
+    pairs = [(7, 8), *combinations(range(20_000, 20_003), 2), (40_000, 40_001)]
+    assert found == [(*pair, 2) for pair in pairs]
+    assert totals["shuffled"] + totals["written"] < 20 * members.count()
+
+
+def test_many_owners_of_several_large_groups_multiply_nothing(spark):
+    members = spark.range(100_000).selectExpr("id % 2 AS g", "id div 2 + id % 2 * 10000 AS m")
+    members = members.union(literal_rows(spark, [(2, 5), (2, -5)], "g long, m long"))
+    links = spark.range(600).selectExpr("id div 3 AS o", "id % 3 AS g")
+    with measured(spark) as totals:
+        counted = rows(count_members_reached(links, members, "o", "g", "m", "n"))
+    assert counted == [(owner, 60_001) for owner in range(200)]
+    assert totals["shuffled"] + totals["written"] < 10 * members.count()
