@@ -79,10 +79,11 @@ def final_messages(events: DataFrame) -> DataFrame:
     empty, and a null id is an id like any other. Other columns are ignored.
     """
     step = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")).alias("step")
+    event = F.struct("seq", step, "kind", "role", "text")
     logs = (
         events.where(F.col("kind").isin(*EVENT_KINDS))
         .groupBy("conv_id", "message_id")
-        .agg(F.sort_array(F.collect_set(F.struct("seq", step, "kind", "role", "text"))).alias("log"))
+        .agg(F.sort_array(F.collect_set(event)).alias("log"))
     )
     # The fold only notes where the text last started afresh, so that it is joined just once.
     fold = """aggregate(
@@ -134,7 +135,8 @@ def format_chats(
     parts = placed.groupBy("conv_id", F.expr(f"offset DIV {part_bytes} AS part")).agg(
         F.sort_array(F.collect_list(F.struct("offset", "head", "body", "trained"))).alias("turns")
     )
-    rendered = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(template.closing)))
+    closing = F.lit(template.closing)
+    rendered = F.transform("turns", lambda turn: F.concat(turn["head"], turn["body"], closing))
     spans = """transform(filter(turns, turn -> turn.trained), turn -> struct(
         int(turn.offset - turns[0].offset) + octet_length(turn.head) AS start,
         octet_length(turn.body) AS length

@@ -46,7 +46,7 @@ def forward_backward(
 
 
 def fit(features: np.ndarray, labels: np.ndarray, firsts: np.ndarray, penalty: float) -> ChainModel:
-    """Maximise the mean log-likelihood of the labels, less `penalty` times half the squared norm."""
+    """Maximise the labels' mean log-likelihood, less `penalty` times half the squared norm."""
     observed = np.zeros((2, 2))
     np.add.at(observed, (np.roll(labels, 1)[~firsts], labels[~firsts]), 1)
 

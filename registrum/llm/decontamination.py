@@ -161,7 +161,8 @@ class PassageIndex:
             return []
         passages, edits, stops = np.concatenate(found, axis=1)
         sizes, origins = self.lengths[passages], np.flatnonzero(kept)
-        first, middle, last = origins.take([stops - sizes, stops - sizes // 2, stops - 1], mode="clip")
+        places = [stops - sizes, stops - sizes // 2, stops - 1]
+        first, middle, last = origins.take(places, mode="clip")
         text = np.searchsorted(ends, middle, "right")
         begin, size = (ends - lengths + 1)[text], (lengths - self.step - 2)[text]
         span = np.clip([first - begin, last + 1 - begin], 0, size)

@@ -117,7 +117,8 @@ class _Flow:
     def _style(self, element: Element, visible: bool, verbatim: bool) -> tuple[bool, ...] | None:
         """Whether an element is a block, visible and verbatim; None if it takes no place at all."""
         tag, attributes, style = element.tag, element.attributes, {}
-        if tag in UNSEEN or "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+        closed = tag == "dialog" and "open" not in attributes
+        if closed or tag in UNSEEN or "hidden" in attributes:
             return None
         if self._rules:
             classes = (f".{name}" for name in attributes.get("class", "").split())
@@ -207,7 +208,7 @@ class _Flow:
                 self._break()
 
     def _rows(self, frame: Element, visible: bool, verbatim: bool) -> Iterator[list[tuple]]:
-        """The cells of each row with their lines. Captions and strays are placed above the table."""
+        """The cells of each row with their lines. Captions and strays go above the table."""
         cells = []
         for child in frame.children:
             tag = getattr(child, "tag", None)

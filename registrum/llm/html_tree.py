@@ -25,6 +25,7 @@ BLOCKS = (HEADINGS | LISTS) | _tags(
 )
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "tr"}
+_TABLE_PARENTS = {"tr": ROW_GROUPS, **dict.fromkeys(CELLS, _TABLE_FRAME)}
 _SCOPE = CELLS | _tags("button caption object table template")
 
 # What a start tag ends, and the elements that shield those further out.
@@ -120,8 +121,8 @@ class Tree:
 
     def _reach_table_parent(self, tag: str) -> None:
         """End the cell, row or group that a new part follows, and imply a row around a cell."""
-        parents = _TABLE_FRAME if tag in CELLS else _TABLE_FRAME - {"tr"} if tag == "tr" else {"table"}
-        while self._open[-1].tag not in parents and self._open[-1].tag != "template":
+        parents = {"table", "template", *_TABLE_PARENTS.get(tag, ())}
+        while self._open[-1].tag not in parents:
             self._pop()
         if tag in CELLS and self._open[-1].tag != "tr":
             self._push(Element("tr"))
@@ -137,10 +138,11 @@ class Tree:
         elif tag in _TABLE_PARTS:
             self._close({tag}, {"table"})
         elif tag != "body":
-            self._close(HEADINGS if tag in HEADINGS else {tag}, _ENDS["li"][1] if tag == "li" else _SCOPE)
+            shields = _SCOPE | LISTS if tag == "li" else _SCOPE
+            self._close(HEADINGS if tag in HEADINGS else {tag}, shields)
 
     def _close(self, tags: Collection[str], shields: Collection[str]) -> bool:
-        """End the innermost open element among `tags`, with all inside it, unless it is shielded."""
+        """End the innermost open one of `tags`, with all inside it, unless it is shielded."""
         if any(map(self._open_tags.get, tags)):
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth].tag in tags:

@@ -233,7 +233,8 @@ class _Level:
             keys[order] = np.cumsum(fresh)
             doubled = (keys * (len(keys) + 1) + keys[successor])[order]
             refined = np.argsort(doubled, kind="stable")
-            order, fresh, successor = order[refined], changes(doubled[refined]), successor[successor]
+            order, fresh = order[refined], changes(doubled[refined])
+            successor = successor[successor]
         yield _tuples(positions[order], 0), fresh
 
     def _chain_lengths(self, roots: np.ndarray, bucket: int, rising: bool) -> np.ndarray:

@@ -109,14 +109,14 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     """Raise the tokens per unit of weight until the sources that are not used up fill the rest."""
-    supply = F.col("source_size") * max_epochs
+    supply, weight = F.col("source_size") * max_epochs, F.col("weight")
     level, used_up = 0.0, -1
     while True:
-        full = F.col("weight") * level >= supply
-        figures = F.count_if(full), F.sum(F.when(full, supply)), F.sum(F.when(~full, sources.weight))
+        full = weight * level >= supply
+        figures = F.count_if(full), F.sum(F.when(full, supply)), F.sum(F.when(~full, weight))
         count, supplied, open_weight = sources.where("weight > 0").agg(*figures).first()
         if count <= used_up or not open_weight:
-            return sources.withColumn("target", F.least(supply, F.col("weight") * level))
+            return sources.withColumn("target", F.least(supply, weight * level))
         level, used_up = (budget - (supplied or 0)) / open_weight, count
 
 

@@ -89,8 +89,9 @@ def _sketch(chunk: pa.RecordBatch, width: int, bands: int, rows_per_band: int) -
 
 def _stars(entries: DataFrame) -> DataFrame:
     """The entries of all buckets with several, each with its bucket's least id as `centre`."""
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("centre"), F.count("*").alias("n"))
-    return lookup(entries, buckets.where("n > 1").drop("n"), ["bucket"], "inner")
+    centre, size = F.min("doc_id").alias("centre"), F.count("*").alias("size")
+    shared = entries.groupBy("bucket").agg(centre, size).where("size > 1").drop("size")
+    return lookup(entries, shared, ["bucket"], "inner")
 
 
 class _Groups:

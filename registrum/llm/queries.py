@@ -105,4 +105,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 85% alike."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.85)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, shingle_words=3, threshold=0.85)

@@ -2,6 +2,7 @@
 
 import os
 import struct
+import sys
 import tempfile
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -10,6 +11,7 @@ from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
+from numpy.typing import DTypeLike
 
 from registrum.llm.arrays import changes
 
@@ -23,7 +25,8 @@ _LINK, _RUN_HEADER = struct.Struct("q"), struct.Struct("qq")
 class Workspace:
     """A memory budget, and a mounted `folder` for whatever exceeds it.
 
-    Spill files have no name, so they vanish with their task however it ends.
+    Spill files have no name, so they vanish with their task however it ends. Without a folder,
+    everything stays in memory.
     """
 
     folder: str | None
@@ -32,7 +35,7 @@ class Workspace:
     @property
     def share(self) -> int:
         """The bytes that one array or queue may keep in memory."""
-        return self.memory_bytes // 8
+        return self.memory_bytes // 8 if self.folder else sys.maxsize
 
     @property
     def block(self) -> int:
@@ -40,12 +43,10 @@ class Workspace:
         return max(self.memory_bytes // 1024, 6)
 
     def file(self) -> BinaryIO:
-        if self.folder is None:
-            raise RuntimeError("a shard must spill: pass a spill_dir that the executors mount")
         os.makedirs(self.folder, exist_ok=True)
         return tempfile.TemporaryFile(dir=self.folder)
 
-    def zeros(self, size: int, dtype: np.typing.DTypeLike) -> np.ndarray:
+    def zeros(self, size: int, dtype: DTypeLike) -> np.ndarray:
         """A new array, mapped from disk if it is large."""
         if size * np.dtype(dtype).itemsize <= self.share:
             return np.zeros(size, dtype)

@@ -63,8 +63,9 @@ def remove_repeats(
     remaining bytes as `kept`, which may begin or end inside a character.
 
     The keyword arguments shape the work and never the result. A shard that needs more than about
-    `memory_bytes` spills to `spill_dir`, by default the shared scratch folder if that is mounted.
-    Anchors that occur more than `hot_anchor` times are split up by their whole windows.
+    `memory_bytes` spills to `spill_dir`, which executors must have mounted. By default that is the
+    shared scratch folder, and shards stay in memory if only Spark can reach it. Anchors that occur
+    more than `hot_anchor` times are split up by their whole windows.
 
     A null text is empty, and texts shorter than the window stay. Rows without an id are left out,
     rows that share an id are one document with the greatest of their texts, other columns are
@@ -78,8 +79,9 @@ def remove_repeats(
     whole = docs.selectExpr("doc_id", "0 AS offset", "content")
     passages, copies = _route(whole, window, max(window // 3 - 1, 1), hot_anchor)
     split, split_copies = _route(passages.where("hot").select(*whole.columns), window, window, None)
-    shards = passages.where("NOT hot").unionByName(split)
-    repeats = union_all([copies, split_copies, _sort_shards(shards, window, shard_bytes, workspace)])
+    routed = passages.where("NOT hot").unionByName(split)
+    within_shards = _sort_shards(routed, window, shard_bytes, workspace)
+    repeats = union_all([copies, split_copies, within_shards])
 
     ordered = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("repeats")
     marked = docs.join(repeats.groupBy("doc_id").agg(ordered), "doc_id", "left")
@@ -167,7 +169,9 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _passages(doc_id: int, offset: int, content: bytes, *runs: list, window: int) -> Iterator[tuple]:
+def _passages(
+    doc_id: int, offset: int, content: bytes, *runs: list, window: int
+) -> Iterator[tuple]:
     """Join adjacent segments of one owner, and cut out their bytes."""
     joined = []
     for first, windows, *route in zip(*runs):
@@ -239,7 +243,8 @@ def _repeats_in_shard(
     for span in workspace.spans(len(text)):
         if len(positions := span.start + np.flatnonzero(repeated[span])):
             passage = np.searchsorted(starts, positions, "right") - 1
-            heads = np.flatnonzero(changes(positions - np.arange(len(positions))) | changes(passage))
+            after_gap = changes(positions - np.arange(len(positions)))
+            heads = np.flatnonzero(after_gap | changes(passage))
             windows, passage = np.diff(heads, append=len(positions)), passage[heads]
             first = offsets[passage] + positions[heads] - starts[passage]
             yield [doc_ids[passage], first, first + windows + window - 1]

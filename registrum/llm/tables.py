@@ -1,5 +1,6 @@
 """Table steps that several operators share."""
 
+import re
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -25,15 +26,18 @@ def settle(rows: DataFrame) -> DataFrame:
 def one_row_per_document(docs: DataFrame) -> DataFrame:
     """Leave out rows without a `doc_id`, and keep the greatest of the rows that share one.
 
-    Only the ids are read to find repeats, and only the rows of repeated ids are compared.
+    Only the ids are read to find repeats, and only the rows of repeated ids are compared: by their
+    `text` first, if they have one.
     """
     docs = docs.where("doc_id IS NOT NULL")
     repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return docs
     repeated = materialize(repeated)
-    rivals = docs.join(repeated, "doc_id", "left_semi").select("doc_id", F.struct("*").alias("row"))
-    greatest = rivals.groupBy("doc_id").agg(F.max("row").alias("row")).select("row.*")
+    comparable = [f"`{c}`" for c, kind in docs.dtypes if not re.search("map<|variant", kind)]
+    rank = F.struct(*sorted(comparable, key=lambda column: column != "`text`"))
+    rivals = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    greatest = rivals.agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
     return docs.join(repeated, "doc_id", "left_anti").unionByName(greatest)
 
 

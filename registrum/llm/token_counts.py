@@ -44,7 +44,8 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
         raise ValueError(f"a vocabulary file ends in one of {', '.join(_COUNTERS)}")
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large to send to every executor")
-    load, content = _COUNTERS[path.suffix], docs.sparkSession.sparkContext.broadcast(path.read_bytes())
+    load = _COUNTERS[path.suffix]
+    content = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
     def lengths(texts: list[str]) -> list[int]:
         return list(map(load(content.value), texts))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.support import as_tuples
+
 TEXTS = "doc_id long, text string"
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
@@ -44,7 +46,7 @@ def prose(rng: random.Random, words: int) -> str:
 
 def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    return as_tuples(pq.read_table(f"{data_dir}/{name}.parquet").select(columns))
 
 
 def sql_result(data_dir: str, table: str, sql: str) -> pa.Table:

@@ -13,7 +13,9 @@ from tests.llm.support import frame, sample_rows
 from tests.support import rows
 
 LAYOUTS = {
-    "<h1>A</h1><p>b  c\n<b> d</b>e<p>f<br>g<br><br>h<div>i</div>j": "A\n\nb c de\n\nf\ng\n\nh\n\ni\nj",
+    "<h1>A</h1><p>b  c\n<b> d</b>e<p>f<br>g<br><br>h<div>i</div>j": (
+        "A\n\nb c de\n\nf\ng\n\nh\n\ni\nj"
+    ),
     "<head><title>T</title><meta x>a &amp b&nbsp;&#233;&copy;</body></html> z": "a & b é© z",
     "<ul><li>a<ol start=9><li>b<br>c<li>d<li value=3>e</ol><li>f</ul>g": (
         "- a\n  9. b\n     c\n  10. d\n  3. e\n- f\n\ng"
@@ -33,7 +35,9 @@ LAYOUTS = {
     "<style>.ad,#b{display:none}@media print{p{display:none}}</style><p class='c ad'>x<p>a": "a",
     "<details><summary>a</summary>x</details><dialog>x</dialog><details open>b": "a\nb",
     "<ul><li hidden>x<li>a</ul><table><tr hidden><td>x<tr><td>b": "- a\n\nb",
-    "<svg><title>x</title><defs/><text>a</text></svg> 1 < 2 <a title='>'>b</p>c<img": "a 1 < 2 b\n\nc",
+    "<svg><title>x</title><defs/><text>a</text></svg> 1 < 2 <a title='>'>b</p>c<img": (
+        "a 1 < 2 b\n\nc"
+    ),
 }
 
 
@@ -51,7 +55,9 @@ def test_no_tag_soup_loses_a_visible_word():
         assert sorted(map(int, words)) == list(range(size))
 
 
-@pytest.mark.parametrize("opening", ["<div>", "<table><td>", "<ul><li>", "<b>", "<table><tbody><td>"])
+@pytest.mark.parametrize(
+    "opening", ["<div>", "<table><td>", "<ul><li>", "<b>", "<table><tbody><td>"]
+)
 def test_any_depth_is_rendered(opening):
     assert render_page(f"{opening}x" * 2000)[1].count("x") == 2000
 

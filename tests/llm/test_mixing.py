@@ -61,7 +61,7 @@ def test_odd_rows(spark):
         (4, None, "long " * 300_000),
         (None, "", "no id"),
     ]
-    docs = frame(spark, given, SOURCED).withColumns({"size": F.lit(9), "epoch": F.lit("clash")})
+    docs = frame(spark, given, SOURCED).selectExpr("*", "9 size", "'clash' epoch", "map(1, 2) row")
     assert rows(cyclic_weights(docs, (5, 2))) == [(None, 5), ("", 5), ("silent", 2)]
     mix = mix_sources(docs, {"": 5, "silent": 2, None: 1}, budget=300_006)
     assert rows(mix.usage, "doc_id", "size", "source_size", "target", "taken") == [

@@ -17,7 +17,9 @@ from tests.support import assert_same, rows
 
 def brute_force(texts: list, width: int, threshold: str) -> list[tuple]:
     words = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + 1) if w} for w in words]
+    sets = [
+        {tuple(w[i : i + width]) for i in range(max(len(w) - width, 0) + 1) if w} for w in words
+    ]
     labels = list(range(len(texts)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         if a and len(a & b) >= Fraction(threshold) * len(a | b):

@@ -27,7 +27,8 @@ def brute_force(docs, window: int) -> list[tuple]:
                 removed[start : start + window] = b"x" * window
             seen.add(string)
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
-        result.append((doc_id, len(data), [run.span() for run in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        result.append((doc_id, len(data), spans, kept))
     return result
 
 

@@ -61,8 +61,9 @@ def test_suffix_sums_answer_every_limit_and_quantile(splitting):
         for limit in sorted(set(sizes))
     ]
     limits, percents = (0, 6, 7, 100, 10**12), (0, 7, 50, 99, 100)
-    assert rows(truncated_totals(histogram, limits), "context_limit", "cut_docs", "kept_tokens") == [
-        (limit, sum(n > limit for n in sizes), sum(min(n, limit) for n in sizes)) for limit in limits
+    assert rows(truncated_totals(histogram, limits).drop("lost_tokens")) == [
+        (limit, sum(n > limit for n in sizes), sum(min(n, limit) for n in sizes))
+        for limit in limits
     ]
     assert rows(length_quantiles(histogram, [p / 100 for p in percents])) == [
         (p / 100, sizes[max(math.ceil(p * 3) - 1, 0)]) for p in percents
