@@ -70,12 +70,12 @@ def _courses(tables: Tables) -> DataFrame:
     members = tables["program_course"].groupBy(*_MEMBER).agg(F.min("seq_no").alias("seq_no"))
     members = materialize(members)
     offers = tables["teacher_course"]
-    prices = offers.where("tuition_price > 0").groupBy("course_id")
+    cheapest = F.min("tuition_price").alias("cheapest")
+    prices = offers.where("tuition_price > 0").groupBy("course_id").agg(cheapest)
     covered = pairs_that_meet(
         members.select(*_MEMBER),
         tables["program_teacher"].select("program_id", "teacher_id"),
         offers.select("course_id", "teacher_id"),
     )
-    courses = tables["course"].select("course_id", "hours")
-    courses = courses.join(prices.agg(F.min("tuition_price").alias("cheapest")), "course_id", "left")
+    courses = tables["course"].select("course_id", "hours").join(prices, "course_id", "left")
     return flag_exists(lookup(members, courses, ["course_id"]), covered, _MEMBER, "covered")

@@ -7,7 +7,8 @@ child_row AS (
     FROM (SELECT user_id, unnest(workslots, recursive := true) FROM user_account)
     WHERE academic_year + semester::bigint + day_of_week + pair_no IS NOT NULL
     UNION
-    SELECT 'retake', student_user_id, grade_id, retake.attempt_no::varchar, [grade_id], year(exam_date)
+    SELECT
+        'retake', student_user_id, grade_id, retake.attempt_no::varchar, [grade_id], year(exam_date)
     FROM exam_grade
     WHERE retake IS NOT NULL
     UNION

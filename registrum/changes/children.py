@@ -1,10 +1,7 @@
 """Child rows that an export keeps inside their parents, as tables of their own."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
-from registrum.functions.literals import literal_sql
 from registrum.functions.text import key_text_sql
 from registrum.model.relational import CERTIFICATE, RETAKE, TEACHER_WORKSLOT
 from registrum.operators.frames import union_all
@@ -13,7 +10,11 @@ from registrum.sources.store import Store
 
 
 def copy_child_tables(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, before_year: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    before_year: int | None = None,
 ) -> DataFrame:
     """Copy work slots, retakes and certificates into tables of their own, under lasting ids.
 
@@ -25,7 +26,7 @@ def copy_child_tables(
     slots = source[TEACHER_WORKSLOT.name].dropna(subset=TEACHER_WORKSLOT.key)
     retakes, certificates = source[RETAKE.name], source[CERTIFICATE.name]
     if before_year is not None:
-        exams = source["exam_grade"].where(f"exam_date < {literal_sql(datetime(before_year, 1, 1))}")
+        exams = source["exam_grade"].where(f"year(exam_date) < {before_year}")
         slots = slots.where(f"academic_year < {before_year}")
         retakes = retakes.join(exams, "grade_id", "left_semi")
         certificates = certificates.join(exams, "grade_id", "left_semi")

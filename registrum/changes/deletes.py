@@ -37,8 +37,8 @@ def delete_audit_entries(
     The condition is on the result's columns. An entry for which it is unknown stays.
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
-    remaining = delete_where(data["audit_log"].withColumn("action_name", F.col("action")), condition)
-    data.publish(replace={"audit_log": remaining.drop("action_name")})
+    entries = data["audit_log"].withColumn("action_name", F.col("action"))
+    data.publish(replace={"audit_log": delete_where(entries, condition).drop("action_name")})
     return data["audit_log"].withColumnRenamed("action", "action_name")
 
 

@@ -37,8 +37,8 @@ def close_finished_enrollments(
     """Close all enrollments that are still open in groups of terms before `term`."""
     data = Dataset.for_change(spark, data_dir, out_dir)
     past = data["study_group"].where(Term(*term).earlier).selectExpr("group_id", "true AS finished")
-    stays = _close(data["student_group_enrollment"].join(past, "group_id", "left"), "finished", as_of)
-    data.publish(replace={"student_group_enrollment": stays.drop("closed_now")})
+    stays = _close(data[ENROLLMENT.name].join(past, "group_id", "left"), "finished", as_of)
+    data.publish(replace={ENROLLMENT.name: stays.drop("closed_now")})
     return stays
 
 
@@ -62,7 +62,7 @@ def merge_enrollment_history(
     last_group = F.expr("max_by(group_id, line_id) AS group_id")
     wanted = records.where(SOUND).groupBy("student_id").agg(last_group)
     oldest_open = (
-        data["student_group_enrollment"]
+        data[ENROLLMENT.name]
         .where("end_at IS NULL")
         .groupBy("student_id", "group_id")
         .agg(F.expr("min(enrollment_id) AS staying_id"))
@@ -71,17 +71,17 @@ def merge_enrollment_history(
 
     assigned = moves.selectExpr("student_id", "staying_id", "true AS assigned")
     stored = _close(
-        data["student_group_enrollment"].join(assigned, "student_id", "left"),
+        data[ENROLLMENT.name].join(assigned, "student_id", "left"),
         "assigned AND NOT (enrollment_id <=> staying_id)",
         as_of,
     ).selectExpr(*ENROLLMENT.columns, "IF(closed_now, 'closed', 'kept') AS outcome")
     new = moves.where("staying_id IS NULL")
-    opened = number_rows(new, ["student_id"], "enrollment_id", data.next_id("student_group_enrollment"))
+    opened = number_rows(new, ["student_id"], "enrollment_id", data.next_id(ENROLLMENT.name))
     history = stored.unionByName(
         as_rows_of(ENROLLMENT, opened, as_of, keep=["'opened' AS outcome"])
     )
     data.publish(
-        replace={"student_group_enrollment": history.drop("outcome")},
+        replace={ENROLLMENT.name: history.drop("outcome")},
         report={"assignment_quarantine": quarantined(records)},
     )
     return history

@@ -116,7 +116,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _read_input(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file's columns by name. A value that does not fit its type fails its stage."""
-    rows = spark.read.load(path, "csv" if path.endswith(".csv") else "parquet", header=True, escape='"')
+    file_format = "csv" if path.endswith(".csv") else "parquet"
+    rows = spark.read.load(path, file_format, header=True, escape='"')
     columns = (column.split() for column in schema.split(", "))
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns))
 

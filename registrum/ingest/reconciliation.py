@@ -71,7 +71,8 @@ def reconcile_delivery(
     tallies = (f"count_if(outcome = '{o}') AS {o}" for o in ("new", "changed", "same", "unsound"))
     counts = union_all([declared, result, unsound]).groupBy("file_kind").agg(*map(F.expr, tallies))
     listed = compared.selectExpr(*_ROW, "line_id", "inline(found)")
-    for row in sorted(data.publish(replace={DIFFERENCES: listed, COUNTS: counts})[COUNTS].collect()):
+    written = data.publish(replace={DIFFERENCES: listed, COUNTS: counts})
+    for row in sorted(written[COUNTS].collect()):
         log.info("%s: %d new, %d changed, %d same, %d not sound", *row)
     release(records)
     return result

@@ -16,7 +16,8 @@ def _current_lessons(tables: Tables) -> DataFrame:
 
 def running_enrollments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the enrollments that have not ended."""
-    return open_tables(spark, data_dir)["student_group_enrollment"].where(F.isnull("end_at")).drop("end_at")
+    stays = open_tables(spark, data_dir)["student_group_enrollment"]
+    return stays.where(F.isnull("end_at")).drop("end_at")
 
 
 RUNNING_ENROLLMENTS_SQL = "SELECT * EXCLUDE (end_at) FROM enrollment WHERE end_at IS NULL"

@@ -12,6 +12,8 @@ from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup, semi_join, tiled_join
 from registrum.scratch import materialize, release, supersede
 
+_TOTALS = ("nodes", "weight")
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path between them, and its least `distance`.
@@ -68,14 +70,14 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         open_paths = paths.join(done, "src", "left_anti")
         skipped = _extended(open_paths, summary.where("ways = 1"), "array(ending, onward)")
         longest = _extended(skipped, done, "array(ending)").groupBy("src", "dst")
-        paths = supersede(paths, longest.agg(*(F.max(c).alias(c) for c in ("nodes", "weight"))))
+        paths = supersede(paths, longest.agg(*(F.max(c).alias(c) for c in _TOTALS)))
 
 
 def _extended(paths: DataFrame, through: DataFrame, hops: str) -> DataFrame:
     """Continue the paths that lead to a node of `through` by each of that node's `hops`."""
     standing_still = "array(struct(dst, 0L AS nodes, 0L AS weight))"
     # Totals double on a cycle with every step. They are never used, so they may overflow.
-    totals = (f"try_add({c}, hop.{c}) AS {c}" for c in ("nodes", "weight"))
+    totals = (f"try_add({c}, hop.{c}) AS {c}" for c in _TOTALS)
     return (
         lookup(paths, through.selectExpr("src AS dst", f"{hops} AS hops"), ["dst"])
         .selectExpr("*", f"explode(coalesce(hops, {standing_still})) AS hop")
@@ -94,7 +96,7 @@ def _finish_layers(paths: DataFrame, summary: DataFrame, enough: int) -> DataFra
     while (size := (layer := frontiers[-1].where("ways = 0")).count()) and size < enough:
         enough -= size
         arrivals = onward.join(layer.selectExpr("src AS dst", "ending AS reached"), "dst")
-        totals = (f"max(greatest({c} + reached.{c}, ending.{c})) AS {c}" for c in ("nodes", "weight"))
+        totals = (f"max(greatest({c} + reached.{c}, ending.{c})) AS {c}" for c in _TOTALS)
         heard = union_all([arrivals, frontiers[-1].where("ways > 0")]).groupBy("src")
         ending = F.expr(f"struct(max(ending.dst) AS dst, {', '.join(totals)}) AS ending")
         frontiers.append(materialize(heard.agg(F.expr("min(ways) - count(dst) AS ways"), ending)))

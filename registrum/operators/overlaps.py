@@ -85,7 +85,8 @@ def count_members_reached(
         reached = links.join(members, group).groupBy(owner)
         return reached.agg(F.count_distinct(member).alias(name))
 
-    reached = materialize(tiled_join(links, split.groups, [group]).select(owner, "class").distinct())
+    linked = tiled_join(links, split.groups, [group])
+    reached = materialize(linked.select(owner, "class").distinct())
     singly = links.join(split.small, group).select(owner, member).distinct()
     beyond = singly.join(split.classes, member, "left").join(reached, reached.columns, "left_anti")
     in_classes = lookup(reached, split.classes.groupBy("class").count(), ["class"])
@@ -94,19 +95,17 @@ def count_members_reached(
 
 
 def pairs_that_meet(pairs: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-    """The `pairs` (a, b) for which some value is in both `first` (a, value) and `second` (b, value).
+    """The `pairs` (a, b) that have a value in both `first` (a, value) and `second` (b, value).
 
     Each pair tries the values of whichever end has fewer, and looks them up at the other end. A
     pair may be returned several times.
     """
-    ends = pairs.columns
-    sides = [side.toDF(end, "value").distinct() for end, side in zip(ends, (first, second))]
-    for end, side in zip(ends, sides):
-        pairs = lookup(pairs, side.groupBy(end).agg(F.count("*").alias(f"{end}_values")), [end], "inner")
-    values = materialize(
-        union_all(side.toDF("at", "value").withColumn("side", F.lit(i)) for i, side in enumerate(sides))
-    )
-    a, b = ends
+    a, b = pairs.columns
+    sides = (rows.withColumn("side", F.lit(side)) for side, rows in enumerate((first, second)))
+    values = materialize(union_all(rows.toDF("at", "value", "side") for rows in sides).distinct())
+    for side, end in enumerate((a, b)):
+        sizes = values.where(f"side = {side}").groupBy("at").count().toDF(end, f"{end}_values")
+        pairs = lookup(pairs, sizes, [end], "inner")
     oriented = pairs.selectExpr(a, b, f"int({b}_values < {a}_values) AS side")
     oriented = materialize(oriented.withColumn("at", F.expr(f"IF(side = 0, {a}, {b})")))
     tried = tiled_join(oriented, values, ["side", "at"]).selectExpr(

@@ -66,7 +66,7 @@ def load_delivery(
         raise FileNotFoundError(settings.csv_dir)
     store, delivery = Store(spark, out_dir), open_delivery(spark, settings.csv_dir)
     progress = Progress(store, settings, _inspect(delivery), reset)
-    stages = {n: [kind.name for kind in kinds] for n, kinds in STAGES.items() if progress.is_pending(n)}
+    stages = {n: [kind.name for kind in STAGES[n]] for n in filter(progress.is_pending, STAGES)}
     if not stages:
         log.info("%s is already loaded", settings.csv_dir)
         return progress

@@ -65,7 +65,7 @@ class Progress:
 
     def _can_continue(self, fingerprints: Mapping[str, str]) -> bool:
         recorded = self.store.marks["fingerprints"]
-        loaded = [kind.name for n, kinds in STAGES.items() if not self.is_pending(n) for kind in kinds]
+        loaded = [kind.name for n in STAGES if not self.is_pending(n) for kind in STAGES[n]]
         changed = [name for name in loaded if fingerprints.get(name) != recorded.get(name)]
         if changed and any(map(self.is_pending, STAGES)):
             raise DeliveryChanged(

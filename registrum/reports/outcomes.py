@@ -69,10 +69,12 @@ def _standings(tables: Tables, groups: DataFrame) -> DataFrame:
     if tables.is_nested("exam_grade"):
         attempts = tables.nested("exam_grade").withColumn("retaken", F.expr("retake IS NOT NULL"))
     else:
-        attempts = union_all([tables["exam_grade"], tables["retake"].withColumn("retaken", F.lit(True))])
+        retakes = tables["retake"].withColumn("retaken", F.lit(True))
+        attempts = union_all([tables["exam_grade"], retakes])
     attempts = attempts.selectExpr("course_id", student, "passed", "retaken")
     facts = union_all([cohort, attempts.join(cohort, member, "left_semi")])
-    return facts.groupBy(*member).agg(*(F.bool_or(flag).alias(flag) for flag in ("passed", "retaken")))
+    flags = [F.bool_or(flag).alias(flag) for flag in ("passed", "retaken")]
+    return facts.groupBy(*member).agg(*flags)
 
 
 def _teacher_lists(tables: Tables) -> DataFrame:

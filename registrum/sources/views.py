@@ -63,7 +63,8 @@ def group_courses(tables: Tables) -> DataFrame:
 
 def open_enrollments(tables: Tables) -> DataFrame:
     """`student_id` and `group_id` of the stays that have not ended. A pair may recur."""
-    return tables["student_group_enrollment"].where("end_at IS NULL").select("student_id", "group_id")
+    stays = tables["student_group_enrollment"]
+    return stays.where("end_at IS NULL").select("student_id", "group_id")
 
 
 def paid_payments(tables: Tables, *columns: str) -> DataFrame:

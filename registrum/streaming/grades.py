@@ -83,8 +83,8 @@ def keep_certificates(
     """Append a certificate for each pass whose number was not issued before the stream started.
 
     A grade without a named student or a known course is set aside with the reason. Joining the
-    stored tables would scan them for every batch. Instead their facts enter Spark's state once, with
-    the first batch, and each pass touches three keys of that state, which sends their facts along.
+    stored tables would scan them for every batch. Instead their facts enter Spark's state once,
+    with the first batch. Each pass touches three keys of that state, which sends their facts along.
     """
     if CERTIFICATE_FACT not in store:
         store.publish(replace={CERTIFICATE_FACT: _certificate_facts(tables)})

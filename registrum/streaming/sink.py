@@ -22,9 +22,9 @@ COMPACT_AFTER = 16
 class StreamTable(NamedTuple):
     """A table that batches only add rows to, so that a batch costs what it changes.
 
-    With a `key`, a row replaces those that earlier batches added under the same key. With `combine`,
-    that function adds up the rows of several batches instead. With `dated_by`, rows are stored in the
-    order of that time's day, so that a condition on `STORED_DAY` skips most of them.
+    With a `key`, a row replaces those that earlier batches added under the same key. With
+    `combine`, that function adds up the rows of several batches instead. With `dated_by`, rows are
+    stored in the order of that time's day, so that a condition on `STORED_DAY` skips most of them.
     """
 
     name: str
@@ -56,7 +56,7 @@ class StreamTable(NamedTuple):
         return rows
 
     def compact(self, store: Store, batch_id: int) -> None:
-        """Merge the newest folders as a counter carries: whenever `COMPACT_AFTER` are of one age."""
+        """Merge the newest folders as a counter carries: when `COMPACT_AFTER` are of one age."""
         writes, newest = store.writes(self.name), 1
         while writes % COMPACT_AFTER == 0:
             writes, newest = writes // COMPACT_AFTER, newest + COMPACT_AFTER - 1
@@ -95,7 +95,7 @@ def publish_batches(
             return
         with short_lived(store.spark):
             changes = changes_of(batch)
-            added = {table.name: table.as_written(rows, batch_id) for table, rows in changes.items()}
+            added = {table.name: table.as_written(changes[table], batch_id) for table in changes}
             store.publish(append=added, marks={mark: batch_id})
         for table in changes:
             table.compact(store, batch_id)

@@ -16,7 +16,8 @@ _RECORD = ["file_order", "line_id", "fio", "group_id", "phone", "email"]
 
 def _last_records(records: DataFrame) -> DataFrame:
     """One row per student. Applied to rows that it made, it gives what all their records would."""
-    last, count = F.max(F.struct(*_RECORD)).alias("last"), F.sum("record_count").alias("record_count")
+    last = F.max(F.struct(*_RECORD)).alias("last")
+    count = F.sum("record_count").alias("record_count")
     return records.groupBy("user_id").agg(last, count).select("user_id", "last.*", "record_count")
 
 
@@ -55,8 +56,8 @@ def keep_students(text: DataFrame, store: Store) -> DataStreamWriter:
 
     def merge(batch: DataFrame) -> Changes:
         located = materialize(batch, store.spark) if numbered else batch
-        records = Delivery(csv_files.whole_lines(located, store.spark, numbered), ["student"]).records()
-        records = materialize(records.withColumn("file_order", file_order))
+        delivery = Delivery(csv_files.whole_lines(located, store.spark, numbered), ["student"])
+        records = materialize(delivery.records().withColumn("file_order", file_order))
         sound = records.where(SOUND).selectExpr("user_id", *_RECORD, "1L AS record_count")
         return {DELIVERED_STUDENT: _last_records(sound), STUDENT_QUARANTINE: quarantined(records)}
 

@@ -11,7 +11,6 @@ import pytest
 
 from registrum import reports
 from registrum.model import relational
-from registrum.operators.frames import literal_rows
 from registrum.plans import load_and_derive_term, reload_dataset
 from registrum.plans.delivery import QUARANTINE, RejectedRecord, load_delivery, resume_load
 from registrum.plans.progress import DeliveryChanged, LoadSettings, finished_stages
@@ -194,7 +193,7 @@ def test_a_second_delivery_keeps_the_timetable_and_bills_its_students(spark, loa
         student=["user_id,fio,group_id", "301,Новый,21", "302,Новая,22"],
     )
     data, before = load_term(spark, LoadSettings(csv_dir), out_dir), open_tables(spark, loaded[0])
-    assert rows(data["payment"].where("student_id > 300"), "payment_id", "student_id") == [(201, 301)]
+    assert rows(data["payment"], "payment_id", "student_id")[200:] == [(201, 301)]
     assert rows(data.store.read("unbilled_student")) == [(302, 22, "no_teacher")]
     assert Counter(rows(data.store.read("unplaced_lesson"), "group_id", "reason")) == {
         (21, "not_in_published_timetable"): 2,

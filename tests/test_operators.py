@@ -136,8 +136,8 @@ def test_insert_conflicts_equal_inserting_one_by_one(spark):
 
 @pytest.mark.parametrize("copies", [1, 2])
 def test_a_long_chain_of_conflicts_takes_few_writes(spark, copies):
-    link = f"(id div {copies})"
-    chain = spark.range(100_000).selectExpr("id AS n", f"{link} div 2 AS a", f"({link} + 1) div 2 AS b")
+    links = spark.range(100_000).selectExpr("id AS n", f"id div {copies} AS link")
+    chain = links.selectExpr("n", "link div 2 AS a", "(link + 1) div 2 AS b")
     with measured(spark) as totals:
         decided = insert_conflicts(chain.limit(0), chain, [["a"], ["b"]], order="n")
     expected = f"IF(n % {2 * copies} = 0, NULL, 0)"

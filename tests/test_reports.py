@@ -3,8 +3,6 @@
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
-
 from registrum import reports
 from registrum.session import overridden
 from tests.support import measured, physical_plan, rows

@@ -175,8 +175,8 @@ def test_a_late_payment_reads_only_the_weeks_around_it(spark, tmp_path):
     schema = "id long, student_id long, at timestamp_ntz, status string"
     feed, history = Feed(spark, tmp_path, schema, keep), 600_000
     between = f"TIMESTAMP_NTZ '{NOON}' + make_dt_interval(100, 0, int(id)) AS at"
-    others = spark.range(10, history).selectExpr("id", "id AS student_id", between, "'PAID' AS status")
-    others.write.parquet(feed.folder)
+    others = spark.range(10, history).selectExpr("id", "id AS student_id", between)
+    others.selectExpr("*", "'PAID' AS status").write.parquet(feed.folder)
     feed.deliver([event(1, 1, 0), event(2, 2, 0), event(3, 3, 0), event(1, 1, 5, "PAID")])
     late = [event(2, 1, -30, "PAID"), event(3, 2, 30, "PAID"), event(4, 3, 30.001, "PAID")]
     store = feed.deliver([*late, event(5, 3, 0, "REFUND"), event(4, 4, 1000)])

@@ -167,7 +167,7 @@ def test_the_ledger_orders_ties_by_kind_and_undated_items_last(spark, export, ou
 
 
 def test_revenue_is_split_by_status(spark, export):
-    payments = [(1, 90, "PAID"), (1, 90, "PAID"), (2, 100, "PAID"), (3, 30, "REFUND"), (4, 5, "paid")]
+    payments = [(1, 90, "PAID")] * 2 + [(2, 100, "PAID"), (3, 30, "REFUND"), (4, 5, "paid")]
     data = export(
         payment=table("payment_id price status", *payments),
         teacher_course=[{"teacher_id": 1, "tuition_price": Decimal(100)}] * 2,
@@ -176,7 +176,8 @@ def test_revenue_is_split_by_status(spark, export):
 
 
 def test_the_earliest_score_is_graded_and_stored_under_a_fresh_id(spark, export, out_dir):
-    sheet = [(-3, march(1), None), (-3, march(2), 49), (-3, march(3), 99), (4, DAY, 50), (5, DAY, 70)]
+    sheet = [(-3, march(1), None), (-3, march(2), 49), (-3, march(3), 99)]
+    sheet += [(4, DAY, 50), (5, DAY, 70)]
     data = export(
         study_group=[{}],
         enrollment=table("student_id end_at", (-3, None), (4, None), (5, DAY)),
