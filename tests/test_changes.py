@@ -62,7 +62,7 @@ ADDING = {
 
 
 def counted(frame) -> Counter:
-    return Counter(as_tuples(frame.toArrow()))
+    return Counter(map(repr, as_tuples(frame.toArrow())))
 
 
 @pytest.fixture(scope="module")
