@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrum.files import Files
 
+# For folders that nobody reads before their writer has returned: they need no `_SUCCESS` file.
+NO_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _open_block: ContextVar[list[str] | None] = ContextVar("open_block", default=None)
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -42,7 +45,7 @@ def materialize(
     """
     spark = spark or rows.sparkSession
     folder = scratch_dir(spark, "step")
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
+    rows.write.options(**NO_MARKER).parquet(folder, partitionBy=list(partition_by) or None)
     if (made := _open_block.get()) is not None:
         made.append(folder)
     else:

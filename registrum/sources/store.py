@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from registrum.files import Files
-from registrum.scratch import scratch_dir
+from registrum.scratch import NO_MARKER, scratch_dir
 from registrum.session import concurrently
 
 MANIFESTS = "_published"
@@ -85,7 +85,7 @@ class Store:
             return rows
         folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
-        rows.write.parquet(path)
+        rows.write.options(**NO_MARKER).parquet(path)
         return Staged(folder, self.spark.read.schema(rows.schema).parquet(path))
 
     def stage_all(self, writes: Writes) -> dict[str, Staged]:
