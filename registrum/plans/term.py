@@ -193,8 +193,10 @@ class _TermStages:
                 "exam_date": days_before(self._as_of, f"pmod(student_user_id, {EXAM_DAYS})"),
             }
         )
+        graded = union_all([attempts, data["exam_grade"]])
+        pending = anti_join(graded, data["retake"], exams.SITTING)
         retakes = exams.new_retakes(
-            data, attempts, first_id + attempts.count(), self._settings.retake_scores, self._as_of
+            data, pending, first_id + attempts.count(), self._settings.retake_scores, self._as_of
         )
         rows = exams.retake_rows(retakes)
         return Change(append=rows | {"exam_grade": union_all([attempts, rows["exam_grade"]])})

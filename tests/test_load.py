@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from registrum import reports
+from registrum import cli, reports
 from registrum.model import relational
 from registrum.plans import load_and_derive_term, reload_dataset
 from registrum.plans.delivery import QUARANTINE, RejectedRecord, load_delivery, resume_load
@@ -203,6 +203,19 @@ def test_a_second_delivery_keeps_the_timetable_and_bills_its_students(spark, loa
         assert rows(data[name]) == rows(before[name])
 
 
+def test_scores_submitted_later_are_added_by_loading_again(spark, loaded, tmp_path, monkeypatch):
+    out_dir, scores = str(shutil.copytree(loaded[0], tmp_path / "out")), tmp_path / "scores.csv"
+    scores.write_text("course_id,student_user_id,grade_value\n8,253,10\n8,254,60\n8,255,59\n")
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    csv_dir = Store(spark, out_dir).marks["delivery"]
+    assert cli.main(["load", csv_dir, out_dir, "--retake-scores", str(scores)]) == 0
+
+    tables, shown = open_tables(spark, out_dir), ("student_user_id", "grade_id")
+    assert rows(tables["retake"], "retake_id", *shown)[50:] == [(51, 254, 251), (52, 255, 252)]
+    assert rows(tables["certificate"], "certificate_id", *shown)[190:] == [(191, 254, 251)]
+    assert [tables[name].count() for name in ("payment", "student", "audit_log")] == [200, 200, 2]
+
+
 def test_the_reports_run_on_a_loaded_term(spark, loaded):
     outcomes = reports.course_outcomes(spark, loaded[0], term=(2026, 1))
     third = Decimal("33.33")
