@@ -94,7 +94,7 @@ def train_language_model(
     Repeated rows count each time, and other columns are ignored. Without such rows the model
     knows no language.
     """
-    examples = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+    examples = docs.where("lang IS NOT NULL").select("lang", "text")
     most = MAX_MODEL_CELLS >> hasher.bits
     names = sorted(row.lang for row in examples.select("lang").distinct().take(most + 1))
     if len(names) > most:
