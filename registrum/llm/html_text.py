@@ -3,12 +3,13 @@
 import re
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import accumulate, zip_longest
 
 from pyspark.sql import DataFrame
 
 from registrum.llm.batches import text_function
+from registrum.llm.html_styles import apply_styles
 from registrum.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Tree
 
 # Elements whose content is not shown, that keep their white space, and that have margins.
@@ -22,7 +23,6 @@ MAX_COLUMN_WIDTH = MAX_COLUMN_SPAN = 80
 
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 
 
 def with_visible_text(pages: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
     Blocks start a line, and paragraphs, headings, lists and tables stand between blank lines. List
     items get a dash or their number, and table cells are aligned in columns. Scripts, templates,
     comments and closed dialogs and details are left out, and so is whatever the `hidden`
-    attribute, an inline style, or a style rule for one tag, class or id hides.
+    attribute or the cascade of the page's inline styles and style sheets hides.
 
     Broken markup is mended, never refused. A null or empty page has an empty text, and a page
     without a title a null one. Every row is kept, repeated or not, and columns with the two names
@@ -46,31 +46,17 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
 def render_page(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     tree = Tree(html)
-    flow = _Flow(_style_rules(tree.style_sheets))
+    apply_styles(tree)
+    flow = _Flow()
     flow.place(tree.root, visible=True, verbatim=False)
     return tree.title, "\n".join(flow.finish())
 
 
-def _style_rules(sheets: Sequence[str]) -> dict[str, dict[str, str]]:
-    """The layout properties of each selector, from the rules outside any at-rule."""
-    rules, depth, selectors = defaultdict(dict), 0, ""
-    pieces = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", "\n".join(sheets)))
-    for text, brace in zip(pieces[::2], pieces[1::2]):
-        if brace == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2] if depth == 0 else ""
-            continue
-        if depth == 1 and (properties := _DECLARATION.findall(text.lower())):
-            for selector in selectors.split(","):
-                rules[selector.strip()].update(properties)
-        depth = max(depth - 1, 0)
-    return dict(rules)
-
-
 class _Flow:
     """The lines of one box: a page, a list item or a table cell."""
 
-    def __init__(self, rules: dict[str, dict[str, str]], in_item: bool = False):
-        self._rules, self._in_item = rules, in_item
+    def __init__(self, in_item: bool = False):
+        self._in_item = in_item
         self._lines: list[str] = []
         self._line: list[str] = []
         self._blank_due = False
@@ -116,16 +102,10 @@ class _Flow:
 
     def _style(self, element: Element, visible: bool, verbatim: bool) -> tuple[bool, ...] | None:
         """Whether an element is a block, visible and verbatim; None if it takes no place at all."""
-        tag, attributes, style = element.tag, element.attributes, {}
+        tag, attributes, style = element.tag, element.attributes, element.style
         closed = tag == "dialog" and "open" not in attributes
         if closed or tag in UNSEEN or "hidden" in attributes:
             return None
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in ("", *classes, f"#{attributes.get('id', '')}"):
-                style |= self._rules.get(selector or "*", {}) | self._rules.get(tag + selector, {})
-        if "style" in attributes:
-            style.update(_DECLARATION.findall(attributes["style"].lower()))
         display = style.get("display", "block" if tag in _OWN_LINE else "inline")
         if display == "none":
             return None
@@ -163,7 +143,7 @@ class _Flow:
         self._blank_due |= blank
 
     def _box(self, element: Element, visible: bool, verbatim: bool) -> list[str]:
-        inner = _Flow(self._rules, in_item=element.tag == "li")
+        inner = _Flow(in_item=element.tag == "li")
         for child in element.children:
             inner.place(child, visible, verbatim)
         return inner.finish()

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import pairwise
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -14,6 +15,7 @@ def _tags(names: str) -> frozenset[str]:
 # Groups of elements, as the HTML standard has them.
 VOID = _tags("area base br col embed hr img input link meta param source track wbr")
 RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
+FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
 HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
 LISTS = _tags("dir menu ol ul")
 ROW_GROUPS = _tags("tbody tfoot thead")
@@ -30,7 +32,6 @@ _SCOPE = CELLS | _tags("button caption object table template")
 
 # What a start tag ends, and the elements that shield those further out.
 _ENDS = {
-    "a": ({"a"}, _SCOPE | BLOCKS),
     "li": ({"li"}, _SCOPE | LISTS),
     "option": ({"option"}, _SCOPE),
     "optgroup": ({"optgroup", "option"}, _SCOPE),
@@ -58,17 +59,21 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
 class Tree:
     """The `root` element of a page, its `title` and its `style_sheets`. Any input gives a tree."""
 
     def __init__(self, html: str):
-        self.root = Element("html")
+        self._body = Element("body")
+        self.root = Element("html", children=[self._body])
         self.title: str | None = None
         self.style_sheets: list[str] = []
-        self._open = [self.root]
+        self._open = [self.root, self._body]
         self._open_tags: Counter[str] = Counter()
+        # The attributes of each formatting tag that was ended by another, and goes on after it.
+        self._interrupted: dict[str, dict[str, str]] = {}
 
         html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\0", "")
         reached = 0
@@ -89,6 +94,8 @@ class Tree:
 
     def _add_text(self, text: str) -> None:
         if text:
+            if not text.isspace():
+                self._resume_formatting()
             self._open[-1].children.append(_decoded(text))
 
     def _add_raw(self, tag: str, rest: str, text: str) -> None:
@@ -102,8 +109,14 @@ class Tree:
 
     def _start(self, tag: str, rest: str) -> None:
         # All that belongs in a head is invisible by itself, and anything else would end the head.
-        if tag in ("html", "head", "colgroup"):
+        if tag in ("head", "colgroup"):
             return
+        if tag in ("html", "body"):
+            implied = self.root if tag == "html" else self._body
+            implied.attributes = _attributes(rest) | implied.attributes
+            return
+        if tag == "a":
+            self._end_formatting(tag)
         if tag in _TABLE_PARTS:
             if not self._open_tags["table"]:
                 return
@@ -112,6 +125,8 @@ class Tree:
             self._close({"p"}, _SCOPE)
             if tag == "table" and self._open[-1].tag in _TABLE_FRAME:
                 self._close({"table"}, ())
+        else:
+            self._resume_formatting()
         if tag in _ENDS:
             self._close(*_ENDS[tag])
         foreign = tag in ("svg", "math") or self._open_tags["svg"] or self._open_tags["math"]
@@ -120,10 +135,13 @@ class Tree:
             self._pop()
 
     def _reach_table_parent(self, tag: str) -> None:
-        """End the cell, row or group that a new part follows, and imply a row around a cell."""
+        """End the cell, row or group that a new part follows, and imply those that it lacks."""
         parents = {"table", "template", *_TABLE_PARENTS.get(tag, ())}
         while self._open[-1].tag not in parents:
             self._pop()
+        self._interrupted.clear()
+        if tag in _TABLE_PARENTS and self._open[-1].tag == "table":
+            self._push(Element("tbody"))
         if tag in CELLS and self._open[-1].tag != "tr":
             self._push(Element("tr"))
 
@@ -137,21 +155,51 @@ class Tree:
             self._close({tag}, ())
         elif tag in _TABLE_PARTS:
             self._close({tag}, {"table"})
-        elif tag != "body":
+        elif tag in FORMATTING:
+            self._end_formatting(tag)
+        else:
             shields = _SCOPE | LISTS if tag == "li" else _SCOPE
             self._close(HEADINGS if tag in HEADINGS else {tag}, shields)
 
+    def _end_formatting(self, tag: str) -> None:
+        """End a formatting element. Blocks that are open inside it move out and stay open."""
+        if self._interrupted.pop(tag, None) is not None or not (depth := self._find({tag}, _SCOPE)):
+            return
+        attributes = self._open[depth].attributes
+        inside = pairwise(self._open[depth:])
+        blocks = [parent.children.pop() for parent, child in inside if child.tag in BLOCKS]
+        self._unwind(depth)
+        for block in blocks:
+            block.children = [Element(tag, attributes, block.children)]
+            self._push(block)
+
+    def _resume_formatting(self) -> None:
+        while self._interrupted:
+            self._push(Element(*self._interrupted.popitem()))
+
     def _close(self, tags: Collection[str], shields: Collection[str]) -> bool:
         """End the innermost open one of `tags`, with all inside it, unless it is shielded."""
+        if depth := self._find(tags, shields):
+            self._unwind(depth)
+        return bool(depth)
+
+    def _find(self, tags: Collection[str], shields: Collection[str]) -> int | None:
         if any(map(self._open_tags.get, tags)):
             for depth in range(len(self._open) - 1, 0, -1):
                 if self._open[depth].tag in tags:
-                    while len(self._open) > depth:
-                        self._pop()
-                    return True
+                    return depth
                 if self._open[depth].tag in shields:
                     break
-        return False
+        return None
+
+    def _unwind(self, depth: int) -> None:
+        while len(self._open) > depth:
+            element = self._open[-1]
+            self._pop()
+            if element.tag in _SCOPE:
+                self._interrupted.clear()
+            elif element.tag in FORMATTING and len(self._open) > depth:
+                self._interrupted[element.tag] = element.attributes
 
     def _push(self, element: Element) -> None:
         if len(self._open) > MAX_DEPTH:

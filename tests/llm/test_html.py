@@ -30,7 +30,8 @@ LAYOUTS = {
     ),
     "<table><tr><td>a<td><table><td>b<td>c</table></td></tr>stray</table>": "stray\na | b | c",
     '<script>"</p><p>x"</script><!-- <p>x --><template>x</template><noscript>x</noscript>a': "a",
-    "<p hidden>x<p>a<span style='DISPLAY: none'>x<i style='display:block'>x</span>b": "ab",
+    "<p hidden>x<p>a<span style='DISPLAY: none'>x<i style='display:block'>x</i></span>b": "ab",
+    "<p hidden>x<p>a<span style='DISPLAY: none'>x<i style='display:block'>x</span>b": "a\nb",
     "<div style='visibility:hidden'>x<b style='visibility:visible'>a</b></div>": "a",
     "<style>.ad,#b{display:none}@media print{p{display:none}}</style><p class='c ad'>x<p>a": "a",
     "<details><summary>a</summary>x</details><dialog>x</dialog><details open>b": "a\nb",
@@ -46,6 +47,56 @@ def test_layout(page, text):
     assert render_page(page)[1] == text
 
 
+MISNESTED = {
+    "<b>a<p>b</b>c</p>d": "a\n\nbc\n\nd",
+    "<b hidden>x<div>x<p>x</b>a</p>b</div>": "a\n\nb",
+    "<p>a<i hidden>x<p>x</i>b": "a\n\nb",
+    "<b>a<i hidden>x</b>x</i>b": "ab",
+    "<a hidden>x<div>x<a>a</a>b</div>": "ab",
+    "<p><i hidden>x</p></i>a": "a",
+    "<table><td>a<i hidden>x</td><td>b</table>c": "a | b\n\nc",
+}
+
+
+@pytest.mark.parametrize(("page", "text"), MISNESTED.items())
+def test_misnested_formatting_neither_breaks_a_line_nor_shows_hidden_text(page, text):
+    assert render_page(page)[1] == text
+
+
+STYLED_PAGE = (
+    "<html class=plain><div class=open><p class='show hide' id=top>a<p class=hide>b</div>"
+    "<p lang=en-GB style='display:block'>c<p aria-hidden=true>d<table><td>e</table>"
+)
+# Style sheets, and the letters that each leaves visible on that page.
+CASCADES = {
+    ".hide{display:none} .show{display:block}": "acde",
+    ".show{display:block} .hide{display:none}": "cde",
+    ".open .hide{display:block} .hide{display:none}": "abcde",
+    "#top{display:block} div.open > P.hide{display:none}": "acde",
+    ".hide.show, .closed p{display:none}": "bcde",
+    "p{display:none}": "ce",
+    "p{display:none !important} #top{display:block}": "e",
+    "p{display:none; display:block}": "abcde",
+    ".plain body>p{visibility:hidden}": "abe",
+    "div + p{visibility:hidden}": "abde",
+    "div ~ *{visibility:hidden}": "ab",
+    "table > tbody > tr{display:none}": "abcd",
+    "[aria-hidden='true'], [lang^=en]{visibility:hidden}": "abe",
+    "p:not(.show):not([lang]){display:none}": "ace",
+    "p:hover, p::before, :is(a, p, b) i, [title='a, p, b']{display:none}": "abcde",
+}
+
+
+@pytest.mark.parametrize(("sheet", "letters"), CASCADES.items())
+def test_cascade(sheet, letters):
+    assert render_page(f"<style>{sheet}</style>{STYLED_PAGE}")[1].split() == list(letters)
+
+
+def test_long_selectors_on_deep_pages_are_not_backtracked():
+    sheet = f"nav {'div ' * 40}p, {'div ' * 40}i {{display:none}}"
+    assert render_page(f"<style>{sheet}</style>{'<div>' * 150}<p>a<i>x")[1] == "a"
+
+
 def test_no_tag_soup_loses_a_visible_word():
     rng = random.Random(6)
     tags = "a b body br caption dd div h1 h2 li ol option p pre table tbody td th tr ul".split()
