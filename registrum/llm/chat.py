@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrum.operators.frames import evaluate_once
-from registrum.operators.skew import find_hot_rows
+from registrum.operators.joins import lookup
+from registrum.operators.skew import NO_ROWS, find_hot_rows
 from registrum.operators.windows import Frame, Measure, windowed
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
@@ -69,7 +70,7 @@ class Template:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), fields)
 
 
-def final_messages(events: DataFrame) -> DataFrame:
+def final_messages(events: DataFrame, hot: str | None = None) -> DataFrame:
     """Fold a log into `conv_id`, `message_id`, `opened` (its first `seq`), `role` and `text`.
 
     The log is partitioned by conversation and message, so a huge conversation spreads over tasks.
@@ -77,14 +78,19 @@ def final_messages(events: DataFrame) -> DataFrame:
     `EVENT_KINDS`, role and text. An event that was delivered twice counts once, and one of a null
     or unknown kind not at all. A null text is empty, the role is the first that is given or else
     empty, and a null id is an id like any other. Other columns are ignored.
+
+    `hot` is a condition on `conv_id` for the very large conversations, by default from a sample.
+    Their superseded events are dropped first, so that a message gathers little more than its final
+    text however often it was edited. That changes no result.
     """
+    hot = hot or find_hot_rows(events, ["conv_id"])
     step = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind")).alias("step")
-    event = F.struct("seq", step, "kind", "role", "text")
-    logs = (
-        events.where(F.col("kind").isin(*EVENT_KINDS))
-        .groupBy("conv_id", "message_id")
-        .agg(F.sort_array(F.collect_set(event)).alias("log"))
-    )
+    event = F.struct("seq", step, "kind", "role", "text").alias("event")
+    known = events.where(F.col("kind").isin(*EVENT_KINDS)).select("conv_id", "message_id", event)
+    if hot != NO_ROWS:
+        known = known.where(f"NOT ({hot})").unionByName(_without_superseded(known.where(hot)))
+    in_order = F.sort_array(F.collect_set("event")).alias("log")
+    logs = known.groupBy("conv_id", "message_id").agg(in_order)
     # The fold only notes where the text last started afresh, so that it is joined just once.
     fold = """aggregate(
         log,
@@ -104,6 +110,21 @@ def final_messages(events: DataFrame) -> DataFrame:
     )
 
 
+def _without_superseded(events: DataFrame) -> DataFrame:
+    """Keep a message's first event, its first role, its last fresh start and the text after it."""
+    keyed = events.selectExpr("struct(conv_id, message_id) AS message", "event")
+    landmarks = keyed.groupBy("message").agg(
+        F.expr("min(event) AS earliest"),
+        F.expr("min(IF(event.role IS NULL, NULL, event)) AS named"),
+        F.expr("max(IF(event.kind = 'delta', NULL, event)) AS afresh"),
+    )
+    starts = landmarks.selectExpr("message", "struct(afresh.seq, afresh.step) AS start")
+    deltas = lookup(keyed.where("event.kind = 'delta' AND event.text != ''"), starts, ["message"])
+    standing = deltas.where("struct(event.seq, event.step) > start").select("message.*", "event")
+    others = "explode(array_compact(array(earliest, named, afresh))) AS event"
+    return standing.unionByName(landmarks.selectExpr("message.*", others))
+
+
 def format_chats(
     events: DataFrame, template: Template = Template(), part_bytes: int = 1 << 22
 ) -> DataFrame:
@@ -116,7 +137,8 @@ def format_chats(
     an empty log none at all. Odd events are treated as in `final_messages`.
     """
     role, text = (template.escape(F.col(name)) for name in ("role", "text"))
-    turns = final_messages(events).select(
+    hot = find_hot_rows(events, ["conv_id"])
+    turns = final_messages(events, hot).select(
         "conv_id",
         "opened",
         "message_id",
@@ -130,7 +152,7 @@ def format_chats(
         ["conv_id"],
         ["opened", "message_id"],
         {"offset": Measure("sum", size, Frame.BEFORE)},
-        hot=find_hot_rows(events, ["conv_id"]),
+        hot=hot,
     ).fillna({"offset": 0})
     parts = placed.groupBy("conv_id", F.expr(f"offset DIV {part_bytes} AS part")).agg(
         F.sort_array(F.collect_list(F.struct("offset", "head", "body", "trained"))).alias("turns")

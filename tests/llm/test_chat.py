@@ -1,11 +1,14 @@
 """Folding event logs and rendering them. All chat turns here are made up."""
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from registrum.llm import chat
 from registrum.llm.chat import Template, chat_digests, final_messages, format_chats, read_back
+from registrum.operators.skew import ALL_ROWS, NO_ROWS
 from tests.llm.support import frame
 from tests.support import physical_plan, rows
 
@@ -58,6 +61,49 @@ def test_odd_events(spark):
     assert rows(chat_digests(format_chats(frame(spark, [], EVENTS)))) == []
 
 
+def replayed(log: list[tuple]) -> set[tuple]:
+    """The final messages, from applying one event at a time."""
+
+    def order(event: tuple) -> list:
+        _, seq, _, kind, role, text = event
+        return [(v is not None, v) for v in (seq, chat.EVENT_KINDS.index(kind), role, text)]
+
+    opened, roles, texts = {}, {}, defaultdict(str)
+    for conv_id, seq, message_id, kind, role, text in sorted(set(log), key=order):
+        key = conv_id, message_id
+        opened.setdefault(key, seq)
+        roles[key] = roles.get(key) or role
+        if kind != "delta":
+            texts[key] = None if kind == "delete" else text or ""
+        elif texts[key] is not None:
+            texts[key] += text or ""
+    return {(*key, opened[key], roles[key] or "", t) for key, t in texts.items() if t is not None}
+
+
+@pytest.mark.parametrize("hot", [NO_ROWS, ALL_ROWS, "conv_id <=> 1"])
+def test_random_logs_fold_as_if_replayed_in_order(splitting, hot):
+    rng = random.Random(8)
+    choices = (
+        (None, 1, 2),
+        (None, *range(6)),
+        (None, *map(str, range(60))),
+        (*chat.EVENT_KINDS, *["delta"] * 6),
+        (None, None, None, "user", "assistant"),
+        (None, "", *"abc"),
+    )
+    log = [tuple(map(rng.choice, choices)) for _ in range(1200)]
+    events = frame(splitting, log + log[:100], EVENTS)
+    found, expected = rows(final_messages(events, hot)), replayed(log)
+    assert set(found) == expected and len(found) == len(expected)
+
+
+def test_a_message_that_is_edited_without_end_gathers_only_what_stands(spark):
+    kind = "IF(id % 2 = 0, 'edit', 'delta') AS kind"
+    event = f"struct(id AS seq, 3 - id % 2 AS step, {kind}, 'user' AS role, string(id) AS text)"
+    events = spark.range(50_000).selectExpr("1 AS conv_id", "1 AS message_id", f"{event} AS event")
+    assert set(rows(chat._without_superseded(events), "event.seq")) == {(0,), (49_998,), (49_999,)}
+
+
 @pytest.mark.parametrize("template", [Template(), Template("[BEGIN]", "[SAYS]", "[END]", ("$1",))])
 def test_hostile_texts_in_a_huge_conversation_read_back_exactly(splitting, template):
     rng = random.Random(5)
