@@ -72,6 +72,15 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def march(day: int) -> datetime:
+    return datetime(2026, 3, day)
+
+
+def table(columns: str, *values: tuple) -> list[dict]:
+    """Rows for `write_export`. A short row leaves the last columns out."""
+    return [dict(zip(columns.split(), row)) for row in values]
+
+
 def csv_lines(**files: list[str]) -> list[dict]:
     """Rows for `csv_line`, from files named like `student` or `student_2`."""
     return [

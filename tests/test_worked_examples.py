@@ -7,15 +7,7 @@ import pytest
 
 from registrum import catalogue, changes, derive, finance, ingest, quality, students
 from registrum.sources.store import Store
-from tests.support import DAY, csv_lines, rows, write_export
-
-
-def march(day: int) -> datetime:
-    return datetime(2026, 3, day)
-
-
-def table(columns: str, *values: tuple) -> list[dict]:
-    return [dict(zip(columns.split(), row)) for row in values]
+from tests.support import DAY, csv_lines, march, rows, table, write_export
 
 
 @pytest.fixture(scope="module")
