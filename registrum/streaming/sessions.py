@@ -1,18 +1,18 @@
 """Working sessions from the live audit log."""
 
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from registrum.functions.literals import literal_sql
 from registrum.operators.frames import union_all
 from registrum.operators.skew import NO_ROWS, find_hot_rows
 from registrum.scratch import materialize
 from registrum.sources.dataset import open_tables
 from registrum.sources.store import Store
-from registrum.streaming.periods import STORED_DAY
+from registrum.streaming.periods import STORED_DAY, stored_near_sql, touched_days
 from registrum.streaming.repeats import first_arrivals
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
@@ -20,11 +20,12 @@ from registrum.streaming.sink import Changes, StreamTable, publish_batches
 GAP_MINUTES = 30
 
 # A session that was merged into an earlier one is overwritten with an entry count of 0.
+# Sessions are filed under the day they start, and the few that last over a day under none.
 AUDIT_SESSION = StreamTable(
     "audit_session",
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, entry_count bigint",
     key=("user_id", "session_start"),
-    dated_by="session_end",
+    dated_by="IF(session_end <= session_start + INTERVAL 1 DAY, session_start, NULL)",
 )
 _ENTRY = ["log_id", "user_id", "created_at"]
 
@@ -50,18 +51,17 @@ def keep_sessions(
     """A session lasts while each entry follows the one before within `gap_minutes`.
 
     Spark's session windows need a watermark to emit anything. Here an entry counts however late
-    it is, and may join two stored sessions into one.
+    it is, and may join two stored sessions into one. A batch reads only the sessions of the days
+    around its own entries, and those that last over a day.
     """
     once = first_arrivals(entries.select(*_ENTRY).dropna(), _ENTRY, hot)
+    margin_days = 1 + ceil(timedelta(minutes=2 * gap_minutes) / timedelta(days=1))
 
     def merge(batch: DataFrame) -> Changes:
         spans = materialize(_spans(batch, gap_minutes), store.spark)
-        first, last = spans.selectExpr("min(session_start)", "max(session_end)").first()
-        if first is None:
+        if not (touched := touched_days(spans, "session_start")):
             return {}
-        gap = timedelta(minutes=gap_minutes)
-        low, high = literal_sql(first - gap), literal_sql(last + gap)
-        near = f"{STORED_DAY} >= date({low}) AND session_end >= {low} AND session_start <= {high}"
+        near = f"{STORED_DAY} IS NULL OR {stored_near_sql(touched, margin_days)}"
         stored = read_sessions(store, near, spans.select("user_id"))
         return {AUDIT_SESSION: _changed_sessions(stored, spans, gap_minutes)}
 
@@ -73,9 +73,11 @@ def _spans(entries: DataFrame, gap_minutes: int) -> DataFrame:
 
     What is left of a user is then bounded by the calendar, however many entries they made.
     """
-    minutes = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', created_at)"
+    # Unlike `timestampdiff`, subtraction does not pass through the session's time zone.
+    elapsed = "(created_at - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+    stretch = F.expr(f"{elapsed} div INTERVAL {gap_minutes} MINUTES AS stretch")
     return (
-        entries.groupBy("user_id", F.expr(f"{minutes} div {gap_minutes} AS stretch"))
+        entries.groupBy("user_id", stretch)
         .agg(
             F.expr("min(created_at) AS session_start"),
             F.expr("max(created_at) AS session_end"),

@@ -23,8 +23,8 @@ class StreamTable(NamedTuple):
     """A table that batches only add rows to, so that a batch costs what it changes.
 
     With a `key`, a row replaces those that earlier batches added under the same key. With
-    `combine`, that function adds up the rows of several batches instead. With `dated_by`, rows are
-    stored in the order of that time's day, so that a condition on `STORED_DAY` skips most of them.
+    `combine`, that function adds up the rows of several batches instead. With `dated_by`, a time in
+    SQL, rows are stored in the order of its day, so that a condition on `STORED_DAY` skips most.
     """
 
     name: str
@@ -51,7 +51,7 @@ class StreamTable(NamedTuple):
         """Rows as a batch stores them."""
         rows = rows.selectExpr("*", f"{batch_id}L AS batch_id")
         if self.dated_by:
-            rows = rows.withColumn(STORED_DAY, F.to_date(self.dated_by))
+            rows = rows.withColumn(STORED_DAY, F.to_date(F.expr(self.dated_by)))
             rows = rows.sortWithinPartitions(STORED_DAY)
         return rows
 
@@ -63,7 +63,7 @@ class StreamTable(NamedTuple):
 
         def merge(stored: DataFrame) -> DataFrame:
             rows = self._current(stored)
-            spread = rows.repartitionByRange(self.dated_by) if self.dated_by else rows
+            spread = rows.repartitionByRange(F.expr(self.dated_by)) if self.dated_by else rows
             return self.as_written(spread, batch_id)
 
         if newest > 1:

@@ -67,13 +67,15 @@ def test_a_batch_that_is_repeated_after_a_crash_counts_once(spark, tmp_path, mon
     assert rows(DAILY_REVENUE.read(store)) == [(NOON.date(), "PAID", 3, 3, 30)]
 
 
-def test_late_entries_join_sessions_also_after_compaction(spark, tmp_path, monkeypatch):
-    def at(minutes: int) -> datetime:
-        return NOON + timedelta(minutes=minutes)
+def at(minutes: int) -> datetime:
+    return NOON + timedelta(minutes=minutes)
+
+
+def entries(*minutes: int) -> list[tuple]:
+    return [(minute, 1, None, None, at(minute).isoformat()) for minute in minutes]
 
-    def entries(*minutes: int) -> list[tuple]:
-        return [(minute, 1, None, None, at(minute).isoformat()) for minute in minutes]
 
+def test_late_entries_join_sessions_also_after_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sink, "COMPACT_AFTER", 2)
     feed = Feed(spark, tmp_path, AUDIT_LOG.schema, keep_sessions)
     assert read_sessions(feed.deliver(entries(0, 60, 91))).count() == 3
@@ -85,6 +87,30 @@ def test_late_entries_join_sessions_also_after_compaction(spark, tmp_path, monke
     assert len(store.folders(AUDIT_SESSION.name)) == 1
 
 
+def test_the_hour_that_daylight_saving_skips_still_parts_two_sessions(spark, tmp_path):
+    night = [(hour, 1, None, None, f"2026-03-08T0{hour}:10:00") for hour in (2, 3)]
+    store = Feed(spark, tmp_path, AUDIT_LOG.schema, keep_sessions).deliver(night)
+    assert rows(read_sessions(store), "entry_count") == [(1,), (1,)]
+
+
+def test_a_session_is_extended_days_after_its_start(spark, tmp_path):
+    feed = Feed(spark, tmp_path, AUDIT_LOG.schema, keep_sessions)
+    feed.deliver(entries(0))
+    feed.deliver(entries(*range(30, 9000, 30)))
+    assert rows(read_sessions(feed.deliver(entries(9000)))) == [(1, at(0), at(9000), 301)]
+
+
+def test_a_late_entry_reads_as_little_after_ten_times_the_history(spark, tmp_path):
+    feed, now, reads = Feed(spark, tmp_path, AUDIT_LOG.schema, keep_sessions), 10**6, []
+    for minute, hours in enumerate([range(100, 600), range(600, 5100)]):
+        feed.deliver(entries(*(60 * hour for hour in hours)))
+        store = feed.deliver(entries(minute, now + minute))
+        reads.append(feed.rows_read)
+    extended = read_sessions(store).where("entry_count > 1")
+    assert rows(extended) == [(1, at(0), at(1), 2), (1, at(now), at(now + 1), 2)]
+    assert 0 < reads[0] < 50 and reads[1] < reads[0] + 10
+
+
 def test_the_last_file_wins_even_if_it_came_first(spark, tmp_path, out_dir):
     folder = tmp_path / "csv"
     folder.mkdir()
