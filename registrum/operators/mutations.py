@@ -10,6 +10,7 @@ from registrum.functions.literals import literal_sql
 from registrum.model.calendar import AS_OF
 from registrum.model.declarations import NOW, Field, Table
 from registrum.operators.frames import union_all
+from registrum.operators.graphs import connected_components
 from registrum.operators.joins import anti_join, lookup, semi_join
 from registrum.operators.ranking import top_per_key
 from registrum.scratch import materialize, release, supersede
@@ -123,7 +124,8 @@ def _winning_claims(undecided: DataFrame, order: str) -> DataFrame:
     A row that is first in line for all its keys is inserted whatever becomes of the others, and
     its rivals are skipped. Each pass settles all such rows at once. What the first pass leaves is
     chains of conflicts, which would shrink by one link per pass. So later passes settle all chains
-    side by side, and walk the earliest rows in order to get through tangles as well.
+    side by side, and walk the earliest rows in order to get through tangles as well. If one such
+    walk is not enough, the tangles are told apart, and from then on all are walked side by side.
     """
     settled = []
     undecided = materialize(undecided)
@@ -136,14 +138,24 @@ def _winning_claims(undecided: DataFrame, order: str) -> DataFrame:
             firsts = undecided.groupBy(*_CLAIM).agg(F.min(order).alias("_first"))
             waiting = lookup(undecided, firsts, _CLAIM).where(f"{order} > _first").select(order)
             winners = materialize(undecided.join(waiting, order, "left_anti"))
-        settled.append(winners)
+        settled.append(winners.drop("_tangle"))
         decided = undecided.join(winners.select(*_CLAIM), _CLAIM, "left_semi")
         undecided = supersede(undecided, undecided.join(decided.select(order), order, "left_anti"))
         if undecided.isEmpty():
             release(undecided)
             return union_all(settled)
         if len(settled) == 1:
-            undecided = supersede(undecided, _without_repeats(undecided, order))
+            distinct = _without_repeats(undecided, order)
+            undecided = supersede(undecided, distinct.withColumn("_tangle", F.lit(0)))
+        elif len(settled) == 2:
+            undecided = supersede(undecided, _with_tangles(undecided.drop("_tangle"), order))
+
+
+def _with_tangles(claims: DataFrame, order: str) -> DataFrame:
+    """Label the rows that conflicts connect with the first of them. No other row bears on them."""
+    firsts = claims.groupBy(*_CLAIM).agg(F.min(order).alias("dst"))
+    links = lookup(claims, firsts, _CLAIM).selectExpr(f"{order} AS src", "dst")
+    return claims.join(connected_components(links).toDF(order, "_tangle"), order, "left")
 
 
 def _without_repeats(claims: DataFrame, order: str) -> DataFrame:
@@ -183,16 +195,17 @@ def _chain_outcomes(undecided: DataFrame, order: str) -> DataFrame:
 
 
 def _earliest_winners(undecided: DataFrame, order: str) -> DataFrame:
-    """Which of the earliest undecided rows get inserted. No later row can change that."""
-    rows = undecided.groupBy(order).agg(F.expr("collect_list(_key_no || to_json(_key)) AS claims"))
+    """Which of each tangle's earliest rows get inserted. No later row can change that."""
+    claims = F.expr("collect_list(_key_no || to_json(_key)) AS claims")
+    rows = undecided.groupBy("_tangle", order).agg(claims)
     winners = f"""aggregate(
         queue,
         slice(queue, 1, 0),
         (won, row) -> IF(arrays_overlap(flatten(won.claims), row.claims), won, won || array(row))
     ).{order}"""
     return (
-        rows.orderBy(order)
-        .limit(_WALKED_PER_PASS)
+        top_per_key(rows, ["_tangle"], [order], _WALKED_PER_PASS, "_turn")
+        .groupBy("_tangle")
         .agg(F.expr(f"sort_array(collect_list(struct({order}, claims))) AS queue"))
         .selectExpr(f"explode({winners}) AS {order}")
     )

@@ -145,6 +145,17 @@ def test_a_long_chain_of_conflicts_takes_few_writes(spark, copies):
     assert totals["writes"] <= 16
 
 
+def test_tangles_of_conflicts_are_settled_side_by_side(spark):
+    # In each of 200 runs of 150 rows, every row conflicts with the two before it.
+    links = spark.range(30_000).selectExpr("id AS n", "id + id div 150 * 3 AS link")
+    batch = links.selectExpr("n", *(f"(link + {i}) div 3 AS {key}" for i, key in enumerate("abc")))
+    with measured(spark) as totals:
+        decided = insert_conflicts(batch.limit(0), batch, [["a"], ["b"], ["c"]], order="n")
+    agrees = "bool_and(conflict <=> IF(n % 3 = 0, NULL, 0))"
+    assert rows(decided, "count(*)", agrees) == [(30_000, True)]
+    assert totals["writes"] <= 22
+
+
 def test_update_sees_the_old_row_and_skips_unknown_conditions(spark):
     pairs = literal_rows(spark, [(1, 2), (None, 3), (5, 4)], "a int, b int")
     swapped = update_where(pairs, "a < b", {"a": "b", "b": "a"})
