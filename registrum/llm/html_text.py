@@ -16,6 +16,8 @@ from registrum.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS,
 UNSEEN = frozenset("audio canvas datalist defs desc metadata rp template video".split())
 PREFORMATTED = frozenset("listing pre textarea xmp".split())
 SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table".split())
+# The types of input that do not show their value as text.
+WORDLESS_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
 
 CELL_SEPARATOR = " | "
 # Cells are padded up to this width and span up to so many columns. Wider ones stick out, whole.
@@ -29,9 +31,9 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
     """Add each page's `title` and all the visible `text` of its whole `html`, with no shuffle.
 
     Blocks start a line, and paragraphs, headings, lists and tables stand between blank lines. List
-    items get a dash or their number, and table cells are aligned in columns. Scripts, templates,
-    comments and closed dialogs and details are left out, and so is whatever the `hidden`
-    attribute or the cascade of the page's inline styles and style sheets hides.
+    items get a dash or their number, table cells are aligned in columns, and form fields show their
+    values. Scripts, templates, comments and closed dialogs and details are left out, and so is
+    whatever the `hidden` attribute or the cascade of the page's own styles hides on a screen.
 
     Broken markup is mended, never refused. A null or empty page has an empty text, and a page
     without a title a null one. Every row is kept, repeated or not, and columns with the two names
@@ -83,6 +85,10 @@ class _Flow:
             self._gap(spaced)
         if tag == "br":
             self._break()
+        elif tag == "input":
+            value, kind = node.attributes.get("value"), node.attributes.get("type", "").lower()
+            if value and kind not in WORDLESS_INPUTS:
+                self.place(f" {value} ", *inherited)
         elif tag == "table":
             self._table(node, *inherited)
         elif tag == "li" and block:

@@ -100,7 +100,9 @@ class Tree:
 
     def _add_raw(self, tag: str, rest: str, text: str) -> None:
         if tag == "style":
-            self.style_sheets.append(text)
+            media = (_attributes(rest).get("media") or "all").lower().split(",")
+            if {"all", "screen"} & set(map(str.strip, media)) and not self._open_tags["template"]:
+                self.style_sheets.append(text)
         elif tag == "title" and self.title is None and not self._open_tags["svg"]:
             self.title = " ".join(_decoded(text).split())
         elif tag in ("textarea", "xmp"):
@@ -219,4 +221,5 @@ def _decoded(text: str) -> str:
 
 def _attributes(source: str) -> dict[str, str]:
     """The attributes of a start tag. The first of a repeated name counts."""
-    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+    found = reversed(_ATTRIBUTE.findall(source))
+    return {name.lower(): _decoded("".join(value)) for name, *value in found}

@@ -34,6 +34,9 @@ LAYOUTS = {
     "<p hidden>x<p>a<span style='DISPLAY: none'>x<i style='display:block'>x</span>b": "a\nb",
     "<div style='visibility:hidden'>x<b style='visibility:visible'>a</b></div>": "a",
     "<style>.ad,#b{display:none}@media print{p{display:none}}</style><p class='c ad'>x<p>a": "a",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template>"
+    "<style media='print, Screen'>i{display:none}</style><p>a<i>x": "a",
+    "a<input value='b &amp; c'><input type=HIDDEN value=x><input type=submit value=d>": "a b & c d",
     "<details><summary>a</summary>x</details><dialog>x</dialog><details open>b": "a\nb",
     "<ul><li hidden>x<li>a</ul><table><tr hidden><td>x<tr><td>b": "- a\n\nb",
     "<svg><title>x</title><defs/><text>a</text></svg> 1 < 2 <a title='>'>b</p>c<img": (
@@ -107,7 +110,7 @@ def test_no_tag_soup_loses_a_visible_word():
 
 
 @pytest.mark.parametrize(
-    "opening", ["<div>", "<table><td>", "<ul><li>", "<b>", "<table><tbody><td>"]
+    "opening", ["<div>", "<table><td>", "<ul><li>", "<b>", "<table><tbody><td>", "<b><i><div></b>"]
 )
 def test_any_depth_is_rendered(opening):
     assert render_page(f"{opening}x" * 2000)[1].count("x") == 2000
