@@ -2,6 +2,10 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder,
 which also holds `labels` and `benchmark`. All but the last return rows of `documents`.
+
+In every stage, texts of any length are read whole, no rows give no rows, and further columns are
+carried along whatever their names and nulls. The first stage judges each row by itself. The others
+leave out rows without an id, and keep the greatest text of the rows that share one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +29,29 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the greatest id of each text, ignoring the case of A-Z."""
+    """Keep the greatest id of each text, ignoring the case of A-Z. Null equals empty."""
     return _without(docs, exact_duplicates(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles are at least 80% alike."""
+    """Keep the least id of each group whose five-word shingles are at least 80% alike.
+
+    A null text, or one without words, is like no other and stays.
+    """
     return _without(docs, near_duplicates(docs, shingle_words=5, threshold=0.8).where("NOT kept"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of a benchmark item."""
+    """Keep the documents that hold no passage of a benchmark item, null and empty ones too."""
     return _without(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give a row for each time the mix takes a document; `token_offset` is the training order."""
+    """Give a row for each time the mix takes a document; `token_offset` is the training order.
+
+    That column and `epoch` replace any of the same names. A null source is a source of its own, a
+    text without words is never taken, and equal finish times are served in the order of the ids.
+    """
     return mixed_documents(docs, standard_mix(docs))
 
 
