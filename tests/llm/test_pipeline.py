@@ -5,11 +5,12 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from registrum.llm.queries import read_table
 from registrum.scratch import materialize
-from tests.llm.support import prose
+from tests.llm.support import frame, prose
 from tests.support import rows
 
 CLEAN = 60
@@ -59,3 +60,27 @@ def test_each_stage_drops_its_own_kind_of_document(spark, corpus_dir):
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     docs = materialize(read_table(spark, corpus_dir, "documents").limit(0))
     assert all(stage(spark, docs, corpus_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+# Further columns, under names that the stages use themselves or that need quoting.
+CLASHING = "row count content predicted kept size label first item_id queue epoch a.b".split()
+# Ids 1 and 2 have a null text, 3 an empty one, 4 and 5 the same long one, and 6 is repeated.
+SURVIVORS = {
+    "quality": [None, 4, 5, 6, 6],
+    "exact_dedup": [3, 5, 6],
+    "near_dedup": [1, 2, 3, 4, 6],
+    "decontamination": [1, 2, 3, 4, 5, 6],
+    "mixing": [4, 5, 6],
+}
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_every_stage_takes_odd_rows(spark, corpus_dir, name, stage):
+    rng = random.Random(12)
+    long, short = prose(rng, 100_000), prose(rng, 150)
+    given = [(1, None), (2, None), (3, ""), (4, long), (5, long), *[(6, short)] * 2, (None, short)]
+    further = {"source": F.lit(None).cast("string")} | dict.fromkeys(CLASHING, F.lit("clash"))
+    kept = stage(spark, materialize(frame(spark, given).withColumns(further)), corpus_dir)
+    carried = [f"`{column}`" for column in CLASHING if (name, column) != ("mixing", "epoch")]
+    expected = [(doc_id, *["clash"] * len(carried)) for doc_id in SURVIVORS[name]]
+    assert rows(kept, "doc_id", *carried) == expected
