@@ -10,6 +10,7 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,6 +69,20 @@ def as_texts(values: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in as_bytes(values)]
 
 
+def packed_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value, which Spark moves faster than a list."""
+    row = pa.binary(matrix.shape[1] * matrix.itemsize)
+    cells = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row, len(matrix), [None, cells]).cast(pa.binary())
+
+
+def as_matrix(values: pa.Array, dtype: DTypeLike) -> np.ndarray:
+    """The matrix behind one or more values of `packed_rows`."""
+    width = len(values[0].as_py())
+    rows = pa.concat_arrays([values.cast(pa.binary(width))])
+    return np.frombuffer(rows.buffers()[1][: len(rows) * width], dtype).reshape(len(rows), -1)
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:

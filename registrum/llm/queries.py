@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.llm.batches import map_rows
+from registrum.llm.clustering import cluster_vectors
 from registrum.llm.decontamination import flag_contaminated
+from registrum.llm.embedding_dedup import similar_embeddings
 from registrum.llm.exact_dedup import exact_duplicates
 from registrum.llm.html_text import with_visible_text
 from registrum.llm.language import train_language_model, with_language
@@ -14,8 +16,9 @@ from registrum.llm.mixing import Mix, cyclic_weights, mix_sources
 from registrum.llm.near_dedup import near_duplicates
 from registrum.llm.quality import QualityModel, train_quality_model, with_quality
 from registrum.llm.substring_dedup import remove_repeats
-from registrum.llm.tables import document_bytes
+from registrum.llm.tables import document_bytes, settle
 from registrum.llm.token_counts import length_histogram, with_token_counts
+from registrum.llm.vector_codes import train_codebooks, with_codes
 
 # The weights that are dealt to the sources in turn, and how often a document may be taken.
 WEIGHT_CYCLE = (5, 2, 1)
@@ -107,3 +110,36 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of three-word shingles are at least 85% alike."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates(docs, shingle_words=3, threshold=0.85)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each embedding to four bytes, and give its error and that of its whole label."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(vectors, parts=4, entries=256, rounds=4, scale=1024)
+    # In a struct, null labels are equal.
+    columns = "vec_id", "lower(hex(code)) AS code", "error", "struct(label) AS label"
+    coded = settle(with_codes(vectors, codebooks).selectExpr(*columns)).where("code IS NOT NULL")
+    totals = settle(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    digest = F.lit(codebooks.sha256).alias("codebooks_sha256")
+    return coded.join(totals, "label").select("vec_id", "code", "error", "label_error", digest)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each embedding into one of eight clusters, and give the inertia of that and of all."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    clustering = cluster_vectors(vectors, clusters=8, rounds=10, seed=3, scale=1024, dimensions=64)
+    clusters = settle(clustering.clusters())
+    inertia = clusters.agg(F.sum("inertia")).first()[0] or 0
+    return clustering.members.join(clusters, "cluster").selectExpr(
+        "vec_id",
+        "cluster",
+        "distance",
+        "inertia AS cluster_inertia",
+        f"{inertia}L AS inertia",
+        "centroid_sha256",
+    )
+
+
+def embedding_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by cosines of 0.98 or more."""
+    return similar_embeddings(read_table(spark, data_dir, "embeddings"), 0.98, within="label")

@@ -23,22 +23,22 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def one_row_per_document(docs: DataFrame) -> DataFrame:
-    """Leave out rows without a `doc_id`, and keep the greatest of the rows that share one.
+def one_row_per_document(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Leave out rows without an id in `key`, and keep the greatest of the rows that share one.
 
     Only the ids are read to find repeats, and only the rows of repeated ids are compared: by their
     `text` first, if they have one.
     """
-    docs = docs.where("doc_id IS NOT NULL")
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    docs = docs.where(f"{key} IS NOT NULL")
+    repeated = docs.groupBy(key).count().where("count > 1").select(key)
     if repeated.isEmpty():
         return docs
     repeated = materialize(repeated)
     comparable = [f"`{c}`" for c, kind in docs.dtypes if not re.search("map<|variant", kind)]
     rank = F.struct(*sorted(comparable, key=lambda column: column != "`text`"))
-    rivals = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+    rivals = docs.join(repeated, key, "left_semi").groupBy(key)
     greatest = rivals.agg(F.max_by(F.struct("*"), rank).alias("row")).select("row.*")
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(greatest)
+    return docs.join(repeated, key, "left_anti").unionByName(greatest)
 
 
 def document_bytes(docs: DataFrame) -> DataFrame:

@@ -5,12 +5,16 @@ import random
 import pytest
 
 from registrum.llm import tables
+from registrum.llm.clustering import cluster_vectors
+from registrum.llm.embedding_dedup import similar_embeddings
 from registrum.llm.exact_dedup import exact_duplicates
 from registrum.llm.near_dedup import near_duplicates
 from registrum.llm.queries import standard_mix
 from registrum.llm.substring_dedup import remove_repeats
+from registrum.llm.vector_codes import train_codebooks, with_codes
 from registrum.scratch import materialize
 from tests.llm.support import frame, prose
+from tests.llm.vector_support import VECTORS, blobs
 from tests.support import rows
 from tests.test_recovery import lose_executor_output
 
@@ -19,19 +23,36 @@ def mix_usage(docs):
     return standard_mix(docs).usage
 
 
-@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeats, mix_usage])
-def test_lost_output_is_recomputed_to_the_same_rows(spark, monkeypatch, operator):
+def codes(vectors):
+    return with_codes(vectors, train_codebooks(vectors, entries=5, rounds=2))
+
+
+def cluster_members(vectors):
+    return cluster_vectors(vectors, clusters=3, rounds=2).members
+
+
+def assert_survives(spark, monkeypatch, operator, table):
     def materialize_and_lose(step):
         stored = materialize(step)
         lose_executor_output(spark)
         return stored
 
-    given = [(i, prose(random.Random(i % 7), 60) + "!" * (i % 2), "ab"[i % 2]) for i in range(40)]
-    docs = frame(spark, given, "doc_id long, text string, source string")
-    expected = rows(operator(docs))
-
+    expected = rows(operator(table))
     monkeypatch.setattr(tables, "materialize", materialize_and_lose)
-    result = operator(docs)
+    result = operator(table)
     assert rows(result) == expected
     lose_executor_output(spark)
     assert rows(result) == expected
+
+
+@pytest.mark.parametrize("operator", [exact_duplicates, near_duplicates, remove_repeats, mix_usage])
+def test_lost_output_is_recomputed_to_the_same_rows(spark, monkeypatch, operator):
+    given = [(i, prose(random.Random(i % 7), 60) + "!" * (i % 2), "ab"[i % 2]) for i in range(40)]
+    docs = frame(spark, given, "doc_id long, text string, source string")
+    assert_survives(spark, monkeypatch, operator, docs)
+
+
+@pytest.mark.parametrize("operator", [codes, cluster_members, similar_embeddings])
+def test_lost_output_changes_nothing_for_vectors(spark, monkeypatch, operator):
+    vectors = frame(spark, enumerate(blobs(8, 60, 8, 6, 0.1).tolist()), VECTORS)
+    assert_survives(spark, monkeypatch, operator, vectors)
