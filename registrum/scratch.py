@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -46,12 +46,9 @@ def materialize(
     spark = spark or rows.sparkSession
     folder = scratch_dir(spark, "step")
     rows.write.options(**NO_MARKER).parquet(folder, partitionBy=list(partition_by) or None)
-    if (made := _open_block.get()) is not None:
-        made.append(folder)
-    else:
-        Files(spark, folder).remove_on_exit(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     _own_folders[stored] = folder
+    _entrust(spark, folder, _open_block.get())
     return stored
 
 
@@ -70,13 +67,29 @@ def supersede(previous: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders that `materialize` makes inside a block, once the block is done."""
-    made: list[str] = []
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the folders that `materialize` makes inside a block, once the block is done.
+
+    Yields a function that lets one of those results outlive the block.
+    """
+    outer, made = _open_block.get(), []
+
+    def keep(stored: DataFrame) -> DataFrame:
+        made.remove(_own_folders[stored])
+        _entrust(spark, _own_folders[stored], outer)
+        return stored
+
     token = _open_block.set(made)
     try:
-        yield
+        yield keep
     finally:
         _open_block.reset(token)
         for folder in made:
             Files(spark, folder).remove(folder)
+
+
+def _entrust(spark: SparkSession, own_folder: str, block: list[str] | None) -> None:
+    if block is None:
+        Files(spark, own_folder).remove_on_exit(own_folder)
+    else:
+        block.append(own_folder)

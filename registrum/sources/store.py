@@ -8,10 +8,12 @@ stops half way leaves the previous state readable, and an append never rewrites
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from copy import copy
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from registrum.files import Files
 from registrum.scratch import NO_MARKER, scratch_dir
@@ -52,6 +54,14 @@ class Store:
             manifest = json.loads(self._files.read_text(self._manifest(self.version)))
             self._tables, self.marks = manifest["tables"], manifest["marks"]
 
+    @classmethod
+    def apart_from(cls, spark: SparkSession, root: str | None, data_dir: str) -> "Store":
+        """Open the output folder of a job that has to leave its input `data_dir` as it is."""
+        store = cls(spark, root)
+        if store.root == Files(spark, str(data_dir)).absolute(str(data_dir)):
+            raise ValueError(f"{data_dir} is the input; name another output folder")
+        return store
+
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
@@ -83,10 +93,24 @@ class Store:
         """Write rows for a table without publishing them."""
         if isinstance(rows, Staged):
             return rows
-        folder = f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.root}/{folder}"
-        rows.write.options(**NO_MARKER).parquet(path)
-        return Staged(folder, self.spark.read.schema(rows.schema).parquet(path))
+        folder = self.fresh_folder(name)
+        rows.write.options(**NO_MARKER).parquet(f"{self.root}/{folder}")
+        return self._staged(folder, rows.schema)
+
+    def stage_parts(
+        self, name: str, rows: DataFrame, column: str, values: Iterable[int]
+    ) -> dict[int, Staged]:
+        """Write rows in one pass, as a part for each value of a column, to be published apart."""
+        folder, schema = self.fresh_folder(name), rows.drop(column).schema
+        rows.write.options(**NO_MARKER).parquet(f"{self.root}/{folder}", partitionBy=column)
+        parts = {value: f"{folder}/{column}={value}" for value in values}
+        for part in parts.values():
+            self._files.make_folder(f"{self.root}/{part}")
+        return {value: self._staged(part, schema) for value, part in parts.items()}
+
+    def fresh_folder(self, name: str) -> str:
+        """Name a subfolder that no reader sees until a manifest lists it."""
+        return f"{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
     def stage_all(self, writes: Writes) -> dict[str, Staged]:
         """Write the rows of several tables side by side, without publishing them."""
@@ -113,22 +137,31 @@ class Store:
             check_columns(name, dict(rows.dtypes), tables[name]["columns"])
 
         staged = self.stage_all({**replace, **append})
-        for name, (folder, rows) in staged.items():
+        for name, written in staged.items():
             if name in append and name in tables:
-                folders = [*tables[name]["folders"], folder]
+                folders = [*tables[name]["folders"], written.folder]
                 tables[name] = {**tables[name], "folders": folders, "writes": self.writes(name) + 1}
             else:
-                tables[name] = {"columns": dict(rows.dtypes), "folders": [folder]}
+                tables[name] = _entry(written)
 
         self._commit(tables, {**({} if reset else self.marks), **(marks or {})})
         return {name: written.rows for name, written in staged.items()}
 
+    def preview(self, staged: Mapping[str, Staged]) -> "Store":
+        """The store as it would read if it held just these tables, to check them beforehand."""
+        draft = copy(self)
+        draft._tables, draft.marks = {name: _entry(rows) for name, rows in staged.items()}, {}
+        return draft
+
     def compact(self, name: str, newest: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Replace a table's `newest` folders by one that holds the `merge` of their rows."""
         merged = self.stage(name, merge(self.read(name, newest)))
         folders = [*self._tables[name]["folders"][:-newest], merged.folder]
         self._commit({**self._tables, name: {**self._tables[name], "folders": folders}}, self.marks)
 
+    def _staged(self, folder: str, schema: StructType) -> Staged:
+        return Staged(folder, self.spark.read.schema(schema).parquet(f"{self.root}/{folder}"))
+
     def _commit(self, tables: dict[str, dict], marks: dict[str, Any]) -> None:
         manifest = json.dumps({"tables": tables, "marks": marks}, indent=1)
         self._files.create(self._manifest(self.version + 1), manifest.encode())
@@ -149,6 +182,10 @@ class Store:
         return bisect_left(range(1, beyond), True, key=is_missing)
 
 
+def _entry(staged: Staged) -> dict:
+    return {"columns": dict(staged.rows.dtypes), "folders": [staged.folder]}
+
+
 def check_columns(name: str, found: Mapping[str, str], declared: Mapping[str, str]) -> None:
     """Raise unless both have the same columns with the same types, in any order."""
     differences = [
