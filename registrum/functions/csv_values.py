@@ -1,4 +1,4 @@
-"""From the text of a CSV line to typed values.
+"""From the text of a CSV line to typed values, and back.
 
 Spark's casts are more generous than the delivery format (they take `1e3` or `2026-1-5`), so
 each type has a form that the text must have before it is cast.
@@ -30,10 +30,16 @@ _FORMS = {
     TIME: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
+# The most code points that may stand between a field's quotes. More are taken for a stray quote.
+MAX_QUOTED_CHARS = 131_072
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
-_FIELD_AND_COMMA = rf'({_OPENED}"|[^,]*+),'
-_ENDS_IN_QUOTES = rf'(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}'
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD_AND_COMMA = rf'("{_INSIDE}"|[^,]*+),'
+_SOUND_FIELD = rf'(?:"{_INSIDE}"|(?!")[^,]*+)'
+_SOUND_RECORD = rf"(?:{_SOUND_FIELD},)*+{_SOUND_FIELD}"
+_ENDS_IN_QUOTES = rf'(?:{_SOUND_FIELD},)*+"({_INSIDE})'
+_ENCLOSED = rf'(?:\A|,)"({_INSIDE})'
 
 
 def _matches_sql(text: str, pattern: str) -> str:
@@ -56,6 +62,34 @@ def ends_in_quotes_sql(line: str) -> str:
     return f"""(contains({line}, '"') AND {_matches_sql(line, _ENDS_IN_QUOTES)})"""
 
 
+def quoting_fault_sql(record: str) -> str:
+    """How the quoting of a whole record is broken; null if it is sound."""
+    return f"""(CASE
+        WHEN NOT contains({record}, '"') THEN NULL
+        WHEN NOT {_matches_sql(record, _SOUND_RECORD)}
+            THEN IF({ends_in_quotes_sql(record)}, 'unclosed_quote', 'text_after_quote')
+        WHEN {_overlong_sql(record)} THEN 'overlong_field'
+    END)"""
+
+
+def open_length_sql(line: str) -> str:
+    """The code points of the field in which a line stops; null if none is open or one is broken."""
+    field = f"regexp_extract({line}, {literal_sql(_ENDS_IN_QUOTES)}, 1)"
+    return f"IF({ends_in_quotes_sql(line)} AND NOT {_overlong_sql(line)}, length({field}), NULL)"
+
+
+def before_closing_sql(line: str) -> str:
+    """The code points before a line's first undoubled quote; all of them if it has none."""
+    inside = f"regexp_extract({line}, {literal_sql(_INSIDE)}, 0)"
+    return f"""length(IF(contains({line}, '"'), {inside}, {line}))"""
+
+
+def _overlong_sql(record: str) -> str:
+    enclosed = f"regexp_extract_all({record}, {literal_sql(_ENCLOSED)}, 1)"
+    too_long = f"exists({enclosed}, field -> length(field) > {MAX_QUOTED_CHARS})"
+    return f"(octet_length({record}) > {MAX_QUOTED_CHARS} AND {too_long})"
+
+
 def unquoted_sql(field: str) -> str:
     """A field without its enclosing quotes, and with doubled quotes made single."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
@@ -93,3 +127,15 @@ def fault_sql(text: str, sql_type: str) -> str:
     if sql_type in (ID, SMALL, MONEY):
         return f"IF({_matches_sql(text, _FORMS[sql_type])}, 'too_large', 'malformed')"
     return "'too_large'" if sql_type == TEXT else "'malformed'"
+
+
+def written_sql(value: str, sql_type: str) -> str:
+    """A typed value as the text of a field. A time loses its fraction of a second."""
+    forms = {FLAG: "initcap(string({}))", TIME: "substring_index(string({}), '.', 1)"}
+    return forms.get(sql_type, "string({})").format(value)
+
+
+def quoted_sql(text: str) -> str:
+    """Text as a field: in quotes if it is empty or holds a comma, a quote or a line break."""
+    plain = _matches_sql(text, r'[^,"\r\n]++')
+    return f"""IF({plain}, {text}, '"' || replace({text}, '"', '""') || '"')"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.functions.text import key_text_sql, sorted_list
-from registrum.model.declarations import Table
+from registrum.model.declarations import Table, by_name
 from registrum.model.delivery import KINDS
 from registrum.operators.frames import union_all
 from registrum.operators.joins import lookup
@@ -16,8 +16,10 @@ from registrum.scratch import materialize
 from registrum.sources.csv_records import (
     BEFORE_ALL_LINES,
     LINE,
+    PLACE,
     SOUND,
     Delivery,
+    of_kinds,
     per_kind_sql,
     quarantined,
 )
@@ -27,14 +29,15 @@ _RECORD = ["file_kind", "line_id"]
 _CLAIM = ["file_kind", "subject", "key_value"]
 
 
-def parents_first(kinds: Iterable[Table]) -> list[list[Table]]:
-    """Sort kinds into waves, each of which refers only to earlier waves or to other tables."""
-    parents = {kind.name: {rule.parent for rule in kind.foreign_keys} for kind in kinds}
-    sorter = TopologicalSorter({name: needs & parents.keys() for name, needs in parents.items()})
+def parents_first(tables: Iterable[Table]) -> list[list[Table]]:
+    """Sort tables into waves, each of which refers only to earlier waves or to other tables."""
+    named = by_name(*tables)
+    parents = {name: {rule.parent for rule in table.foreign_keys} for name, table in named.items()}
+    sorter = TopologicalSorter({name: needs & named.keys() for name, needs in parents.items()})
     sorter.prepare()
     waves = []
     while ready := sorter.get_ready():
-        waves.append([KINDS[name] for name in sorted(ready)])
+        waves.append([named[name] for name in sorted(ready)])
         sorter.done(*ready)
     return waves
 
@@ -69,7 +72,7 @@ class Screening:
 
         reasons = sorted_list("subject", ",").alias("reason")
         verdicts = refused.groupBy(*_RECORD, "outcome").agg(reasons)
-        lines = self._records.select(*LINE).join(verdicts, _RECORD)
+        lines = self._records.select(*LINE, *PLACE).join(verdicts, _RECORD)
         self._rejected = materialize(quarantined(self._records).unionByName(lines))
 
     def accepted(self, kinds: list[str]) -> DataFrame:
@@ -82,10 +85,6 @@ class Screening:
         return self._rejected.where(F.col("file_kind").isin(kinds))
 
 
-def _of_kinds(rows: DataFrame, kinds: Iterable[Table]) -> DataFrame:
-    return rows.where(F.col("file_kind").isin([kind.name for kind in kinds]))
-
-
 def _duplicates(rows: DataFrame, kinds: list[Table]) -> DataFrame:
     def unique_keys(kind: Table) -> str:
         keys = (
@@ -95,7 +94,7 @@ def _duplicates(rows: DataFrame, kinds: list[Table]) -> DataFrame:
         return f"array({', '.join(keys)})"
 
     claimed = f"inline({per_kind_sql(kinds, unique_keys)})"
-    claims = _of_kinds(rows, kinds).selectExpr(*_RECORD, claimed)
+    claims = of_kinds(rows, kinds).selectExpr(*_RECORD, claimed)
     contested = (
         claims.groupBy(*_CLAIM)
         .agg(F.expr("min(line_id) AS first_line"), F.expr("count(key_value) AS claims"))
@@ -116,10 +115,10 @@ def _orphans(standing: DataFrame, children: list[Table], kinds: list[Table]) ->
 
     needed = {rule.parent for kind in children for rule in kind.foreign_keys}
     parents = [kind for kind in kinds if kind.name in needed]
-    known = _of_kinds(standing, parents).selectExpr(
+    known = of_kinds(standing, parents).selectExpr(
         "file_kind AS parent", f"{per_kind_sql(parents, lambda kind: kind.key[0])} AS parent_id"
     )
-    wanted = _of_kinds(standing, children).selectExpr(
+    wanted = of_kinds(standing, children).selectExpr(
         *_RECORD, f"inline({per_kind_sql(children, foreign_keys)})"
     )
     missing = wanted.where("parent_id IS NOT NULL").join(known, known.columns, "left_anti")

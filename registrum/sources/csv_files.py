@@ -1,8 +1,10 @@
 """CSV folders as tables of lines, and back.
 
 A plain folder holds `<kind>.csv`, `<kind>_<number>.csv` or `<kind>/<any name>.csv`; files of one
-kind count in the order of their names. A numbered folder is what `write_folder` makes. In both, a
-quoted field may hold line breaks, each of which reads as one line feed.
+kind count in the order of their names. In a pieced folder, which `write_pieces` makes, the numbered
+pieces under `kind=<kind>/file=<name>` are one file. A numbered folder is what `write_folder` makes.
+In all, a quoted field may hold line breaks, each of which reads as one line feed. The output folder
+of an export stands for the plain folder that was last published in it.
 """
 
 import logging
@@ -18,23 +20,26 @@ from registrum.functions.csv_values import ends_in_quotes_sql
 from registrum.functions.literals import literal_sql
 from registrum.model.delivery import KINDS
 from registrum.operators.frames import union_all
-from registrum.operators.skew import find_hot_rows
-from registrum.operators.windows import Frame, Measure, windowed
-from registrum.scratch import materialize, scratch_dir
+from registrum.scratch import materialize, release, scratch_dir
 from registrum.session import hot_key_rows, shuffle_partitions
-from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, LINE, Delivery
-from registrum.sources.dataset import open_tables
+from registrum.sources.csv_quotes import join_records
+from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, Delivery
+from registrum.sources.dataset import Dataset, open_tables
 
 log = logging.getLogger(__name__)
 
 NUMBERED_SCHEMA = "value string, file_kind string, file_name string, part bigint"
 # The lines of a plain folder's n-th kind are numbered on from n times this.
 LINES_PER_KIND = 10**15
+# The mark by which an output folder names the subfolder with its exported files.
+EXPORTED = "exported_files"
 
+_PIECED_SCHEMA = "value string, kind string, file string"
 # A numbered header starts with this and its file's real name.
 _NUMBER_COLUMN = "_line_id:"
 # After a line's number, this says that the line is a whole record although a quote stays open.
 _WHOLE = "!"
+_NUMBER = "substring_index(line_text, ',', 1)"
 _SAFE_NAME = r"\A[A-Za-z0-9][\w .-]{0,150}\z"
 _KIND_IN_NAME = rf"/({'|'.join(KINDS)})(?:_[0-9]+)?\.csv$"
 _KIND_IN_FOLDER = rf"/({'|'.join(KINDS)})/[^/]+$"
@@ -48,17 +53,20 @@ def open_delivery(spark: SparkSession, folder: str, kinds: Iterable[str] = KINDS
     """
     folder, kinds = str(folder), list(kinds)
     tables, files = open_tables(spark, folder), Files(spark, folder)
-    if tables.has_delivery:
+    if isinstance(tables, Dataset) and EXPORTED in tables.store.marks:
+        folder = f"{tables.store.root}/{tables.store.marks[EXPORTED]}"
+    elif tables.has_delivery:
         return Delivery(tables.nested("csv_line"), kinds)
     if numbered := any(files.exists(f"{folder}/file_kind={kind}") for kind in KINDS):
         text = spark.read.schema(NUMBERED_SCHEMA).text(folder, lineSep="\n")
+    elif any(files.exists(f"{folder}/kind={kind}") for kind in KINDS):
+        text = spark.read.schema(_PIECED_SCHEMA).text(folder, lineSep="\n")
     else:
         text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
         for path in sorted(text.inputFiles()):
             if not re.search(f"{_KIND_IN_NAME}|{_KIND_IN_FOLDER}", path):
                 log.warning("%s is ignored, since its name fits no kind of file", unquote(path))
-    located = located_lines(text, files.absolute(folder)).where(F.col("file_kind").isin(kinds))
-    return Delivery(whole_lines(located, spark, numbered), kinds)
+    return read_delivery(located_lines(text, files.absolute(folder)), spark, numbered, kinds)
 
 
 def as_csv_folder(spark: SparkSession, data_dir: str) -> str:
@@ -84,21 +92,25 @@ def file_parts(delivery: Delivery) -> DataFrame:
     whose name is not safe in a path lies under its header's id, and the header keeps the name.
     """
     spark = delivery.lines.sparkSession
-    total = delivery.headers.agg(F.sum("line_count")).first()[0] or 0
-    parts = f"ceil(line_count / {max(hot_key_rows(spark), total // shuffle_partitions(spark))})"
+    total = delivery.headers.agg(F.sum("file_lines")).first()[0] or 0
+    parts = f"ceil(file_lines / {max(hot_key_rows(spark), total // shuffle_partitions(spark))})"
     name = f"IF(file_name RLIKE {literal_sql(_SAFE_NAME)}, file_name, '~' || header_id)"
     file = ["file_kind", f"{name} AS file_name", "header_id"]
+
+    def after(number: str, line: str) -> str:
+        return f"{number} || IF({ends_in_quotes_sql(line)}, '{_WHOLE},', ',') || {line} AS value"
+
     headers = delivery.headers.selectExpr(
         *file,
         f"explode(sequence(0L, {parts} - 1)) AS part",
         "header_id AS line_id",
-        f"'{_NUMBER_COLUMN}' || url_encode(file_name) || ',' || header_text AS value",
+        after(f"'{_NUMBER_COLUMN}' || url_encode(file_name)", "header_text"),
     )
     body = delivery.body().selectExpr(
         *file,
         f"pmod(xxhash64(line_id), {parts}) AS part",
         "line_id",
-        f"line_id || IF({ends_in_quotes_sql('line_text')}, '{_WHOLE},', ',') || line_text AS value",
+        after("line_id", "line_text"),
     )
     return union_all([headers, body])
 
@@ -110,6 +122,14 @@ def write_parts(parts: DataFrame, folder: str, path: list[str]) -> None:
     ordered.select(*path, "value").write.partitionBy(*path).text(folder)
 
 
+def write_pieces(lines: DataFrame, folder: str) -> None:
+    """Write lines just as they are, in the order of their ids, and large files in pieces."""
+    order = "kind", "file", "line_id"
+    named = lines.selectExpr("file_kind AS kind", "file_name AS file", "line_id", "line_text")
+    ordered = named.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.drop("line_id").write.partitionBy("kind", "file").text(folder)
+
+
 def located_lines(text: DataFrame, folder: str = "") -> DataFrame:
     """Lines read as text, in a batch or as a stream, with their kind, file and block of the file.
 
@@ -118,6 +138,11 @@ def located_lines(text: DataFrame, folder: str = "") -> DataFrame:
     line = F.expr("_metadata.file_block_start AS block"), F.expr("value AS line_text")
     if "file_kind" in text.columns:
         return text.select(*_PHYSICAL_FILE, *line)
+    if "kind" in text.columns:
+        piece = "bigint(regexp_extract(_metadata.file_name, '[0-9]+', 0))"
+        block = f"shiftleft({piece}, 40) + _metadata.file_block_start AS block"
+        names = "kind AS file_kind", "file AS file_name", "0 AS part"
+        return text.selectExpr(*names, block, "value AS line_text")
     in_name, in_folder = (
         F.regexp_extract("_metadata.file_path", pattern, 1)
         for pattern in (_KIND_IN_NAME, _KIND_IN_FOLDER)
@@ -132,73 +157,68 @@ def located_lines(text: DataFrame, folder: str = "") -> DataFrame:
     )
 
 
-def whole_lines(located: DataFrame, spark: SparkSession, numbered: bool) -> DataFrame:
-    """Give located lines their `line_id`, and join those that are one record."""
-    opens = ends_in_quotes_sql("line_text")
+def read_delivery(
+    located: DataFrame, spark: SparkSession, numbered: bool, kinds: list[str]
+) -> Delivery:
+    """Give the located lines of some kinds their ids, and join those that are one record."""
+    located = located.where(F.col("file_kind").isin(kinds))
+    opens = F.expr(ends_in_quotes_sql("line_text"))
     if not numbered:
-        lines = _in_order(located, spark)
-        return (lines if lines.where(opens).isEmpty() else _joined(lines, opens)).select(*LINE)
+        return Delivery(_whole_lines(located.withColumn("opens", opens), spark), kinds)
+
+    located = located.withColumn("opens", opens & ~F.expr(_NUMBER).endswith(_WHOLE))
+    # These lines bring their ids. They need no place in their files unless one of them goes on.
+    delivery = Delivery(_under_own_ids(located), kinds)
+    if delivery.headers.where("open_lines > 0").isEmpty():
+        return delivery
+    return Delivery(_under_own_ids(_whole_lines(located, spark).drop("line_no")), kinds)
 
-    number = "substring_index(line_text, ',', 1)"
-    opens = f"{opens} AND NOT endswith({number}, '{_WHOLE}')"
-    if not located.where(opens).isEmpty():
-        located = _joined(_in_order(located, spark), opens)
+
+def _under_own_ids(lines: DataFrame) -> DataFrame:
     is_header = f"startswith(line_text, '{_NUMBER_COLUMN}')"
-    return located.selectExpr(
-        f"IF({is_header}, {BEFORE_ALL_LINES}L, bigint(btrim({number}, '{_WHOLE}'))) AS line_id",
-        *FILE,
-        "substr(line_text, instr(line_text, ',') + 1) AS line_text",
-        f"IF({is_header}, url_decode(substring_index({number}, ':', -1)), NULL) AS given_name",
+    number = f"btrim({_NUMBER}, '{_WHOLE}')"
+    columns = {
+        "line_id": f"IF({is_header}, {BEFORE_ALL_LINES}L, try_cast({number} AS bigint))",
+        "line_text": "substr(line_text, instr(line_text, ',') + 1)",
+        "given_name": f"IF({is_header}, try_url_decode(substring_index({number}, ':', -1)), NULL)",
+    }
+    return lines.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
+def _whole_lines(located: DataFrame, spark: SparkSession) -> DataFrame:
+    """Read the files once, and number their lines without sorting, so that large ones stay split.
+
+    That pass also counts each file's lines, and notes the files in which a line `opens` a field
+    that goes on. Only those are searched for records that span lines.
+    """
+    read = materialize(located.withColumn("seen", F.monotonically_increasing_id()), spark)
+    blocks = materialize(_blocks(read))
+    lines = read.join(blocks, [*_PHYSICAL_FILE, "block"]).selectExpr(
+        "last_id - (last_seen - seen) AS line_id",
+        "last_id - (last_seen - seen) - file_id AS line_no",
+        *(*FILE, "line_text", "physical_lines", "file_id", "opens", "spans"),
     )
+    if blocks.where("spans").isEmpty():
+        return lines
+    joined = join_records(lines)
+    release(read, blocks)
+    return joined
 
 
-def _in_order(located: DataFrame, spark: SparkSession) -> DataFrame:
-    """Number the located lines of each kind without sorting, so that large files stay split."""
-    lines = materialize(located.withColumn("seen", F.monotonically_increasing_id()), spark)
-    # One row per input split, which says how many lines of the kind come before it.
+def _blocks(lines: DataFrame) -> DataFrame:
+    """One row per input split, with the id of its last line. Lines count on from `file_id`."""
     so_far = Window.partitionBy("file_kind").orderBy("file_name", "part", "block")
+    in_file, in_parts = Window.partitionBy(*_PHYSICAL_FILE), Window.partitionBy(*FILE)
     kind_no = F.array_position(F.lit(list(KINDS)), F.col("file_kind")) - 1
-    blocks = (
+    return (
         lines.groupBy(*_PHYSICAL_FILE, "block")
-        .agg(F.expr("max(seen) AS last_seen"), F.expr("count(*) AS size"))
+        .agg(*map(F.expr, ("max(seen) AS last_seen", "count(*) AS size", "max(opens) AS spans")))
         .withColumn("last_id", kind_no * LINES_PER_KIND + F.sum("size").over(so_far))
-    )
-    numbered = lines.join(materialize(blocks), [*_PHYSICAL_FILE, "block"])
-    return numbered.selectExpr(
-        "last_id - (last_seen - seen) AS line_id", *_PHYSICAL_FILE, "line_text"
-    )
-
-
-def _joined(lines: DataFrame, opens: str) -> DataFrame:
-    """Join each line that ends inside quotes to the next, without reading a file in sequence.
-
-    Whether a line ends inside quotes is worked out for both ways in which it may start. So it
-    either settles that state, flips it or keeps it, and the state after any line follows from the
-    last that settled it and the flips since. A quote that its file never closes joins nothing.
-    """
-    hot = find_hot_rows(lines, _PHYSICAL_FILE)
-
-    def running(rows: DataFrame, **measures: Measure) -> DataFrame:
-        return windowed(rows, _PHYSICAL_FILE, ["line_id"], measures, hot=hot)
-
-    stays_open = ends_in_quotes_sql("""concat('"', line_text)""")
-    judged = lines.selectExpr("*", f"{opens} AS opens", f"{stays_open} AS stays_open")
-    flipped = running(judged, flips=Measure("sum", "int(opens AND NOT stays_open)"))
-    settling = "IF(opens = stays_open, struct(line_id, flips + int(opens) AS parity), NULL)"
-    settled = running(flipped, settled=Measure("max", settling))
-    closing = "IF((flips + coalesce(settled.parity, 0)) % 2 = 0, line_id, NULL)"
-    bounded = running(
-        settled,
-        after=Measure("max", closing, Frame.BEFORE),
-        last_closed=Measure("max", closing, Frame.WHOLE),
-    )
-    pieces = "sort_array(collect_list(struct(line_id, line_text))).line_text"
-    return materialize(
-        bounded.withColumn("alone", F.expr("IF(line_id <= last_closed, NULL, line_id)"))
-        .groupBy(*_PHYSICAL_FILE, "after", "alone")
-        .agg(
-            F.min("line_id").alias("line_id"),
-            F.expr(rf"replace(array_join({pieces}, '\n'), '\r\n', '\n') AS line_text"),
+        .withColumns(
+            {
+                "file_id": F.expr("min(last_id - size)").over(in_file),
+                "spans": F.max("spans").over(in_file),
+                "physical_lines": F.sum("size").over(in_parts),
+            }
         )
-        .drop("after", "alone")
     )

@@ -6,6 +6,7 @@ split here, with column expressions. All kinds of file are read in the same pass
 """
 
 from collections.abc import Callable, Iterable
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,21 @@ from registrum.scratch import materialize
 
 FILE = ["file_kind", "file_name"]
 LINE = ["line_id", *FILE, "line_text"]
+# Where a record starts in its file, if it has no id of its own, and how many lines it takes.
+PLACE = ["line_no", "line_count"]
 BEFORE_ALL_LINES = -(2**63)
 
 SOUND = "outcome = 'sound'"
-READABLE = "outcome != 'unreadable'"
+READABLE = "outcome NOT IN ('broken', 'unreadable')"
+
+# The further columns that lines may have, with what holds for lines that lack them.
+_OPTIONAL = {
+    "line_no": "bigint(NULL)",
+    "line_count": "1L",
+    "physical_lines": "bigint(NULL)",
+    "given_name": "string(NULL)",
+    "opens": "false",
+}
 
 
 def per_kind_sql(kinds: Iterable[Table], expression: Callable[[Table], str]) -> str:
@@ -37,29 +49,45 @@ class Delivery:
     """The lines of some kinds of file, and one row per file that describes its header.
 
     `headers` has the header's `header_id`, `header_text` and names (`header`), the file's
-    `line_count` and a `fingerprint` of its lines, its kind's `declared` columns, those that are
-    `omitted`, and the `positions` of the delivery's columns. A line may have a `given_name`, which
-    then stands for the `file_name` of all lines of its file.
+    `file_lines` and a `fingerprint` of them, its kind's `declared` columns, those that are
+    `omitted`, and the `positions` of the delivery's columns. It also has the `physical_lines` of
+    the file, and the `header_lines`, `empty_lines` and `open_lines` among them.
+
+    A line is a whole record. Where it was joined from several, it has its `PLACE` and brings along
+    the `physical_lines` that its file had before. A line may have a `given_name`, which then stands
+    for the `file_name` of all lines of its file, and may tell that it `opens` a field that goes on.
     """
 
     def __init__(self, lines: DataFrame, kinds: Iterable[str] = KINDS):
         self.kinds = [KINDS[name] for name in kinds]
         # A column has the same type in every kind that declares it.
         self._types = {field.name: field.type for kind in self.kinds for field in kind.fields}
-        self.lines = lines.where(F.col("file_kind").isin([kind.name for kind in self.kinds]))
+        absent = (f"{value} AS {c}" for c, value in _OPTIONAL.items() if c not in lines.columns)
+        self.lines = of_kinds(lines, self.kinds).selectExpr("*", *absent)
         self._files = materialize(self._read_headers())
-        self.headers = _under_given_name(self._files)
+
+    @property
+    def headers(self) -> DataFrame:
+        return _under_given_name(self._files)
+
+    def only(self, kinds: Iterable[str]) -> "Delivery":
+        """The files of some of the kinds, without reading their headers again."""
+        part = copy(self)
+        part.kinds = [KINDS[name] for name in kinds]
+        part.lines, part._files = (of_kinds(rows, part.kinds) for rows in (self.lines, self._files))
+        return part
 
     def body(self) -> DataFrame:
         """Every line after its file's header, beside the description of that header."""
-        lines = self.lines.select(*LINE).join(self._files, FILE)
+        lines = self.lines.select(*LINE, *PLACE).join(self._files, FILE)
         return _under_given_name(lines.where("line_id > header_id"))
 
     def records(self, name: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
         """The records of one kind or of all: line, `omitted`, columns, `outcome` and `reason`.
 
-        A record is unreadable if a value is malformed or too large, invalid if it lacks a
-        required value or fails a check, and otherwise sound. Keys play no part in this.
+        A record is broken if its quoting is, unreadable if a value is malformed or too large,
+        invalid if it lacks a required value or fails a check, and otherwise sound. Keys play no
+        part in this.
         """
         kinds = [KINDS[name]] if name else self.kinds
         texts, typed, faults = {}, {}, []
@@ -74,17 +102,20 @@ class Delivery:
             return broken_rules_sql([r for r in row_rules(kind, as_of) if r.kind != "length"])
 
         findings = {
-            "failed": f"concat_ws(',', {', '.join(faults)})",
-            "broken": per_kind_sql(kinds, broken_rules),
+            "broken": "coalesce(quoting_fault, '')",
+            "unreadable": f"concat_ws(',', {', '.join(faults)})",
+            "invalid": per_kind_sql(kinds, broken_rules),
         }
+        outcomes = " ".join(f"WHEN {found} != '' THEN '{found}'" for found in findings)
+        reasons = " ".join(f"WHEN {found} != '' THEN {found}" for found in findings)
         verdict = {
-            "outcome": "IF(failed != '', 'unreadable', IF(broken != '', 'invalid', 'sound'))",
-            "reason": "IF(failed != '', failed, broken)",
+            "outcome": f"CASE {outcomes} ELSE 'sound' END",
+            "reason": f"CASE {reasons} ELSE '' END",
         }
         rows = self._split().where(f"file_kind = '{name}'" if name else "true")
         for step in (texts, typed, findings):
             rows = rows.selectExpr("*", *(f"{value} AS {column}" for column, value in step.items()))
-        return evaluate_once(rows, [*LINE, "omitted"], {c: c for c in typed} | verdict)
+        return evaluate_once(rows, [*LINE, *PLACE, "omitted"], {c: c for c in typed} | verdict)
 
     def values(self) -> DataFrame:
         """One row per record and declared column, each value judged alone.
@@ -110,8 +141,9 @@ class Delivery:
         return evaluate_once(judged, ["line_id", "file_kind", "column_name"], shown)
 
     def _split(self) -> DataFrame:
-        fields = F.expr(values.trimmed_fields_sql("line_text"))
-        return self.body().where("line_text != ''").withColumn("fields", fields)
+        fields = f"{values.trimmed_fields_sql('line_text')} AS fields"
+        fault = f"{values.quoting_fault_sql('line_text')} AS quoting_fault"
+        return self.body().where("line_text != ''").selectExpr("*", fields, fault)
 
     def _columns_sql(self, kind: Table) -> str:
         """A kind's declared columns, each with its number in `positions`."""
@@ -128,29 +160,40 @@ class Delivery:
         declared = per_kind_sql(self.kinds, lambda kind: _names_sql(kind.columns))
         last = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
         position = f"IF(array_contains(declared, name), {last}, NULL)"
-        given = "given_name" if "given_name" in self.lines.columns else "NULL"
         line_hash = "CAST(xxhash64(line_id, file_name, line_text) AS decimal(20,0))"
+        # A file that is laid out in parts has its header in each.
+        repeated = f"sum(IF(line_id = {BEFORE_ALL_LINES}L, line_count, 0))"
         return (
             self.lines.groupBy(*FILE)
             .agg(
                 F.expr("min(line_id) AS header_id"),
                 F.expr("min_by(line_text, line_id) AS header_text"),
-                F.expr("count(*) AS line_count"),
+                F.expr("count(*) AS file_lines"),
                 F.expr(f"sum({line_hash}) AS fingerprint"),
-                F.expr(f"coalesce(max(string({given})), file_name) AS given_name"),
+                F.expr("coalesce(max(given_name), file_name) AS given_name"),
+                F.expr("coalesce(max(physical_lines), count(*)) AS physical_lines"),
+                F.expr(f"greatest(min_by(line_count, line_id), {repeated}) AS header_lines"),
+                F.expr("count_if(line_text = '') AS blanks"),
+                F.expr("count_if(opens) AS open_lines"),
             )
             .selectExpr("*", f"{names} AS header", f"{declared} AS declared")
             .selectExpr(
-                "*",
+                "* EXCEPT (blanks)",
                 f"transform({_names_sql(self._types)}, name -> {position}) AS positions",
                 "array_except(declared, header) AS omitted",
+                "blanks - IF(header_text = '', header_lines, 0) AS empty_lines",
             )
         )
 
 
+def of_kinds(rows: DataFrame, kinds: Iterable[Table]) -> DataFrame:
+    """The rows of some kinds of file."""
+    return rows.where(F.col("file_kind").isin([kind.name for kind in kinds]))
+
+
 def quarantined(records: DataFrame, accepted: str = SOUND) -> DataFrame:
-    """The records that are not `accepted`, with their raw line and the reason."""
-    return records.where(f"NOT ({accepted})").select(*LINE, "outcome", "reason")
+    """The records that are not `accepted`, with their raw text, their place and the reason."""
+    return records.where(f"NOT ({accepted})").select(*LINE, *PLACE, "outcome", "reason")
 
 
 def _under_given_name(rows: DataFrame) -> DataFrame:

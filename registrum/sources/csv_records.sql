@@ -23,7 +23,11 @@ split_line AS (
     SELECT *, [
         CASE WHEN regexp_full_match(f, '(?s)".*"') THEN replace(f[2:-2], '""', '"') ELSE f END
         FOR f IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1)
-    ] AS fields
+    ] AS fields,
+    regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",][^,]*)?,)*') AND NOT list_bool_or(
+        [length(f) > 131072 FOR f IN regexp_extract_all(line_text, '(^|,)"(([^"]|"")*)', 2)]
+        || [false]
+    ) AS well_quoted
     FROM csv_line
     WHERE file_kind IN (SELECT file_kind FROM declared_kind)
 ),
@@ -33,7 +37,7 @@ csv_header AS (
     GROUP BY ALL
 ),
 csv_text AS (
-    SELECT line_id, file_kind, heading, column_name, form, regexp_replace(
+    SELECT line_id, file_kind, heading, well_quoted, column_name, form, regexp_replace(
         fields[len(heading) + 1 - list_position(list_reverse(heading), column_name)],
         '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'
     ) AS trimmed
@@ -44,7 +48,7 @@ csv_text AS (
 ),
 csv_value AS MATERIALIZED (
     SELECT
-        line_id, file_kind, heading, column_name,
+        line_id, file_kind, heading, well_quoted, column_name,
         CASE WHEN lower(trimmed) NOT IN ('', 'null', 'none', 'nan') THEN trimmed END AS value_text,
         CASE
             WHEN form IN ('id', 'small') THEN regexp_full_match(trimmed, '[+-]?\d+(\.0+)?')
@@ -97,7 +101,7 @@ csv_typed AS (
         SELECT
             line_id, file_kind, heading,
             map_from_entries(list({'key': column_name, 'value': typed})) AS v,
-            bool_and(verdict IN ('null', 'good')) AS readable
+            bool_and(well_quoted AND verdict IN ('null', 'good')) AS readable
         FROM csv_value
         GROUP BY ALL
     )

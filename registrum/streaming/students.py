@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from registrum.scratch import materialize
 from registrum.sources import csv_files
-from registrum.sources.csv_records import SOUND, Delivery, quarantined
+from registrum.sources.csv_records import SOUND, quarantined
 from registrum.sources.store import Store
 from registrum.streaming.replay import BATCHES, Replay
 from registrum.streaming.sink import Changes, StreamTable, publish_batches
@@ -30,8 +30,8 @@ DELIVERED_STUDENT = StreamTable(
 )
 STUDENT_QUARANTINE = StreamTable(
     "student_quarantine",
-    "line_id bigint, file_kind string, file_name string, line_text string, outcome string,"
-    " reason string",
+    "line_id bigint, file_kind string, file_name string, line_text string, line_no bigint,"
+    " line_count bigint, outcome string, reason string",
 )
 
 
@@ -56,7 +56,7 @@ def keep_students(text: DataFrame, store: Store) -> DataStreamWriter:
 
     def merge(batch: DataFrame) -> Changes:
         located = materialize(batch, store.spark) if numbered else batch
-        delivery = Delivery(csv_files.whole_lines(located, store.spark, numbered), ["student"])
+        delivery = csv_files.read_delivery(located, store.spark, numbered, ["student"])
         records = materialize(delivery.records().withColumn("file_order", file_order))
         sound = records.where(SOUND).selectExpr("user_id", *_RECORD, "1L AS record_count")
         return {DELIVERED_STUDENT: _last_records(sound), STUDENT_QUARANTINE: quarantined(records)}

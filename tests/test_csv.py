@@ -94,7 +94,7 @@ def test_quoted_line_breaks(splitting, tmp_path):
         assert rows(delivery.records(), "teacher_id", "note") == list(enumerate(notes))
 
 
-def test_only_a_quote_that_opens_a_field_and_is_closed_joins_lines(spark, tmp_path):
+def test_only_a_quote_that_opens_a_field_and_is_closed_joins_lines(spark, tmp_path, out_dir):
     (tmp_path / "teacher.csv").write_bytes(
         b'user_id,interests,email\n1,5" disks,a\n2,"one\r\n""two"",\n",b\n3,"x","y\nz"\n'
         b'4,"open,c\n5,plain,d\n'
@@ -104,14 +104,15 @@ def test_only_a_quote_that_opens_a_field_and_is_closed_joins_lines(spark, tmp_pa
         (1, '5" disks', "a"),
         (2, 'one\n"two",', "b"),
         (3, "x", "y\nz"),
-        (4, '"open', "c"),
         (5, "plain", "d"),
         (6, None, None),
     ]
     for folder in (str(tmp_path), write_folder(open_delivery(spark, tmp_path))):
-        profiles = import_person_profiles(spark, folder)
+        profiles = import_person_profiles(spark, folder, out_dir)
         assert rows(profiles, "user_id", "interests", "email") == expected
-        assert rows(profiles, "count(DISTINCT line_id)") == [(6,)]
+        assert rows(profiles, "count(DISTINCT line_id)") == [(5,)]
+        rejected = Store(spark, out_dir).read("profile_quarantine")
+        assert rows(rejected, "line_text", "reason") == [('4,"open,c', "unclosed_quote")]
 
 
 def test_a_delivery_survives_being_laid_out_in_parts(splitting, export):
