@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from registrum import jobs
 from registrum.model.calendar import AS_OF, TERM, Term
-from registrum.plans.delivery import load_delivery, load_summary
+from registrum.plans.accounting import FATES
+from registrum.plans.delivery import LINE_ACCOUNT, load_delivery, load_summary
 from registrum.plans.progress import LoadSettings
 from registrum.plans.term import STAND_IN_SCORES, TermSettings, load_term
 from registrum.quality.validation import validate
@@ -54,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("out_dir")
     load.add_argument("--reset", action="store_true", help="replace all earlier contents")
     load.add_argument("--strict", action="store_true", help="fail a stage on any rejected record")
+    load.add_argument("--strict-quotes", action="store_true", help="fail only on broken quoting")
+    load.add_argument("--trace-lines", action="store_true", help="record the outcome of every line")
     load.add_argument("--tables-only", action="store_true", help="derive nothing for the term")
     load.add_argument("--year", type=int, default=TERM.academic_year)
     load.add_argument("--semester", type=int, default=TERM.semester, choices=(1, 2))
@@ -100,7 +103,13 @@ def _list() -> int:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    load = LoadSettings(options.csv_dir, options.strict, options.as_of)
+    load = LoadSettings(
+        options.csv_dir,
+        options.strict,
+        options.as_of,
+        strict_quotes=options.strict_quotes,
+        trace_lines=options.trace_lines,
+    )
     if options.tables_only:
         store = load_delivery(spark, load, options.out_dir, reset=options.reset).store
     else:
@@ -111,6 +120,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         settings = TermSettings(Term(options.year, options.semester), **inputs)
         store = load_term(spark, load, options.out_dir, settings, reset=options.reset).store
     load_summary(store).orderBy("table_name").show()
+    totals = (f"sum({column}) AS {column}" for column in ("physical_lines", *FATES))
+    store.read(LINE_ACCOUNT).selectExpr("count(*) AS files", *totals).show()
     return 0
 
 

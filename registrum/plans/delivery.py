@@ -8,21 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.files import Files
+from registrum.functions.csv_values import quoting_fault_sql
 from registrum.functions.literals import literal
 from registrum.model import relational
 from registrum.model.delivery import KINDS, STAGES
 from registrum.operators.frames import literal_rows, union_all
 from registrum.operators.mutations import as_rows_of
+from registrum.plans.accounting import LineAccount
 from registrum.plans.progress import LoadSettings, Progress, recorded_settings
 from registrum.plans.screening import Screening
 from registrum.session import concurrently
 from registrum.sources.csv_files import as_csv_folder, open_delivery
-from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, Delivery
+from registrum.sources.csv_records import FILE, PLACE, Delivery, of_kinds
 from registrum.sources.store import Staged, Store
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantine"
+# How the physical lines of each file add up, and what became of each of them.
+LINE_ACCOUNT = "line_account"
+LINE_OUTCOME = "line_outcome"
 # The group that each loaded student was delivered with.
 DELIVERED_GROUP = "delivered_group"
 OUTCOMES = ("unreadable", "invalid", "duplicate", "orphaned", "loaded")
@@ -37,13 +42,29 @@ def reload_dataset(
 ) -> DataFrame:
     """Replace a whole data set with validated tables from a delivery; count the outcomes.
 
-    A `csv_line` table is first laid out as CSV files under the checkpoint folder.
+    A `csv_line` table is first laid out as CSV files under the checkpoint folder. A line whose
+    quoting is broken counts as unreadable.
     """
     csv_dir = as_csv_folder(spark, data_dir)
     progress = load_delivery(spark, LoadSettings(csv_dir, strict), out_dir, reset=True)
     return load_summary(progress.store)
 
 
+def salvage_delivery(
+    spark: SparkSession, csv_dir: str, out_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
+    """Load a CSV folder that stray quotes have damaged, and tell what became of every line.
+
+    A stray quote costs only its own line. There is one row for each header, empty line, broken line
+    and record, with its first physical line and how many it takes, and with the first value of a
+    loaded record as `row_id`. With `strict`, broken quoting fails its stage; all other faults are
+    still quarantined. Earlier contents of `out_dir` are replaced.
+    """
+    settings = LoadSettings(csv_dir, strict_quotes=strict, trace_lines=True)
+    store = load_delivery(spark, settings, out_dir, reset=True).store
+    return store.read(LINE_OUTCOME).select(*FILE, *PLACE, "outcome", "row_id")
+
+
 def load_delivery(
     spark: SparkSession,
     settings: LoadSettings,
@@ -60,7 +81,9 @@ def load_delivery(
     keeps the delivered `group_id` in a new student table.
 
     Tables are written side by side and published stage by stage. With `on_written` they are
-    written one after another, and it is told each one's name before its stage is published.
+    written one after another, and it is told each one's name before its stage is published. A stage
+    is published only if the loaded, quarantined, header and empty lines of each of its files add up
+    to the physical ones; `LINE_ACCOUNT` has those numbers.
     """
     if not Files(spark, str(settings.csv_dir)).exists(str(settings.csv_dir)):
         raise FileNotFoundError(settings.csv_dir)
@@ -70,53 +93,67 @@ def load_delivery(
     if not stages:
         log.info("%s is already loaded", settings.csv_dir)
         return progress
-    if len(stages) < len(STAGES):
-        delivery = Delivery(delivery.lines, [name for names in stages.values() for name in names])
+    delivery = delivery.only(name for names in stages.values() for name in names)
     screening = Screening(delivery, store, settings.as_of)
+    account = LineAccount(delivery, screening)
+    reports = {QUARANTINE: account.quarantined, LINE_ACCOUNT: account.per_file}
+    if settings.trace_lines:
+        reports[LINE_OUTCOME] = account.per_line
     if "student" in store:
         student_groups = "group_id" in store.columns("student")
 
-    def write(task: tuple[int, str]) -> Staged:
-        number, name = task
-        if name == QUARANTINE:
-            return store.stage(name, screening.rejected(stages[number]))
-        return store.stage(name, _table_rows(screening, name, settings, student_groups))
+    def write(name: str) -> Staged | dict[int, Staged]:
+        if name in reports:
+            return store.stage_parts(name, reports[name](), "stage", stages)
+        if name == DELIVERED_GROUP:
+            return store.stage(name, screening.accepted(["student"]).select("user_id", "group_id"))
+        return store.stage(name, _table_rows(account.loaded(name), name, settings, student_groups))
 
     tables = {
-        number: [QUARANTINE, *names, *([DELIVERED_GROUP] if "student" in names else [])]
+        number: [*names, *([DELIVERED_GROUP] if "student" in names else [])]
         for number, names in stages.items()
     }
-    tasks = [(number, name) for number, names in tables.items() for name in names]
+    tasks = [*reports, *(name for names in tables.values() for name in names)]
     written = (write(task) for task in tasks) if on_written else concurrently(spark, write, tasks)
     with closing(written):
+        parts = {name: next(written) for name in reports}
         for number, names in tables.items():
-            staged = {}
+            staged = {name: parts[name][number] for name in reports}
             for name in names:
                 staged[name] = next(written)
                 (on_written or log.debug)(name)
-            if settings.strict:
-                _refuse_any(staged[QUARANTINE].rows, delivery, number)
+            if settings.strict or settings.strict_quotes:
+                _refuse_any(staged[QUARANTINE].rows, delivery, number, settings.strict)
+            account.check(number)
             store.publish(append=staged, marks=progress.finishing(number))
             log.info("stage %d published: %s", number, ", ".join(stages[number]))
     return progress
 
 
 def _table_rows(
-    screening: Screening, name: str, settings: LoadSettings, student_groups: bool
+    records: DataFrame, name: str, settings: LoadSettings, student_groups: bool
 ) -> DataFrame:
-    if name == DELIVERED_GROUP:
-        return screening.accepted(["student"]).select("user_id", "group_id")
-    table, rows = relational.TABLES[name], screening.accepted([name])
+    table = relational.TABLES[name]
     if table is relational.PROGRAM_TEACHER:
-        rows = rows.withColumn("price", literal(settings.program_teacher_price))
-    return as_rows_of(table, rows).drop(*([] if student_groups else table.carried))
-
-
-def _refuse_any(rejected: DataFrame, delivery: Delivery, stage: int) -> None:
-    if first := rejected.join(delivery.headers, FILE).orderBy("file_kind", "line_id").first():
-        line = first.line_id - (0 if first.header_id == BEFORE_ALL_LINES else first.header_id - 1)
+        records = records.withColumn("price", literal(settings.program_teacher_price))
+    return as_rows_of(table, records).drop(*([] if student_groups else table.carried))
+
+
+def _refuse_any(rejected: DataFrame, delivery: Delivery, stage: int, any_fault: bool) -> None:
+    """Raise for a stage's first line with broken quoting, a header too, or with `any_fault`."""
+    headers = of_kinds(delivery.headers, STAGES[stage]).selectExpr(
+        *FILE,
+        "header_id AS line_id",
+        "1L AS line_no",
+        "'broken' AS outcome",
+        f"{quoting_fault_sql('header_text')} AS reason",
+    )
+    faults = union_all([rejected, headers.where("reason IS NOT NULL")])
+    refused = faults if any_fault else faults.where("outcome = 'broken'")
+    if first := refused.orderBy("file_kind", "line_id").first():
         raise RejectedRecord(
-            f"stage {stage}: line {line} in {first.file_name} is {first.outcome} ({first.reason})"
+            f"stage {stage}: line {first.line_no or first.line_id} in {first.file_name}"
+            f" is {first.outcome} ({first.reason})"
         )
 
 
@@ -128,7 +165,9 @@ def resume_load(spark: SparkSession, out_dir: str) -> Progress:
 def load_summary(store: Store) -> DataFrame:
     """Count each kind's records by outcome, from the written tables and their quarantine."""
     kinds = literal_rows(store.spark, [(name,) for name in KINDS], "table_name string")
-    rejected = store.read(QUARANTINE).selectExpr("file_kind AS table_name", "outcome")
+    rejected = store.read(QUARANTINE).selectExpr(
+        "file_kind AS table_name", "IF(outcome = 'broken', 'unreadable', outcome) AS outcome"
+    )
     loaded = [
         store.read(name).selectExpr(f"'{name}' AS table_name", "'loaded' AS outcome")
         for name in KINDS
@@ -146,7 +185,7 @@ def load_summary(store: Store) -> DataFrame:
 def _inspect(delivery: Delivery) -> dict[str, str]:
     """Warn of missing and empty files, and return a fingerprint of each kind's contents."""
     kinds = delivery.headers.groupBy("file_kind").agg(
-        F.expr("count_if(line_count = 1) AS bare"), F.expr("string(sum(fingerprint)) AS content")
+        F.expr("count_if(file_lines = 1) AS bare"), F.expr("string(sum(fingerprint)) AS content")
     )
     found = {row.file_kind: row for row in kinds.collect()}
     for name in KINDS:

@@ -13,12 +13,18 @@ from registrum.sources.store import Store
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """What a load was asked to do. In `strict` mode a rejected record fails its stage."""
+    """What a load was asked to do.
+
+    In `strict` mode any rejected record fails its stage, and with `strict_quotes` broken quoting
+    does. `trace_lines` also publishes what became of every single line.
+    """
 
     csv_dir: str
     strict: bool = False
     as_of: datetime = AS_OF
     program_teacher_price: Decimal = PROGRAM_TEACHER_PRICE
+    strict_quotes: bool = False
+    trace_lines: bool = False
 
 
 class DeliveryChanged(ValueError):
@@ -51,6 +57,8 @@ class Progress:
             "strict": settings.strict,
             "as_of": settings.as_of.isoformat(),
             "program_teacher_price": str(settings.program_teacher_price),
+            "strict_quotes": settings.strict_quotes,
+            "trace_lines": settings.trace_lines,
             "run": self.run,
             "finished": finished_stages(store) if continued else {},
         }
@@ -89,4 +97,6 @@ def recorded_settings(store: Store) -> LoadSettings:
         strict=store.marks["strict"],
         as_of=datetime.fromisoformat(store.marks["as_of"]),
         program_teacher_price=Decimal(store.marks["program_teacher_price"]),
+        strict_quotes=store.marks["strict_quotes"],
+        trace_lines=store.marks["trace_lines"],
     )

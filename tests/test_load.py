@@ -12,7 +12,13 @@ import pytest
 from registrum import cli, reports
 from registrum.model import relational
 from registrum.plans import load_and_derive_term, reload_dataset
-from registrum.plans.delivery import QUARANTINE, RejectedRecord, load_delivery, resume_load
+from registrum.plans.delivery import (
+    LINE_ACCOUNT,
+    QUARANTINE,
+    RejectedRecord,
+    load_delivery,
+    resume_load,
+)
 from registrum.plans.progress import DeliveryChanged, LoadSettings, finished_stages
 from registrum.plans.term import TermSettings, load_term
 from registrum.quality.validation import validate
@@ -260,7 +266,7 @@ def test_strict_mode_fails_the_stage_with_the_rejected_record(spark, tmp_path, o
     caplog.set_level(logging.WARNING)
     with pytest.raises(RejectedRecord, match="line 3 in admin_staff.csv is orphaned"):
         load_delivery(spark, LoadSettings(csv_dir, strict=True), out_dir)
-    assert Store(spark, out_dir).names == ["account", QUARANTINE]
+    assert Store(spark, out_dir).names == ["account", LINE_ACCOUNT, QUARANTINE]
     assert "the program file is missing or empty" in caplog.text
     assert "1 of the course files hold only a header" in caplog.text
     with pytest.raises(RejectedRecord):
