@@ -62,7 +62,7 @@ def validate(
         tables, read = nested.TABLES.values(), data.nested
         stored = [layouts.PARTS.get(name, (name,))[0] for name in nested.TABLES]
     else:
-        tables = [_as_declared(table, data.is_flat) for table in relational.TABLES.values()]
+        tables = [as_declared(table, data.is_flat) for table in relational.TABLES.values()]
         stored, read = relational.TABLES, data.__getitem__
     list(concurrently(spark, data.check_schema, stored))
 
@@ -74,7 +74,7 @@ def validate(
     return Validation(staged.rows, passed=not broken)
 
 
-def _as_declared(table: Table, numbered: bool) -> Table:
+def as_declared(table: Table, numbered: bool) -> Table:
     """A relational table with just its declared rules, each named by its columns in order.
 
     Every copy of a row counts. Generated ids are checked only where rows are `numbered`.

@@ -61,6 +61,10 @@ class Export:
         """Whether a nested table is read as it is stored, rather than joined from its parts."""
         return not self.is_flat
 
+    def is_embedded(self, name: str) -> bool:
+        """Whether a relational child table is stored only inside the rows of its parent."""
+        return not self.is_flat
+
     def check_schema(self, name: str) -> None:
         """Raise `SchemaMismatch` if the files behind a relational table have other columns."""
         holder = nested.FILES[layouts.HOLDER.get(name, name)]
@@ -145,6 +149,10 @@ class Dataset:
         """Whether a nested table is read as it is stored, rather than joined from its parts."""
         return not (self.is_flat or self._changed_parts(name)) and self._base.is_nested(name)
 
+    def is_embedded(self, name: str) -> bool:
+        """Whether a relational child table is stored only inside the rows of its parent."""
+        return not (self.is_flat or name in self.store) and self._base.is_embedded(name)
+
     def check_schema(self, name: str) -> None:
         """Raise `SchemaMismatch` if the files behind a relational table have other columns."""
         for folder in self.store.folders(name):

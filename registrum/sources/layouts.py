@@ -29,6 +29,19 @@ PARTS = {
     "events": ("audit_log",),
 }
 HOLDER = {part: holder for holder, parts in PARTS.items() for part in parts}
+# The column in which a child row names the row that holds it.
+OWNER = {
+    **dict.fromkeys(("teacher_workslot", "schedule_ack"), "teacher_id"),
+    **dict.fromkeys(("course_prereq", "program_course"), "course_id"),
+    **dict.fromkeys(("retake", "certificate"), "grade_id"),
+}
+# The list that holds a child table, and the columns that one `element` at a `place` gives.
+_LISTS = {
+    "teacher_workslot": ("workslots", ["element.*"]),
+    "schedule_ack": ("acks", ["element.*", "place + 1 AS answer_no"]),
+    "course_prereq": ("prereq_course_ids", ["element AS prereq_course_id"]),
+    "program_course": ("programs", ["element.*"]),
+}
 
 # Nested column names and their relational names, where the two differ.
 _RENAMED = {
@@ -86,6 +99,26 @@ def flatten(name: str, read_nested: Reader) -> DataFrame:
     return as_rows_of(relational.TABLES[name], _UNPACK[name](rows) if name in _UNPACK else rows)
 
 
+def every_row(name: str, read_nested: Reader) -> DataFrame:
+    """Like `flatten`, but with a row for every copy and for every list element, even a null one.
+
+    `source_id` is the first column of the stored row, and `place` the position in its list.
+    """
+    holder = nested.FILES[HOLDER.get(name, name)]
+    origin = f"{holder.columns[0]} AS source_id", "0 AS place"
+    rows = read_nested(holder.name).selectExpr("*", *origin)
+    rows = rows.withColumnsRenamed(_RENAMED.get(holder.name, {}))
+    if name in _LISTS:
+        column, members = _LISTS[name]
+        elements = rows.selectExpr("source_id", f"posexplode({column}) AS (place, element)")
+        rows = elements.selectExpr("*", f"source_id AS {OWNER[name]}", *members)
+    elif name == "certificate":
+        rows = rows.where("certificate IS NOT NULL").select("*", "certificate.*")
+    elif name in _UNPACK:
+        rows = _UNPACK[name](rows)
+    return as_rows_of(relational.TABLES[name], rows, keep=["source_id", "place"])
+
+
 def _with_profile(accounts: DataFrame, profiles: DataFrame, role: str) -> DataFrame:
     """Accounts of the role take the profile's columns. All other values stay as they are."""
     columns = [c for c in profiles.columns if c in accounts.columns and c != "user_id"]
