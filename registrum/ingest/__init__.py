@@ -1,5 +1,6 @@
-"""Inspect a CSV delivery, and import single kinds of file as typed tables."""
+"""Inspect a CSV delivery, import single kinds of file as typed tables, or export a delivery."""
 
+from registrum.ingest.exports import export_csv_delivery
 from registrum.ingest.imports import (
     derive_enrollments,
     fill_omitted_defaults,
@@ -17,6 +18,7 @@ __all__ = [
     "csv_file_audit",
     "csv_value_rejects",
     "derive_enrollments",
+    "export_csv_delivery",
     "fill_omitted_defaults",
     "import_accounts",
     "import_delivery",
