@@ -16,6 +16,7 @@ from registrum.changes.deletes import (
 )
 from registrum.changes.enrollments import close_finished_enrollments, merge_enrollment_history
 from registrum.changes.payments import append_payments, upsert_tuition_prices
+from registrum.changes.seating import seat_admitted_students
 from registrum.changes.setup import activate_schedule_versions, load_classrooms
 
 __all__ = [
@@ -33,6 +34,7 @@ __all__ = [
     "load_classrooms",
     "merge_enrollment_history",
     "register_students",
+    "seat_admitted_students",
     "update_student_details",
     "upsert_tuition_prices",
 ]

@@ -186,6 +186,11 @@ def untidy_tables(seed: int) -> dict[str, list[dict]]:
     }
     for rows in tables.values():
         dice.shuffle(rows)
+    # Students who never enrolled compete for the free seats.
+    tables["entrance_exam"] += [
+        sitting | {"entrance_exam_id": 100 + i, "student_user_id": STUDENTS[30 + i % 40]}
+        for i, sitting in enumerate(tables["entrance_exam"])
+    ]
     return tables | _program_tables(dice)
 
 
