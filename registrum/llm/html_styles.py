@@ -1,8 +1,8 @@
 """The cascade of a page's own styles, for the three properties that decide what text is shown.
 
 Selectors may use tags, classes, ids, attributes, `:not()` of one of these, and all four
-combinators. Rules with other pseudo-classes or inside at-rules depend on the reader or the
-device, and do not apply.
+combinators. Rules with other pseudo-classes depend on the reader, and do not apply. Media queries
+are answered for a desktop screen, and rules in a layer yield to those outside any.
 """
 
 import re
@@ -29,8 +29,17 @@ _COMPARISONS = {
     "*=": str.__contains__,
     "~=": lambda found, wanted: wanted in found.split(),
 }
-# A weight is (inline, ids, classes and attributes, tags, place in the sheets).
-_INLINE = (1, 0, 0, 0, 0)
+# A weight is (inline, outside layers, ids, classes and attributes, tags, place in the sheets).
+_INLINE = (1, 1, 0, 0, 0, 0)
+
+# The screen that media queries are answered for, and the pixels in each unit of length.
+SCREEN = {"width": 1280, "height": 800}
+_PIXELS = {"px": 1, "em": 16, "rem": 16, None: 1}
+_EXTENT = re.compile(
+    r"\( ?(min|max)-(?:device-)?(width|height) ?: ?([0-9]{1,9}(?:\.[0-9]+)?)(px|r?em)? ?\)"
+)
+
+Sheets = Sequence[tuple[str, str]]
 
 
 @dataclass(eq=False, slots=True)
@@ -48,7 +57,9 @@ def apply_styles(tree: Tree) -> None:
     steps = _steps_by_key(tree.style_sheets)
 
     # One walk notes which steps each element completes, so no selector is ever backtracked.
-    def visit(nodes: list, by_ancestors: set[_Step], by_parent: set[_Step]) -> None:
+    waiting = [([tree.root], set(), set())]
+    while waiting:
+        nodes, by_ancestors, by_parent = waiting.pop()
         reached = {" ": by_ancestors, ">": by_parent, "+": set(), "~": set()}
         for element in nodes:
             if isinstance(element, str):
@@ -65,17 +76,16 @@ def apply_styles(tree: Tree) -> None:
             if "style" in element.attributes:
                 declared += _declarations(element.attributes["style"], _INLINE)
             element.style = {name: value for *_, name, value in sorted(declared)}
-            visit(element.children, by_ancestors | met if met else by_ancestors, met)
+            above = by_ancestors if met <= by_ancestors else by_ancestors | met
+            waiting.append((element.children, above, met))
             reached["+"] = met
             reached["~"] |= met
 
-    visit([tree.root], set(), set())
-
 
-def _steps_by_key(sheets: Sequence[str]) -> dict[str, list[_Step]]:
+def _steps_by_key(sheets: Sheets) -> dict[str, list[_Step]]:
     """The steps of all selectors, each under a tag, class or id that its element must have."""
     by_key, known = defaultdict(list), {}
-    for place, (selector, block) in enumerate(_rules(sheets)):
+    for place, (selector, block, unlayered) in enumerate(_rules(sheets)):
         step, compounds = None, _compounds(selector)
         for tests in compounds:
             identity = step, tuple(test[0] for test in tests)
@@ -86,24 +96,55 @@ def _steps_by_key(sheets: Sequence[str]) -> dict[str, list[_Step]]:
             step = known[identity]
         if step:
             kinds = [(test["key"] or ".")[0] for tests in compounds for test in tests]
-            weight = (0, kinds.count("#"), kinds.count("."), sum(map(str.isalpha, kinds)), place)
+            specificity = kinds.count("#"), kinds.count("."), sum(map(str.isalpha, kinds))
+            weight = (0, unlayered, *specificity, place)
             entries = sorted([*step.declarations.values(), *_declarations(block, weight)])
             step.declarations = {entry[-2]: entry for entry in entries}
     return by_key
 
 
-def _rules(sheets: Sequence[str]) -> Iterator[tuple[str, str]]:
-    """Each selector outside any at-rule with its block, if that sets one of the properties."""
-    depth, selectors = 0, ""
-    pieces = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)|<!--|-->", "", "\n".join(sheets)))
-    for text, brace in zip(pieces[::2], pieces[1::2]):
-        if brace == "{":
-            depth, selectors = depth + 1, text.rpartition(";")[2] if depth == 0 else ""
-            continue
-        if depth == 1 and _DECLARATION.search(text.lower()):
-            for selector in re.findall(r"(?:\([^()]*\)|\[[^][]*\]|[^,])+", selectors):
-                yield " ".join(selector.split()), text
-        depth = max(depth - 1, 0)
+def _rules(sheets: Sheets) -> Iterator[tuple[str, str, bool]]:
+    """Each selector that applies and sets a property, its block, and whether it is unlayered."""
+    for media, sheet in sheets:
+        # Each open block has its selectors, whether it applies, and whether it is unlayered.
+        blocks = [("", _on_screen(media), True)]
+        pieces = re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)|<!--|-->", "", sheet))
+        for text, brace in zip(pieces[::2], pieces[1::2]):
+            selectors, applies, unlayered = blocks[-1]
+            if brace == "{":
+                prelude = text.rpartition(";")[2].strip()
+                name, condition = re.match(r"(?s)(@[\w-]*)?\s*(.*)", prelude.lower()).groups()
+                inside = applies and not selectors and _holds(name, condition)
+                blocks.append(("" if name else prelude, inside, unlayered and name != "@layer"))
+            elif len(blocks) > 1:
+                blocks.pop()
+                if applies and _DECLARATION.search(text.lower()):
+                    for selector in re.findall(r"(?:\([^()]*\)|\[[^][]*\]|[^,])+", selectors):
+                        yield " ".join(selector.split()), text, unlayered
+
+
+def _holds(at_rule: str | None, condition: str) -> bool:
+    if at_rule == "@media":
+        return _on_screen(condition)
+    if at_rule == "@supports":
+        return not condition.startswith("not")
+    return at_rule in (None, "@layer")
+
+
+def _on_screen(media: str) -> bool:
+    """Whether any of some media queries holds. A term about anything but type or size does not."""
+
+    def is_met(term: str) -> bool:
+        if not (extent := _EXTENT.fullmatch(term)):
+            return term in ("", "all", "screen")
+        bound, actual = float(extent[3]) * _PIXELS[extent[4]], SCREEN[extent[2]]
+        return actual >= bound if extent[1] == "min" else actual <= bound
+
+    for query in map(str.strip, " ".join(media.lower().split()).split(",")):
+        terms = query.removeprefix("only ").removeprefix("not ").split(" and ")
+        if all(map(is_met, terms)) != query.startswith("not "):
+            return True
+    return False
 
 
 def _compounds(selector: str) -> list[list[re.Match]]:

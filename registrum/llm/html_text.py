@@ -1,15 +1,15 @@
 """The visible text of web pages, laid out as a text browser would show it."""
 
 import re
-import unicodedata
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, zip_longest
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from registrum.llm.batches import text_function
 from registrum.llm.html_styles import apply_styles
+from registrum.llm.html_tables import CELL_SEPARATOR, WRAP_WIDTH, Cell, table_lines
 from registrum.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, Tree
 
 # Elements whose content is not shown, that keep their white space, and that have margins.
@@ -18,22 +18,33 @@ PREFORMATTED = frozenset("listing pre textarea xmp".split())
 SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table".split())
 # The types of input that do not show their value as text.
 WORDLESS_INPUTS = frozenset("checkbox color file hidden image password radio range".split())
+# The Roman numerals, with their values.
+ROMAN_NUMERALS = dict(
+    m=1000, cm=900, d=500, cd=400, c=100, xc=90, l=50, xl=40, x=10, ix=9, v=5, iv=4, i=1
+)
 
-CELL_SEPARATOR = " | "
-# Cells are padded up to this width and span up to so many columns. Wider ones stick out, whole.
-MAX_COLUMN_WIDTH = MAX_COLUMN_SPAN = 80
-
+# Each grid pads all lines of those inside it again, so tables within so many are not padded.
+_NESTED_GRIDS = 12
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 
+# A piece of layout work. It yields the pieces that have to be finished before it goes on.
+Work = Iterator["Work"]
+
 
 def with_visible_text(pages: DataFrame) -> DataFrame:
     """Add each page's `title` and all the visible `text` of its whole `html`, with no shuffle.
 
     Blocks start a line, and paragraphs, headings, lists and tables stand between blank lines. List
-    items get a dash or their number, table cells are aligned in columns, and form fields show their
-    values. Scripts, templates, comments and closed dialogs and details are left out, and so is
-    whatever the `hidden` attribute or the cascade of the page's own styles hides on a screen.
+    items get a dash or their number, table cells are aligned in columns, wrapped if they are wide,
+    and form fields show their values. Scripts, templates, comments and closed dialogs and details
+    are left out, and so is whatever the `hidden` attribute or the cascade of the page's own styles
+    hides on a screen.
+
+    Pages may have any depth and spans any size, and the text grows only in proportion to the page.
+    To that end padding, and nothing else, is given up where it would dwarf the text: indentation
+    stops at the width of a line, and cells are merely separated in a grid that would be almost
+    empty or lies within twelve others.
 
     Broken markup is mended, never refused. A null or empty page has an empty text, and a page
     without a title a null one. Every row is kept, repeated or not, and columns with the two names
@@ -50,78 +61,114 @@ def render_page(html: str) -> tuple[str | None, str]:
     tree = Tree(html)
     apply_styles(tree)
     flow = _Flow()
-    flow.place(tree.root, visible=True, verbatim=False)
+    unfinished = [flow.place([tree.root], _Style(block=True, visible=True, verbatim=False))]
+    while unfinished:
+        if work := next(unfinished[-1], None):
+            unfinished.append(work)
+        else:
+            unfinished.pop()
     return tree.title, "\n".join(flow.finish())
 
 
+class _Style(NamedTuple):
+    block: bool
+    visible: bool
+    verbatim: bool
+
+    def of(self, child: Element) -> "_Style | None":
+        """The style of a child; None if it takes no place at all."""
+        tag, attributes, style = child.tag, child.attributes, child.style
+        usual = "block" if tag in _OWN_LINE else "inline"
+        if "hidden" in attributes or (tag == "dialog" and "open" not in attributes):
+            usual = "none"
+        if tag in UNSEEN or (display := style.get("display", usual)) == "none":
+            return None
+        shown = {"visible": True, "hidden": False, "collapse": False}
+        spacing = "pre" if self.verbatim or tag in PREFORMATTED else "normal"
+        return _Style(
+            not display.startswith(("inline", "contents")),
+            shown.get(style.get("visibility"), self.visible),
+            style.get("white-space", spacing).startswith("pre"),
+        )
+
+
+@dataclass
+class _Numbering:
+    """The `next` number of an ordered list, its `step` and its `kind` of numeral."""
+
+    next: int
+    step: int
+    kind: str
+
+    @classmethod
+    def of(cls, ordered: Element, style: _Style) -> "_Numbering":
+        kind = ordered.attributes.get("type", "1")
+        if "reversed" not in ordered.attributes:
+            return cls(_number(ordered, "start", 1), 1, kind)
+        items = [item for item in ordered.children if _tag(item) == "li" and style.of(item)]
+        return cls(_number(ordered, "start", len(items)), -1, kind)
+
+    def marker(self, item: Element) -> str:
+        number = _number(item, "value", self.next)
+        self.next = number + self.step
+        return f"{_numeral(number, item.attributes.get('type', self.kind))}. "
+
+
 class _Flow:
-    """The lines of one box: a page, a list item or a table cell."""
+    """The lines of a page, or of a cell within so many `grids`."""
 
-    def __init__(self, in_item: bool = False):
-        self._in_item = in_item
+    def __init__(self, grids: int = 0):
+        self._grids = grids
+        self._has_grid = False
         self._lines: list[str] = []
         self._line: list[str] = []
         self._blank_due = False
-        # The next number of the list that is being laid out, or None in a list without numbers.
-        self._number: int | None = None
+        self._numbering: _Numbering | None = None
+        # The width of the markers of all open items, and the markers that wait for a first text.
+        self._indent = 0
+        self._markers: list[str] = []
 
     def finish(self) -> list[str]:
+        """End the line, and take back the blank lines after it."""
         self._gap(False)
         while self._lines and not self._lines[-1]:
             self._lines.pop()
+        self._blank_due = False
         return self._lines
 
-    def place(self, node: Element | str, visible: bool, verbatim: bool) -> None:
-        """Lay out a node, given the visibility and white-space mode that it inherits."""
-        if isinstance(node, str):
-            if visible:
-                self._text(node, verbatim)
-            return
-        if not (style := self._style(node, visible, verbatim)):
-            return
-        tag, (block, *inherited) = node.tag, style
-        spaced = tag in SPACED and not (tag in LISTS and self._in_item)
-        if block:
-            self._gap(spaced)
+    def place(self, nodes: list[Element | str], parent: _Style) -> Work:
+        """Lay out the children of an element."""
+        for node in nodes:
+            if isinstance(node, str):
+                self._text(node, parent)
+            elif style := parent.of(node):
+                spaced = node.tag in SPACED and not (node.tag in LISTS and self._indent)
+                if style.block:
+                    self._gap(spaced)
+                yield self._content(node, style)
+                if style.block:
+                    self._gap(spaced)
+
+    def _content(self, element: Element, style: _Style) -> Work:
+        tag, attributes, children = element.tag, element.attributes, element.children
+        if tag == "table":
+            return self._table(element, style)
+        if tag in LISTS:
+            return self._list(element, style)
+        if tag == "li" and style.block:
+            return self._item(element, style)
         if tag == "br":
             self._break()
-        elif tag == "input":
-            value, kind = node.attributes.get("value"), node.attributes.get("type", "").lower()
-            if value and kind not in WORDLESS_INPUTS:
-                self.place(f" {value} ", *inherited)
-        elif tag == "table":
-            self._table(node, *inherited)
-        elif tag == "li" and block:
-            self._item(node, *inherited)
-        else:
-            outer = self._number
-            if tag in LISTS:
-                self._number = _number(node, "start", 1) if tag == "ol" else None
-            folded = tag == "details" and "open" not in node.attributes
-            for child in node.children:
-                if not folded or getattr(child, "tag", None) == "summary":
-                    self.place(child, *inherited)
-            if tag in LISTS:
-                self._number = outer
-        if block:
-            self._gap(spaced)
-
-    def _style(self, element: Element, visible: bool, verbatim: bool) -> tuple[bool, ...] | None:
-        """Whether an element is a block, visible and verbatim; None if it takes no place at all."""
-        tag, attributes, style = element.tag, element.attributes, element.style
-        closed = tag == "dialog" and "open" not in attributes
-        if closed or tag in UNSEEN or "hidden" in attributes:
-            return None
-        display = style.get("display", "block" if tag in _OWN_LINE else "inline")
-        if display == "none":
-            return None
-        shown = {"visible": True, "hidden": False, "collapse": False}
-        spacing = style.get("white-space", "pre" if verbatim or tag in PREFORMATTED else "normal")
-        block = not display.startswith(("inline", "contents"))
-        return block, shown.get(style.get("visibility"), visible), spacing.startswith("pre")
+        elif tag == "input" and attributes.get("type", "").lower() not in WORDLESS_INPUTS:
+            children = [f" {value} "] if (value := attributes.get("value")) else []
+        elif tag == "details" and "open" not in attributes:
+            children = [child for child in children if _tag(child) == "summary"]
+        return self.place(children, style)
 
-    def _text(self, text: str, verbatim: bool) -> None:
-        if verbatim:
+    def _text(self, text: str, style: _Style) -> None:
+        if not style.visible:
+            return
+        if style.verbatim:
             first, *others = text.split("\n")
             self._write(first)
             for line in others:
@@ -132,81 +179,87 @@ class _Flow:
             self._write(text.lstrip(" ") if not self._line or self._line[-1][-1] == " " else text)
 
     def _write(self, text: str) -> None:
-        if text:
-            if self._blank_due and self._lines and self._lines[-1]:
-                self._lines.append("")
-            self._blank_due = False
-            self._line.append(text)
+        if not text:
+            return
+        if self._blank_due and self._lines and self._lines[-1]:
+            self._lines.append("")
+        self._blank_due = False
+        if self._indent and not self._line:
+            self._line.append("".join(self._markers).rjust(min(self._indent, WRAP_WIDTH)))
+            self._markers.clear()
+        self._line.append(text)
 
     def _break(self) -> None:
-        if self._line or self._lines:
+        if self._line or (self._lines and not self._markers):
             self._lines.append("".join(self._line).replace("\xa0", " ").rstrip(" "))
             self._line.clear()
 
     def _gap(self, blank: bool) -> None:
         if self._line:
             self._break()
-        self._blank_due |= blank
-
-    def _box(self, element: Element, visible: bool, verbatim: bool) -> list[str]:
-        inner = _Flow(in_item=element.tag == "li")
-        for child in element.children:
-            inner.place(child, visible, verbatim)
-        return inner.finish()
-
-    def _item(self, item: Element, visible: bool, verbatim: bool) -> None:
-        marker = "- "
-        if self._number is not None:
-            number = _number(item, "value", self._number)
-            marker, self._number = f"{number}. ", number + 1
-        for line in self._box(item, visible, verbatim):
-            self._write(marker + line)
-            self._break()
-            marker = " " * len(marker)
-
-    def _table(self, table: Element, visible: bool, verbatim: bool) -> None:
-        """Place the cells on a grid, and start each where its column starts."""
-        rows, taken_until, widths = [], {}, defaultdict(int)
-        for number, cells in enumerate(self._rows(table, visible, verbatim)):
-            row, column = {}, 0
-            for cell, lines in cells:
-                while taken_until.get(column, 0) > number:
-                    row[column], column = [], column + 1
-                span = min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-                width = min(max(map(_width, lines), default=0), MAX_COLUMN_WIDTH)
-                share = -(-(width - len(CELL_SEPARATOR) * (span - 1)) // span)
-                for covered in range(column, column + span):
-                    widths[covered] = max(widths[covered], share)
-                    taken_until[covered] = number + _number(cell, "rowspan", 1)
-                row[column], column = lines, column + span
-            rows.append(row)
-
-        steps = (widths[column] + len(CELL_SEPARATOR) for column in range(len(widths)))
-        starts = list(accumulate(steps, initial=-len(CELL_SEPARATOR)))
+        self._blank_due |= blank and not self._markers
+
+    def _list(self, element: Element, style: _Style) -> Work:
+        outer = self._numbering
+        self._numbering = _Numbering.of(element, style) if element.tag == "ol" else None
+        yield self.place(element.children, style)
+        self._numbering = outer
+
+    def _item(self, item: Element, style: _Style) -> Work:
+        marker = self._numbering.marker(item) if self._numbering else "- "
+        self._markers.append(marker)
+        self._indent += len(marker)
+        yield self._list(item, style)
+        if self._markers:
+            self._markers.pop()
+        else:
+            self.finish()
+        self._indent -= len(marker)
+
+    def _table(self, table: Element, style: _Style) -> Work:
+        """Captions and strays go above the table. A table of one cell is just its content."""
+        strays = []
+
+        def parts(frame: Element, inherited: _Style, tags: frozenset | set) -> Iterator[tuple]:
+            for child in frame.children:
+                if _tag(child) not in tags:
+                    verbatim = inherited.verbatim and not isinstance(child, str)
+                    strays.append(self.place([child], inherited._replace(verbatim=verbatim)))
+                elif own := inherited.of(child):
+                    yield child, own
+
+        groups = [
+            [list(parts(*row, CELLS)) for row in parts(*group, {"tr"})]
+            for group in parts(table, style, ROW_GROUPS)
+        ]
+        yield from strays
         self._gap(False)
+        rows = [row for group in groups for row in group]
+        if sum(map(len, rows)) > 1 and self._grids < _NESTED_GRIDS:
+            yield self._grid(groups)
+            return
         for row in rows:
-            for texts in zip_longest(*row.values(), fillvalue=""):
-                used, filled = 0, max((i for i, text in enumerate(texts) if text), default=-1)
-                for column, text in zip(row, texts[: filled + 1]):
-                    lead = " " * (starts[column] - used) + CELL_SEPARATOR if column else ""
-                    self._write(lead + text)
-                    used += len(lead) + _width(text)
-                self._break()
+            for place, (cell, own) in enumerate(row):
+                self._write(CELL_SEPARATOR if place and self._line else "")
+                yield self._list(cell, own)
+            self._gap(False)
+
+    def _grid(self, groups: list[list[list]]) -> Work:
+        for row in (row for group in groups for row in group):
+            for place, (cell, style) in enumerate(row):
+                box = _Flow(self._grids + 1)
+                yield box.place(cell.children, style)
+                columns, rows = _number(cell, "colspan", 1), _number(cell, "rowspan", 1)
+                spans = max(columns, 1), rows if rows >= 0 else 1
+                row[place] = Cell(box.finish(), *spans, wraps=not box._has_grid)
+        self._has_grid = True
+        for line in table_lines(groups):
+            self._write(line)
+            self._break()
+
 
-    def _rows(self, frame: Element, visible: bool, verbatim: bool) -> Iterator[list[tuple]]:
-        """The cells of each row with their lines. Captions and strays go above the table."""
-        cells = []
-        for child in frame.children:
-            tag = getattr(child, "tag", None)
-            if tag not in CELLS and tag not in ROW_GROUPS and tag != "tr":
-                self.place(child, visible, verbatim and tag is not None)
-            elif style := self._style(child, visible, verbatim):
-                if tag in CELLS:
-                    cells.append((child, self._box(child, *style[1:])))
-                else:
-                    yield from self._rows(child, *style[1:])
-        if cells or frame.tag == "tr":
-            yield cells
+def _tag(node: Element | str) -> str | None:
+    return getattr(node, "tag", None)
 
 
 def _number(element: Element, attribute: str, default: int) -> int:
@@ -214,9 +267,15 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(found[1]) if found else default
 
 
-def _width(text: str) -> int:
-    """The columns that a text takes in a fixed-width font."""
-    if text.isascii():
-        return len(text)
-    solid = (character for character in text if not unicodedata.combining(character))
-    return sum(2 if unicodedata.east_asian_width(character) in "WF" else 1 for character in solid)
+def _numeral(number: int, kind: str) -> str:
+    """A number in the letters or Roman numerals of a list's type; in digits if they lack it."""
+    text = ""
+    if kind in ("a", "A"):
+        while number > 0:
+            number, letter = divmod(number - 1, 26)
+            text = chr(ord("a") + letter) + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for numeral, value in ROMAN_NUMERALS.items():
+            times, number = divmod(number, value)
+            text += numeral * times
+    return (text.upper() if kind.isupper() else text) or str(number)

@@ -1,7 +1,7 @@
 """Building an element tree from HTML, supplying the tags that authors may leave out."""
 
 import re
-from collections import Counter
+from bisect import bisect
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from html import unescape
@@ -40,8 +40,8 @@ _ENDS = {
     **dict.fromkeys(HEADINGS, (HEADINGS, _SCOPE | BLOCKS)),
 }
 
-# Deeper elements become siblings, as in browsers. Their text is kept.
-MAX_DEPTH = 160
+# By the standard, an end tag cannot free so many blocks of the formatting that is open around them.
+_BLOCKS_THAT_HOLD_FORMATTING = 8
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
@@ -63,15 +63,20 @@ class Element:
 
 
 class Tree:
-    """The `root` element of a page, its `title` and its `style_sheets`. Any input gives a tree."""
+    """The `root` element of a page, its `title`, and its `style_sheets` after their media.
+
+    Any input gives a tree, of any depth. No tag costs a search through the open elements.
+    """
 
     def __init__(self, html: str):
         self._body = Element("body")
         self.root = Element("html", children=[self._body])
         self.title: str | None = None
-        self.style_sheets: list[str] = []
+        self.style_sheets: list[tuple[str, str]] = []
         self._open = [self.root, self._body]
-        self._open_tags: Counter[str] = Counter()
+        # The depths at which each tag is open, and those of the open blocks.
+        self._depths: dict[str, list[int]] = {}
+        self._block_depths: list[int] = []
         # The attributes of each formatting tag that was ended by another, and goes on after it.
         self._interrupted: dict[str, dict[str, str]] = {}
 
@@ -84,7 +89,7 @@ class Tree:
                 continue
             if markup["end"]:
                 self._end(tag)
-            elif tag in RAW_TEXT:
+            elif tag in RAW_TEXT and not self._closes_itself(tag, markup["rest"]):
                 end = _RAW_END[tag].search(html, reached)
                 self._add_raw(tag, markup["rest"], html[reached : end.start()])
                 reached = end.end()
@@ -100,10 +105,9 @@ class Tree:
 
     def _add_raw(self, tag: str, rest: str, text: str) -> None:
         if tag == "style":
-            media = (_attributes(rest).get("media") or "all").lower().split(",")
-            if {"all", "screen"} & set(map(str.strip, media)) and not self._open_tags["template"]:
-                self.style_sheets.append(text)
-        elif tag == "title" and self.title is None and not self._open_tags["svg"]:
+            if "template" not in self._depths:
+                self.style_sheets.append((_attributes(rest).get("media", ""), text))
+        elif tag == "title" and self.title is None and "svg" not in self._depths:
             self.title = " ".join(_decoded(text).split())
         elif tag in ("textarea", "xmp"):
             content = text if tag == "xmp" else _decoded(text)
@@ -120,7 +124,7 @@ class Tree:
         if tag == "a":
             self._end_formatting(tag)
         if tag in _TABLE_PARTS:
-            if not self._open_tags["table"]:
+            if "table" not in self._depths:
                 return
             self._reach_table_parent(tag)
         elif tag in BLOCKS:
@@ -131,11 +135,14 @@ class Tree:
             self._resume_formatting()
         if tag in _ENDS:
             self._close(*_ENDS[tag])
-        foreign = tag in ("svg", "math") or self._open_tags["svg"] or self._open_tags["math"]
         self._push(Element(tag, _attributes(rest)))
-        if tag in VOID or (foreign and rest.endswith("/")):
+        if tag in VOID or self._closes_itself(tag, rest):
             self._pop()
 
+    def _closes_itself(self, tag: str, rest: str) -> bool:
+        """A trailing slash ends an element only in SVG and MathML."""
+        return rest.endswith("/") and any(tag == t or t in self._depths for t in ("svg", "math"))
+
     def _reach_table_parent(self, tag: str) -> None:
         """End the cell, row or group that a new part follows, and imply those that it lacks."""
         parents = {"table", "template", *_TABLE_PARENTS.get(tag, ())}
@@ -167,6 +174,9 @@ class Tree:
         """End a formatting element. Blocks that are open inside it move out and stay open."""
         if self._interrupted.pop(tag, None) is not None or not (depth := self._find({tag}, _SCOPE)):
             return
+        holding = len(self._block_depths) - bisect(self._block_depths, depth)
+        if holding >= _BLOCKS_THAT_HOLD_FORMATTING:
+            return
         attributes = self._open[depth].attributes
         inside = pairwise(self._open[depth:])
         blocks = [parent.children.pop() for parent, child in inside if child.tag in BLOCKS]
@@ -186,13 +196,11 @@ class Tree:
         return bool(depth)
 
     def _find(self, tags: Collection[str], shields: Collection[str]) -> int | None:
-        if any(map(self._open_tags.get, tags)):
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag in tags:
-                    return depth
-                if self._open[depth].tag in shields:
-                    break
-        return None
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(shields) else None
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if tag in self._depths], default=0)
 
     def _unwind(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -204,14 +212,19 @@ class Tree:
                 self._interrupted[element.tag] = element.attributes
 
     def _push(self, element: Element) -> None:
-        if len(self._open) > MAX_DEPTH:
-            self._pop()
+        self._depths.setdefault(element.tag, []).append(len(self._open))
+        if element.tag in BLOCKS:
+            self._block_depths.append(len(self._open))
         self._open[-1].children.append(element)
         self._open.append(element)
-        self._open_tags[element.tag] += 1
 
     def _pop(self) -> None:
-        self._open_tags[self._open.pop().tag] -= 1
+        tag = self._open.pop().tag
+        self._depths[tag].pop()
+        if not self._depths[tag]:
+            del self._depths[tag]
+        if tag in BLOCKS:
+            self._block_depths.pop()
 
 
 def _decoded(text: str) -> str:

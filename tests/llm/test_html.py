@@ -42,6 +42,21 @@ LAYOUTS = {
     "<svg><title>x</title><defs/><text>a</text></svg> 1 < 2 <a title='>'>b</p>c<img": (
         "a 1 < 2 b\n\nc"
     ),
+    "<svg><title/><style/><script/></svg><p>a<title/>x</title>": "a",
+    "<p hidden style='display:block'>a</p><dialog style='display:block'>b": "a\n\nb",
+    "<ol reversed><li>a<li hidden>x<li>b<li>c</ol>": "3. a\n2. b\n1. c",
+    "<ol type=a start=26><li>a<li>b<li type=I value=1994>c<li value=0>d": (
+        "z. a\naa. b\nMCMXCIV. c\n0. d"
+    ),
+    "<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d<tbody><tr><td>e<td>f": (
+        "a | b\n  | c\n  | d\ne | f"
+    ),
+    "<table><tr><td colspan=200>a<td>b<tr><td colspan=100>c<td colspan=100>d<td>e": (
+        "a     | b\nc | d | e"
+    ),
+    "<table><tr><td>a<td rowspan=2>b<td rowspan=2>c<td>d<tr><td>e<td>f": (
+        "a | b | c | d\ne |       | f"
+    ),
 }
 
 
@@ -86,6 +101,10 @@ CASCADES = {
     "table > tbody > tr{display:none}": "abcd",
     "[aria-hidden='true'], [lang^=en]{visibility:hidden}": "abe",
     "p:not(.show):not([lang]){display:none}": "ace",
+    ".hide{display:none} @media screen{.show{display:block}}": "acde",
+    "@media print, only screen and (min-width:48em){@supports (a:b){.hide{display:none}}}": "cde",
+    "@media (max-width: 767px){p{display:none}} @media not print{#top{display:none}}": "bcde",
+    "@layer base{#top{display:none}} .show{display:block} @keyframes k{p{display:none}}": "abcde",
     "p:hover, p::before, :is(a, p, b) i, [title='a, p, b']{display:none}": "abcde",
 }
 
@@ -116,6 +135,81 @@ def test_any_depth_is_rendered(opening):
     assert render_page(f"{opening}x" * 2000)[1].count("x") == 2000
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>", "<table><td>", "<b><section>"])
+def test_a_page_is_the_same_under_any_number_of_wrappers(wrapper):
+    page = (
+        "<div hidden><p>x</p></div><span style='display:none'><b>x</b></span><template>x</template>"
+        "<ol><li>a<li>b</ol><table><tr><td>c<td>d<tr><td>eee<td>f</table>"
+    )
+    for depth in (0, 10, 10_000):
+        assert render_page(wrapper * depth + page)[1] == "1. a\n2. b\n\nc   | d\neee | f"
+
+
+@pytest.mark.parametrize("wide", ["word " * 90, "x" * 500, "日本" * 70])
+def test_wide_cells_are_wrapped_and_stay_aligned(wide):
+    lines = render_page(f"<table><tr><td>{wide}<td>a<tr><td>b<td>{wide}</table>")[1].split("\n")
+    first, last = (line.partition(" | ")[0] for line in (lines[0], lines[-1]))
+    assert len(first.encode("gbk")) == len(last) and lines[-1].endswith(wide.strip())
+    assert "".join("".join(lines[:-1]).replace("| a", "").split()) == "".join(wide.split())
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        lambda n: "<table>" + "<tr><td rowspan=99999>b" * n,
+        lambda n: "<table>" + "<td>" * n + "b<br>" * n,
+        lambda n: "<table>" + "<td>" * n + "<tr><td colspan=99999>b" * n,
+        lambda n: "<ul><li>b" * n,
+        lambda n: "<table><td>b<td>" * n,
+        lambda n: "<i>" * n + "<div>b" * n + "</i>" * n,
+    ],
+)
+def test_ten_times_the_page_gives_about_ten_times_the_text(page):
+    small, large = (render_page(page(size))[1] for size in (1000, 10_000))
+    assert large.count("b") == 10_000 and 9 * len(small) < len(large) < 11 * len(small)
+
+
+def random_box(rng: random.Random, depth: int) -> tuple[str, list[str]]:
+    """Made-up markup and its lines, built together. An empty line stands for a margin."""
+    kind = rng.choice(["div", "blockquote", "hidden", "ol", "table"]) if depth else "text"
+    if kind == "text":
+        word = "w" * rng.randint(1, 6)
+        return f"<div> <b>{word}</b>\n z<br>y</div>", [f"{word} z", "y"]
+    markups, boxes = zip(*(random_box(rng, rng.randrange(depth)) for _ in range(4)))
+    if kind in ("div", "blockquote", "hidden"):
+        tag, margin = ("blockquote", [""]) if kind == "blockquote" else ("div", [])
+        lines = [] if kind == "hidden" else margin + sum(boxes, []) + margin
+        return f"<{tag} {kind}>{''.join(markups)}</{tag}>", lines
+    if kind == "ol":
+        cells = (f"<li><table><td>{markup}<tr><td>.</table>" for markup in markups)
+        items = (enumerate([*collapsed(box), "."]) for box in boxes)
+        lines = [
+            (("   " if row else f"{number}. ") + line).rstrip()
+            for number, item in enumerate(items, 1)
+            for row, line in item
+        ]
+        return f"<ol>{''.join(cells)}</ol>", ["", *lines, ""]
+    names = ["n" * rng.randint(1, 9) for _ in boxes]
+    width = max(map(len, names))
+    lines = [
+        f"{name * (not row):{width}} | {line}" if line else name * (not row)
+        for name, box in zip(names, boxes)
+        for row, line in enumerate(collapsed(box) or [""])
+    ]
+    cells = (f"<tr><td>{name}<td>{markup}" for name, markup in zip(names, markups))
+    return f"<table>{''.join(cells)}</table>", ["", *lines, ""]
+
+
+def collapsed(lines: list[str]) -> list[str]:
+    return re.sub("\n\n+", "\n\n", "\n".join(lines)).strip("\n").splitlines()
+
+
+def test_random_trees_have_the_lines_that_they_were_built_with():
+    for seed in range(300):
+        markup, lines = random_box(random.Random(seed), 4)
+        assert render_page(markup)[1].splitlines() == collapsed(lines)
+
+
 def test_odd_rows(spark):
     long = "<p>word" * 100_000 + f"&#{'9' * 9000};"
     pages = [(None, None), (1, ""), (2, "<title> T </title>"), (3, "a"), (3, "a"), (4, long)]
