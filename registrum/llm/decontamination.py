@@ -7,10 +7,11 @@ loses nothing. After Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for F
 epsilon-Matches over a Given Length" (2006).
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ from registrum.llm.batches import as_texts, map_chunks
 from registrum.operators.frames import literal_rows, union_all
 from registrum.scratch import materialize
 
-_MATCHES = "doc_id long, item_id long, edits long, start long, stop long"
+_MATCHES = "doc_id long, item_id long, edits long, start long, stop long, matched_chars long"
 _CHARS_AT_ONCE, _HITS_AT_ONCE, _ALIGNMENTS_AT_ONCE = 1 << 17, 1 << 20, 1 << 12
-_FILTER_BITS = 22
+# An index holds each character with the hash and place of its q-gram, and a few filter slots.
+_SLOTS_PER_GRAM, _LEAST_SLOTS, _INDEX_BYTES_PER_CHAR = 4, 1 << 21, 24
 
 
 @dataclass(frozen=True)
@@ -34,58 +36,72 @@ class MatchRule:
 
     Texts are compared in lower case, with one space for every run of anything but letters and
     digits. An item is cut into passages of `passage_chars`, one every `stride` characters and one
-    at its end. A shorter item is one passage, and one under `min_chars` is no evidence. A passage
-    of m characters may have `error_rate * m` edits, but at most `m // q - 1`, beyond which the
-    lemma promises no shared q-gram.
+    at its end. A shorter item is one passage, however short. A passage of m characters may have
+    `error_rate * m` edits, and one that is too short for any has to stand there as whole words.
+    Where the lemma would promise no shared q-gram of length `q`, shorter ones are counted.
     """
 
     passage_chars: int = 100
     stride: int = 25
-    min_chars: int = 30
     error_rate: float = 0.08
     q: int = 10
 
     def __post_init__(self):
-        if not (0 < self.q <= self.min_chars <= self.passage_chars and self.stride > 0):
-            raise ValueError("expected 0 < q <= min_chars <= passage_chars, and a positive stride")
+        if min(self.q, self.passage_chars, self.stride) < 1 or not 0 <= self.error_rate < 1:
+            raise ValueError("expected positive lengths, and an error rate in [0, 1)")
 
     def edit_budget(self, length: int) -> int:
-        return min(int(self.error_rate * length + 1e-9), length // self.q - 1)
+        return int(self.error_rate * length + 1e-9)
 
-    def passages(self, text: str) -> list[np.ndarray]:
-        """The normalised passages of one benchmark item."""
+    def gram_length(self, item_chars: int) -> int:
+        """`q`, halved until the edits of an item's passages must leave one of their grams whole."""
+        q, length = self.q, min(item_chars, self.passage_chars)
+        while q * (self.edit_budget(length) + 1) > length:
+            q //= 2
+        return q
+
+    def compared_form(self, text: str) -> np.ndarray:
+        """The characters of an item as they are searched for; none without a letter or digit."""
         folded, kept = _fold(code_points([f" {text} "])[0])
-        item = folded[kept][1:-1]
-        if len(item) < self.min_chars:
-            return []
-        last = max(len(item) - self.passage_chars, 0)
-        return [item[at : at + self.passage_chars] for at in (*range(0, last, self.stride), last)]
+        spaced = folded[kept]
+        if len(spaced) < 3 or self.edit_budget(len(spaced)) or len(spaced) > self.passage_chars:
+            return spaced[1:-1]
+        # Only digits and scripts with letter case are sure to set their words off by spaces.
+        before, after = (c.isdigit() or c != c.upper() for c in map(chr, spaced[[1, -2]]))
+        return spaced[1 - before : len(spaced) - 1 + after]
+
+    def passage_starts(self, item_chars: int) -> list[int]:
+        last = max(item_chars - self.passage_chars, 0)
+        return [*range(0, last, self.stride), last]
 
 
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
-    block_passages: int = 20_000,
+    block_bytes: int = 1 << 27,
 ) -> DataFrame:
     """One row for each document (`doc_id`, `text`) and item (`item_id`, `text`) that leaks into it.
 
-    `edits` is the least for any of the item's passages. `start` and `stop` enclose all of them in
-    the document, in characters and give or take the edits.
+    `edits` is the least for any of the item's passages, and `matched_chars` the most that one has
+    beyond its edits. `start` and `stop` enclose all of them in the document, in characters and give
+    or take the edits. Every item is searched for, so leave out matches with few `matched_chars` if
+    the benchmark has items that are common phrases.
 
-    The documents are never shuffled. The benchmark is indexed and broadcast `block_passages` at a
-    time, about 40 MB by default, and every block is held against the whole of every text.
+    The documents are never shuffled. The benchmark is indexed and broadcast about `block_bytes` at
+    a time, by default five million characters, and every block is held against every whole text.
 
-    Null and empty texts match nothing, on either side. Rows without an id are left out, and rows
-    that share one count together. Other columns are ignored, and an empty table gives no rows.
+    Texts that are null or have no letter or digit match nothing, on either side. Rows without an id
+    are left out, and rows that share one count together. Other columns are ignored, and an empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     texts = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     items = benchmark.select("item_id", "text").dropna().distinct().toLocalIterator()
-    passages = ((item_id, passage) for item_id, text in items for passage in rule.passages(text))
+    compared = ((item_id, rule.compared_form(text)) for item_id, text in items)
     found = [literal_rows(spark, [], _MATCHES)]
-    while block := list(islice(passages, block_passages)):
-        index = spark.sparkContext.broadcast(PassageIndex(block, rule))
+    for block in _blocks(compared, block_bytes // _INDEX_BYTES_PER_CHAR):
+        index = spark.sparkContext.broadcast(BenchmarkIndex(block, rule))
         matches = map_chunks(texts, "text", partial(_match_chunk, index=index), _MATCHES)
         found.append(materialize(_per_item(matches)))
         index.unpersist()
@@ -97,13 +113,18 @@ def flag_contaminated(
 ) -> DataFrame:
     """One row for each `doc_id`: whether it is `contaminated`, by `n_items`, and the closest.
 
-    `closest_item_id` has the fewest `edits`, and the least id among equals; both are null for a
-    clean document. Odd rows are treated as in `benchmark_matches`.
+    `closest_item_id` has the fewest `edits`, and the least id among equals, and `matched_chars` is
+    that of the longest match; all three are null for a clean document. Odd rows are treated as in
+    `benchmark_matches`.
     """
     leaks = (
         benchmark_matches(docs, benchmark, rule)
         .groupBy("doc_id")
-        .agg(F.count("*").alias("items"), F.min(F.struct("edits", "item_id")).alias("closest"))
+        .agg(
+            F.count("*").alias("items"),
+            F.min(F.struct("edits", "item_id")).alias("closest"),
+            F.max("matched_chars").alias("matched_chars"),
+        )
     )
     return (
         docs.select("doc_id")
@@ -116,36 +137,53 @@ def flag_contaminated(
             "coalesce(items, 0) AS n_items",
             "closest.item_id AS closest_item_id",
             "closest.edits",
+            "matched_chars",
         )
     )
 
 
+class BenchmarkIndex:
+    """Some items (id, compared form), in one `PassageIndex` for each length of gram they need."""
+
+    def __init__(self, items: Iterable[tuple[int, np.ndarray]], rule: MatchRule):
+        by_length = defaultdict(list)
+        for item_id, text in items:
+            by_length[rule.gram_length(len(text))].append((item_id, text))
+        self._indexes = [PassageIndex(own, rule, q) for q, own in by_length.items()]
+
+    def search(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The columns text, item, edits, start, stop and characters of all matches, if any."""
+        found = filter(None, (index.search(texts) for index in self._indexes))
+        return [np.concatenate(column) for column in zip(*found)]
+
+
 class PassageIndex:
-    """The q-grams of some passages, each with the passages and offsets at which it stands."""
-
-    def __init__(self, passages: Iterable[tuple[int, np.ndarray]], rule: MatchRule):
-        item_ids, texts = zip(*passages)
-        self.rule, self.item_ids = rule, np.array(item_ids)
-        self.lengths = np.array([len(text) for text in texts])
-        self.budgets = np.array([rule.edit_budget(len(text)) for text in texts])
-        self.bounds = self.lengths + 1 - (self.budgets + 1) * rule.q
-        self.symbols = np.zeros((rule.passage_chars, len(texts)), np.uint32)
-        for column, text in enumerate(texts):
-            self.symbols[: len(text), column] = text
+    """The q-grams of some items, each held once however many of the passages overlap on it."""
+
+    def __init__(self, items: Sequence[tuple[int, np.ndarray]], rule: MatchRule, q: int):
+        item_ids, texts = zip(*items)
+        sizes = np.array([len(text) for text in texts])
+        origins, starts = np.cumsum(sizes) - sizes, list(map(rule.passage_starts, sizes))
+        owners = np.repeat(np.arange(len(texts)), list(map(len, starts)))
+        self.rule, self.q, self.symbols = rule, q, np.concatenate(texts)
+        self.item_ids = np.array(item_ids)[owners]
+        self.starts = origins[owners] + np.concatenate(starts)
+        self.lengths = np.minimum(sizes, rule.passage_chars)[owners]
+        self.last_grams = self.starts + self.lengths - q
+        self.budgets = np.array(list(map(rule.edit_budget, self.lengths)))
+        self.bounds = self.lengths + 1 - (self.budgets + 1) * q
         # A band is two steps wide, so any `step` adjacent diagonals lie inside one.
         self.step = int(self.budgets.max()) + 1
 
-        grams = np.concatenate([window_hashes(text, rule.q) for text in texts])
-        counts, order = self.lengths - rule.q + 1, np.argsort(grams)
-        self.passage_of = np.repeat(np.arange(len(texts), dtype=np.int32), counts)[order]
-        self.offset_of = ranges(0, counts).astype(np.int32)[order]
-        self.grams, firsts = np.unique(grams[order], return_index=True)
-        self.firsts = np.append(firsts, len(grams))
-        self.maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self.maybe[_slot(self.grams)] = True
+        places = ranges(origins, sizes - q + 1)
+        grams = window_hashes(self.symbols, q)[places]
+        order = np.argsort(grams)
+        self.grams, self.places = grams[order], places[order].astype(np.int32)
+        self.filter_bits = max(_SLOTS_PER_GRAM * len(grams), _LEAST_SLOTS).bit_length()
+        self.maybe = np.zeros(1 << self.filter_bits, bool)
+        self.maybe[self._slot(self.grams)] = True
 
     def search(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """The columns text, item, edits, start and stop of all matches; none without a match."""
         # Texts are fenced off from each other by more characters than any match may get wrong.
         points, lengths = code_points([f" {text} {'a' * self.step}" for text in texts])
         ends = np.cumsum(lengths)
@@ -166,28 +204,35 @@ class PassageIndex:
         text = np.searchsorted(ends, middle, "right")
         begin, size = (ends - lengths + 1)[text], (lengths - self.step - 2)[text]
         span = np.clip([first - begin, last + 1 - begin], 0, size)
-        return [text, self.item_ids[passages], edits, *span]
+        return [text, self.item_ids[passages], edits, *span, sizes - edits]
 
     def _candidates(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """Each passage with the first diagonal of every band in which it meets its bound."""
         reach = self.rule.passage_chars + 2 * self.step
         for base in range(0, len(symbols), _CHARS_AT_ONCE):
-            grams = window_hashes(symbols[base : base + _CHARS_AT_ONCE + reach], self.rule.q)
-            places = np.flatnonzero(self.maybe[_slot(grams)])
-            known = np.searchsorted(self.grams, grams[places]).clip(max=len(self.grams) - 1)
-            shared = self.grams[known] == grams[places]
-            places, known = places[shared], known[shared]
-            counts = self.firsts[known + 1] - self.firsts[known]
+            grams = window_hashes(symbols[base : base + _CHARS_AT_ONCE + reach], self.q)
+            places = np.flatnonzero(self.maybe[self._slot(grams)])
+            firsts = np.searchsorted(self.grams, grams[places])
+            shared = self.grams.take(firsts, mode="clip") == grams[places]
+            places, firsts = places[shared], firsts[shared]
+            counts = np.searchsorted(self.grams, grams[places], "right") - firsts
 
             # Repetitive text has many hits in each place, so it is counted in shorter stretches.
             cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum(), _HITS_AT_ONCE))
             for start, stop in pairwise([*np.unique(cuts), len(places)]):
                 part = slice(start, np.searchsorted(places, places[stop - 1] + reach))
-                hits = ranges(self.firsts[known[part]], counts[part])
-                diagonals = base + np.repeat(places[part], counts[part]) - self.offset_of[hits]
-                yield self._full_bands(self.passage_of[hits], diagonals)
-
-    def _full_bands(self, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+                in_items = self.places[ranges(firsts[part], counts[part])]
+                yield self._full_bands(in_items, base + np.repeat(places[part], counts[part]))
+
+    def _slot(self, grams: np.ndarray) -> np.ndarray:
+        return (grams >> np.uint64(64 - self.filter_bits)).view(np.int64)
+
+    def _full_bands(self, in_items: np.ndarray, in_text: np.ndarray) -> np.ndarray:
+        """Count each shared q-gram for all passages that hold it."""
+        first = np.searchsorted(self.last_grams, in_items)
+        holders = np.maximum(np.searchsorted(self.starts, in_items, "right") - first, 0)
+        passages = ranges(first, holders)
+        diagonals = np.repeat(in_text - in_items, holders) + self.starts[passages]
         total = len(self.lengths)
         cells = diagonals // self.step * total + passages
         cells, hits = np.unique(np.concatenate([cells, cells - total]), return_counts=True)
@@ -199,7 +244,8 @@ class PassageIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The fewest edits that fit each passage into its widened band, and where that ends."""
         width, lowest = 4 * self.step, diagonals - self.step
-        lengths, patterns = self.lengths[passages], self.symbols[:, passages]
+        lengths, starts = self.lengths[passages], self.starts[passages]
+        patterns = self.symbols.take(starts + np.arange(lengths.max())[:, None], mode="clip")
         places = lowest + np.arange(len(patterns) + width)[:, None]
         text = np.where(places >= 0, symbols.take(places, mode="clip"), 0)
         slope = np.arange(width, dtype=np.int32)[:, None]
@@ -218,8 +264,17 @@ def _fold(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return folded, solid | np.append(True, solid[:-1])
 
 
-def _slot(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+def _blocks(items: Iterable[tuple[int, np.ndarray]], chars: int) -> Iterator[list]:
+    """The items that are not empty, in blocks that end once they have so many characters."""
+    block, held = [], 0
+    for item_id, text in items:
+        if len(text):
+            block.append((item_id, text))
+            if (held := held + len(text)) >= chars:
+                yield block
+                block, held = [], 0
+    if block:
+        yield block
 
 
 def _regrouped(blocks: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
@@ -242,5 +297,6 @@ def _match_chunk(chunk: pa.RecordBatch, index: Broadcast) -> list:
 
 def _per_item(matches: DataFrame) -> DataFrame:
     return matches.groupBy("doc_id", "item_id").agg(
-        F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("stop").alias("stop")
+        *(F.min(column).alias(column) for column in ("edits", "start")),
+        *(F.max(column).alias(column) for column in ("stop", "matched_chars")),
     )

@@ -8,8 +8,8 @@ import pytest
 
 from registrum.llm import decontamination
 from registrum.llm.decontamination import (
+    BenchmarkIndex,
     MatchRule,
-    PassageIndex,
     benchmark_matches,
     flag_contaminated,
 )
@@ -45,7 +45,7 @@ def test_the_filter_loses_no_match(monkeypatch, in_pieces):
         for limit in ("_CHARS_AT_ONCE", "_HITS_AT_ONCE", "_ALIGNMENTS_AT_ONCE"):
             monkeypatch.setattr(decontamination, limit, 37)
     rng = random.Random(6)
-    rule = MatchRule(passage_chars=30, stride=10, min_chars=12, error_rate=0.15, q=5)
+    rule = MatchRule(passage_chars=30, stride=10, error_rate=0.15, q=5)
 
     def noise(size: int) -> str:
         return "".join(rng.choices("abc", k=size))
@@ -55,17 +55,61 @@ def test_the_filter_loses_no_match(monkeypatch, in_pieces):
         noise(rng.randrange(30)) + edited(rng, rng.choice(items), rng.randrange(9)) + noise(i % 9)
         for i in range(150)
     ]
-    passages = [(i, passage) for i, item in enumerate(items) for passage in rule.passages(item)]
+    compared = list(enumerate(map(rule.compared_form, items)))
+    passages = [
+        (i, item[start : start + rule.passage_chars])
+        for i, item in compared
+        for start in rule.passage_starts(len(item))
+    ]
     expected, found = {}, {}
     for number, text in enumerate(texts):
         for item, passage in passages:
             if (edits := fewest_edits(passage, text)) <= rule.edit_budget(len(passage)):
                 expected[number, item] = min(edits, expected.get((number, item), edits))
-    for number, item, edits, *_ in zip(*PassageIndex(passages, rule).search(texts)):
+    for number, item, edits, *_ in zip(*BenchmarkIndex(compared, rule).search(texts)):
         found[number, item] = min(edits, found.get((number, item), edits))
     assert found == expected and 50 < len(found) < 140
 
 
+def test_shorter_grams_lose_no_match_of_a_short_item():
+    rng, rule = random.Random(8), MatchRule(error_rate=0.25)
+    items = ["".join(rng.choices("abcd", k=size)) for size in (4, 5, 7, 8, 11, 15, 16, 29)]
+    texts = [f"d{edited(rng, rng.choice(items) + 'aaaa', rng.randrange(5))}" for _ in range(200)]
+    compared = list(enumerate(map(rule.compared_form, items)))
+    expected = {
+        (number, item)
+        for number, text in enumerate(texts)
+        for item, passage in compared
+        if fewest_edits(passage, f" {text} ") <= len(passage) // 4
+    }
+    assert set(zip(*BenchmarkIndex(compared, rule).search(texts)[:2])) == expected
+
+
+def test_items_of_any_length_are_found_with_their_matched_characters(spark):
+    items = ["What is the capital of Peru?", "下列哪个城市是秘鲁的首都？利马", "cat", "秘鲁", "?!"]
+    texts = [
+        "What is the capital of Peru?",
+        "So what is the capitol of Peru, then?",
+        "请回答下列哪个城市是秘鲁的首都？利马还是库斯科",
+        "A CAT!",
+        "Concatenate what is the capital of Chile.",
+    ]
+    docs, benchmark = frame(spark, enumerate(texts)), frame(spark, enumerate(items), ITEMS)
+    assert rows(benchmark_matches(docs, benchmark).drop("start", "stop")) == [
+        (0, 0, 0, 27),
+        (1, 0, 1, 26),
+        (2, 1, 0, 15),
+        (2, 3, 0, 2),
+        (3, 2, 0, len(" cat ")),
+    ]
+
+
+def test_the_closest_item_has_the_fewest_edits_and_then_the_least_id(spark):
+    text = "one two three four five six seven eight"
+    benchmark = frame(spark, [(9, text), (5, text.upper()), (2, text.replace("x", "y"))], ITEMS)
+    assert rows(flag_contaminated(frame(spark, [(1, text)]), benchmark)) == [(1, True, 3, 5, 0, 39)]
+
+
 def test_planted_leaks_among_odd_rows(spark):
     rng = random.Random(7)
     item, short, filler = prose(rng, 50), prose(rng, 8), prose(rng, 200_000)
@@ -78,16 +122,16 @@ def test_planted_leaks_among_odd_rows(spark):
         item[60:120],
         None,
         "",
-        "Too short",
+        "Very short",
     ]
-    given = [(1, item), (1, item), (2, short), (3, None), (4, "Too short"), (None, item[:60])]
+    given = [(1, item), (1, item), (2, short), (3, None), (4, "Very short"), (None, item[:60])]
     docs, benchmark = untidy(spark, texts, "edits", "item_id"), frame(spark, given, ITEMS)
     flags = rows(flag_contaminated(docs, benchmark), "doc_id", "contaminated", "n_items")
-    assert flags == [(i, n > 0, n) for i, n in enumerate([1, 1, 1, 2, 0, 0, 0, 0, 0])]
+    assert flags == [(i, n > 0, n) for i, n in enumerate([1, 1, 1, 2, 0, 0, 0, 0, 1])]
 
-    matches = rows(benchmark_matches(docs, benchmark, block_passages=7))
-    assert [match[:2] for match in matches] == [(0, 1), (1, 1), (2, 1), (3, 1), (3, 2)]
-    assert matches[0][2] == 0 and texts[0][slice(*matches[0][3:])] == item.rstrip(".")
+    matches = rows(benchmark_matches(docs, benchmark, block_bytes=700))
+    assert [match[:2] for match in matches] == [(0, 1), (1, 1), (2, 1), (3, 1), (3, 2), (8, 4)]
+    assert matches[0][2] == 0 and texts[0][slice(*matches[0][3:5])] == item.rstrip(".")
     assert rows(benchmark_matches(docs, benchmark.limit(0))) == []
     assert rows(flag_contaminated(frame(spark, []), benchmark)) == []
 
