@@ -10,6 +10,7 @@ repeated passage travels in one piece. Windows whose anchor occurs once cannot r
 where they are. Hashes only route: every removal rests on comparing bytes.
 """
 
+import logging
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -33,6 +34,8 @@ from registrum.operators.joins import lookup
 from registrum.scratch import release, scratch_dir
 from registrum.session import shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # A piece is the `content` at `offset` of a document. A segment is a run of windows in a piece.
 _PIECE = ["doc_id", "offset"]
 _SEGMENTS = "anchor long, doc_id long, offset int, first int, windows int, recurs boolean"
@@ -42,6 +45,8 @@ _CLEANED = "doc_id long, n_bytes long, spans array<struct<start: long, stop: lon
 _WINDOWS_AT_ONCE = 1 << 16
 _PLACE_MASK = np.uint64((1 << 24) - 1)
 _OWNED_BYTES = 4096
+# The most memory that sorting takes for each byte of a shard, if nothing goes to disk.
+_MEMORY_PER_BYTE = 128
 # Passages are cut after so many windows: hot ones early, which makes most of them equal.
 _PASSAGE_WINDOWS, _HOT_PASSAGE_WINDOWS = 2048, 120
 
@@ -64,8 +69,9 @@ def remove_repeats(
 
     The keyword arguments shape the work and never the result. A shard that needs more than about
     `memory_bytes` spills to `spill_dir`, which executors must have mounted. By default that is the
-    shared scratch folder, and shards stay in memory if only Spark can reach it. Anchors that occur
-    more than `hot_anchor` times are split up by their whole windows.
+    shared scratch folder. If only Spark can reach that, a warning is logged and the shards are made
+    small enough to keep to `memory_bytes` without spilling. Anchors that occur more than
+    `hot_anchor` times are split up by their whole windows.
 
     A null text is empty, and texts shorter than the window stay. Rows without an id are left out,
     rows that share an id are one document with the greatest of their texts, other columns are
@@ -75,6 +81,9 @@ def remove_repeats(
         raise ValueError(f"window must be between 1 and {_WINDOWS_AT_ONCE}")
     docs = document_bytes(docs)
     workspace = Workspace(spill_dir or _mounted_scratch(docs.sparkSession), memory_bytes)
+    if not workspace.folder:
+        shard_bytes = min(shard_bytes, max(memory_bytes // _MEMORY_PER_BYTE, 1))
+        log.warning("no spill_dir is mounted, so shards of %d bytes stay in memory", shard_bytes)
 
     whole = docs.selectExpr("doc_id", "0 AS offset", "content")
     passages, copies = _route(whole, window, max(window // 3 - 1, 1), hot_anchor)

@@ -9,6 +9,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+from registrum.llm import substring_dedup
 from registrum.llm.induced_sort import sorted_suffixes
 from registrum.llm.queries import repeated_passages
 from registrum.llm.spill import Workspace
@@ -72,6 +73,42 @@ def test_sharding_and_spilling_never_change_the_result(splitting, window, hot_an
     assert rows(cleaned) == brute_force(docs, window)
 
 
+def test_shards_of_over_ten_times_the_memory_go_through_the_spill_folder(spark, tmp_path):
+    rng, memory_bytes, spill_dir = random.Random(4), 1 << 15, tmp_path / "spill"
+    # All anchors recur, and few passages do, so nearly all text has to be sorted.
+    docs = [(i, "".join(rng.choices("ab", k=3000))) for i in range(105)]
+    sorted_bytes, sort = [], substring_dedup._sort_shards
+
+    def measured_sort(passages, *settings):
+        sorted_bytes.append(rows(passages, "sum(length(content))")[0][0])
+        return sort(passages, *settings)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(substring_dedup, "_sort_shards", measured_sort)
+        patch.setattr(substring_dedup, "shuffle_partitions", lambda _: 1)
+        settings = {"memory_bytes": memory_bytes, "spill_dir": str(spill_dir), "hot_anchor": 10**9}
+        assert rows(remove_repeats(frame(spark, docs), 24, **settings)) == brute_force(docs, 24)
+    # The folder is made by the first spill, and its files vanish with their task.
+    assert sorted_bytes[0] > 10 * memory_bytes and list(spill_dir.iterdir()) == []
+
+
+def test_without_a_mounted_folder_the_shards_are_cut_to_fit_in_memory(spark, monkeypatch, caplog):
+    def sort(passages, window, shard_bytes, workspace):
+        for alphabet in (2, 256):
+            text = np.random.default_rng(1).integers(0, alphabet, shard_bytes, np.uint8).tobytes()
+            tracemalloc.start()
+            list(substring_dedup._repeats_in_shard([(0, 1, 0, text)], window, workspace))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+        return frame(spark, [], "doc_id long, start long, stop long")
+
+    peaks = []
+    monkeypatch.setattr(substring_dedup, "_mounted_scratch", lambda _: None)
+    monkeypatch.setattr(substring_dedup, "_sort_shards", sort)
+    remove_repeats(frame(spark, []), memory_bytes=1 << 24)
+    assert max(peaks) < 1 << 24 and "no spill_dir is mounted" in caplog.text
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     text, long = prose(rng, 60), prose(rng, 60_000)
