@@ -1,13 +1,17 @@
 """Near-duplicate groups from banded MinHash buckets and star-shaped candidate edges.
 
-A bucket of n documents gives n - 1 candidates, each to its least member, and every candidate is
-confirmed on the full shingle sets. That settles a bucket unless the other members end up in
-different groups: two of them may still be alike. Such documents are bucketed again by their rarest
-shingles, which similar sets must share (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008), and get further stars until no bucket holds an open pair. No bucket is capped.
+A bucket of n documents gives n - 1 candidates, each to its least member. That settles a bucket
+unless the other members end up in different groups: two of them may still be alike. Such documents
+are bucketed again by their rarest shingles, which similar sets must share (Xiao et al., "Efficient
+Similarity Joins for Near Duplicate Detection", 2008), and each gets a small star of its likeliest
+partners there, until no bucket holds an open pair. No bucket is capped.
+
+No text moves for a pair that its parity bitmaps rule out, which is nearly every pair that is not a
+link. The remaining candidates are confirmed on the full shingle sets.
 """
 
 import hashlib
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import lru_cache, partial
 
@@ -16,17 +20,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrum.llm import minhash
-from registrum.llm.batches import Batches, as_bytes, chunks, map_batches, map_chunks
+from registrum.llm import minhash, parities
+from registrum.llm.batches import Batches, as_bytes, chunks, map_batches, map_chunks, map_rows
 from registrum.llm.tables import document_bytes, settle
+from registrum.llm.tiles import Tiles, in_tiles, map_tiles
 from registrum.operators.graphs import connected_components
 from registrum.operators.joins import lookup, semi_join, tiled_join
-from registrum.operators.ranking import top_per_key
 from registrum.scratch import release, supersede
 
-_SKETCHES = "doc_id long, n_shingles long, wording binary, buckets array<long>"
-# Each pass over the open buckets takes this many times as many centres as the one before.
-_CENTRE_GROWTH = 8
+_SKETCHES = "doc_id long, n_shingles long, wording binary, bitmap binary, buckets array<long>"
+_TILED = ["bucket", "tile", "side", "doc_id", "n_shingles", "bitmap"]
+_STARRED = (
+    "bucket long, tile long, side byte, doc_id long, n_shingles long, bitmap binary,"
+    " partners array<long>, has_more boolean"
+)
+_TILE_ROWS = 1500
+# A document's first star in a tile has so many edges, and each later one so many times more.
+_STAR_GROWTH = 8
 
 
 def near_duplicates(
@@ -62,16 +72,17 @@ def near_duplicates(
     members = settle(_stars(distinct.select("doc_id", F.explode("buckets").alias("bucket"))))
     texts = settle(semi_join(docs, members, ["doc_id"]))
     groups = _Groups(texts, shingle_words, bound)
+    bitmaps = sketches.select("doc_id", "n_shingles", "bitmap")
 
     rays = members.where("doc_id != centre")
-    groups.link(rays.selectExpr("doc_id", "centre", "doc_id AS src", "centre AS dst").distinct())
+    groups.link(_plausible(settle(rays.select("doc_id", "centre").distinct()), bitmaps, bound))
     undecided = settle(groups.open_members(rays).select("doc_id").distinct())
     if not undecided.isEmpty():
         rest = texts.join(undecided, "doc_id", "left_semi")
-        _link_open_pairs(groups, _rare_shingle_buckets(rest, shingle_words, bound))
-    release(members, texts)
+        _link_open_pairs(groups, _rare_shingle_buckets(rest, shingle_words, bound), bitmaps, bound)
+    release(members, texts, undecided, *groups.compared)
 
-    classed = lookup(sketches.drop("buckets"), firsts, ["wording"])
+    classed = lookup(sketches.drop("bitmap", "buckets"), firsts, ["wording"])
     labelled = classed.join(groups.labels.withColumnRenamed("doc_id", "first"), "first", "left")
     return labelled.selectExpr(
         "doc_id", "n_shingles", "coalesce(label, first, doc_id) AS component_id"
@@ -84,7 +95,8 @@ def _sketch(chunk: pa.RecordBatch, width: int, bands: int, rows_per_band: int) -
         sets.append(minhash.shingle_hashes(words, width))
         wordings.append(hashlib.sha256(b" ".join(words)).digest())
     buckets = minhash.band_keys(minhash.signatures(sets, bands * rows_per_band), bands)
-    return [chunk["doc_id"], list(map(len, sets)), wordings, list(buckets)]
+    bitmaps = list(map(parities.bitmap, sets))
+    return [chunk["doc_id"], list(map(len, sets)), wordings, bitmaps, list(buckets)]
 
 
 def _stars(entries: DataFrame) -> DataFrame:
@@ -94,21 +106,49 @@ def _stars(entries: DataFrame) -> DataFrame:
     return lookup(entries, shared, ["bucket"], "inner")
 
 
+def _with_both(edges: DataFrame, details: DataFrame) -> DataFrame:
+    """Each edge's `doc_id` and its details, then its `centre` and those. A hot centre is split."""
+    own = details.columns
+    theirs = ["centre", *(f"centre_{column}" for column in own[1:])]
+    with_centres = tiled_join(edges, details.toDF(*theirs), ["centre"])
+    return with_centres.join(details, "doc_id").select(*own, *theirs)
+
+
+def _plausible(edges: DataFrame, bitmaps: DataFrame, bound: Fraction) -> DataFrame:
+    """The edges that the bitmaps of their ends do not rule out."""
+
+    def check(doc_id: int, size: int, bitmap: bytes, centre: int, other_size: int, other: bytes):
+        if parities.difference(bitmap, other) <= parities.most_difference(size + other_size, bound):
+            yield doc_id, centre
+
+    return map_rows(_with_both(edges, bitmaps), "bitmap", check, "doc_id long, centre long")
+
+
 class _Groups:
-    """The groups found so far: `labels` gives each document of `texts` its group's least id."""
+    """The groups found so far: `labels` gives each document of `texts` its group's least id.
+
+    `compared` has all edges whose texts were brought together.
+    """
 
     def __init__(self, texts: DataFrame, width: int, bound: Fraction):
         self._texts = texts
         self._confirm = partial(_confirm, width=width, bound=bound)
-        self.labels = texts.selectExpr("doc_id", "doc_id AS label")
+        self.labels = settle(texts.selectExpr("doc_id", "doc_id AS label"))
+        self.compared: list[DataFrame] = []
 
     def link(self, edges: DataFrame) -> None:
-        """Merge the groups `src` and `dst` wherever `doc_id` and `centre` really are similar."""
-        centres = self._texts.selectExpr("doc_id AS centre", "content AS centre_content")
-        paired = edges.join(self._texts, "doc_id").join(centres, "centre")
-        paired = paired.select("src", "dst", "content", "centre_content")
-        merged = connected_components(map_batches(paired, self._confirm, "src long, dst long"))
-        moved = lookup(self.labels, merged.withColumnRenamed("node", "label"), ["label"])
+        """Merge the groups of each `doc_id` and `centre` that really are similar."""
+        for earlier in self.compared:
+            edges = edges.join(earlier, edges.columns, "left_anti")
+        self.compared.append(edges := settle(edges))
+        if edges.isEmpty():
+            return
+        links = map_batches(_with_both(edges, self._texts), self._confirm, "src long, dst long")
+        for end in ("src", "dst") if len(self.compared) > 1 else ():
+            labelled = links.join(self.labels.withColumnRenamed("doc_id", end), end)
+            links = labelled.drop(end).withColumnRenamed("label", end)
+        merged = connected_components(links).withColumnRenamed("node", "label")
+        moved = lookup(self.labels, merged, ["label"])
         self.labels = supersede(
             self.labels, moved.selectExpr("doc_id", "coalesce(component, label) AS label")
         )
@@ -135,7 +175,7 @@ def _confirm(batches: Batches, width: int, bound: Fraction) -> Batches:
         return minhash.shingle_set(minhash.words_of(content), width)
 
     for chunk in chunks(batches, "content"):
-        for src, dst, content, centre in zip(*(column.to_pylist() for column in chunk.columns)):
+        for src, content, dst, centre in zip(*(column.to_pylist() for column in chunk.columns)):
             low, high = sorted((root(src), root(dst)))
             if low != high:
                 theirs, ours = shingles(centre), shingles(content)
@@ -177,30 +217,46 @@ def _rare_shingle_buckets(texts: DataFrame, width: int, bound: Fraction) -> Data
     return supersede(members, viable.drop("low", "high"))
 
 
-def _link_open_pairs(groups: _Groups, members: DataFrame) -> None:
-    """Retire centres from each bucket, with their stars, until its members are one group.
+def _link_open_pairs(
+    groups: _Groups, members: DataFrame, bitmaps: DataFrame, bound: Fraction
+) -> None:
+    """Link the members of each tile by stars, until all their plausible pairs are settled.
 
-    Centres come from the smallest groups, so a large group is never compared with itself.
+    Only the first pass compares all bitmaps of a tile. Later ones take the tiles in which a star
+    was full, and of those only the members that had a plausible partner.
     """
-    columns, centres_per_bucket = members.columns, _CENTRE_GROWTH
-    members = supersede(members, groups.open_members(members))
-    while not members.isEmpty():
-        sized = lookup(members, groups.labels.groupBy("label").count(), ["label"], "inner")
-        chosen = top_per_key(sized, ["bucket"], ["count", "doc_id"], centres_per_bucket, "turn")
-        chosen = settle(chosen.select(*columns, "label"))
-        centres = chosen.selectExpr("bucket", "struct(doc_id, size, reach, label) AS centre")
-        ends = "struct(doc_id, label), struct(centre.doc_id, centre.label)"
-        edges = settle(
-            tiled_join(members, centres, ["bucket"])
-            .where("label != centre.label AND size <= centre.reach AND centre.size <= reach")
-            .selectExpr(f"greatest({ends}) AS a", f"least({ends}) AS b")
-            .selectExpr("a.doc_id", "b.doc_id AS centre", "a.label AS src", "b.label AS dst")
-            .distinct()
-        )
-        if not edges.isEmpty():
-            groups.link(edges)
-        waiting = members.select(*columns).join(chosen, ["bucket", "doc_id"], "left_anti")
-        members = supersede(members, groups.open_members(waiting))
-        release(chosen, edges)
-        centres_per_bucket *= _CENTRE_GROWTH
-    release(members)
+    members = supersede(members, groups.open_members(members).select("bucket", "doc_id"))
+    # Neighbouring shingles have the same members, and one bucket does for all of them.
+    digests = (F.expr(f"bit_xor(xxhash64({salt}, doc_id)) AS digest_{salt}") for salt in (0, 1))
+    alike = members.groupBy("bucket").agg(F.count("*").alias("size"), *digests)
+    distinct = alike.groupBy("size", "digest_0", "digest_1").agg(F.min("bucket").alias("bucket"))
+    buckets = settle(distinct.selectExpr("bucket", f"ceil(size / {_TILE_ROWS}) AS blocks"))
+    kept = members.join(buckets, "bucket", "left_semi").join(bitmaps, "doc_id")
+    starred = tiled = in_tiles(kept, buckets.where("blocks > 1"), "doc_id")
+
+    edges_per_star, unsettled = _STAR_GROWTH, buckets
+    while not unsettled.isEmpty():
+        draw = partial(_draw_stars, edges=edges_per_star, bound=bound)
+        labelled = tiled.join(groups.labels, "doc_id")
+        starred = supersede(starred, map_tiles(labelled, ["bucket"], draw, _STARRED))
+        rays = starred.selectExpr("doc_id", "explode(partners) AS partner")
+        ends = "greatest(doc_id, partner) AS doc_id", "least(doc_id, partner) AS centre"
+        groups.link(rays.selectExpr(*ends).distinct())
+        edges_per_star, unsettled = edges_per_star * _STAR_GROWTH, starred.where("has_more")
+        tiled = semi_join(starred, unsettled, ["bucket", "tile"]).select(*_TILED)
+    release(members, buckets, starred)
+
+
+def _draw_stars(runs: Iterator[Tiles], edges: int, bound: Fraction) -> Batches:
+    """Keep the members with a plausible partner in another group, and name the closest of those."""
+    for rows, left, right, pairs in runs:
+        ids, labels, sizes = (rows[c].to_numpy() for c in ("doc_id", "label", "n_shingles"))
+        wanted = pairs & (labels[left, None] != labels[right])
+        bitmaps = rows["bitmap"].to_pylist()
+        own, other = parities.plausible_pairs(bitmaps, sizes, left, right, wanted, bound)
+        if len(involved := np.union1d(own, other)):
+            counts = np.bincount(own, minlength=len(rows))[involved]
+            partners = np.split(ids[other], np.cumsum(counts)[:-1])
+            starred = rows.select(_TILED).take(involved)
+            starred = starred.append_column("partners", pa.array([p[:edges] for p in partners]))
+            yield starred.append_column("has_more", pa.array(counts > edges))

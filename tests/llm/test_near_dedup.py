@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from registrum.jobs import defining_sql
-from registrum.llm import minhash, near_dedup
+from registrum.llm import minhash, near_dedup, parities
 from registrum.llm.near_dedup import near_duplicates
 from registrum.llm.queries import near_copies
 from tests.llm.support import frame, prose, sql_result, untidy
@@ -43,7 +43,9 @@ def test_densified_bins_agree_as_often_as_the_sets_overlap(size):
     assert np.mean(agreements) == pytest.approx(0.5, abs=0.02) and np.std(agreements) < 0.08
 
 
-def test_variants_around_the_threshold(splitting):
+@pytest.mark.parametrize("tile_rows", [1500, 9])
+def test_variants_around_the_threshold(splitting, monkeypatch, tile_rows):
+    monkeypatch.setattr(near_dedup, "_TILE_ROWS", tile_rows)
     rng = random.Random(10)
     base = prose(rng, 60).split()
     texts = [
@@ -55,6 +57,56 @@ def test_variants_around_the_threshold(splitting):
     assert rows(near_duplicates(frame(splitting, enumerate(texts)), 2, 0.85)) == expected
 
 
+def test_bitmaps_rule_out_no_similar_pair_and_most_others():
+    dice, bound = np.random.default_rng(2), Fraction("0.8")
+    pool = dice.integers(0, 2**64, 300, np.uint64)
+    sets = [pool[: dice.integers(1, 300)] for _ in range(200)]
+    sets = [members[np.append(True, dice.random(len(members) - 1) > 0.1)] for members in sets]
+    every, bitmaps = np.arange(len(sets)), list(map(parities.bitmap, sets))
+    sizes, wanted = np.array(list(map(len, sets))), every[:, None] < every
+    found = set(zip(*parities.plausible_pairs(bitmaps, sizes, every, every, wanted, bound)))
+    similar = set()
+    for (i, a), (j, b) in combinations(enumerate(set(s.tolist()) for s in sets), 2):
+        assert parities.difference(bitmaps[i], bitmaps[j]) <= len(a ^ b)
+        similar |= {(i, j)} if len(a & b) >= bound * len(a | b) else set()
+    assert similar <= found and 300 < len(found) < 1.5 * len(similar)
+
+
+def templated(size: int) -> list[str]:
+    """Made-up pages of 200 words, 20 of which take one of three values."""
+    rng = random.Random(size)
+    return [
+        " ".join(f"w{place}{rng.choice('abc') * (place % 10 == 5)}" for place in range(200))
+        for _ in range(size)
+    ]
+
+
+def test_texts_of_one_template_are_compared_only_about_as_often_as_they_link(spark, monkeypatch):
+    def counted(edges, details):
+        compared.append(edges.count() if "content" in details.columns else 0)
+        return with_both(edges, details)
+
+    compared, with_both, texts = [], near_dedup._with_both, templated(700)
+    monkeypatch.setattr(near_dedup, "_with_both", counted)
+    expected = brute_force(texts, 3, "0.85")
+    assert rows(near_duplicates(frame(spark, enumerate(texts)), 3, 0.85)) == expected
+    dropped = sum(not kept for *_, kept in expected)
+    assert 20 < dropped <= sum(compared) < 3 * dropped
+
+
+def test_stars_grow_until_a_dense_bucket_is_settled(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_STAR_GROWTH", 2)
+    monkeypatch.setattr(near_dedup, "_plausible", lambda edges, *_: edges.limit(0))
+    words = [f"w{i}" for i in range(200)]
+    # Two tight clusters, whose one link is the farthest partner of either end.
+    starts = [6, 13, 0, 1, 2, 3, 4, 5, 14, 15, 16, 17, 18, 19]
+    texts = [" ".join(words[start : start + 90]) for start in [3, *starts]]
+    texts[0] += " first"
+    expected = brute_force(texts, 1, "0.85")
+    found = rows(near_duplicates(frame(spark, enumerate(texts)), 1, 0.85))
+    assert len({row[2] for row in expected}) == len({row[2] for row in found[1:]}) == 1
+
+
 def test_a_centre_that_resembles_nobody_hides_no_link(spark, monkeypatch):
     def one_star(entries):
         return entries.selectExpr("0L AS bucket", "doc_id", "0L AS centre").distinct()
