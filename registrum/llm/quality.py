@@ -2,7 +2,8 @@
 
 Every line that is not blank is labelled good or bad from its own shape and that of its two
 neighbours. A document's score is the share of its characters expected to lie in good lines.
-Only documents carry labels, so in training each line takes that of its document.
+Only documents carry labels, so in training each line takes that of its document. Since no label
+would then ever change within a chain, the model also learns from splices of good and bad documents.
 """
 
 import operator
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrum.llm import crf
-from registrum.llm.arrays import changes, code_points, every_character
+from registrum.llm.arrays import changes, code_points, every_character, ranges
 from registrum.llm.batches import as_texts, map_chunks, text_function
 from registrum.llm.tables import one_row_per_document
 from registrum.scratch import materialize, release
@@ -31,6 +32,9 @@ _LOWER, _UPPER, _DIGIT, _BLANK, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
 # The share of each class of character, and eight measures of words and repetition.
 _LINE_FEATURES = len(_CLASSES) + 8
 _LINES_AT_ONCE = 1 << 14
+# A splice is so many runs of lines, good and bad in turn, of up to so many lines each.
+_RUNS_PER_SPLICE, _LINES_PER_RUN = 4, 3
+_SPLICES_PER_DOCUMENT = 2
 
 
 @dataclass(frozen=True)
@@ -91,13 +95,35 @@ def train_quality_model(
     release(texts, sample)
 
     features = examples["features"].combine_chunks().flatten().to_numpy()
-    features, lines = features.reshape(-1, _LINE_FEATURES), examples["lines"].to_numpy()
-    firsts = changes(np.repeat(np.arange(len(lines)), lines))
+    lines, marks = examples["lines"].to_numpy(), examples["label"].to_numpy()
+    return _fitted(features.reshape(-1, _LINE_FEATURES), lines, marks, penalty, seed)
+
+
+def _fitted(
+    features: np.ndarray, lines: np.ndarray, labels: np.ndarray, penalty: float, seed: int
+) -> QualityModel:
+    """Fit the model to documents of so many `lines` each, and to splices of them."""
     spread = features if len(features) else np.zeros((1, _LINE_FEATURES))
     centre, scale = spread.mean(axis=0), np.maximum(spread.std(axis=0), 0.05)
-    context = _with_neighbours((features - centre) / scale, firsts)
-    chain = crf.fit(context, np.repeat(examples["label"].to_numpy(), lines), firsts, penalty)
-    return QualityModel(chain, centre, scale)
+    owners = np.repeat(np.arange(len(lines)), lines)
+    spliced, splices = _splices(lines, labels, np.random.default_rng(seed))
+    taken = np.append(np.arange(len(owners)), spliced)
+    firsts = np.append(changes(owners), changes(splices))
+    context = _with_neighbours((features[taken] - centre) / scale, firsts)
+    return QualityModel(crf.fit(context, labels[owners[taken]], firsts, penalty), centre, scale)
+
+
+def _splices(
+    lines: np.ndarray, labels: np.ndarray, dice: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The lines of a few splices per document of the rarer label, and the splice of each."""
+    sides = [np.flatnonzero((labels == label) & (lines > 0)) for label in (0, 1)]
+    runs = min(map(len, sides)) * _SPLICES_PER_DOCUMENT * _RUNS_PER_SPLICE
+    splice, turn = np.divmod(np.arange(runs), _RUNS_PER_SPLICE)
+    sources = np.choose((splice + turn) % 2, [dice.choice(side, len(turn)) for side in sides])
+    sizes = dice.integers(np.minimum(lines[sources], _LINES_PER_RUN)) + 1
+    starts = (np.cumsum(lines) - lines)[sources] + dice.integers(lines[sources] - sizes + 1)
+    return ranges(starts, sizes), np.repeat(splice, sizes)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

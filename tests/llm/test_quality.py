@@ -1,6 +1,7 @@
 """The line model against a sum over all labellings, and on held-out documents."""
 
 import random
+import zlib
 from itertools import product
 
 import numpy as np
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from registrum.llm import crf
-from registrum.llm.quality import train_quality_model, with_quality
-from registrum.llm.queries import quality_scores
+from registrum.llm.quality import line_features, train_quality_model, with_quality
+from registrum.llm.queries import quality_scores, standard_quality_model
 from tests.llm.support import frame, prose, sample_rows, untidy
 from tests.support import rows
 
@@ -54,6 +55,33 @@ def test_held_out_documents_get_their_label(spark, sample_dir):
         assert len(guesses) > 10 and np.mean(np.equal(guesses, label)) > 0.9
 
 
+def test_the_lines_of_mixed_held_out_documents_get_their_labels(spark, sample_dir):
+    model, rng = standard_quality_model(spark, sample_dir), random.Random(3)
+    truth, lines = dict(sample_rows(sample_dir, "labels", "doc_id", "quality")), ([], [])
+    for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
+        if zlib.crc32(str(doc_id).encode()) % 3 == 1 and doc_id in truth:
+            lines[truth[doc_id]].extend(filter(None, map(str.strip, text.split("\n"))))
+    # A line that is bad only because its document repeats it is not bad in another one.
+    bad = [line for line, (score, _) in zip(lines[0], model.judge(lines[0])) if score < 0.5]
+    labels = [1, 1, 0, 1, 1, 1, 0, 0, 1]
+    mixed = ["\n".join(rng.choice((bad, lines[1])[label]) for label in labels) for _ in range(300)]
+    hits = np.array([good >= 0.5 for _, good in model.judge(mixed)]) == labels
+    assert all(hits[:, np.equal(labels, label)].mean() > 0.9 for label in (0, 1))
+
+
+def test_a_score_is_the_expected_good_share_over_all_labellings_of_its_lines(spark, model):
+    lines = ["Tabo$$$ kima sude.", "Vole mi ka.", "ZU$$$ NO", "Ri sa GO$$$ betu", "Mu dake lo fi."]
+    own = (line_features(["\n".join(lines)])[0] - model.centre) / model.scale
+    padded, last = np.pad(own, ((1, 1), (0, 0))), len(lines) - 1
+    contexts = [[*f, *padded[i], *padded[i + 2], i == 0, i == last, 1] for i, f in enumerate(own)]
+    labellings = np.array(list(product((0, 1), repeat=len(lines))))
+    steps = model.chain.transitions[labellings[:, :-1], labellings[:, 1:]].sum(axis=1)
+    weights = np.exp(labellings @ (contexts @ model.chain.weights) + steps)
+    shares = np.average(labellings, axis=1, weights=list(map(len, lines)))
+    [(score,)] = rows(with_quality(frame(spark, [(1, "\n \n".join(lines))]), model), "score")
+    assert score == pytest.approx(np.average(shares, weights=weights)) and 0.05 < score < 0.95
+
+
 def test_lines_are_judged_apart_and_weighed_by_length(model):
     rng = random.Random(9)
     lines = [prose(rng, words).replace("\n", " ") for words in (60, 70, 80, 90, 20, 20, 20, 20)]
