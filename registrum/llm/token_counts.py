@@ -2,6 +2,8 @@
 
 The corpus is encoded once and reduced to one row per length. Sums over the longer lengths then
 answer totals, quantiles and what any context limit would keep, without reading a text again.
+
+Each kind of vocabulary needs a package of its own, which is imported only once it is used.
 """
 
 import base64
@@ -12,10 +14,6 @@ from functools import lru_cache
 from math import ceil
 from pathlib import Path
 
-import regex
-import sentencepiece
-import tiktoken
-import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +37,8 @@ def with_token_counts(docs: DataFrame, vocabulary: str | None = None) -> DataFra
     `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR`. No special token is added, and their strings
     are ordinary text. A null or empty text has no tokens. Every row counts, repeated or not.
     """
+    if not (vocabulary or "TOKENIZER_DIR" in os.environ):
+        raise ValueError(f"name a vocabulary, or put {DEFAULT_VOCABULARY} in TOKENIZER_DIR")
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.suffix not in _COUNTERS:
         raise ValueError(f"a vocabulary file ends in one of {', '.join(_COUNTERS)}")
@@ -110,6 +110,9 @@ def _as_rows(histogram: DataFrame, answers: Sequence[str]) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _rank_file_counter(content: bytes) -> Callable[[str], int]:
+    import regex
+    import tiktoken
+
     entries = map(bytes.split, content.strip().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     by_text, by_piece = (
@@ -128,6 +131,8 @@ def _rank_file_counter(content: bytes) -> Callable[[str], int]:
 
 @lru_cache(maxsize=1)
 def _tokenizer_json_counter(content: bytes) -> Callable[[str], int]:
+    import tokenizers
+
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -137,6 +142,8 @@ def _tokenizer_json_counter(content: bytes) -> Callable[[str], int]:
 
 @lru_cache(maxsize=1)
 def _sentencepiece_counter(content: bytes) -> Callable[[str], int]:
+    import sentencepiece
+
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     return lambda text: len(model.encode(text))
 

@@ -1,16 +1,23 @@
 """The histogram answers what counting the documents one by one would."""
 
+import base64
 import math
 import os
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
+import regex
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from registrum.llm.queries import token_histogram
 from registrum.llm.token_counts import (
+    DEFAULT_VOCABULARY,
+    SPLIT_PATTERN,
     length_histogram,
     length_quantiles,
     truncated_totals,
@@ -77,6 +84,35 @@ def test_an_empty_table(spark):
     assert rows(truncated_totals(histogram, [8])) == [(8, 0, 0, 0)]
 
 
+def test_the_default_vocabulary_counts_what_merging_by_hand_gives(spark, sample_dir):
+    entries = map(bytes.split, Path(vocabulary(DEFAULT_VOCABULARY)).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+
+    def merged(piece: str) -> int:
+        parts = [bytes([byte]) for byte in piece.encode()]
+        while True:
+            pairs = enumerate(map(bytes.__add__, parts, parts[1:]))
+            if not (known := [(ranks[pair], at) for at, pair in pairs if pair in ranks]):
+                return len(parts)
+            _, at = min(known)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    texts = [text for (text,) in sample_rows(sample_dir, "documents", "text")[:30]]
+    texts.append("It's 12,345 Привет, 世界 🙂\n\n  x")
+    counted = with_token_counts(frame(spark, enumerate(texts)))
+    expected = [sum(map(merged, regex.findall(SPLIT_PATTERN, text))) for text in texts]
+    assert rows(counted, "doc_id", "n_tokens") == list(enumerate(expected))
+
+
+def test_nothing_else_needs_a_tokenizer_or_its_folder(spark, monkeypatch):
+    missing = "import sys; sys.modules.update(sentencepiece=None, tiktoken=None, tokenizers=None)"
+    script = f"{missing}; import registrum.llm.queries"
+    subprocess.run([sys.executable, "-c", script], check=True, cwd=Path(__file__).parents[2])
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="name a vocabulary"):
+        with_token_counts(frame(spark, []))
+
+
 def test_the_query_covers_every_document(spark, sample_dir):
     totals = "sum(n_docs)", "sum(n_docs * n_tokens) = max(truncated_tokens)"
     documents = len(sample_rows(sample_dir, "documents", "doc_id"))
