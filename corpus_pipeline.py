@@ -18,7 +18,7 @@ from registrum.llm.near_dedup import near_duplicates
 from registrum.llm.quality import with_quality
 from registrum.llm.queries import read_table, standard_mix, standard_quality_model
 from registrum.llm.tables import one_row_per_document, settle
-from registrum.scratch import release
+from registrum.scratch import release, short_lived
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,10 +65,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each result as Parquet for the next one to read."""
+    """Apply all stages to `documents`, writing each result as Parquet for the next one to read.
+
+    A stage's intermediate tables and its input are freed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        given, docs = docs, settle(stage(spark, docs, sf_dir))
+        with short_lived(spark) as keep:
+            given, docs = docs, keep(settle(stage(spark, docs, sf_dir)))
         release(given)
     return docs
 
