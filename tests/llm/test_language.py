@@ -1,6 +1,7 @@
 """Naive Bayes against a plain count of n-grams, and on held-out documents."""
 
 import math
+import random
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,28 @@ def test_posteriors_equal_those_of_plain_counts(spark):
     assert model.predict(["éc a"]) == [(max(logs, key=logs.get), pytest.approx(posterior, 1e-4))]
 
 
+def test_the_scores_of_many_texts_equal_those_of_plain_counts(spark):
+    rng, letters = random.Random(9), {"x": "aabc ", "y": "abbcÉ, ", "z": "abccж 1"}
+    examples = [
+        (name, "a" + "".join(rng.choices(letters[name], k=rng.randrange(25))))
+        for name in rng.choices(list(letters), k=120)
+    ]
+    known, hasher = examples[:60], NgramHasher(orders=(1, 2), bits=20)
+    model = train_language_model(frame(spark, known, LABELLED), hasher, smoothing=1e-4)
+
+    def likelihood(name: str, text: str) -> float:
+        own = [ngrams(example) for lang, example in known if lang == name]
+        counts = sum(own, Counter())
+        total = counts.total() + 1e-4 * 2**20
+        return len(own) * math.prod((counts[g] + 1e-4) / total for g in ngrams(text).elements())
+
+    scored = with_language(frame(spark, examples[60:], LABELLED), model)
+    for text, guess, score in rows(scored, "text", "lang_pred", "score"):
+        odds = {name: likelihood(name, text) for name in letters}
+        assert guess == max(odds, key=odds.get)
+        assert score == pytest.approx(odds[guess] / sum(odds.values()), abs=1e-4)
+
+
 def test_long_texts_are_counted_in_pieces_without_loss(monkeypatch):
     def counted() -> Counter:
         cells = Counter()

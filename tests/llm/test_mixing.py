@@ -1,5 +1,6 @@
 """Fair queueing meets the targets, in the whole mix and in every prefix of it."""
 
+import heapq
 import random
 from collections import Counter
 from itertools import accumulate
@@ -39,6 +40,31 @@ def test_capped_sources_pass_their_excess_on(splitting):
         assert all(abs(n - target * i / len(stream)) <= 30 for i, n in enumerate(served, 1))
 
 
+def test_unequal_documents_are_served_as_by_a_sequential_fair_queue(splitting):
+    rng, weights, budget = random.Random(3), {"a": 5, "b": 2, None: 1}, 8000
+    sizes = [rng.choice([0, 1, 3, 20, 150]) for _ in range(300)]
+    given = [(i, rng.choice(list(weights)), "w " * size) for i, size in enumerate(sizes)]
+    docs = frame(splitting, given, SOURCED)
+    shuffled = rows(docs, "xxhash64(4L, doc_id)", "doc_id", "source")
+
+    def turns(source: str | None):
+        served, target = 0, weights[source] * budget / 8
+        for epoch in range(3):
+            for doc_id in (i for _, i, own in shuffled if own == source and sizes[i]):
+                served += sizes[doc_id]
+                yield served / target, doc_id, epoch
+
+    expected, offset = [], 0
+    for _, doc_id, epoch in heapq.merge(*map(turns, weights)):
+        if offset + sizes[doc_id] > budget:
+            break
+        expected.append((offset, doc_id, epoch))
+        offset += sizes[doc_id]
+    schedule = mix_sources(docs, weights, budget, seed=4).schedule
+    assert rows(schedule, "token_offset", "doc_id", "epoch") == expected
+    assert max(epoch for *_, epoch in expected) == 1
+
+
 def test_only_the_seed_decides_which_documents_are_taken(spark):
     docs = frame(spark, [(i, "ab"[i % 2], None) for i in range(200)], SOURCED)
 

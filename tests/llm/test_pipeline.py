@@ -1,6 +1,8 @@
 """Each stage drops what was planted for it, and nothing else."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from registrum.llm.queries import read_table
-from registrum.scratch import materialize
+from registrum.scratch import materialize, scratch_dir
 from tests.llm.support import frame, prose
 from tests.support import rows
 
@@ -51,7 +53,10 @@ def test_each_stage_drops_its_own_kind_of_document(spark, corpus_dir):
     }
     assert docs.count() == CLEAN
 
+    scratch = Path(urlsplit(scratch_dir(spark, "any")).path).parent
+    before = set(scratch.iterdir())
     mix = corpus_pipeline.run(spark, corpus_dir)
+    assert len(set(scratch.iterdir()) - before) == 1
     assert set(rows(mix, *docs.columns)) <= set(rows(docs))
     shares = dict(rows(mix.groupBy("source").count()))
     assert shares == pytest.approx({"a": CLEAN * 5 / 8, "b": CLEAN * 2 / 8, None: CLEAN / 8}, abs=1)
