@@ -5,7 +5,9 @@ Within a list, counts of shared pivots pick out the candidates from the permutat
 vectors that have a candidate are then fetched, and their cosines decide.
 
 Exact copies take part through one of them. No list is capped: a crowded one is cut into tiles, each
-of which reports a count and at most one edge per vector, however many links it holds.
+of which reports a count and at most one edge per vector, however many links it holds. The vectors
+within half the threshold's angle of a crowded list's mean are all linked with each other, by the
+triangle inequality, so the links of such a core are counted without comparing its pairs.
 """
 
 import hashlib
@@ -23,15 +25,20 @@ from registrum.llm.permutations import SHARED_IN_HEAD, PivotScheme, scheme_for
 from registrum.llm.tables import one_row_per_document, settle
 from registrum.llm.tiles import Tiles, in_tiles, least_linked, map_tiles
 from registrum.llm.vectors import IS_FINITE, squared_norms
+from registrum.operators.frames import evaluate_once, literal_rows
 from registrum.operators.graphs import connected_components
 from registrum.operators.joins import lookup
-from registrum.scratch import release
+from registrum.scratch import release, supersede
 
 # A list holds vectors of one `scope`, their length and label, under the pivots in `pivot_key`.
 _LIST = ["pivot_key", "scope"]
 _DESCRIBED = "vec_id long, scope string, content binary, permutation array<smallint>"
+# A vector `src` with some of its `links`, and one edge that keeps it connected to them.
+_LINKED = "src long, dst long, links long"
 # Shuffling a posting costs about as much as counting the shared pivots of so many pairs.
 _PAIRS_PER_POSTING = 200
+# Far above the rounding error of a cosine.
+_MARGIN = 1e-9
 
 
 def similar_embeddings(
@@ -50,7 +57,7 @@ def similar_embeddings(
     its group, and `kept`, which is true for that id. With `within`, only vectors that are equal in
     that column are compared. Every link is verified in double precision. A pair right at the
     threshold is missed with a chance of about `miss_rate`, at any size of the table. More `pivots`
-    make the lists shorter, and `tile_rows` shapes the work and never the result.
+    make the lists shorter, and those of over `tile_rows` count as crowded, which loses no link.
 
     A vector that is null, empty or zero, holds a null or non-finite component or has a null in
     `within` links with nothing, and neither do vectors of different lengths. Rows without an id are
@@ -65,13 +72,17 @@ def similar_embeddings(
     classed = _classed(vectors, scheme)
 
     distinct = classed.where("vec_id = first").drop("first")
-    depth, postings, crowded = _inverted_lists(distinct, scheme, tile_rows)
-    tiled = in_tiles(postings, crowded, "vec_id")
+    depth, crowded = _list_depth(distinct, scheme, tile_rows)
+    cores = _cores(_postings(distinct, scheme, depth), crowded, vectors, threshold)
+    grouped = distinct.join(cores.selectExpr("src AS vec_id", "dst"), "vec_id", "left")
+    grouped = grouped.selectExpr(*distinct.columns, "coalesce(dst, vec_id) AS group")
+    tiled = in_tiles(_postings(grouped, scheme, depth), crowded.select(*_LIST), "vec_id", tile_rows)
+
     retrieve = partial(_retrieve, scheme=scheme, depth=depth)
     wanted = settle(map_tiles(tiled, _LIST, retrieve, tiled.schema))
     verify = partial(_verify, scheme=scheme, depth=depth, threshold=threshold)
     fetched = wanted.join(vectors.drop("scope"), "vec_id")
-    linked = settle(map_tiles(fetched, _LIST, verify, "src long, dst long, links long"))
+    linked = settle(map_tiles(fetched, _LIST, verify, _LINKED)).unionByName(cores)
     release(crowded, wanted)
 
     counts = linked.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
@@ -134,31 +145,59 @@ def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _inverted_lists(
-    vectors: DataFrame, scheme: PivotScheme, tile_rows: int
-) -> tuple[int, DataFrame, DataFrame]:
-    """Choose how many pivots name a list; return that, the postings and the crowded lists.
+def _list_depth(vectors: DataFrame, scheme: PivotScheme, tile_rows: int) -> tuple[int, DataFrame]:
+    """Choose how many pivots name a list. Also returns the crowded lists, with their `count`.
 
     Lists of two or three pivots are far shorter than those of one, but take more postings. The
     same pairs are candidates at every depth, so it is raised for as long as that lowers the cost.
+    Groups of near copies crowd a few lists at any depth, so the cost is that of the usual list.
     """
     best, least_cost, total = None, math.inf, vectors.count()
     for depth in range(1, SHARED_IN_HEAD + 1):
         posted = total * math.comb(scheme.head - SHARED_IN_HEAD + depth, depth)
         if posted * _PAIRS_PER_POSTING >= least_cost:
             break
-        postings = _postings(vectors, scheme, depth)
-        sizes = settle(postings.groupBy(*_LIST).count().where("count > 1"))
-        pairs = sizes.selectExpr("coalesce(sum(double(count) * count / 2), 0)").first()[0]
-        if (cost := pairs + posted * _PAIRS_PER_POSTING) < least_cost:
-            blocks = sizes.selectExpr(*_LIST, f"ceil(count / {tile_rows}) AS blocks")
-            best, least_cost = (depth, postings, settle(blocks.where("blocks > 1"))), cost
+        sizes = settle(_postings(vectors, scheme, depth).groupBy(*_LIST).count())
+        usual_length = sizes.selectExpr("coalesce(percentile(count, 0.5, count), 0)").first()[0]
+        if (cost := posted * (usual_length / 2 + _PAIRS_PER_POSTING)) < least_cost:
+            best, least_cost = (depth, settle(sizes.where(f"count > {tile_rows}"))), cost
         release(sizes)
         if cost > least_cost:
             break
     return best
 
 
+def _cores(
+    postings: DataFrame, crowded: DataFrame, vectors: DataFrame, threshold: float
+) -> DataFrame:
+    """The links within cores, with edges to their least ids. A vector tries its longest list."""
+    if crowded.isEmpty():
+        return literal_rows(vectors.sparkSession, [], _LINKED).limit(0)
+    longest = F.max(F.struct("count", *_LIST)).alias("home")
+    homes = postings.join(crowded, _LIST).groupBy("vec_id", "copies").agg(longest)
+    crowd = settle(_with_direction(homes.join(vectors, "vec_id"), ["vec_id", "copies", "home"]))
+
+    components = crowd.select("home", F.posexplode("direction")).groupBy("home", "pos").sum("col")
+    in_order = F.expr("sort_array(collect_list(struct(pos, `sum(col)` AS sum))).sum AS embedding")
+    means = _with_direction(components.groupBy("home").agg(in_order), ["home"]).toDF("home", "mean")
+    cosine = "aggregate(zip_with(direction, mean, (x, y) -> x * y), 0D, (sum, x) -> sum + x)"
+    least = math.sqrt((1 + threshold) / 2) + _MARGIN
+    close = crowd.join(settle(means), "home").where(f"{cosine} >= {least}D")
+    close = supersede(crowd, close.select("vec_id", "copies", "home"))
+
+    totals = close.groupBy("home").agg(F.min("vec_id").alias("dst"), F.sum("copies").alias("size"))
+    members = lookup(close, totals, ["home"], "inner").where("size > copies")
+    return supersede(close, members.selectExpr("vec_id AS src", "dst", "size - copies AS links"))
+
+
+def _with_direction(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Each `embedding` at length 1, unless its squares would leave the range of doubles."""
+    norm = "sqrt(aggregate(embedding, 0D, (sum, x) -> sum + double(x) * x))"
+    measured = evaluate_once(rows, [*keep, "embedding"], {"norm": norm})
+    direction = "transform(embedding, x -> x / norm) AS direction"
+    return measured.where("norm BETWEEN 1e-100 AND 1e100").selectExpr(*keep, direction)
+
+
 def _postings(vectors: DataFrame, scheme: PivotScheme, depth: int) -> DataFrame:
     """A row for each `depth` pivots of a head that can be the least it shares with a candidate."""
     head = f"sort_array(slice(permutation, 1, {scheme.head})) AS head"

@@ -144,6 +144,7 @@ class _Groups:
         if edges.isEmpty():
             return
         links = map_batches(_with_both(edges, self._texts), self._confirm, "src long, dst long")
+        # Until the first links are made, every document is its own label.
         for end in ("src", "dst") if len(self.compared) > 1 else ():
             labelled = links.join(self.labels.withColumnRenamed("doc_id", end), end)
             links = labelled.drop(end).withColumnRenamed("label", end)
@@ -225,35 +226,35 @@ def _link_open_pairs(
     Only the first pass compares all bitmaps of a tile. Later ones take the tiles in which a star
     was full, and of those only the members that had a plausible partner.
     """
-    members = supersede(members, groups.open_members(members).select("bucket", "doc_id"))
+    members = supersede(members, groups.open_members(members).select("bucket", "doc_id", "label"))
     # Neighbouring shingles have the same members, and one bucket does for all of them.
     digests = (F.expr(f"bit_xor(xxhash64({salt}, doc_id)) AS digest_{salt}") for salt in (0, 1))
     alike = members.groupBy("bucket").agg(F.count("*").alias("size"), *digests)
-    distinct = alike.groupBy("size", "digest_0", "digest_1").agg(F.min("bucket").alias("bucket"))
-    buckets = settle(distinct.selectExpr("bucket", f"ceil(size / {_TILE_ROWS}) AS blocks"))
-    kept = members.join(buckets, "bucket", "left_semi").join(bitmaps, "doc_id")
-    starred = tiled = in_tiles(kept, buckets.where("blocks > 1"), "doc_id")
+    first = F.min("bucket").alias("bucket")
+    buckets = settle(alike.groupBy("size", "digest_0", "digest_1").agg(first))
+    kept = members.join(buckets, "bucket", "left_semi").withColumnRenamed("label", "group")
+    crowded = buckets.where(f"size > {_TILE_ROWS}").select("bucket")
+    starred = tiled = in_tiles(kept, crowded, "doc_id", _TILE_ROWS).join(bitmaps, "doc_id")
 
     edges_per_star, unsettled = _STAR_GROWTH, buckets
     while not unsettled.isEmpty():
         draw = partial(_draw_stars, edges=edges_per_star, bound=bound)
-        labelled = tiled.join(groups.labels, "doc_id")
-        starred = supersede(starred, map_tiles(labelled, ["bucket"], draw, _STARRED))
+        starred = supersede(starred, map_tiles(tiled, ["bucket"], draw, _STARRED))
         rays = starred.selectExpr("doc_id", "explode(partners) AS partner")
         ends = "greatest(doc_id, partner) AS doc_id", "least(doc_id, partner) AS centre"
         groups.link(rays.selectExpr(*ends).distinct())
         edges_per_star, unsettled = edges_per_star * _STAR_GROWTH, starred.where("has_more")
         tiled = semi_join(starred, unsettled, ["bucket", "tile"]).select(*_TILED)
+        tiled = tiled.join(groups.labels.withColumnRenamed("label", "group"), "doc_id")
     release(members, buckets, starred)
 
 
 def _draw_stars(runs: Iterator[Tiles], edges: int, bound: Fraction) -> Batches:
     """Keep the members with a plausible partner in another group, and name the closest of those."""
     for rows, left, right, pairs in runs:
-        ids, labels, sizes = (rows[c].to_numpy() for c in ("doc_id", "label", "n_shingles"))
-        wanted = pairs & (labels[left, None] != labels[right])
+        ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
         bitmaps = rows["bitmap"].to_pylist()
-        own, other = parities.plausible_pairs(bitmaps, sizes, left, right, wanted, bound)
+        own, other = parities.plausible_pairs(bitmaps, sizes, left, right, pairs, bound)
         if len(involved := np.union1d(own, other)):
             counts = np.bincount(own, minlength=len(rows))[involved]
             partners = np.split(ids[other], np.cumsum(counts)[:-1])

@@ -3,6 +3,9 @@
 A bucket of ordinary size is one tile. A crowded one is dealt into blocks, and every two blocks meet
 in one tile, so no task holds more than two blocks and no pair is left out. Pairs exist only as the
 cells of a tile's matrix: they are never rows.
+
+Members of one `group` are known to belong together, and do not meet. A bucket's largest group has
+blocks of its own, which meet only the others, so it costs its size and not the square of that.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -12,9 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from registrum.llm.batches import Batches, map_batches
+from registrum.llm.tables import settle
 from registrum.session import shuffle_partitions
 
 # Small tiles are handled together until they have this many rows.
@@ -30,20 +35,27 @@ class Tiles(NamedTuple):
     pairs: np.ndarray
 
 
-def in_tiles(members: DataFrame, crowded: DataFrame, member_id: str) -> DataFrame:
+def in_tiles(members: DataFrame, crowded: DataFrame, member_id: str, rows: int) -> DataFrame:
     """Give each member a row for every `tile` of its bucket that it is in, with its `side` there.
 
-    `crowded` has the keys of the buckets that need several `blocks`. The lower block of a tile has
-    side -1 and the higher 1, and a block that meets itself has 0.
+    `crowded` has the keys of the buckets that are dealt into blocks of about so many `rows`. The
+    lower block of a tile has side -1 and the higher 1, and a block that meets itself has 0.
     """
-    keys = [column for column in crowded.columns if column != "blocks"]
+    keys = crowded.columns
+    groups = members.join(crowded, keys, "left_semi").groupBy(*keys, "group").count()
+    layouts = groups.groupBy(*keys).agg(
+        F.expr("max(struct(count, group)).group AS largest"),
+        F.expr(f"ceil((sum(count) - max(count)) / {rows}) AS mixed_blocks"),
+        F.expr(f"ceil(max(count) / {rows}) AS pure_blocks"),
+    )
+    lot = f"xxhash64({member_id})"
+    own = f"IF(group = largest, mixed_blocks + pmod({lot}, pure_blocks), pmod({lot}, mixed_blocks))"
     return (
-        members.join(crowded, keys, "left")
-        .selectExpr(
-            "*",
-            f"pmod(xxhash64({member_id}), coalesce(blocks, 1)) AS own",
-            "explode(sequence(0L, coalesce(blocks, 1) - 1)) AS other",
-        )
+        members.join(settle(layouts), keys, "left")
+        .fillna({"mixed_blocks": 1, "pure_blocks": 0})
+        .selectExpr("*", "mixed_blocks + IF(group = largest, 0, pure_blocks) AS met")
+        .where("met > 0")
+        .selectExpr("*", f"{own} AS own", "explode(sequence(0L, met - 1)) AS other")
         .selectExpr(
             *members.columns,
             "shiftleft(least(own, other), 32) + greatest(own, other) AS tile",
@@ -101,4 +113,6 @@ def _tile_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
 def _paired(rows: pa.RecordBatch, keys: Sequence[str]) -> Tiles:
     tiles, sides = np.cumsum(_tile_starts(rows, keys), dtype=np.int32), rows["side"].to_numpy()
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    return Tiles(rows, left, right, (tiles[left, None] == tiles[right]) & (left[:, None] < right))
+    groups = rows["group"].to_numpy()
+    together = (tiles[left, None] == tiles[right]) & (left[:, None] < right)
+    return Tiles(rows, left, right, together & (groups[left, None] != groups[right]))

@@ -1,8 +1,10 @@
 """The pivot-permutation index against the cosines of all pairs."""
 
 import math
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from registrum.llm import embedding_dedup
 from registrum.llm.embedding_dedup import similar_embeddings
 from registrum.llm.permutations import SHARED_IN_ALL, SHARED_IN_HEAD, scheme_for, shared_counts
 from registrum.llm.queries import embedding_clusters, embedding_codes, embedding_copies
-from registrum.llm.tiles import least_linked
+from registrum.llm.tiles import in_tiles, least_linked, map_tiles
+from registrum.scratch import materialize
 from registrum.session import overridden
 from tests.llm.support import frame, sql_result
 from tests.llm.vector_support import VECTORS, blobs, unusable, write_embeddings
@@ -55,6 +58,23 @@ def test_rows_of_a_tile_reach_their_least_linked_row():
         assert (least_linked(150, every, every, links) == least_reached(links | links.T)).all()
 
 
+def test_all_members_of_different_groups_meet_once_and_the_largest_group_travels_little(spark):
+    def pairs(runs):
+        for members, left, right, meet in runs:
+            ids = members["id"].to_numpy()
+            ends = ids[left[np.nonzero(meet)[0]]], ids[right[np.nonzero(meet)[1]]]
+            yield pa.record_batch([np.minimum(*ends), np.maximum(*ends)], names=["a", "b"])
+
+    groups = [0] * 300 + [1, 1, 1, *range(2, 14)]
+    given = [(0, group) for group in groups] + [(1, 7)] * 40 + [(2, 1), (2, 1), (2, 3)]
+    members = frame(spark, [(i, *row) for i, row in enumerate(given)], "id long, k int, group long")
+    tiled = in_tiles(members, members.where("k < 2").select("k").distinct(), "id", 10)
+    assert rows(map_tiles(tiled, ["k"], pairs, "a long, b long")) == [
+        (i, j) for (i, a), (j, b) in combinations(enumerate(given), 2) if a[0] == b[0] and a != b
+    ]
+    assert tiled.count() == 300 * 2 + 15 * (2 + 30) + 3
+
+
 def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):
     near = blobs(1, 300, 64, 30, 0.13)
     made_up = [*near, *near[:40], *unusable(64), *[[0.0] * 64] * 3, *[[1.0, 2.0]] * 3]
@@ -67,13 +87,13 @@ def test_the_query_matches_its_sql(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize(("depth", "tile_rows"), [(1, 1500), (1, 7), (2, 7), (3, 20)])
 def test_neither_depth_nor_tiles_change_the_result(splitting, monkeypatch, depth, tile_rows):
     def lists_of_that_depth(vectors, scheme, tile_rows):
-        postings = embedding_dedup._postings(vectors, scheme, depth)
-        blocks = F.ceil(F.count("*") / tile_rows).alias("blocks")
-        return depth, postings, postings.groupBy("pivot_key", "scope").agg(blocks)
+        lists = embedding_dedup._postings(vectors, scheme, depth).groupBy("pivot_key", "scope")
+        return depth, materialize(lists.count().where(f"count > {tile_rows}"))
 
-    monkeypatch.setattr(embedding_dedup, "_inverted_lists", lists_of_that_depth)
+    monkeypatch.setattr(embedding_dedup, "_list_depth", lists_of_that_depth)
     arc = np.pad([(math.cos(i / 6), math.sin(i / 6)) for i in range(25)], ((0, 0), (0, 62)))
-    given = np.vstack([near := blobs(2, 150, 64, 5, 0.13), near[:20], near[:5] * 3, arc])
+    loose, tight = blobs(2, 100, 64, 5, 0.13), blobs(2, 80, 64, 5, 0.04)
+    given = np.vstack([loose, tight, loose[:10], tight[:10], loose[:5] * 3, tight[:2] * 1e150, arc])
     with overridden(splitting, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         vectors = frame(splitting, enumerate(given.tolist()), VECTORS)
         assert rows(similar_embeddings(vectors, tile_rows=tile_rows)) == brute_force(given, 0.98)
@@ -85,7 +105,7 @@ def test_long_lists_are_named_by_more_pivots(spark):
     def depth(size: int) -> int:
         vectors = frame(spark, enumerate(blobs(4, size, 64, size, 1).tolist()), VECTORS)
         classed = embedding_dedup._classed(vectors.withColumn("scope", F.lit("")), scheme)
-        return embedding_dedup._inverted_lists(classed, scheme, 1500)[0]
+        return embedding_dedup._list_depth(classed, scheme, 1500)[0]
 
     assert depth(100) == 1 < depth(6000)
 
@@ -102,6 +122,17 @@ def test_recall_with_a_third_of_all_rows_in_one_group_and_no_row_for_any_pair(sp
     assert totals["shuffled"] < expected[:, 1].sum() / 5
 
 
+def test_a_tight_group_costs_its_size_and_not_its_pairs(spark):
+    def shuffled(size: int) -> int:
+        given = np.vstack([blobs(7, size, 64, 1, 0.05), blobs(7, 20, 64, 1, 0.2)])
+        vectors = frame(spark, enumerate(given.tolist()), VECTORS)
+        with measured(spark) as totals:
+            assert rows(similar_embeddings(vectors, tile_rows=50)) == brute_force(given, 0.98)
+        return totals["shuffled"]
+
+    assert shuffled(3000) < 5 * shuffled(750)
+
+
 def test_odd_rows(spark):
     alone = [*unusable(2), *unusable(2), [], [], [0.0, 0.0], [0.0, 0.0], [3.0, 4.0, 0.0]]
     given = [

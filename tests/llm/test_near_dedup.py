@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from registrum.jobs import defining_sql
 from registrum.llm import minhash, near_dedup, parities
@@ -94,17 +95,16 @@ def test_texts_of_one_template_are_compared_only_about_as_often_as_they_link(spa
     assert 20 < dropped <= sum(compared) < 3 * dropped
 
 
-def test_stars_grow_until_a_dense_bucket_is_settled(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_STAR_GROWTH", 2)
-    monkeypatch.setattr(near_dedup, "_plausible", lambda edges, *_: edges.limit(0))
-    words = [f"w{i}" for i in range(200)]
-    # Two tight clusters, whose one link is the farthest partner of either end.
-    starts = [6, 13, 0, 1, 2, 3, 4, 5, 14, 15, 16, 17, 18, 19]
-    texts = [" ".join(words[start : start + 90]) for start in [3, *starts]]
-    texts[0] += " first"
-    expected = brute_force(texts, 1, "0.85")
-    found = rows(near_duplicates(frame(spark, enumerate(texts)), 1, 0.85))
-    assert len({row[2] for row in expected}) == len({row[2] for row in found[1:]}) == 1
+def test_stars_grow_until_every_plausible_pair_is_settled(spark, monkeypatch):
+    def blind(groups, members, bitmaps, bound):
+        link_open_pairs(groups, members, bitmaps.withColumn("bitmap", F.lit(bytes(8))), bound)
+
+    link_open_pairs = near_dedup._link_open_pairs
+    monkeypatch.setattr(near_dedup, "_link_open_pairs", blind)
+    texts = [text[:520] for text in templated(150)]
+    expected = brute_force(texts, 3, "0.85")
+    assert 2 < sum(not kept for *_, kept in expected) < 50
+    assert rows(near_duplicates(frame(spark, enumerate(texts)), 3, 0.85)) == expected
 
 
 def test_a_centre_that_resembles_nobody_hides_no_link(spark, monkeypatch):
