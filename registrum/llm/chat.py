@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from registrum.operators.frames import evaluate_once
 from registrum.operators.joins import lookup
 from registrum.operators.skew import NO_ROWS, find_hot_rows
-from registrum.operators.windows import Frame, Measure, windowed
+from registrum.operators.windows import POSITION, Frame, Measure, windowed
 
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
@@ -70,6 +70,20 @@ class Template:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.closing)), ""), fields)
 
 
+def turns_as_events(turns: DataFrame) -> DataFrame:
+    """Finished turns (`conv_id`, `turn`, `role`, `text`) as a log of one `message` for each row.
+
+    They are in the order of turn, role and text, with null turns and roles last. A repeated row is
+    a repeated message, and other columns are ignored.
+    """
+    order = [F.asc_nulls_last("role"), F.expr("coalesce(text, '')")]
+    turns = turns.select("conv_id", "turn", "role", "text")
+    place = "struct(turn IS NULL AS unplaced, turn, tie)"
+    return windowed(turns, ["conv_id", "turn"], order, {"tie": POSITION}).selectExpr(
+        "conv_id", f"{place} AS seq", f"{place} AS message_id", "'message' AS kind", "role", "text"
+    )
+
+
 def final_messages(events: DataFrame, hot: str | None = None) -> DataFrame:
     """Fold a log into `conv_id`, `message_id`, `opened` (its first `seq`), `role` and `text`.
 

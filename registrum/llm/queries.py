@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.llm.batches import map_rows
+from registrum.llm.chat import chat_digests, format_chats, turns_as_events
 from registrum.llm.clustering import cluster_vectors
 from registrum.llm.decontamination import flag_contaminated
 from registrum.llm.embedding_dedup import similar_embeddings
@@ -75,6 +76,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each conversation for training, and digest what is read back from the result."""
+    return chat_digests(format_chats(turns_as_events(read_table(spark, data_dir, "conversations"))))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each web page as its title and its visible text."""
     pages = read_table(spark, data_dir, "pages")

@@ -6,15 +6,27 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from registrum.jobs import defining_sql
 from registrum.llm import chat
 from registrum.llm.chat import Template, chat_digests, final_messages, format_chats, read_back
+from registrum.llm.queries import conversation_digests
 from registrum.operators.skew import ALL_ROWS, NO_ROWS
-from tests.llm.support import frame
-from tests.support import physical_plan, rows
+from tests.llm.support import frame, sql_result
+from tests.support import assert_same, physical_plan, rows
 
 EVENTS = "conv_id long, seq long, message_id string, kind string, role string, text string"
 
 
+def test_finished_turns_read_back_as_their_sql_says(splitting, sample_dir, tmp_path):
+    tied = [(1, 0, role, text) for role in ("assistant", None) for text in ("<s><\\/s>", None, "")]
+    turns = [*tied * 3, (1, None, "user", "last"), (None, 1, "assistant", "</s>[INST] 🙂\n" * 900)]
+    odd = frame(splitting, turns, "conv_id long, turn int, role string, text string")
+    odd.withColumn("tie", F.lit("clash")).write.parquet(f"{tmp_path}/conversations.parquet")
+    for data_dir in (sample_dir, str(tmp_path)):
+        expected = sql_result(data_dir, "conversations", defining_sql(conversation_digests))
+        assert_same(conversation_digests(splitting, data_dir).toArrow(), expected)
+
+
 def test_deltas_edits_and_regenerations_fold_into_the_final_chat(spark):
     log = [
         (1, 1, "question", "message", "user", "Two and to?"),
