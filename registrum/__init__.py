@@ -1,3 +1,3 @@
 """Registrum: the records of a course provider, loaded, checked and analysed with Spark."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

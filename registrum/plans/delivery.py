@@ -50,6 +50,18 @@ def reload_dataset(
     return load_summary(progress.store)
 
 
+def delivery_line_account(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load a delivery, and show for each file how its physical lines add up.
+
+    Each is in the header, is empty, or belongs to a loaded or a quarantined record. Given the
+    `out_dir` of a finished load of the same files, this only reads the account that it published.
+    """
+    settings = LoadSettings(as_csv_folder(spark, data_dir))
+    return load_delivery(spark, settings, out_dir).store.read(LINE_ACCOUNT)
+
+
 def salvage_delivery(
     spark: SparkSession, csv_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A field that starts with a quote closes at its next undoubled quote, even lines later. If there is
 none, if the field is over the limit, or if neither a comma nor the line's end follows, the record's
 first line stands alone and reading resumes on the next one. So a stray quote costs one record, and
-never gathers more text than one field may hold.
+no row grows with its file.
 
 Every line with an undoubled quote is read in both ways: as the start of a record, and as the rest
 of an open field. The second reading tells where any record that is open before the line would stop,
@@ -23,6 +23,10 @@ from registrum.operators.skew import find_hot_rows
 from registrum.operators.windows import POSITION, Frame, Measure, windowed
 from registrum.scratch import materialize, release
 
+# After a stray quote, every line might happen to close one field and open the next. A record that
+# goes on for more code points than this is broken too.
+MAX_SPANNED_CHARS = 1 << 24
+
 
 def join_records(lines: DataFrame) -> DataFrame:
     """Make one row of the lines of each record, with its first `line_id` and its `line_count`.
@@ -109,11 +113,12 @@ def _sound_starts(quoted: DataFrame) -> DataFrame:
     def fits(start: str) -> str:
         return f"next_close - {start} <= {values.MAX_QUOTED_CHARS}"
 
-    stop = f"IF({fits('reopens_at')}, NULL, struct(line_id, ends))"
+    stop = f"IF({fits('reopens_at')}, NULL, struct(line_id, ends, closes_at))"
     closed = backward(quoted, measures={"next_close": Measure("min", "closes_at", Frame.BEFORE)})
     stopped = backward(closed, measures={"stop": Measure("min", stop, Frame.BEFORE)})
     return materialize(
         stopped.where(f"{fits('opens_at')} AND stop.ends")
+        .where(f"stop.closes_at - opens_at <= {MAX_SPANNED_CHARS}")
         .groupBy("file_id", F.expr("stop.line_id AS last_line"))
         .agg(
             F.expr("min(IF(ends, line_id, NULL)) AS doubtful"),

@@ -85,12 +85,12 @@ class Delivery:
     def records(self, name: str | None = None, as_of: datetime = AS_OF) -> DataFrame:
         """The records of one kind or of all: line, `omitted`, columns, `outcome` and `reason`.
 
-        A record is broken if its quoting is, unreadable if a value is malformed or too large,
-        invalid if it lacks a required value or fails a check, and otherwise sound. Keys play no
-        part in this.
+        A record is broken if its quoting is, unreadable if it is not UTF-8 or a value is malformed
+        or too large, invalid if it lacks a required value or fails a check, and otherwise sound.
+        Keys play no part in this.
         """
         kinds = [KINDS[name]] if name else self.kinds
-        texts, typed, faults = {}, {}, []
+        texts, typed, faults = {}, {}, ["IF(is_valid_utf8(line_text), NULL, 'not_utf8')"]
         for column in dict.fromkeys(column for kind in kinds for column in kind.columns):
             text, sql_type = f"text_{column}", self._types[column]
             texts[text] = _text_sql(list(self._types).index(column))
@@ -161,8 +161,9 @@ class Delivery:
         last = "int(size(header) - nullif(array_position(reverse(header), name), 0))"
         position = f"IF(array_contains(declared, name), {last}, NULL)"
         line_hash = "CAST(xxhash64(line_id, file_name, line_text) AS decimal(20,0))"
-        # A file that is laid out in parts has its header in each.
-        repeated = f"sum(IF(line_id = {BEFORE_ALL_LINES}L, line_count, 0))"
+        # A file that is laid out in parts has its header in each, and only the first is its own.
+        repeated = f"greatest(count_if(line_id = {BEFORE_ALL_LINES}L) - 1, 0)"
+        blank_headers = f"IF(min_by(line_text, line_id) = '', 1 + {repeated}, 0)"
         return (
             self.lines.groupBy(*FILE)
             .agg(
@@ -171,17 +172,16 @@ class Delivery:
                 F.expr("count(*) AS file_lines"),
                 F.expr(f"sum({line_hash}) AS fingerprint"),
                 F.expr("coalesce(max(given_name), file_name) AS given_name"),
-                F.expr("coalesce(max(physical_lines), count(*)) AS physical_lines"),
-                F.expr(f"greatest(min_by(line_count, line_id), {repeated}) AS header_lines"),
-                F.expr("count_if(line_text = '') AS blanks"),
+                F.expr(f"coalesce(max(physical_lines), count(*)) - {repeated} AS physical_lines"),
+                F.expr("min_by(line_count, line_id) AS header_lines"),
+                F.expr(f"count_if(line_text = '') - {blank_headers} AS empty_lines"),
                 F.expr("count_if(opens) AS open_lines"),
             )
             .selectExpr("*", f"{names} AS header", f"{declared} AS declared")
             .selectExpr(
-                "* EXCEPT (blanks)",
+                "*",
                 f"transform({_names_sql(self._types)}, name -> {position}) AS positions",
                 "array_except(declared, header) AS omitted",
-                "blanks - IF(header_text = '', header_lines, 0) AS empty_lines",
             )
         )
 

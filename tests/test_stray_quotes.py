@@ -17,7 +17,7 @@ from registrum.plans.accounting import FATES, LinesLost
 from registrum.plans.delivery import LINE_ACCOUNT, QUARANTINE, RejectedRecord, resume_load
 from registrum.plans.screening import Screening
 from registrum.session import overridden
-from registrum.sources import csv_files
+from registrum.sources import csv_files, csv_quotes
 from registrum.sources.csv_files import open_delivery, write_pieces
 from registrum.sources.store import Store
 from tests.support import measured, rows
@@ -91,6 +91,22 @@ def test_a_field_may_enclose_exactly_the_limit(spark, tmp_path):
     ]
 
 
+def test_lines_that_each_reopen_a_field_do_not_join_without_end(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_quotes, "MAX_SPANNED_CHARS", 500)
+    files = {f"course_{n}": ['0,"stray', *['1,",",2'] * n, '3,stray"'] for n in (10, 99)}
+    write_files(tmp_path, **files)
+    found = [(count, broken) for _, _, count, _, broken in read_in_parallel(spark, tmp_path)]
+    assert found == [(12, False), (1, True), *[(1, False)] * 100]
+
+
+def test_a_line_in_another_encoding_is_quarantined_with_its_bytes(spark, tmp_path, out_dir):
+    foreign = '2,"Яров, Лев"'.encode("cp1251")
+    (tmp_path / "student.csv").write_bytes("user_id,fio\n1,Берг\n".encode() + foreign)
+    assert rows(import_person_profiles(spark, str(tmp_path), out_dir), "fio") == [("Берг",)]
+    rejected = Store(spark, out_dir).read("profile_quarantine")
+    assert rows(rejected, "line_no", "binary(line_text)", "reason") == [(3, foreign, "not_utf8")]
+
+
 def test_records_are_joined_across_the_pieces_of_a_file(splitting, out_dir):
     texts = ["course_id,name", '1,"a', *"bcdefghijklmnopqrst", 'z"', '2,"stray']
     given = [(i, "course", "c.csv", text) for i, text in enumerate(texts)]
