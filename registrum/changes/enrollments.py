@@ -14,7 +14,7 @@ from registrum.operators.mutations import as_rows_of, holds, update_where
 from registrum.operators.ranking import number_rows
 from registrum.scratch import materialize
 from registrum.sources.csv_files import open_delivery
-from registrum.sources.csv_records import LINE, SOUND, Delivery, quarantined
+from registrum.sources.csv_records import LINE, PLACE, SOUND, Delivery, quarantined
 from registrum.sources.dataset import Dataset
 
 
@@ -98,5 +98,5 @@ def _assignments(data: Dataset, delivery: Delivery) -> DataFrame:
         records, f"{SOUND} AND NOT known_group", {"outcome": "'orphaned'", "reason": "'group_id'"}
     )
     return materialize(
-        judged.selectExpr(*LINE, "outcome", "reason", "user_id AS student_id", "group_id")
+        judged.selectExpr(*LINE, *PLACE, "outcome", "reason", "user_id AS student_id", "group_id")
     )

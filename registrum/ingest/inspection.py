@@ -30,7 +30,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("count_if(surplus > 0) AS long_records"),
         )
     )
-    return delivery.headers.join(counts, FILE, "left").selectExpr(
+    files = delivery.headers.select(*FILE, "header", "declared", "omitted")
+    return files.join(counts, FILE, "left").selectExpr(
         *FILE,
         *(f"coalesce({name}, 0) AS {name}" for name in counts.columns if name not in FILE),
         "array_join(sort_array(omitted), ',') AS missing_columns",

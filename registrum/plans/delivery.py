@@ -55,11 +55,11 @@ def delivery_line_account(
 ) -> DataFrame:
     """Load a delivery, and show for each file how its physical lines add up.
 
-    Each is in the header, is empty, or belongs to a loaded or a quarantined record. Given the
-    `out_dir` of a finished load of the same files, this only reads the account that it published.
+    Each is in the header, is empty, or belongs to a loaded or a quarantined record. Earlier
+    contents of `out_dir` are replaced.
     """
     settings = LoadSettings(as_csv_folder(spark, data_dir))
-    return load_delivery(spark, settings, out_dir).store.read(LINE_ACCOUNT)
+    return load_delivery(spark, settings, out_dir, reset=True).store.read(LINE_ACCOUNT)
 
 
 def salvage_delivery(

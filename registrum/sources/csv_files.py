@@ -20,7 +20,7 @@ from registrum.functions.csv_values import ends_in_quotes_sql
 from registrum.functions.literals import literal_sql
 from registrum.model.delivery import KINDS
 from registrum.operators.frames import union_all
-from registrum.scratch import materialize, release, scratch_dir
+from registrum.scratch import materialize, scratch_dir
 from registrum.session import hot_key_rows, shuffle_partitions
 from registrum.sources.csv_quotes import join_records
 from registrum.sources.csv_records import BEFORE_ALL_LINES, FILE, Delivery
@@ -200,9 +200,8 @@ def _whole_lines(located: DataFrame, spark: SparkSession) -> DataFrame:
     )
     if blocks.where("spans").isEmpty():
         return lines
-    joined = join_records(lines)
-    release(read, blocks)
-    return joined
+    untouched = lines.where("NOT spans").drop("opens").withColumn("line_count", F.expr("1L"))
+    return untouched.unionByName(join_records(lines.where("spans")))
 
 
 def _blocks(lines: DataFrame) -> DataFrame:

@@ -31,11 +31,10 @@ MAX_SPANNED_CHARS = 1 << 24
 def join_records(lines: DataFrame) -> DataFrame:
     """Make one row of the lines of each record, with its first `line_id` and its `line_count`.
 
-    Lines have consecutive ids within their `file_id`. They tell whether a record that starts with
-    them `opens` a field that goes on, and whether their file `spans`, by having such a line. Only
-    those files are scanned, and only the texts of lines that are joined are brought together.
+    Lines have consecutive ids within their `file_id`, and tell whether a record that starts with
+    them `opens` a field that goes on.
     """
-    spans = record_spans(lines.where("spans"))
+    spans = record_spans(lines)
     covered = spans.selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_id")
     covered = materialize(covered)
     release(spans)
@@ -43,8 +42,7 @@ def join_records(lines: DataFrame) -> DataFrame:
     pieces = "sort_array(collect_list(struct(line_id, line_text))).line_text"
     others = [column for column in lines.columns if column not in ("line_text", "opens")]
     joined = (
-        lines.where("spans")
-        .join(covered, "line_id")
+        lines.join(covered, "line_id")
         .groupBy("first_line")
         .agg(
             *(F.min(column).alias(column) for column in others),

@@ -125,3 +125,23 @@ def test_the_model_lists_parents_first_and_cascades_cannot_be_blocked():
         assert all(names.index(key.parent) < names.index(table.name) for key in table.foreign_keys)
         for child, _ in referrers(table, OnDelete.CASCADE):
             assert not list(referrers(child, OnDelete.RESTRICT))
+
+
+def test_a_kept_result_passes_to_the_enclosing_block(spark):
+    def exists(stored) -> bool:
+        return any(Files(spark, file).exists(file) for file in stored.inputFiles())
+
+    with short_lived(spark):
+        with short_lived(spark) as keep:
+            dropped, kept = materialize(spark.range(1)), keep(materialize(spark.range(2)))
+        assert (exists(dropped), exists(kept)) == (False, True)
+    assert not exists(kept)
+
+
+def test_parts_of_one_write_are_published_apart(spark, out_dir):
+    store = Store(spark, out_dir)
+    parts = store.stage_parts("t", spark.range(4).selectExpr("id", "id % 2 AS n"), "n", range(3))
+    store.publish(append={"t": parts[2]})
+    assert rows(store.read("t")) == [] and rows(store.preview({"t": parts[0]}).read("t"))
+    store.publish(append={"t": parts[1]})
+    assert rows(Store(spark, out_dir).read("t")) == [(1,), (3,)]
