@@ -9,7 +9,7 @@ would then ever change within a chain, the model also learns from splices of goo
 import operator
 import unicodedata
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -32,9 +32,9 @@ _LOWER, _UPPER, _DIGIT, _BLANK, _PUNCTUATION, _SYMBOL = _CLASSES = range(6)
 # The share of each class of character, and eight measures of words and repetition.
 _LINE_FEATURES = len(_CLASSES) + 8
 _LINES_AT_ONCE = 1 << 14
-# A splice is so many runs of lines, good and bad in turn, of up to so many lines each.
-_RUNS_PER_SPLICE, _LINES_PER_RUN = 4, 3
-_SPLICES_PER_DOCUMENT = 2
+# A splice is up to so many foreign lines between so many of its host's on either side.
+_FOREIGN_LINES, _HOST_LINES = 3, 2
+_DOCUMENTS_PER_SPLICE = 4
 
 
 @dataclass(frozen=True)
@@ -106,24 +106,23 @@ def _fitted(
     spread = features if len(features) else np.zeros((1, _LINE_FEATURES))
     centre, scale = spread.mean(axis=0), np.maximum(spread.std(axis=0), 0.05)
     owners = np.repeat(np.arange(len(lines)), lines)
-    spliced, splices = _splices(lines, labels, np.random.default_rng(seed))
-    taken = np.append(np.arange(len(owners)), spliced)
-    firsts = np.append(changes(owners), changes(splices))
+    splices = list(_splices(lines, labels[owners], np.random.default_rng(seed)))
+    taken = np.concatenate([np.arange(len(owners)), *splices])
+    firsts = np.concatenate([changes(owners), *(np.arange(len(s)) == 0 for s in splices)])
     context = _with_neighbours((features[taken] - centre) / scale, firsts)
     return QualityModel(crf.fit(context, labels[owners[taken]], firsts, penalty), centre, scale)
 
 
 def _splices(
-    lines: np.ndarray, labels: np.ndarray, dice: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """The lines of a few splices per document of the rarer label, and the splice of each."""
-    sides = [np.flatnonzero((labels == label) & (lines > 0)) for label in (0, 1)]
-    runs = min(map(len, sides)) * _SPLICES_PER_DOCUMENT * _RUNS_PER_SPLICE
-    splice, turn = np.divmod(np.arange(runs), _RUNS_PER_SPLICE)
-    sources = np.choose((splice + turn) % 2, [dice.choice(side, len(turn)) for side in sides])
-    sizes = dice.integers(np.minimum(lines[sources], _LINES_PER_RUN)) + 1
-    starts = (np.cumsum(lines) - lines)[sources] + dice.integers(lines[sources] - sizes + 1)
-    return ranges(starts, sizes), np.repeat(splice, sizes)
+    lines: np.ndarray, line_labels: np.ndarray, dice: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The lines of stretches of random documents, with some of the other label in their middle."""
+    ends, hosts = np.cumsum(lines), np.flatnonzero(lines > 1)
+    for host in dice.permutation(hosts)[::_DOCUMENTS_PER_SPLICE]:
+        own, cut = np.arange(ends[host] - lines[host], ends[host]), dice.integers(1, lines[host])
+        if len(others := np.flatnonzero(line_labels != line_labels[own[0]])):
+            foreign = dice.choice(others, dice.integers(_FOREIGN_LINES) + 1)
+            yield np.concatenate([own[:cut][-_HOST_LINES:], foreign, own[cut:][:_HOST_LINES]])
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
