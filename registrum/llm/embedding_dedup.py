@@ -214,7 +214,7 @@ def _candidates(tiles: Tiles, scheme: PivotScheme, depth: int) -> np.ndarray:
     permutations = tiles.rows["permutation"].flatten().to_numpy().reshape(-1, scheme.length)
     last_pivots = tiles.rows["pivot_key"].to_numpy()[tiles.left] % scheme.pivots
     sides = permutations[tiles.left], permutations[tiles.right]
-    return tiles.pairs & scheme.candidates(*sides, last_pivots, depth)
+    return scheme.candidates(*sides, tiles.pairs, last_pivots, depth)
 
 
 def _retrieve(runs: Iterator[Tiles], scheme: PivotScheme, depth: int) -> Batches:

@@ -49,20 +49,20 @@ class PivotScheme:
         return np.concatenate(found)
 
     def candidates(
-        self, left: np.ndarray, right: np.ndarray, last_pivots: np.ndarray, depth: int
+        self, left: np.ndarray, right: np.ndarray, pairs: np.ndarray, last: np.ndarray, depth: int
     ) -> np.ndarray:
-        """Which `left` and `right` permutations in a list share enough pivots, and belong there.
+        """The `pairs` of permutations in a list that share enough pivots, and belong there.
 
-        A list is named by `depth` pivots, the greatest of which is given for each left member. A
-        pair is in the list of any pivots that it shares, and belongs to that of the least ones.
+        A list is named by `depth` pivots, the `last` of which is given for each left member. A pair
+        is in the list of any pivots that it shares, and belongs to that of the least ones.
         """
-        heads = left[:, : self.head], right[:, : self.head]
-        up_to_last = np.where(heads[0] <= last_pivots[:, None], heads[0], -1)
-        return (
-            (shared_counts(left, right) >= SHARED_IN_ALL)
-            & (shared_counts(*heads) >= SHARED_IN_HEAD)
-            & (shared_counts(up_to_last, heads[1]) == depth)
-        )
+        pairs = pairs & (shared_counts(left, right) >= SHARED_IN_ALL)
+        rows, columns = pairs.any(axis=1), pairs.any(axis=0)
+        heads = left[rows, : self.head], right[columns, : self.head]
+        up_to_last = np.where(heads[0] <= last[rows, None], heads[0], -1)
+        belong = shared_counts(up_to_last, heads[1]) == depth
+        pairs[np.ix_(rows, columns)] &= belong & (shared_counts(*heads) >= SHARED_IN_HEAD)
+        return pairs
 
 
 @lru_cache(maxsize=8)
