@@ -5,6 +5,8 @@ each table and the quarantine. The second counts are observed during the writes
 cost no scan and cannot differ from what was written.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -48,12 +50,15 @@ class LineAccount:
 
     def per_file(self) -> DataFrame:
         """Each file's `physical_lines`, how many met each of the `FATES`, and its `stage`."""
-        records = self._records().groupBy(*FILE).agg(
-            F.expr("sum(IF(outcome = 'loaded', line_count, 0)) AS loaded_lines"),
-            F.expr("sum(IF(outcome = 'loaded', 0, line_count)) AS quarantined_lines"),
+        parts = (
+            self._delivery.headers.select(*FILE, "physical_lines", "header_lines", "empty_lines"),
+            self._screening.records.selectExpr(*FILE, "line_count AS loaded_lines"),
+            self._screening.rejected(self._kinds).selectExpr(
+                *FILE, "-line_count AS loaded_lines", "line_count AS quarantined_lines"
+            ),
         )
-        counts = (f"coalesce({column}, 0) AS {column}" for column in ("physical_lines", *FATES))
-        files = self._delivery.headers.join(records, FILE, "full").selectExpr(*FILE, *counts)
+        counts = (f"coalesce(sum({c}), 0) AS {c}" for c in ("physical_lines", *FATES))
+        files = union_all(parts).groupBy(*FILE).agg(*map(F.expr, counts))
 
         missing = f"physical_lines - {' - '.join(FATES)}"
         unbalanced = f"struct(file_name, physical_lines, {missing} AS missing)"
@@ -74,21 +79,23 @@ class LineAccount:
         )
         empty = self._delivery.body().where("line_text = ''")
         empty = empty.selectExpr(*FILE, *PLACE, "'empty' AS outcome", "line_id")
-        return union_all([self._records(), headers, empty]).withColumn("stage", self._stage)
+        row_id = per_kind_sql(self._delivery.kinds, lambda kind: kind.columns[0])
+        loaded = self._screening.accepted(self._kinds).selectExpr(
+            *FILE, *PLACE, "'loaded' AS outcome", f"{row_id} AS row_id", "line_id"
+        )
+        rejected = self._screening.rejected(self._kinds).select(*FILE, *PLACE, "outcome", "line_id")
+        return union_all([loaded, rejected, headers, empty]).withColumn("stage", self._stage)
 
     def check(self, stage: int) -> None:
         """Raise `LinesLost` unless a stage's files add up, and its writes got just those lines."""
-        booked = self._files.get[f"stage_{stage}"]
+        booked, quarantined = (by_stage[f"stage_{stage}"] for by_stage in self._observed)
         if file := booked.unbalanced:
             raise LinesLost(
                 f"stage {stage}: {file.file_name} has {file.physical_lines} lines, but"
                 f" {file.physical_lines - file.missing} are accounted for"
             )
         tables = (self._tables[kind.name].get["lines"] for kind in STAGES[stage])
-        written = {
-            "loaded": [sum(totals) for totals in zip(*tables)],
-            "quarantined": self._quarantine.get[f"stage_{stage}"],
-        }
+        written = {"loaded": [sum(totals) for totals in zip(*tables)], "quarantined": quarantined}
         for fate, tally in written.items():
             if tally != booked[fate]:
                 raise LinesLost(
@@ -96,13 +103,9 @@ class LineAccount:
                     f" {booked[fate][0]} that count as {fate}"
                 )
 
-    def _records(self) -> DataFrame:
-        row_id = per_kind_sql(self._delivery.kinds, lambda kind: kind.columns[0])
-        loaded = self._screening.accepted(self._kinds).selectExpr(
-            *FILE, *PLACE, "'loaded' AS outcome", f"{row_id} AS row_id", "line_id"
-        )
-        rejected = self._screening.rejected(self._kinds).select(*FILE, *PLACE, "outcome", "line_id")
-        return union_all([loaded, rejected])
+    @cached_property
+    def _observed(self) -> tuple[dict, dict]:
+        return self._files.get, self._quarantine.get
 
 
 def _tally_sql(lines: str, stage: int | None = None) -> str:

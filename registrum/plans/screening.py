@@ -52,7 +52,7 @@ class Screening:
     """
 
     def __init__(self, delivery: Delivery, store: Store, as_of: datetime):
-        self._records = materialize(delivery.records(as_of=as_of), partition_by=["file_kind"])
+        self.records = materialize(delivery.records(as_of=as_of), partition_by=["file_kind"])
         kinds = [kind for kind in KINDS.values() if kind in delivery.kinds or kind.name in store]
         stored = [
             store.read(name).selectExpr(
@@ -61,7 +61,7 @@ class Screening:
             for name in KINDS
             if name in store
         ]
-        rows = union_all([self._records.where(SOUND), *stored])
+        rows = union_all([self.records.where(SOUND), *stored])
 
         refused = materialize(_duplicates(rows, delivery.kinds))
         for wave in parents_first(delivery.kinds):
@@ -72,12 +72,12 @@ class Screening:
 
         reasons = sorted_list("subject", ",").alias("reason")
         verdicts = refused.groupBy(*_RECORD, "outcome").agg(reasons)
-        lines = self._records.select(*LINE, *PLACE).join(verdicts, _RECORD)
-        self._rejected = materialize(quarantined(self._records).unionByName(lines))
+        lines = self.records.select(*LINE, *PLACE).join(verdicts, _RECORD)
+        self._rejected = materialize(quarantined(self.records).unionByName(lines))
 
     def accepted(self, kinds: list[str]) -> DataFrame:
         """The records of some kinds that can be loaded."""
-        records = self._records.where(F.col("file_kind").isin(kinds))
+        records = self.records.where(F.col("file_kind").isin(kinds))
         return records.join(self.rejected(kinds), _RECORD, "left_anti")
 
     def rejected(self, kinds: list[str]) -> DataFrame:

@@ -64,7 +64,8 @@ def test_any_mix_of_quotes_reads_as_it_would_in_sequence(splitting, tmp_path, mo
     monkeypatch.setattr(csv_values, "MAX_QUOTED_CHARS", limit)
     dice = random.Random(limit)
     alphabets = (['"', ",", "\n", "я"], ['"\n', '",a\n', 'a,"\n', '","\n', '""\n', "🎓🎓\n", "\n"])
-    texts = ["".join(dice.choices(symbols, k=k)) for symbols in alphabets for k in (3, 9, 40, 6000)]
+    sizes = 3, 9, 40, 13_000
+    texts = ["".join(dice.choices(symbols, k=k)) for symbols in alphabets for k in sizes]
     texts += ['"\n' * 99 + "x", 'a,"never\nclosed', 'closes"\nnothing', "no,quotes\n\nat,all"]
     expected = []
     for number, text in enumerate(texts):
@@ -216,8 +217,7 @@ def test_a_reader_that_drops_a_line_fails_the_stage(spark, tmp_path, out_dir, mo
 
 def test_a_write_that_gets_other_rows_fails_the_stage(spark, tmp_path, monkeypatch):
     def misfiled(self, kinds):
-        records = accepted(self, kinds)
-        return records.withColumn("file_name", F.lit("other")) if len(kinds) == 1 else records
+        return accepted(self, kinds).withColumn("file_name", F.lit("other"))
 
     accepted = Screening.accepted
     monkeypatch.setattr(Screening, "accepted", misfiled)
