@@ -28,7 +28,7 @@ _PLACE = "cluster int, distance long"
 
 @dataclass(frozen=True)
 class Clustering:
-    """The `centroids` on a `grid`, and the `members`: `vec_id`, `cluster` and squared `distance`."""
+    """The `centroids` on a `grid`, and the `members`: `vec_id`, `cluster`, squared `distance`."""
 
     grid: Grid
     centroids: Centroids

@@ -1,7 +1,7 @@
 """Describing a direction by its nearest pivots in order, and counting the pivots that two share.
 
-After Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files" (2008),
-and Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search" (2011).
+After Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted Files"
+(2008), and Tellez, Chávez and Navarro, "Succinct Nearest Neighbor Search" (2011).
 
 The pivots are seeded random directions, not vectors of the data. So the chance of missing a pair
 depends on its angle alone, and a large group of near copies cannot claim pivots that tell its own
