@@ -27,17 +27,28 @@ class Candidates:
         self.entries, self.places = entries, entries.astype(np.float64)
         self.apart = np.sqrt(squared_distances(entries, entries))
         self.distinct = np.unique(self.apart.argmin(axis=1))
+        # Times a point with a 1 appended, these give its squared distances less its squared norm.
+        self.planes = np.column_stack([-2 * self.places, squared_norms(self.places)])
 
     def near(self, inherited: np.ndarray, centre: np.ndarray, radius: float) -> np.ndarray:
         """Drop the entries to which the centre's nearest is closer everywhere in a ball."""
-        squares = squared_norms(self.places[inherited] - centre)
+        squares = squared_norms(self.places.take(inherited, axis=0) - centre)
         best = squares.argmin()
-        reach = squares[best] + 2 * radius * self.apart[inherited[best], inherited]
+        reach = squares[best] + 2.0 * radius * self.apart[inherited[best]].take(inherited)
         return inherited[squares * (1 - _MARGIN) <= reach]
 
-    def nearest(self, remaining: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """Each point's nearest among the remaining entries, exactly; the lowest wins a tie."""
-        return remaining[squared_distances(points, self.entries[remaining]).argmin(axis=1)]
+    def nearest(
+        self, points: np.ndarray, leaves: list[tuple[slice, np.ndarray]]
+    ) -> Iterator[np.ndarray]:
+        """For each run of points, their exact nearest remaining entries; the lowest wins a tie."""
+        lifted = np.column_stack([points, np.ones(len(points))])
+        exact = np.abs(lifted).max(axis=0) @ np.abs(self.planes).max(axis=0) < 1 << 52
+        for run, remaining in leaves:
+            if exact:
+                scores = lifted[run] @ self.planes.take(remaining, axis=0).T
+            else:
+                scores = squared_distances(points[run], self.entries[remaining])
+            yield remaining.take(scores.argmin(axis=1))
 
 
 @dataclass(frozen=True)
@@ -99,30 +110,38 @@ class BallTree:
         which then owns the whole ball, or else at a leaf.
         """
         centres = self.totals[:, :-1] / self.totals[:, -1:]
+        radii, seconds = self.radii.tolist(), self.seconds.tolist()
         stops, waiting = self.starts + self.totals[:, -1], [(0, codebook.distinct)]
         while waiting:
             ball, inherited = waiting.pop()
-            remaining = codebook.near(inherited, centres[ball], self.radii[ball])
-            if len(remaining) > 1 and self.seconds[ball]:
-                waiting += [(self.seconds[ball], remaining), (ball + 1, remaining)]
+            remaining = codebook.near(inherited, centres[ball], radii[ball])
+            if len(remaining) > 1 and seconds[ball]:
+                waiting += [(seconds[ball], remaining), (ball + 1, remaining)]
             else:
                 yield ball, slice(self.starts[ball], stops[ball]), remaining
 
     def add_to(self, totals: np.ndarray, codebook: Candidates) -> None:
         """Add each point to its nearest entry's totals. A wholly owned ball's are not read."""
+        contested = []
         for ball, run, remaining in self.cover(codebook):
             if len(remaining) == 1:
                 totals[remaining[0]] += self.totals[ball]
             else:
-                add_points(totals, codebook.nearest(remaining, self.points[run]), self.points[run])
+                contested.append((run, remaining))
+        if contested:
+            owners = np.concatenate(list(codebook.nearest(self.points, contested)))
+            add_points(totals, owners, np.concatenate([self.points[run] for run, _ in contested]))
 
     def assign(self, codebook: Candidates) -> np.ndarray:
         """The nearest entry of each point, in the order of the input."""
-        owners = np.empty(len(self.points), np.int64)
+        owners, contested = np.empty(len(self.points), np.int64), []
         for _, run, remaining in self.cover(codebook):
-            if len(remaining) > 1:
-                remaining = codebook.nearest(remaining, self.points[run])
-            owners[self.order[run]] = remaining
+            if len(remaining) == 1:
+                owners[self.order[run]] = remaining
+            else:
+                contested.append((run, remaining))
+        for (run, _), nearest in zip(contested, codebook.nearest(self.points, contested)):
+            owners[self.order[run]] = nearest
         return owners
 
 
@@ -134,9 +153,10 @@ class _Ball(NamedTuple):
 
 
 def _enclose(places: np.ndarray, members: np.ndarray, *children: _Ball) -> _Ball:
-    inside = places[members]
-    centre = inside.sum(axis=0) / len(members)
-    return _Ball(members, centre, math.sqrt(squared_norms(inside - centre).max()), children)
+    inside = places.take(members, axis=0)
+    centre = np.einsum("ij->j", inside) / len(members)
+    inside -= centre
+    return _Ball(members, centre, math.sqrt(squared_norms(inside).max()), children)
 
 
 def _subdivided(ball: _Ball, places: np.ndarray, leaf_points: int) -> _Ball:
@@ -157,9 +177,11 @@ def _nearest_anchors(places: np.ndarray, wanted: int) -> np.ndarray:
     while len(anchors) < wanted and squares[farthest := squares.argmax()]:
         apart = squared_norms(places[anchors] - places[farthest])
         # A point within half the way from its anchor to the new one stays, without being measured.
-        exposed = np.flatnonzero(4 * squares > apart[owners])
-        offered = squared_norms(places[exposed] - places[farthest])
-        closer = offered < squares[exposed]
+        exposed = np.flatnonzero(squares > (apart / 4).take(owners))
+        offsets = places.take(exposed, axis=0)
+        offsets -= places[farthest]
+        offered = squared_norms(offsets)
+        closer = np.flatnonzero(offered < squares.take(exposed))
         owners[exposed[closer]], squares[exposed[closer]] = len(anchors), offered[closer]
         anchors.append(farthest)
     return owners
