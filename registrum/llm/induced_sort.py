@@ -23,7 +23,11 @@ from registrum.llm.spill import BucketQueue, Workspace
 
 # The columns of a tuple. In a queue, the rank is that of the suffix that induced it.
 _POSITION, _RANK, _PREFIX = range(3)
+# A suffix's shape has two bits: whether the suffix before it rises, and whether it does itself.
+_FALLING, _VALLEY, _PEAK, _RISING = range(4)
 _UNKNOWN = -1
+# Moving tuples is most of the work, so those of shorter texts than this take 32 bits a column.
+_NARROW_TEXT = (1 << 31) - 1
 
 Blocks = Iterator[np.ndarray]
 
@@ -41,10 +45,8 @@ def sorted_suffixes(
             yield tuples[:, _POSITION], tuples[:, _PREFIX]
 
 
-def _tuples(positions: np.ndarray, ranks, prefixes=_UNKNOWN) -> np.ndarray:
-    tuples = np.empty((len(positions), 3), np.int64)
-    tuples[:, _POSITION], tuples[:, _RANK], tuples[:, _PREFIX] = positions, ranks, prefixes
-    return tuples
+def _positions(tuples: np.ndarray) -> np.ndarray:
+    return tuples[:, _POSITION].astype(np.intp)
 
 
 class _Level:
@@ -55,15 +57,23 @@ class _Level:
 
     def __init__(self, text: np.ndarray, edges: np.ndarray, workspace: Workspace, depth: int = 0):
         self.text, self.edges, self.space, self.depth = text, edges, workspace, depth
-        self.bucket_of = workspace.zeros(int(edges[-1]), np.min_scalar_type(len(edges) - 2))
+        self.column_type = np.int32 if max(len(text), depth) < _NARROW_TEXT else np.int64
+        bucket_of = workspace.zeros(int(edges[-1]), np.min_scalar_type(len(edges) - 2))
         for bucket in range(len(edges) - 1):
-            self.bucket_of[edges[bucket] : edges[bucket + 1]] = bucket
+            bucket_of[edges[bucket] : edges[bucket + 1]] = bucket
+        coarse = len(edges) - 1 < len(bucket_of)
+        self.buckets = workspace.tape(map(bucket_of.take, workspace.read(text))) if coarse else text
         self.rises = workspace.zeros(len(text), bool)
         for span in reversed(workspace.spans(len(text) - 1)):
             here, after = text[span], text[span.start + 1 : span.stop + 1]
             turns = np.flatnonzero(here != after)
             kinds = np.append(here[turns] < after[turns], self.rises[span.stop])
             self.rises[span] = np.repeat(kinds, np.diff(turns, prepend=-1, append=len(here) - 1))
+        self.shapes = workspace.zeros(len(text), np.uint8)
+        self.shapes[0] = _RISING if self.rises[0] else _FALLING
+        for span in workspace.spans(len(text) - 1):
+            after = slice(span.start + 1, span.stop + 1)
+            self.shapes[after] = 2 * self.rises[span].view(np.uint8) + self.rises[after]
         if depth:
             padded = workspace.tape(chain(workspace.read(text), [np.zeros(depth, text.dtype)]))
             self.prefixes = sliding_window_view(padded, depth)
@@ -72,19 +82,23 @@ class _Level:
         """The tuples of all suffixes, from the greatest to the least."""
         valleys = self._sorted_valleys()
         seeds = (
-            _tuples(valleys[span], np.arange(span.start, span.stop))
+            self._tuples(valleys[span], np.arange(span.start, span.stop))
             for span in self.space.spans(len(valleys))
         )
         return self._induce(seeds, naming=False)
 
-    def _is_valley(self, positions: np.ndarray) -> np.ndarray:
-        return self.rises[positions] & ~self.rises[positions - 1] & (positions > 0)
+    def _tuples(self, positions: np.ndarray, ranks, prefixes=_UNKNOWN) -> np.ndarray:
+        tuples = np.empty((len(positions), 3), self.column_type)
+        tuples[:, _POSITION], tuples[:, _RANK], tuples[:, _PREFIX] = positions, ranks, prefixes
+        return tuples
 
     def _sorted_valleys(self) -> np.ndarray:
         """Name the stretches between valleys, and sort the text of names if any two are equal."""
         space = self.space
-        everywhere = (np.arange(span.start, span.stop) for span in space.spans(len(self.text)))
-        valleys = space.tape(positions[self._is_valley(positions)] for positions in everywhere)
+        valleys = space.tape(
+            span.start + np.flatnonzero(self.shapes[span] == _VALLEY)
+            for span in space.spans(len(self.text))
+        )
         if len(valleys) < 2:
             return valleys
         named = space.tape(self._name_valleys(valleys))[::-1]
@@ -106,10 +120,10 @@ class _Level:
 
     def _name_valleys(self, valleys: np.ndarray) -> Blocks:
         """Pairs of valley and the number, from 1, of its stretch in descending order."""
-        seeds = (_tuples(block, 0) for block in self.space.read(valleys))
+        seeds = (self._tuples(block, 0) for block in self.space.read(valleys))
         number, last_rank = 0, None
         for tuples in self._induce(seeds, naming=True):
-            tuples = tuples.compress(self._is_valley(tuples[:, _POSITION]), axis=0)
+            tuples = tuples.compress(self.shapes.take(_positions(tuples)) == _VALLEY, axis=0)
             if len(tuples):
                 fresh = changes(tuples[:, _RANK])
                 fresh[0] = tuples[0, _RANK] != last_rank
@@ -122,14 +136,13 @@ class _Level:
         measured = bool(self.depth) and not naming
 
         def falling(tuples: np.ndarray) -> np.ndarray:
-            wanted = ~self.rises[tuples[:, _POSITION]]
-            if naming:
-                wanted &= self.rises[tuples[:, _POSITION] - 1]
-            return tuples.compress(wanted, axis=0)
+            shapes = self.shapes.take(_positions(tuples))
+            return tuples.compress(shapes == _PEAK if naming else shapes != _VALLEY, axis=0)
 
         def turned(tuples: np.ndarray) -> np.ndarray:
-            prefixes = np.append(_UNKNOWN, tuples[:-1, _PREFIX])
-            return _tuples(tuples[:, _POSITION], -tuples[:, _RANK], prefixes)
+            seeds = self._tuples(tuples[:, _POSITION], -tuples[:, _RANK])
+            seeds[1:, _PREFIX] = tuples[:-1, _PREFIX]
+            return seeds
 
         fallen = self.space.tape(map(falling, self._sweep(valleys, False, measured)))
         return self._sweep(map(turned, self.space.read(fallen[::-1])), True, measured)
@@ -137,16 +150,19 @@ class _Level:
     def _sweep(self, seeds: Iterable[np.ndarray], rising: bool, measured: bool) -> Blocks:
         """Merge the seeds with the suffixes of one type that they induce, and rank them all."""
         with (
-            closing(BucketQueue(self.space, 3)) as seeded,
-            closing(BucketQueue(self.space, 3)) as induced,
+            closing(BucketQueue(self.space, 3, self.column_type)) as seeded,
+            closing(BucketQueue(self.space, 3, self.column_type)) as induced,
         ):
             for tuples in seeds:
-                buckets = self._buckets(tuples[:, _POSITION])
-                order = np.argsort(buckets, kind="stable")
-                seeded.push(buckets[order], tuples.take(order, axis=0))
+                buckets = self.buckets.take(_positions(tuples))
+                # The seeds of the rising sweep are the result of the falling one, and so in order.
+                if not rising:
+                    order = np.argsort(buckets, kind="stable")
+                    buckets, tuples = buckets.take(order), tuples.take(order, axis=0)
+                seeded.push(buckets, tuples)
             if not rising:
                 last = np.array([len(self.text) - 1])
-                induced.push(self._buckets(last), _tuples(last, 0))
+                induced.push(self.buckets[last], self._tuples(last, 0))
 
             rank, previous = 0, len(self.text)
             for bucket in range(len(self.edges) - 1)[:: -1 if rising else 1]:
@@ -156,16 +172,13 @@ class _Level:
                     waiting = induced.pop(bucket), seeded.pop(bucket)
                     blocks, settled = self._sort_bucket(*waiting, bucket, rising), bucket
                 for tuples, fresh in blocks:
-                    tuples[:, _RANK] = rank + np.cumsum(fresh)
+                    tuples[:, _RANK] = rank + np.cumsum(fresh, dtype=self.column_type)
                     if measured:
                         self._measure_unknown(tuples, previous)
                     previous, rank = tuples[-1, _POSITION], tuples[-1, _RANK]
                     induced.push(*self._predecessors(tuples, rising, settled, measured))
                     yield tuples
 
-    def _buckets(self, positions: np.ndarray) -> np.ndarray:
-        return self.bucket_of.take(self.text[positions])
-
     def _predecessors(
         self, tuples: np.ndarray, rising: bool, settled: int | None, measured: bool
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -174,20 +187,19 @@ class _Level:
         Two suffixes that start with the same byte share it, and then the least common prefix on
         the way from the one's successor to the other's.
         """
-        before = tuples[:, _POSITION] - 1
-        parents = np.flatnonzero((self.rises[before] == rising) & (before >= 0))
-        buckets = self._buckets(before[parents])
-        if settled is not None:
-            parents, buckets = parents[buckets != settled], buckets[buckets != settled]
-        order = np.argsort(buckets, kind="stable")
-        parents, buckets = parents[order], buckets[order]
+        before = _positions(tuples) - 1
+        buckets = self.buckets.take(before)
+        wanted = (self.rises.take(before) == rising) & (before >= 0)
+        parents = np.flatnonzero(wanted if settled is None else wanted & (buckets != settled))
+        parents = parents.take(np.argsort(buckets.take(parents), kind="stable"))
+        buckets = buckets.take(parents)
         prefixes = _UNKNOWN
         if measured and len(parents):
             between = np.append(tuples[:, _PREFIX], 0).astype(np.min_scalar_type(self.depth + 1))
             shared = np.roll(np.minimum.reduceat(between, parents + 1), 1) + 1
-            prefixes = np.minimum(shared, self.depth).astype(np.int64)
+            prefixes = np.minimum(shared, self.depth).astype(self.column_type)
             prefixes[changes(buckets)] = _UNKNOWN
-        return buckets, _tuples(before[parents], tuples[:, _RANK][parents], prefixes)
+        return buckets, self._tuples(before.take(parents), tuples[:, _RANK][parents], prefixes)
 
     def _measure_unknown(self, tuples: np.ndarray, previous: int) -> None:
         """Compare bytes where induction gave no value: at valleys, and where two blocks meet."""
@@ -211,7 +223,7 @@ class _Level:
         Among equal symbols the queued suffixes come first and the seeds last. The chained ones lie
         between, in the order of their successors, which doubling settles.
         """
-        roots = np.concatenate([queued[:, _POSITION], seeds[:, _POSITION]])
+        roots = np.concatenate([queued[:, _POSITION], seeds[:, _POSITION]], dtype=np.intp)
         if not len(roots):
             return
         lengths = self._chain_lengths(roots, bucket, rising)
@@ -223,7 +235,8 @@ class _Level:
 
         middle = len(queued) + 1
         ties = [np.cumsum(changes(part[:, _RANK])) for part in (queued, seeds)]
-        keys = self.text[positions].astype(np.int64) * (len(roots) + 2) * (-1 if rising else 1)
+        keys = self.text.take(positions).astype(np.int64)
+        keys *= (len(roots) + 2) * (-1 if rising else 1)
         keys += np.concatenate([ties[0], middle + ties[1], np.full(len(steps), middle)])
         order = np.argsort(keys)
         fresh = changes(keys[order])
@@ -235,7 +248,7 @@ class _Level:
             refined = np.argsort(doubled, kind="stable")
             order, fresh = order[refined], changes(doubled[refined])
             successor = successor[successor]
-        yield _tuples(positions[order], 0), fresh
+        yield self._tuples(positions[order], 0), fresh
 
     def _chain_lengths(self, roots: np.ndarray, bucket: int, rising: bool) -> np.ndarray:
         """How many suffixes directly before each root have the swept type and the same bucket."""
@@ -243,7 +256,7 @@ class _Level:
         while len(growing):
             ahead = (roots[growing] - lengths[growing]) - np.arange(1, stride + 1)[:, None]
             inside, ahead = ahead >= 0, np.maximum(ahead, 0)
-            inside &= (self.rises[ahead] == rising) & (self._buckets(ahead) == bucket)
+            inside &= (self.rises.take(ahead) == rising) & (self.buckets.take(ahead) == bucket)
             if stride > 1:
                 inside = np.logical_and.accumulate(inside)
             lengths[growing] += inside.sum(axis=0)

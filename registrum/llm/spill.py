@@ -86,8 +86,8 @@ class BucketQueue:
     only the places of its first and its last.
     """
 
-    def __init__(self, workspace: Workspace, width: int):
-        self._workspace, self._width = workspace, width
+    def __init__(self, workspace: Workspace, width: int, dtype: DTypeLike):
+        self._workspace, self._width, self._dtype = workspace, width, dtype
         self._waiting: dict[int, list[np.ndarray]] = defaultdict(list)
         self._runs: dict[int, tuple[int, int]] = {}
         self._held = 0
@@ -104,7 +104,7 @@ class BucketQueue:
 
     def pop(self, bucket: int) -> np.ndarray:
         """Take a bucket's oldest tuples: all of them, or at least a block."""
-        parts, wanted = [np.empty((0, self._width), np.int64)], self._workspace.block
+        parts, wanted = [np.empty((0, self._width), self._dtype)], self._workspace.block
         while wanted > 0 and bucket in self._runs:
             parts.append(self._read_run(bucket))
             wanted -= len(parts[-1])
@@ -115,7 +115,7 @@ class BucketQueue:
                 self._held -= part.nbytes + _ARRAY_BYTES
             else:
                 self._waiting[bucket].append(part)
-        return np.concatenate(parts)
+        return parts[1] if len(parts) == 2 else np.concatenate(parts)
 
     def close(self) -> None:
         if self._file:
@@ -127,7 +127,8 @@ class BucketQueue:
         following, size = _RUN_HEADER.unpack(self._file.read(_RUN_HEADER.size))
         if first != last:
             self._runs[bucket] = following, last
-        return np.frombuffer(self._file.read(size), np.int64).reshape(-1, self._width)
+        self._file.readinto(run := bytearray(size))
+        return np.frombuffer(run, self._dtype).reshape(-1, self._width)
 
     def _spill(self) -> None:
         file = self._file = self._file or self._workspace.file()

@@ -7,7 +7,8 @@ order that share a whole window are repeats, of which the earliest stays.
 Sharding goes by *anchors*: the substring of a window with the least hash, which equal windows
 share. All windows of an anchor go to one owner, a stretch of a document that holds it, so that a
 repeated passage travels in one piece. Windows whose anchor occurs once cannot repeat and stay
-where they are. Hashes only route: every removal rests on comparing bytes.
+where they are, and a shard does not sort a passage if each of its windows has a hash of its own.
+Hashes only route and acquit: every removal rests on comparing bytes.
 """
 
 import logging
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.files import Files
-from registrum.llm.arrays import changes, window_hashes
+from registrum.llm.arrays import changes, ranges, window_hashes
 from registrum.llm.batches import Batches, as_bytes, chunks, map_batches, map_chunks, map_rows
 from registrum.llm.induced_sort import sorted_suffixes
 from registrum.llm.spill import Workspace
@@ -215,16 +216,15 @@ def _sort_shards(
             for row in zip(*(column.to_pylist() for column in chunk.columns))
         )
         for _, shard in groupby(rows, itemgetter(0)):
-            for columns in _repeats_in_shard(shard, window, workspace):
+            suspects = _suspects(shard, window, workspace)
+            for columns in _repeats_in_shard(suspects, window, workspace):
                 yield pa.record_batch(columns, names=["doc_id", "start", "stop"])
 
     return map_batches(dealt, search, "doc_id long, start long, stop long")
 
 
-def _repeats_in_shard(
-    passages: Iterable[tuple], window: int, workspace: Workspace
-) -> Iterator[list[np.ndarray]]:
-    """Sort the suffixes of passages that come in corpus order, and keep each window's first."""
+def _end_to_end(passages: Iterable[tuple], workspace: Workspace) -> tuple[np.ndarray, ...]:
+    """The bytes of passages as one text, and each one's document, offset, length and start."""
     origins = array("q")
 
     def contents() -> Iterator[np.ndarray]:
@@ -234,7 +234,41 @@ def _repeats_in_shard(
 
     text = workspace.tape(contents())
     doc_ids, offsets, lengths = np.frombuffer(origins, np.int64).reshape(-1, 3).T
-    starts = np.cumsum(lengths) - lengths
+    return text, doc_ids, offsets, lengths, np.cumsum(lengths) - lengths
+
+
+def _suspects(passages: Iterable[tuple], window: int, workspace: Workspace) -> Iterator[tuple]:
+    """The passages with a window whose hash recurs. No other holds a repeat or its original."""
+    text, doc_ids, offsets, lengths, starts = _end_to_end(passages, workspace)
+    stops = starts + lengths - window + 1
+    # A key is a window's hash, with the number of its passage in place of the low bits.
+    number_mask = np.uint64((1 << len(starts).bit_length()) - 1)
+    keys, filled = workspace.zeros(int((stops - starts).sum()), np.uint64), 0
+    at_once = min(workspace.block, _WINDOWS_AT_ONCE)
+    for base in range(0, len(text), at_once):
+        hashes = window_hashes(text[base : base + at_once + window - 1], window)
+        numbers = np.arange(stops.searchsorted(base, "right"), starts.searchsorted(base + at_once))
+        firsts = np.maximum(starts[numbers] - base, 0)
+        counts = np.minimum(stops[numbers] - base, at_once) - firsts
+        found = hashes[ranges(firsts, counts)] & ~number_mask
+        keys[filled : filled + len(found)] = found | np.repeat(numbers.astype(np.uint64), counts)
+        filled += len(found)
+
+    keys.sort()
+    suspect = np.zeros(len(starts), bool)
+    for span in workspace.spans(len(keys) - 1):
+        equal = (keys[span] ^ keys[span.start + 1 : span.stop + 1]) <= number_mask
+        pairs = span.start + np.flatnonzero(equal)
+        suspect[keys[np.concatenate([pairs, pairs + 1])] & number_mask] = True
+    for i in np.flatnonzero(suspect):
+        yield None, doc_ids[i], offsets[i], text[starts[i] : starts[i] + lengths[i]]
+
+
+def _repeats_in_shard(
+    passages: Iterable[tuple], window: int, workspace: Workspace
+) -> Iterator[list[np.ndarray]]:
+    """Sort the suffixes of passages that come in corpus order, and keep each window's first."""
+    text, doc_ids, offsets, lengths, starts = _end_to_end(passages, workspace)
     repeated = workspace.zeros(len(text), bool)
     for start, length in zip(starts, lengths):
         repeated[start : start + length - window + 1] = True

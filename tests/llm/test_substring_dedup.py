@@ -5,11 +5,12 @@ import os
 import random
 import re
 import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from registrum.llm import substring_dedup
+from registrum.llm import induced_sort, substring_dedup
 from registrum.llm.induced_sort import sorted_suffixes
 from registrum.llm.queries import repeated_passages
 from registrum.llm.spill import Workspace
@@ -35,7 +36,10 @@ def brute_force(docs, window: int) -> list[tuple]:
 
 @pytest.mark.parametrize("memory_bytes", [4096, 1 << 26])
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"\0ab\xff", bytes(range(256))])
-def test_suffixes_and_common_prefixes(tmp_path, alphabet, memory_bytes):
+@pytest.mark.parametrize("wide", [False, True])
+def test_suffixes_and_common_prefixes(tmp_path, monkeypatch, alphabet, memory_bytes, wide):
+    if wide:
+        monkeypatch.setattr(induced_sort, "_NARROW_TEXT", 0)
     rng, workspace = random.Random(7), Workspace(str(tmp_path), memory_bytes)
     for size, depth in [(0, 1), (1, 1), (2, 9), (9, 300), (60, 5), (200, 100)]:
         text = bytes(rng.choices(alphabet, k=size))
@@ -62,6 +66,27 @@ def test_a_shard_larger_than_memory_is_sorted_within_it(tmp_path):
     assert peak < 2 * memory_bytes
 
 
+@pytest.mark.parametrize("memory_bytes", [4096, 1 << 26])
+@pytest.mark.parametrize("window", [1, 9, 14, 40])
+def test_only_passages_without_a_recurring_window_skip_the_sort(tmp_path, window, memory_bytes):
+    rng, workspace = random.Random(window), Workspace(str(tmp_path), memory_bytes)
+    texts = [bytes(rng.choices(b"ab", k=window + rng.randrange(12))) for _ in range(300)]
+    windows = [[text[i : i + window] for i in range(len(text) - window + 1)] for text in texts]
+    times = Counter(string for strings in windows for string in strings)
+    passages = [(0, i, 7 * i, text) for i, text in enumerate(texts)]
+    suspects = list(substring_dedup._suspects(passages, window, workspace))
+    assert [(0, i, offset, bytes(text)) for _, i, offset, text in suspects] == [
+        passage for passage, strings in zip(passages, windows) if max(map(times.get, strings)) > 1
+    ]
+
+    def repeats(given: list[tuple]) -> list[tuple]:
+        blocks = substring_dedup._repeats_in_shard(given, window, workspace)
+        spans = (span for block in blocks for span in zip(*block))
+        return [(i, at) for i, start, stop in spans for at in range(start, stop - window + 1)]
+
+    assert repeats(suspects) == repeats(passages)
+
+
 @pytest.mark.parametrize(("window", "hot_anchor"), [(1, 128), (12, 2), (12, 10**6)])
 def test_sharding_and_spilling_never_change_the_result(splitting, window, hot_anchor):
     rng = random.Random(window)
@@ -76,12 +101,14 @@ def test_sharding_and_spilling_never_change_the_result(splitting, window, hot_an
 def test_shards_of_over_ten_times_the_memory_go_through_the_spill_folder(spark, tmp_path):
     rng, memory_bytes, spill_dir = random.Random(4), 1 << 15, tmp_path / "spill"
     # All anchors recur, and few passages do, so nearly all text has to be sorted.
-    docs = [(i, "".join(rng.choices("ab", k=3000))) for i in range(105)]
+    docs = [(i, "".join(rng.choices("ab", k=3000))) for i in range(120)]
     sorted_bytes, sort = [], substring_dedup._sort_shards
 
-    def measured_sort(passages, *settings):
-        sorted_bytes.append(rows(passages, "sum(length(content))")[0][0])
-        return sort(passages, *settings)
+    def measured_sort(passages, window, shard_bytes, workspace):
+        shard = rows(passages, "0", "doc_id", "offset", "content")
+        suspects = substring_dedup._suspects(shard, window, Workspace(None, 1 << 26))
+        sorted_bytes.append(sum(len(content) for *_, content in suspects))
+        return sort(passages, window, shard_bytes, workspace)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(substring_dedup, "_sort_shards", measured_sort)
