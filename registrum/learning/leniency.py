@@ -40,7 +40,7 @@ def examiner_leniency(
     return (
         cells.groupBy(_EXAMINER)
         .agg(F.expr("sum(n) AS attempts"), F.expr("sum(points) / sum(n) AS raw_mean"))
-        .join(_examiner_effects(cells, mean, float(penalty), tolerance), _EXAMINER)
+        .join(_examiner_effects(cells, mean, float(penalty), tolerance).hint("merge"), _EXAMINER)
         .selectExpr(_EXAMINER, "attempts", "raw_mean", f"{mean}D + effect AS adjusted_mean")
     )
 
@@ -50,6 +50,7 @@ def _examiner_effects(cells: DataFrame, mean: float, penalty: float, tolerance:
 
     MLlib would broadcast one coefficient per course and examiner; here each step fetches three
     numbers. This is the form of Chronopoulos and Gear (1989), which needs one pass per step.
+    The joins are merge joins, or Spark would broadcast the vectors through its driver at each step.
     """
 
     def with_absorbed(state: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _examiner_effects(cells: DataFrame, mean: float, penalty: float, tolerance:
         per_course = amounts.groupBy(_COURSE).agg(
             F.expr(f"sum(amount) / (sum(n) + {penalty}D) AS course_effect")
         )
-        shares = lookup(cells, per_course, [_COURSE]).selectExpr(
+        shares = lookup(cells, per_course.hint("merge"), [_COURSE]).selectExpr(
             _EXAMINER, "n * course_effect AS absorbed"
         )
         totals = [F.expr(f"sum({name}) AS {name}") for name in (*_VECTORS, "absorbed")]
@@ -74,7 +75,7 @@ def _examiner_effects(cells: DataFrame, mean: float, penalty: float, tolerance:
 
     previous_size, step = None, 1.0
     while True:
-        pushed = cells.join(state, _EXAMINER, "left")
+        pushed = cells.join(state.hint("merge"), _EXAMINER, "left")
         pushed = pushed.withColumn("amount", F.expr("n * residual / diagonal"))
         state = with_absorbed(state.drop("absorbed"), pushed)
         release(stored)

@@ -130,6 +130,7 @@ def physical_plan(frame: DataFrame) -> str:
 def measured(spark, group: str | None = None):
     """Yield a counter that ends up with the rows that a block's jobs read, shuffled and wrote.
 
+    It also gets the bytes that tasks `returned`.
     With `group`, it also covers the jobs of that job group, such as a stream's.
     """
     context, own, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
@@ -147,6 +148,7 @@ def measured(spark, group: str | None = None):
         totals["shuffled"] += stage.shuffleWriteRecords()
         totals["written"] += stage.outputRecords()
         totals["writes"] += stage.outputRecords() > 0
+        totals["returned"] += stage.resultSize()
 
 
 def side_by_side(request, test, run):

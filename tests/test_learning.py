@@ -9,7 +9,7 @@ import pytest
 from registrum import learning
 from registrum.model.calendar import YEAR_START
 from registrum.sources.store import Store
-from tests.support import rows, sql_rows
+from tests.support import measured, rows, sql_rows, table
 from tests.untidy_data import untidy_tables
 
 FIRST_ATTEMPTS = """
@@ -85,6 +85,18 @@ def test_leniency_with_nothing_to_explain(spark, export, scores, expected):
     assert rows(learning.examiner_leniency(spark, data)) == expected
 
 
+def test_leniency_fetches_no_more_for_more_examiners(spark, export):
+    def fetched(schools: int) -> int:
+        marks = [(0, 0, 90), (0, 1, 60), (1, 1, 75)]
+        grades = [(2 * i + c, 2 * i + e, score) for i in range(schools) for c, e, score in marks]
+        data = export(exam_grade=table("course_id examiner_teacher_id grade_value", *grades))
+        with measured(spark) as totals:
+            learning.examiner_leniency(spark, data).write.format("noop").mode("append").save()
+        return totals["returned"]
+
+    assert fetched(10_000) < 1.5 * fetched(10)
+
+
 def checked_lists(data_dir: str, found: list[tuple]) -> tuple[dict, dict, dict]:
     """Each student's offers, earlier purchases and later ones, once the offers are well formed."""
     catalogue = {course for (course,) in sql_rows(data_dir, "SELECT course_id FROM course")}
