@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from registrum.functions.text import key_text_sql
 from registrum.model import nested
 from registrum.operators.frames import literal_rows, union_all
-from registrum.quality.key_values import missing_parents, repeated_keys
+from registrum.quality.key_values import key_session, missing_parents, repeated_keys
+from registrum.scratch import materialize
 from registrum.sources.dataset import KEY_COUNTER, Dataset, open_tables
 
 # The rules that allow one open or active row at a time.
@@ -19,13 +20,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     Double bookings and second open or active rows have reports of their own:
     `timetable_clashes` and `single_active_violations`.
     """
-    tables, rules = open_tables(spark, data_dir), []
+    tables, rules = open_tables(key_session(open_tables(spark, data_dir)), data_dir), []
     for table in nested.TABLES.values():
         if table is not nested.SCHEDULE_ITEM:
             elsewhere = _SINGLE_ACTIVE.get(table.name)
             keys = [key for key in table.unique_keys if not key.each and key.subject != elsewhere]
             rules.append((table, keys))
-    return repeated_keys(tables.nested, rules, tables).drop("subject")
+    return materialize(repeated_keys(tables.nested, rules, tables).drop("subject"), spark)
 
 
 def single_active_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +56,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A key to a student, teacher or staff member needs an account of exactly that role.
     """
-    tables = open_tables(spark, data_dir)
-    return missing_parents(tables.nested, nested.TABLES.values(), tables).selectExpr(
+    tables = open_tables(key_session(open_tables(spark, data_dir)), data_dir)
+    missing = missing_parents(tables.nested, nested.TABLES.values(), tables)
+    return materialize(missing, spark).selectExpr(
         "table_name", "subject", "key_value AS missing_key", "row_count AS orphan_rows"
     )
 

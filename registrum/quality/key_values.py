@@ -6,21 +6,36 @@ and key text are attached only to the few values that turn out to be at fault.
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrum.functions.rules import plain_values
 from registrum.functions.text import key_text_sql
-from registrum.model import relational
+from registrum.model import nested, relational
 from registrum.model.declarations import ID, SMALL, ForeignKey, Table, Unique
 from registrum.operators.frames import union_all, unpivot_where
+from registrum.session import sized_for
+from registrum.sources import layouts
 from registrum.sources.dataset import Tables
 
 Reader = Callable[[str], DataFrame]
 
+# The relational tables that have one row for each row of a nested table.
+MAIN_PARTS = tuple(layouts.PARTS.get(name, (name,))[0] for name in nested.TABLES)
+
 _PARENT_NO = {name: number for number, name in enumerate(relational.TABLES)}
 
 
+def key_session(tables: Tables, names: Iterable[str] = MAIN_PARTS) -> SparkSession:
+    """The session to check these relational tables in: more rows get more tasks, not larger ones.
+
+    Children that lie inside their parents' rows are not unpacked just to be counted.
+    """
+    stored = (name for name in names if not (name in layouts.OWNER and tables.is_embedded(name)))
+    rows = union_all(tables[name].selectExpr("1 AS one") for name in stored)
+    return sized_for(tables.spark, rows.count())
+
+
 def repeated_keys(
     read: Reader, rules: Iterable[tuple[Table, Sequence[Unique]]], flat: Tables
 ) -> DataFrame:

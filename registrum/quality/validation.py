@@ -16,9 +16,14 @@ from registrum.model.calendar import AS_OF
 from registrum.model.declarations import Table, Unique
 from registrum.operators.frames import literal_rows, union_all, unpivot_where
 from registrum.operators.joins import lookup
-from registrum.quality.key_values import Reader, missing_parents, repeated_keys
+from registrum.quality.key_values import (
+    MAIN_PARTS,
+    Reader,
+    key_session,
+    missing_parents,
+    repeated_keys,
+)
 from registrum.session import concurrently
-from registrum.sources import layouts
 from registrum.sources.dataset import Dataset, Tables
 
 log = logging.getLogger(__name__)
@@ -59,14 +64,15 @@ def validate(
     """
     data = Dataset.for_change(spark, data_dir, out_dir)
     if layout == "nested":
-        tables, read = nested.TABLES.values(), data.nested
-        stored = [layouts.PARTS.get(name, (name,))[0] for name in nested.TABLES]
+        tables, stored = nested.TABLES.values(), MAIN_PARTS
     else:
         tables = [as_declared(table, data.is_flat) for table in relational.TABLES.values()]
-        stored, read = relational.TABLES, data.__getitem__
+        stored = relational.TABLES
     list(concurrently(spark, data.check_schema, stored))
 
-    staged = data.store.stage(REPORT, count_violations(read, tables, data, as_of))
+    sized = Dataset.for_change(key_session(data, stored), data_dir, data.store.root)
+    read = sized.nested if layout == "nested" else sized.__getitem__
+    staged = data.store.stage(REPORT, count_violations(read, tables, sized, as_of))
     broken = staged.rows.where("violations > 0").count()
     data.publish(replace={REPORT: staged}, marks={"validation_passed": not broken})
     if broken:

@@ -130,7 +130,7 @@ def physical_plan(frame: DataFrame) -> str:
 def measured(spark, group: str | None = None):
     """Yield a counter that ends up with the rows that a block's jobs read, shuffled and wrote.
 
-    It also gets the bytes that tasks `returned`.
+    It also gets the bytes that tasks `returned`, and the most shuffled rows that `one_task` read.
     With `group`, it also covers the jobs of that job group, such as a stream's.
     """
     context, own, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
@@ -149,6 +149,16 @@ def measured(spark, group: str | None = None):
         totals["written"] += stage.outputRecords()
         totals["writes"] += stage.outputRecords() > 0
         totals["returned"] += stage.resultSize()
+        if stage.shuffleReadRecords() > totals["one_task"]:
+            totals["one_task"] = max(totals["one_task"], _largest_task(context, stage))
+
+
+def _largest_task(context, stage) -> int:
+    store = context._jsc.sc().statusStore()
+    tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+    metrics = (tasks.apply(i).taskMetrics() for i in range(tasks.size()))
+    read = (m.get().shuffleReadMetrics().recordsRead() for m in metrics if m.isDefined())
+    return max(read, default=0)
 
 
 def side_by_side(request, test, run):
