@@ -8,7 +8,7 @@ import pytest
 from registrum.model import relational
 from registrum.plans import migrate_stored_history, migration
 from registrum.plans.migration import BALANCE, QUARANTINE, MigrationFailed
-from registrum.sources.dataset import Dataset
+from registrum.sources.dataset import Dataset, Export
 from registrum.sources.store import Store
 from tests.support import DAY, rows, table, write_export
 
@@ -142,6 +142,24 @@ def test_migrating_again_changes_nothing(spark, history, migrated, out_dir):
     assert contents(Store(spark, out_dir)) == contents(first)
 
 
+def test_rows_do_not_carry_the_columns_of_other_tables(spark, history, monkeypatch):
+    widths, materialize = [], migration.materialize
+
+    def recorded(frame, **options):
+        widths.append(len(frame.columns))
+        return materialize(frame, **options)
+
+    monkeypatch.setattr(migration, "materialize", recorded)
+    migration._Offers(Export(spark, history), DAY)
+    bookkeeping = ("source_id", "turn", "broken", "row_no")
+    assert max(widths) <= max(len(t.columns) for t in relational.TABLES.values()) + len(bookkeeping)
+
+
+def test_keys_with_equal_hashes_are_told_apart(spark, history, migrated, monkeypatch):
+    monkeypatch.setattr(migration, "_hash_sql", lambda rule_no, columns: "0L")
+    assert rows(migrate_stored_history(spark, history)) == migrated[0]
+
+
 @pytest.mark.parametrize(
     ("step", "message"), [("quarantined", "2 written and 0 quarantined"), ("_duplicates", "login")]
 )
